@@ -35,30 +35,36 @@ def phonebook_key(text: Column | str) -> Column:
 
     Adding an e after each umlaut is enough, because the key ignores the dots.
     """
-    return unicode_key(F.regexp_replace(text, _umlaut_pattern(), "$0e"))
+    return unicode_key(F.regexp_replace(text, "|".join(map(_umlaut_pattern, "aou")), "$0e"))
 
 
 @cache
-def _umlaut_pattern() -> str:
-    """A pattern for every spelling that NFC normalisation would turn into ä, ö or ü.
+def _umlaut_pattern(vowel: str) -> str:
+    """A pattern for every spelling that NFC normalisation would turn into the vowel's umlaut.
 
     Spark can't normalise text. So this matches the letter composed or decomposed, unless another
-    mark on it would make a different letter, as a macron turns ü into ǖ.
+    mark would make a different letter of it: one below the vowel, which is composed before the
+    dots, or one on top of the dots, as a macron turns ü into ǖ.
     """
-    above = unicodedata.combining(DIAERESIS)
-    elsewhere = [mark for mark in _MARKS if unicodedata.combining(mark) != above]
-    spellings = []
-    for vowel in "aou":
-        umlaut = unicodedata.normalize("NFC", vowel + DIAERESIS)
-        passive = "".join(mark for mark in elsewhere if not _composes(vowel, mark))
-        rivals = "".join(
-            mark for mark in _MARKS if _composes(vowel if mark in elsewhere else umlaut, mark)
-        )
-        composed = f"[{umlaut}{umlaut.upper()}]"
-        decomposed = f"[{vowel}{vowel.upper()}][{passive}]*+{DIAERESIS}"
-        spellings.append(f"(?:{composed}|{decomposed})(?![{passive}]*+[{rivals}])")
-    return "|".join(spellings)
-
-
-def _composes(letter: str, mark: str) -> bool:
-    return len(unicodedata.normalize("NFC", letter + mark)) == 1
+    umlaut = unicodedata.normalize("NFC", vowel + DIAERESIS)
+    on_top = unicodedata.combining(DIAERESIS)
+    nothing_below = "".join(_stays(vowel, place) for place in range(on_top))
+    composed = f"[{umlaut}{umlaut.upper()}]{nothing_below}"
+    decomposed = f"[{vowel}{vowel.upper()}]{nothing_below}{_marks_not_at(on_top)}{DIAERESIS}"
+    return f"(?:{composed}|{decomposed}){_stays(umlaut, on_top)}"
+
+
+def _stays(letter: str, place: int) -> str:
+    """A look-ahead that the next mark of a combining class doesn't compose with the letter."""
+    composing = "".join(
+        mark
+        for mark in _MARKS
+        if unicodedata.combining(mark) == place
+        and len(unicodedata.normalize("NFC", letter + mark)) == 1
+    )
+    return f"(?!{_marks_not_at(place)}[{composing}])" if composing else ""
+
+
+def _marks_not_at(place: int) -> str:
+    at_place = "".join(mark for mark in _MARKS if unicodedata.combining(mark) == place)
+    return f"[{_MARKS[0]}-{_MARKS[-1]}&&[^{at_place}]]*+"

@@ -48,7 +48,9 @@ class TableStore:
         """Read a declared table under its declared schema, or a named one as it was stored."""
         if isinstance(table, str):
             return self.spark.read.parquet(self.locate(table).path)
-        return self.spark.read.schema(table.ddl).parquet(self.locate(table.name).path)
+        rows = self.spark.read.schema(table.ddl).parquet(self.locate(table.name).path)
+        # Spark adds a column for each level of partition folders.
+        return rows if rows.columns == table.columns else rows.select(*table.columns)
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Read a declared table, which counts as empty if it hasn't been created yet."""
