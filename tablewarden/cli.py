@@ -41,8 +41,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tablewarden", description="Run one job on a table folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in find_jobs().items():
-        description = inspect.getdoc(job).replace("%", "%%")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        about = inspect.getdoc(job).replace("%", "%%")
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
         command.add_argument("--data", dest="data_dir", required=True, help="folder to read from")
         command.add_argument("--save", help="new folder for the result, as Parquet")

@@ -11,7 +11,7 @@ def net_amount() -> Column:
 
     The percent is scaled once per group, and by multiplying, as a decimal division would round.
     """
-    return F.expr("sum(quantity * (price * (100 - discount_pct))) * 0.01")
+    return F.expr("sum(quantity * (price * (100.00 - discount_pct))) * 0.01")
 
 
 def to_money(amount: Column | str) -> Column:

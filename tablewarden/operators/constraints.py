@@ -25,15 +25,16 @@ def dangling_values(rows: DataFrame, links: Sequence[ForeignKey], parents: Table
 
     There is one column per foreign key, named after it, and each row fills one of them.
     """
+
+    def parent_ids(link: ForeignKey) -> DataFrame:
+        ids = parents[link.parent.name].selectExpr(f"{link.parent.id} AS {link.name}")
+        return ids if link.parent.key_holds else ids.distinct()
+
     return union_all(
         rows.where(f"{link.column} IS NOT NULL")
         .groupBy(F.col(link.column).alias(link.name))
         .agg(F.count("*").alias("row_count"))
-        .join(
-            parents[link.parent.name].selectExpr(f"{link.parent.id} AS {link.name}"),
-            link.name,
-            "left_anti",
-        )
+        .join(parent_ids(link), link.name, "left_anti")
         for link in links
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.collation import unicode_key
 from tablewarden.operators.ordering import Order, with_rank
+from tablewarden.sources.scratch import materialize
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: str, *extra: Column) -> DataFrame:
@@ -75,7 +76,9 @@ def replaced_ids(
         )
 
     same_group = " AND ".join(f"old_{at} <=> new_{at}" for at in range(len(natural_key)))
-    retired = rows.join(surviving, id_column, "left_anti")
+    all_ids, kept_ids = (frame.select(id_column).distinct() for frame in (rows, surviving))
+    retired_ids = materialize(all_ids.join(kept_ids, id_column, "left_anti"))
+    retired = rows.join(retired_ids, id_column, "left_semi").distinct()
     return (
         keyed(retired, "old")
         .join(keyed(surviving, "new"), F.expr(same_group))

@@ -31,9 +31,10 @@ def standing_grants(access_log: DataFrame) -> DataFrame:
             f"explode(if(privilege = 'ALL', array({everything}), array(privilege))) AS privilege",
             "db_name AS db_scope",
             "object_name AS object_scope",
-            "if(size(column_names) > 0, array_compact(column_names), array(NULL)) AS columns",
+            "column_names",
         )
-        .withColumn("column_name", F.explode("columns"))
+        .withColumn("column_name", F.explode_outer("column_names"))
+        .where("column_name IS NOT NULL OR coalesce(array_size(column_names), 0) = 0")
     )
     return (
         statements.groupBy(*GRANT_KEY, "column_name")
@@ -50,8 +51,8 @@ def active_roles(access_log: DataFrame) -> DataFrame:
         .groupBy("principal")
         .agg(F.max_by("role_name", "seq").alias("role_name"))
     )
-    given = access_log.where("verb = 'add_role'")
-    return chosen.join(given, ["principal", "role_name"], "left_semi")
+    given = access_log.where("verb = 'add_role'").select(*chosen.columns).distinct()
+    return chosen.join(given, chosen.columns, "left_semi")
 
 
 def with_grantees(rows: DataFrame, roles: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ table, so it is scanned in one task and broadcast.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewarden.frames import ROW_IN_PARTITION
@@ -38,39 +38,44 @@ def with_position(rows: DataFrame, order: Order, name: str = "pos") -> DataFrame
 
 
 def with_rank(rows: DataFrame, keys: Order, tiebreak: Order, name: str = "rank") -> DataFrame:
-    """Add the rank by `keys`, which ties share, and `pos`, the position after the tiebreak.
+    """Add the rank by `keys`, which ties share, the `pos` after the tiebreak, and `last_pos`.
 
     Keys sort ascending with nulls first; negate a number to rank it downwards. A row's number
     among its ties is `pos - rank + 1`.
     """
-    in_slice = Window.partitionBy(_SLICE)
+    sort_keys = {f"_key{at}": F.col(k) if isinstance(k, str) else k for at, k in enumerate(keys)}
+    by_key = Window.partitionBy(_SLICE).orderBy(*sort_keys)
+    by_row = by_key.orderBy(*sort_keys, *tiebreak)
     local = materialize(
         _sliced(rows, [*keys, *tiebreak])
-        .withColumn("pos", F.row_number().over(in_slice.orderBy(*keys, *tiebreak)))
-        .withColumn(name, F.rank().over(in_slice.orderBy(*keys)))
+        .withColumns(sort_keys)
+        .withColumns({"pos": F.row_number().over(by_row), "_is_last": _is_last(by_row)})
+        .withColumn(name, F.rank().over(by_key))
+        .drop(*sort_keys)
     )
 
     # A slice that opens with the key on which the one before it closed continues that tie, and
     # its first rows take their rank from wherever the tie began.
-    key = F.struct(*keys)
     last_tie_began = F.expr("if(_continues AND last_rank = 1, NULL, _before + last_rank)")
     carried = (
-        local.groupBy(_SLICE)
+        local.where("pos = 1 OR _is_last")
+        .groupBy(_SLICE)
         .agg(
-            F.count("*").alias("rows"),
+            F.max("pos").alias("rows"),
             F.max(name).alias("last_rank"),
-            F.min_by(key, "pos").alias("first_key"),
-            F.max_by(key, "pos").alias("last_key"),
+            F.min_by(F.struct(*keys), "pos").alias("first_key"),
+            F.max_by(F.struct(*keys), "pos").alias("last_key"),
         )
         .withColumns({"_before": _sum_before("rows"), "key_before": _before(F.last("last_key"))})
         .withColumn("_continues", F.expr("first_key <=> key_before"))
-        .select(_SLICE, "_before", "_continues", _before(F.max(last_tie_began)).alias("_tie_rank"))
+        .withColumn("_tie_rank", _before(F.max(last_tie_began)))
+        .selectExpr(_SLICE, "_before", "_continues", "_tie_rank", "sum(rows) OVER () AS last_pos")
     )
     rank = f"if(_continues AND {name} = 1, _tie_rank, _before + {name})"
     return (
         local.join(F.broadcast(carried), _SLICE)
         .withColumns({"pos": F.expr("_before + pos"), name: F.expr(rank)})
-        .drop(*carried.columns)
+        .drop(_SLICE, "_before", "_continues", "_tie_rank", "_is_last")
     )
 
 
@@ -99,11 +104,10 @@ def with_previous(rows: DataFrame, group: str, order: Order, value: Column, name
     in_slice = Window.partitionBy(_SLICE).orderBy(group, *order)
     earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     offer = F.when(value.isNotNull(), F.struct(F.col(group).alias("owner"), value.alias("value")))
-    ends_slice = F.lead(F.lit(True)).over(in_slice).isNull()
     local = materialize(
         _sliced(rows, [group, *order])
         .withColumn("_seen", F.last(offer, ignorenulls=True).over(earlier))
-        .withColumn("_handover", F.when(ends_slice, F.coalesce(offer, "_seen")))
+        .withColumn("_handover", F.when(_is_last(in_slice), F.coalesce(offer, "_seen")))
     )
     carried = (
         local.groupBy(_SLICE)
@@ -150,6 +154,10 @@ def _sliced(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
+def _is_last(window: WindowSpec) -> Column:
+    return F.lead(_SLICE).over(window).isNull()
+
+
 def _before(aggregate: Column) -> Column:
     """An aggregate over the summaries of all earlier slices."""
     return aggregate.over(Window.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1))

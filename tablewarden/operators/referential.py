@@ -45,7 +45,7 @@ def delete_related(schema: Sequence[Table], tables: Tables, requests: Tables) ->
 
     gone_ids: dict[str, DataFrame] = {}
     for table in parents_first(schema):
-        links = [link for link in table.foreign_keys if link.parent.name in gone_ids]
+        links = [k for k in table.links_into(gone_ids) if k.on_delete is not OnDelete.RESTRICT]
         if not links and table not in requested:
             continue
         rows = tables[table.name]

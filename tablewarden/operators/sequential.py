@@ -4,17 +4,21 @@ A guarded transfer is the typical case: whether it passes depends on every earli
 and out of the account, and those depend on other accounts. No grouping by key separates such a
 log, so it is cut by time, into slices of a fixed number of events.
 
-All slices run at once from a guess of the states they open with. What they did to each key gives
-better openings for the later slices, and the pass is repeated until no opening changes. That
-fixed point is exactly the serial result: the first slice opens correctly, and a slice opens
-correctly once all before it do. Each pass settles at least one more slice. In practice the number
-of passes follows the longest chain of decisions that overturn one another across slices.
+A stretch of slices runs in parallel from a guess of the states they open with. What they did to
+each key gives better openings for the later slices, and the pass is repeated until no opening
+changes. That fixed point is exactly the serial result: the first slice opens correctly, and a
+slice opens correctly once all before it do.
 
-A task holds one slice, so a key with a third of all events is no harder than any other.
+The number of passes follows the longest chain of decisions that overturn one another across
+slices, which is usually short. At worst, as for a very busy account that is always nearly empty,
+a pass settles one slice. Stretches are limited so that even then the work grows linearly.
+
+A task holds one slice, so a key with a third of all events takes no more memory than any other.
 """
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
@@ -28,12 +32,26 @@ from tablewarden.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-SLICE_EVENTS = 100_000
+_SLICES_PER_CORE = 4
 
 # From the states of an event's source and target, and its argument, to their new states.
 Step = Callable[[Any, Any, Any], tuple[Any, Any]]
 
 
+@dataclass(frozen=True)
+class Slicing:
+    """The most `events` that a task holds, and how many slices are settled `at_once`.
+
+    Neither changes the result. By default a stretch has a few slices for each core.
+    """
+
+    events: int = 100_000
+    at_once: int | None = None
+
+
+DEFAULT_SLICING = Slicing()
+
+
 def sum_of_changes() -> Column:
     """Opening rule for quantities: the initial state plus what each earlier slice added."""
     added = F.sum(F.col("closing") - F.col("opening")).over(_earlier_slices())
@@ -52,7 +70,7 @@ def run_in_order(
     states: DataFrame,
     step: Step,
     opening_rule: Column,
-    slice_events: int = SLICE_EVENTS,
+    slicing: Slicing = DEFAULT_SLICING,
 ) -> DataFrame:
     """Add to each event the `source_state` and `target_state` that it meets.
 
@@ -62,40 +80,51 @@ def run_in_order(
         states: `key` and `state` before the first event. A key that is missing starts as null.
         step: what an event does. It runs on the executors.
         opening_rule: `sum_of_changes()` or `latest_change()`.
-        slice_events: the most events that a task holds at once.
+        slicing: how the log is cut.
     """
     sliced = with_position(events, ["seq"]).selectExpr(
-        *events.columns, f"(pos - 1) DIV {slice_events} AS slice"
+        *events.columns, f"(pos - 1) DIV {slicing.events} AS slice"
     )
+    last = sliced.selectExpr("coalesce(max(slice), 0)").first()[0]
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    width = slicing.at_once or _SLICES_PER_CORE * cores
+    if last >= width:
+        # Once the slice number is stored, each stretch reads only its own files.
+        sliced = materialize(sliced)
+
+    ledgers = []
+    for first in range(0, last + 1, width):
+        if ledgers:
+            closings = ledgers[-1].groupBy("key").agg(F.max_by("closing", "slice").alias("state"))
+            states = materialize(states.join(closings, "key", "left_anti").unionByName(closings))
+        stretch = sliced.where(F.col("slice").between(first, first + width - 1))
+        ledgers.append(_settle(stretch, states, step, opening_rule, range(first, last)))
+    return _run_slices(sliced, union_all(ledgers), step, emit_events=True).drop("slice")
+
+
+def _settle(
+    events: DataFrame, states: DataFrame, step: Step, opening_rule: Column, unsettled: range
+) -> DataFrame:
+    """The ledger of a stretch: the true `opening` and `closing` of each key in each slice.
+
+    `unsettled` leaves out the last slice of the log, as nothing depends on how that one closes.
+    """
     ledger = (
-        sliced.selectExpr("slice", "explode(array(source, target)) AS key")
+        events.selectExpr("slice", "explode(array(source, target)) AS key")
         .distinct()
         .join(states, "key", "left")
         .selectExpr("slice", "key", "state AS initial", "state AS opening", "state AS closing")
     )
-
-    # Nothing opens after the last slice, so it only runs once its own openings are final.
-    last = sliced.selectExpr("coalesce(max(slice), 0)").first()[0]
-    first_stale = 0
-    while first_stale is not None and first_stale < last:
-        log.info("Running slices %d to %d", first_stale, last - 1)
-        stale = f"slice >= {first_stale} AND slice < {last}"
-        rerun = _run_slices(sliced.where(stale), ledger.where(stale), step, emit_events=False)
-        ledger = materialize(
-            union_all([rerun, ledger.where(f"NOT ({stale})")])
-            .withColumn("better", opening_rule)
-            .selectExpr(
-                "slice",
-                "key",
-                "initial",
-                "better AS opening",
-                "closing",
-                "NOT (better <=> opening) AS revised",
-            )
-        )
-        first_stale = ledger.where("revised").selectExpr("min(slice)").first()[0]
-        ledger = ledger.drop("revised")
-    return _run_slices(sliced, ledger, step, emit_events=True).drop("slice")
+    while unsettled:
+        log.info("Running the slices from %d on", unsettled.start)
+        stale = F.col("slice").between(unsettled[0], unsettled[-1])
+        rerun = _run_slices(events.where(stale), ledger.where(stale), step, emit_events=False)
+        revised = materialize(rerun.union(ledger.where(~stale)).withColumn("better", opening_rule))
+        wrong = revised.where("NOT (better <=> opening)")
+        first_wrong = wrong.selectExpr(f"coalesce(min(slice), {unsettled.stop})").first()[0]
+        unsettled = range(first_wrong, unsettled.stop)
+        ledger = revised.withColumn("opening", F.col("better")).drop("better")
+    return ledger
 
 
 def _run_slices(events: DataFrame, ledger: DataFrame, step: Step, emit_events: bool) -> DataFrame:

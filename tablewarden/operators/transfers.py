@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.operators.dedup import first_per_key
-from tablewarden.operators.sequential import SLICE_EVENTS, run_in_order, sum_of_changes
+from tablewarden.operators.sequential import DEFAULT_SLICING, Slicing, run_in_order, sum_of_changes
 
 
 def valid_transfers(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -33,7 +33,7 @@ def decide_first_orders(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def decide_in_order(
-    transfers: DataFrame, accounts: DataFrame, slice_events: int = SLICE_EVENTS
+    transfers: DataFrame, accounts: DataFrame, slicing: Slicing = DEFAULT_SLICING
 ) -> DataFrame:
     """Every order, with `passed` judged on the payer's balance after all earlier orders."""
 
@@ -44,7 +44,7 @@ def decide_in_order(
         "seq", "account_id AS source", "payee_id AS target", "bigint(amount * 100) AS argument"
     )
     balances = accounts.selectExpr("account_id AS key", "bigint(opening_balance * 100) AS state")
-    return run_in_order(orders, balances, transfer, sum_of_changes(), slice_events).selectExpr(
+    return run_in_order(orders, balances, transfer, sum_of_changes(), slicing).selectExpr(
         "seq",
         "source AS account_id",
         "target AS payee_id",

@@ -31,7 +31,11 @@ def access_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         with_scopes(targets)
         .join(standing_grants(access_log), GRANT_KEY)
         .groupBy(*_TARGET)
-        .agg(F.expr("any(column_name IS NULL) AS whole"), F.expr("collect_set(column_name) AS granted"))
+        .agg(
+            F.expr("any(column_name IS NULL) AS whole"),
+            # Bounded by the width of the one table that the target names.
+            F.expr("collect_set(column_name) AS granted"),
+        )
     )
     error_code = f"""CASE
         WHEN whole IS NULL THEN {codes.TABLE_DENIED}
@@ -55,10 +59,7 @@ def unused_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     # A request uses the grants on each column that it lists, and those on the whole object.
     needs = "explode(array_append(coalesce(column_names, array()), NULL)) AS column_name"
     touched = access_log.where("verb = 'request'").selectExpr(*_TARGET, needs).distinct()
-    used = (
-        with_scopes(with_grantees(touched, active_roles(access_log)))
-        .select(*GRANT_KEY, "column_name")
-        .distinct()
-    )
-    unused = standing_grants(access_log).subtract(used)
+    grants = materialize(standing_grants(access_log))
+    needed = with_scopes(with_grantees(touched, active_roles(access_log))).select(*grants.columns)
+    unused = grants.subtract(needed.intersect(grants))
     return unused.toDF("principal", "privilege", "db_name", "object_name", "column_name")

@@ -20,7 +20,8 @@ _HELD = """
     scoped AS (
         SELECT *, NULL AS column_name FROM spelled WHERE coalesce(len(column_names), 0) = 0
         UNION ALL
-        SELECT * FROM (SELECT *, unnest(column_names) AS listed FROM spelled) WHERE listed IS NOT NULL),
+        SELECT * FROM (SELECT *, unnest(column_names) AS listed FROM spelled)
+        WHERE listed IS NOT NULL),
     standing AS (
         SELECT principal AS grantee, privilege, db_name, object_name, column_name
         FROM scoped GROUP BY ALL HAVING arg_max(verb, seq) = 'grant'),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.operators.dedup import last_per_key
-from tablewarden.operators.sequential import SLICE_EVENTS
+from tablewarden.operators.sequential import DEFAULT_SLICING, Slicing
 from tablewarden.operators.transfers import (
     decide_first_orders,
     decide_in_order,
@@ -58,14 +58,14 @@ def account_transfers_in_order(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    slice_events: int = SLICE_EVENTS,
+    slicing: Slicing = DEFAULT_SLICING,
 ) -> DataFrame:
     """Settle all orders one after another, each against the payer's balance at that moment.
 
     Writes `account_balances` and `refused_transfers`.
     """
     accounts, transfers = _accounts_and_transfers(TableStore(spark, data_dir))
-    decided = materialize(decide_in_order(transfers, accounts, slice_events))
+    decided = materialize(decide_in_order(transfers, accounts, slicing))
     tables = {
         "account_balances": post(decided, accounts).drop("paid", "received"),
         "refused_transfers": decided.where("NOT passed").drop("passed"),

@@ -44,7 +44,8 @@ def secret_audit_from_snapshots(
     """
     db, out = TableStore(spark, data_dir), output_store(spark, out_dir)
     updates = statements(db.read(CHANGE_LOG), STAFF, "update")
-    after = last_per_key(updates.select("staff_id", "seq", "new_secret", "logged_at"), STAFF.key, "seq")
+    new_secrets = updates.select("staff_id", "seq", "new_secret", "logged_at")
+    after = last_per_key(new_secrets, STAFF.key, "seq")
     before = db.read(STAFF).selectExpr("staff_id", "secret_value AS old_secret")
 
     logged = out.read_or_empty(AUDIT_LOG)

@@ -100,7 +100,8 @@ def booking_rekey_cascade(
     for table, rows in ((BOOKINGS, bookings), (BOOKING_LINES, lines)):
         renumbered = remap(rows, "booking_id", mapping)
         tables[table.name] = renumbered.where("clash IS NOT TRUE").select(*table.columns)
-        tables[f"{table.name}_quarantine"] = renumbered.where("clash").select(*table.columns, "old_id")
+        clashing = renumbered.where("clash")
+        tables[f"{table.name}_quarantine"] = clashing.select(*table.columns, "old_id")
     output_store(spark, out_dir).write_all(tables)
 
     line_counts = lines.groupBy(F.col("booking_id").alias("old_id")).count()

@@ -62,7 +62,8 @@ def committed_transactions_apply(
     db = TableStore(spark, data_dir)
     log = db.read(CHANGE_LOG)
     written = log.where(f"target_table = '{BOOKINGS.name}' AND op IN ('insert', 'update')")
-    flagged = flag_dangling(committed(written), BOOKINGS.foreign_keys, db.read_all([GUESTS, COUNTRIES]))
+    parents = db.read_all([GUESTS, COUNTRIES])
+    flagged = flag_dangling(committed(written), BOOKINGS.foreign_keys, parents)
     rules = [*BOOKINGS.rules, *foreign_key_rules(BOOKINGS)]
     broken_rule = " ".join(f"WHEN {rule.broken_when} THEN '{rule.name}'" for rule in rules)
     faults = (

@@ -79,7 +79,9 @@ DEPARTURE_BULK_UPDATE = """
     SELECT booking_id, arrival,
         if(was_matched, arrival + INTERVAL 3 DAY, departure) AS departure,
         was_matched, was_matched AND arrival IS NOT NULL AS was_changed
-    FROM (SELECT *, (departure IS NULL OR departure <= arrival) IS TRUE AS was_matched FROM bookings)"""
+    FROM (
+        SELECT *, (departure IS NULL OR departure <= arrival) IS TRUE AS was_matched
+        FROM bookings)"""
 
 STAFF_DEACTIVATION_STAMP = """
     SELECT staff_id, if(stamped, DATE '2026-06-15', deactivated_on) AS deactivated_on,
@@ -105,7 +107,8 @@ STAFF_UPDATE_TOUCH = f"""
     FROM steps GROUP BY staff_id"""
 
 DISCOUNT_COLUMN_NARROWING = """
-    SELECT line_id, if(abs(l.discount_pct) < 100, l.discount_pct, NULL)::DECIMAL(4,2) AS discount_pct,
+    SELECT line_id,
+        if(abs(l.discount_pct) < 100, l.discount_pct, NULL)::DECIMAL(4,2) AS discount_pct,
         CASE
             WHEN abs(l.discount_pct) >= 100 THEN 'does_not_fit'
             WHEN l.discount_pct < 0 THEN 'breaks_check'
@@ -113,7 +116,8 @@ DISCOUNT_COLUMN_NARROWING = """
     FROM booking_lines l"""
 
 BOOKING_DELETE_CASCADE = f"""
-    WITH gone AS (SELECT * FROM bookings SEMI JOIN {logged("bookings", "delete")} USING (booking_id))
+    WITH gone AS (
+        SELECT * FROM bookings SEMI JOIN {logged("bookings", "delete")} USING (booking_id))
     SELECT 'bookings' AS table_name, booking_id AS record_id, booking_id FROM gone
     UNION ALL
     SELECT 'booking_lines', line_id, booking_id FROM booking_lines JOIN gone USING (booking_id)"""
@@ -200,7 +204,8 @@ RECENT_AUDIT_ENTRIES = f"""
 SECRET_AUDIT_FROM_SNAPSHOTS = f"""
     SELECT row_number() OVER (ORDER BY staff_id) AS log_id, {_AUDIT_ENTRY}
     FROM staff JOIN (
-        SELECT * FROM {logged("staff", "update")} QUALIFY seq = max(seq) OVER (PARTITION BY staff_id)
+        SELECT * FROM {logged("staff", "update")}
+        QUALIFY seq = max(seq) OVER (PARTITION BY staff_id)
     ) USING (staff_id)
     WHERE secret_value IS DISTINCT FROM new_secret"""
 

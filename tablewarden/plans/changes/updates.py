@@ -83,7 +83,11 @@ def staff_update_touch(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def discount_column_narrowing(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, new_type: str = "decimal(4,2)"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    new_type: str = "decimal(4,2)",
 ) -> DataFrame:
     """Rewrite the lines with a narrower discount column, without clipping or rounding a value.
 

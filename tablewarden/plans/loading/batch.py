@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,10 @@ from tablewarden.schema.logs import IMPORT_LINES
 from tablewarden.schema.model import Table
 from tablewarden.schema.registry import REGISTRY
 from tablewarden.sources.delimited import COMMA_CRLF, SEMICOLON, Dialect, parse_lines
+from tablewarden.sources.folder import Folder
 from tablewarden.sources.scratch import materialize
 from tablewarden.sources.store import TableStore
+from tablewarden.sources.text_files import read_lines
 
 REJECT_COLUMNS = ["raw_id", "file_name", "line_no", "target_table", "reason", "column_name"]
 
@@ -29,22 +32,34 @@ def lines_for(import_lines: DataFrame, target_table: str) -> DataFrame:
     return import_lines.where(f"target_table = '{target_table}' AND line_no != 1")
 
 
+@dataclass(frozen=True)
 class Batch:
-    """Parsed lines. Each is in exactly one of `rows` and `malformed`."""
+    """Parsed and stored lines. Each is in exactly one of `rows` and `malformed`."""
 
-    def __init__(self, lines: DataFrame, table: Table) -> None:
-        self.table = table
+    table: Table
+    parsed: DataFrame
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame, table: Table) -> Batch:
+        """Parse rows that have a `line_text`."""
         # Only a malformed line keeps its text, and not even that if it may contain a password.
         keep_text = "false" if any(field.secret for field in table.fields) else "reason IS NOT NULL"
         parsed = parse_lines(lines.drop("line_bytes"), table, dialect_of(table))
-        self.parsed = materialize(
-            parsed.withColumn("line_text", F.expr(f"if({keep_text}, line_text, NULL)"))
+        kept = parsed.withColumn("line_text", F.expr(f"if({keep_text}, line_text, NULL)"))
+        return cls(table, materialize(kept))
+
+    @classmethod
+    def from_files(cls, folder: Folder, table: Table) -> Batch:
+        """Parse a folder of UTF-8 files, skipping the header of each."""
+        parsed = read_lines(
+            folder.spark, folder.path, store=lambda lines: cls.from_lines(lines, table).parsed
         )
+        return cls(table, parsed.where("line_no > 1"))
 
     @classmethod
     def delivered(cls, db: TableStore, table: Table) -> Batch:
         """Parse what `import_lines` holds for the table."""
-        return cls(lines_for(db.read(IMPORT_LINES), table.name), table)
+        return cls.from_lines(lines_for(db.read(IMPORT_LINES), table.name), table)
 
     @property
     def rows(self) -> DataFrame:

@@ -39,12 +39,20 @@ def set_up_company(offers: Tables, out: TableStore) -> DataFrame:
 
 def _judge_offers(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     """Per key and first `fault`, the number of `offers` and the smallest of them as `row`."""
+    references = [link.column for link in table.foreign_keys if link.column not in table.key]
+    distinct = materialize(
+        rows.groupBy(*table.key, *references).agg(
+            F.count("*").alias("offers"), F.min(F.struct(*table.columns)).alias("row")
+        )
+    )
     unknown_parent = " OR ".join(link.name for link in table.foreign_keys) or "false"
     fault = f"""CASE
         WHEN {not_null("null_key", *table.key).broken_when} THEN 'null_key'
-        WHEN {unknown_parent} THEN 'unknown_parent' END AS fault"""
-    return materialize(
-        flag_dangling(rows, table.foreign_keys, parents)
-        .groupBy(F.expr(fault), *table.key)
-        .agg(F.count("*").alias("offers"), F.min(F.struct(*table.columns)).alias("row"))
+        WHEN {unknown_parent} THEN 'unknown_parent' END"""
+    judged = flag_dangling(distinct, table.foreign_keys, parents).withColumn("fault", F.expr(fault))
+    if not references:
+        return judged
+    # One key may have been offered with several different parents.
+    return judged.groupBy("fault", *table.key).agg(
+        F.sum("offers").alias("offers"), F.min("row").alias("row")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.errors import VerificationError
 from tablewarden.frames import concurrently, row_counts, union_all
+from tablewarden.operators.changes import with_defaults
 from tablewarden.operators.ordering import with_position
 from tablewarden.plans.loading.batch import Batch, dialect_of, lines_for
 from tablewarden.schema.hostel import BOOKING_LINES, GUESTS, HOSTEL
@@ -43,16 +44,23 @@ def receive_files(
 
 
 def line_files_load(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, keep_existing: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    columns: Sequence[str] = tuple(BOOKING_LINES.columns),
+    keep_existing: bool = False,
 ) -> DataFrame:
     """Load the booking line files into `booking_lines` as they are, without any key or rule.
 
-    Malformed lines go to `rejected_lines`. An existing table is replaced unless `keep_existing`.
+    Fields bind by position to `columns`, and a column left out takes its default. Malformed lines
+    go to `rejected_lines`. An existing table is replaced unless `keep_existing`.
     """
     out = output_store(spark, out_dir)
     if not (keep_existing and out.find(BOOKING_LINES.name)):
-        rows, rejects = _load_from_files(TableStore(spark, data_dir), BOOKING_LINES)
-        out.write_all({BOOKING_LINES.name: rows, "rejected_lines": rejects})
+        rows, rejects = _load_from_files(TableStore(spark, data_dir), BOOKING_LINES.only(columns))
+        lines = with_defaults(rows, BOOKING_LINES)
+        out.write_all({BOOKING_LINES.name: lines, "rejected_lines": rejects})
     return out.read(BOOKING_LINES)
 
 
@@ -84,8 +92,10 @@ def legacy_guests_transcode(
 ) -> DataFrame:
     """Decode the old system's guest files and write them as the UTF-8 table `legacy_guests`."""
     lines = lines_for(TableStore(spark, data_dir).read(IMPORT_LINES), "legacy_guests")
-    batch = Batch(lines.withColumn("line_text", F.decode("line_bytes", encoding)), GUESTS)
-    tables = {"legacy_guests": batch.rows.select(*GUESTS.columns), "rejected_lines": batch.malformed}
+    decoded = lines.withColumn("line_text", F.decode("line_bytes", encoding))
+    batch = Batch.from_lines(decoded, GUESTS)
+    guests = batch.rows.select(*GUESTS.columns)
+    tables = {"legacy_guests": guests, "rejected_lines": batch.malformed}
     return output_store(spark, out_dir).write_all(tables)["legacy_guests"]
 
 
@@ -113,7 +123,7 @@ def _load_from_files(db: TableStore, table: Table) -> tuple[DataFrame, DataFrame
     folder = scratch_folder(db.spark, table.name)
     write_lines(texts, folder.path, table, dialect_of(table))
 
-    batch = Batch(read_lines(db.spark, folder.path).where("line_no > 1"), table)
+    batch = Batch.from_files(folder, table)
     unfit = lines.where(f"NOT ({fits_a_line})").selectExpr(
         "file_name", "line_no", "line_text", "'unreadable' AS reason"
     )

@@ -52,7 +52,8 @@ LINE_FILES_LOAD = f"""
 
 REGISTRY_FILES_IMPORT = f"""
     SELECT 'persons' AS table_name, {", ".join(PERSONS.columns)} FROM {parsed(PERSONS, ",")}
-    WHERE reason IS NULL AND greatest(length(first_name), length(last_name), length(email), 0) <= 255
+    WHERE reason IS NULL
+      AND greatest(length(first_name), length(last_name), length(email), 0) <= 255
     UNION ALL BY NAME
     SELECT 'addresses' AS table_name, {", ".join(ADDRESSES.columns)} FROM {parsed(ADDRESSES, ",")}
     WHERE reason IS NULL AND greatest(length(street), length(city), 0) <= 255

@@ -58,7 +58,7 @@ def guest_name_search(
     pattern: str = "%öl_%",
     languages: Sequence[str] = ("de", "fr"),
 ) -> DataFrame:
-    """Guests of the given languages whose last name is LIKE a pattern, blind to case and accents."""
+    """Guests of some languages whose last name is LIKE a pattern, blind to case and accents."""
     return (
         TableStore(spark, data_dir)
         .read(GUESTS)

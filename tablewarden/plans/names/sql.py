@@ -25,7 +25,8 @@ STAFF_ROSTER = f"""
     SELECT staff_id, login_name, first_name, last_name, deactivated_on, is_active,
         row_number() OVER (ORDER BY is_active DESC NULLS LAST, login_key, staff_id) AS pos,
         CASE WHEN is_active = 1 THEN
-            row_number() OVER (PARTITION BY is_active ORDER BY login_key, staff_id) END AS active_pos
+            row_number() OVER (PARTITION BY is_active ORDER BY login_key, staff_id)
+        END AS active_pos
     FROM (SELECT *, {unicode_key("login_name")} AS login_key FROM staff)"""
 
 SURNAME_COLLATION_COUNTS = f"""

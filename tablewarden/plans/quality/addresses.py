@@ -27,7 +27,7 @@ def address_survivors(
     *,
     match_on: Sequence[str] = tuple(ADDRESSES.values),
 ) -> DataFrame:
-    """Keep the row with the lowest id of each real address, as table and view `address_survivors`."""
+    """Keep the lowest id of each real address, as the table and view `address_survivors`."""
     merged = survivors(TableStore(spark, data_dir).read(ADDRESSES), ADDRESSES.id, match_on)
     stored = output_store(spark, out_dir).write("address_survivors", merged)
     stored.createOrReplaceTempView("address_survivors")
@@ -86,7 +86,6 @@ def registry_cleanup(
             ADDRESSES.name: surviving,
             PERSONS.name: draft.write(PERSONS.name, repointed.select(*PERSONS.columns)),
         }
-        draft.write_all(
-            {"row_counts": row_counts(cleaned), "remaining_violations": registry_violations(cleaned)}
-        )
+        violations = registry_violations(cleaned)
+        draft.write_all({"row_counts": row_counts(cleaned), "remaining_violations": violations})
     return repointed.select(*PERSONS.columns, "remapped", "orphan")

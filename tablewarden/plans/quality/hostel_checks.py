@@ -67,7 +67,9 @@ def hostel_constraint_violations(
     `strict`, any violation raises `ConstraintViolationError` and nothing is written.
     """
     tables = TableStore(spark, data_dir).read_all(HOSTEL)
-    judged = concurrently(spark, lambda t: with_violations(tables[t.name], t, tables), _CHILD_TABLES)
+    judged = concurrently(
+        spark, lambda table: with_violations(tables[table.name], table, tables), _CHILD_TABLES
+    )
     outputs = {}
     for table, rows in zip(_CHILD_TABLES, judged, strict=True):
         if strict and (example := list_violations(rows, table).first()):
@@ -102,11 +104,12 @@ def database_acceptance_checks(
     subjects = [("unhashed_secret", STAFF.name), ("repeated_login", STAFF.name)] + [
         (check.name, table.name) for table in HOSTEL for check in table.foreign_keys + table.rules
     ]
+    checked_tables = literal_rows(spark, subjects, "check_name string, table_name string")
 
     with output_store(spark, out_dir).draft() as draft:
         results = (
             union_all(findings)
-            .join(literal_rows(spark, subjects, "check_name string, table_name string"), "check_name")
+            .join(checked_tables, "check_name")
             .join(draft.write("row_counts", row_counts(tables)), "table_name")
             .selectExpr("check_name", "row_count AS rows_checked", "violations")
             .withColumn("passed", F.expr("violations = 0"))
@@ -117,6 +120,11 @@ def database_acceptance_checks(
     return protocol
 
 
+def database_is_acceptable(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> bool:
+    """Run the acceptance checks, and say whether all of them passed."""
+    return database_acceptance_checks(spark, data_dir, out_dir).where("NOT passed").isEmpty()
+
+
 def _require_declared_schema(db: TableStore, table: Table) -> None:
     if differences := schema_differences(db.read(table.name).schema, table):
         raise VerificationError(f"{table.name} isn't as declared: {'; '.join(differences)}")

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablewarden.frames import union_all
 from tablewarden.operators.constraints import key_conflicts
@@ -28,7 +29,8 @@ def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = db.read(table)
         profile = unique_profile(rows, table.id).union(exact_profile(rows, LOOKUP_COLUMNS[table]))
         profiles.append(profile.selectExpr(f"'{table.name}' AS table_name", "*"))
-    return union_all(profiles).selectExpr("*", "try_divide(distinct_count, row_count) AS selectivity")
+    selectivity = F.try_divide("distinct_count", "row_count")
+    return union_all(profiles).withColumn("selectivity", selectivity)
 
 
 def key_cardinality_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

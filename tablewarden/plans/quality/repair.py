@@ -33,7 +33,10 @@ def booking_tables_cleanup(
     """
     tables = TableStore(spark, data_dir).read_all(HOSTEL)
     repaired = repair_tables(tables)
-    changed = {t.name: repaired[t.name].select(*t.columns) for t in (STAFF, BOOKINGS, BOOKING_LINES)}
+    changed = {
+        table.name: repaired[table.name].select(*table.columns)
+        for table in (STAFF, BOOKINGS, BOOKING_LINES)
+    }
     written = output_store(spark, out_dir).write_all(
         {**changed, "dangling_lines": dangling_lines(repaired[BOOKING_LINES.name])}
     )

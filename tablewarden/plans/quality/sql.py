@@ -55,7 +55,8 @@ DUPLICATE_LOGINS = f"""
 DATABASE_ACCEPTANCE_CHECKS = f"""
     SELECT check_name,
         CASE
-            WHEN check_name IN ('unhashed_secret', 'repeated_login') THEN (SELECT count(*) FROM staff)
+            WHEN check_name IN ('unhashed_secret', 'repeated_login')
+                THEN (SELECT count(*) FROM staff)
             WHEN check_name IN ('booking_guest', 'booking_country', 'stay_order')
                 THEN (SELECT count(*) FROM bookings)
             ELSE (SELECT count(*) FROM booking_lines) END AS rows_checked,
@@ -65,7 +66,8 @@ DATABASE_ACCEPTANCE_CHECKS = f"""
         UNION ALL {_LINE_RULE_COUNTS}
         UNION ALL SELECT 'stay_order', count(*) FROM bookings WHERE departure <= arrival
         UNION ALL SELECT 'unhashed_secret', count(*) FROM staff WHERE {_UNHASHED}
-        UNION ALL SELECT 'repeated_login', coalesce(sum(staff_count), 0) FROM ({DUPLICATE_LOGINS}))"""
+        UNION ALL SELECT 'repeated_login', coalesce(sum(staff_count), 0)
+            FROM ({DUPLICATE_LOGINS}))"""
 
 BOOKING_TABLES_CLEANUP = f"""
     SELECT check_name, violations AS found_before,
@@ -191,8 +193,8 @@ KEY_PROFILE = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,
         count(*) - count({column}) AS null_count, count(DISTINCT {column}) AS distinct_count,
-        (SELECT coalesce(max(n), 0) FROM (SELECT count({column}) AS n FROM {table} GROUP BY {column}))
-            AS top_count,
+        (SELECT coalesce(max(n), 0)
+            FROM (SELECT count({column}) AS n FROM {table} GROUP BY {column})) AS top_count,
         distinct_count / nullif(row_count, 0) AS selectivity
     FROM {table}"""
     for table, columns in {

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tablewarden.frames import union_all
 from tablewarden.operators.changes import assign_ids
 from tablewarden.operators.constraints import Tables, flag_dangling
-from tablewarden.operators.sequential import latest_change, run_in_order
+from tablewarden.operators.sequential import Slicing, latest_change, run_in_order
 from tablewarden.plans.replay.parents import ParentDeletes
 from tablewarden.plans.replay.verdicts import APPLIED, STATEMENT_COLUMNS, outcomes, with_verdict
 from tablewarden.schema import codes
@@ -34,18 +34,19 @@ class BookingReplay:
     """The booking statements, each judged on the state it meets, and where that leaves each id."""
 
     def __init__(
-        self, statements: DataFrame, tables: Tables, parents: ParentDeletes, slice_events: int
+        self, statements: DataFrame, tables: Tables, parents: ParentDeletes, slicing: Slicing
     ) -> None:
         self._tables = tables
         own = statements.where(f"target_table = '{BOOKINGS.name}'").select(
             *STATEMENT_COLUMNS, *BOOKINGS.columns, "new_booking_id"
         )
         numbered = _with_ids(materialize(_with_row_faults(own, tables, parents)), tables)
-        met = _meet_occupants(numbered.where("booking_id IS NOT NULL"), tables, slice_events)
+        met = _meet_occupants(numbered.where("booking_id IS NOT NULL"), tables, slicing)
         everything = union_all([met, numbered.where("booking_id IS NULL")])
         self._judged = materialize(with_verdict(everything, "source_state IS NOT NULL", _RULES))
 
-        applied = self._judged.where(APPLIED).selectExpr("*", "coalesce(source_state, argument) booking")
+        met_or_made = F.coalesce("source_state", "argument")
+        applied = self._judged.where(APPLIED).withColumn("booking", met_or_made)
         last_write = f"max_by(struct({', '.join(BOOKINGS.values)}), seq)"
         self._fates = materialize(
             applied.groupBy("booking").agg(
@@ -110,7 +111,7 @@ def _with_ids(statements: DataFrame, tables: Tables) -> DataFrame:
     return materialize(statements.where(f"NOT ({asks})").unionByName(numbered))
 
 
-def _meet_occupants(statements: DataFrame, tables: Tables, slice_events: int) -> DataFrame:
+def _meet_occupants(statements: DataFrame, tables: Tables, slicing: Slicing) -> DataFrame:
     """Add the booking that each statement finds at its id and, for a rekey, at the new id."""
 
     def step(here: str | None, there: str | None, action: str | None) -> tuple[str | None, ...]:
@@ -129,4 +130,4 @@ def _meet_occupants(statements: DataFrame, tables: Tables, slice_events: int) ->
         " AS argument",
     )
     occupants = tables[BOOKINGS.name].selectExpr("booking_id AS key", "'stored ' || key AS state")
-    return run_in_order(events, occupants, step, latest_change(), slice_events)
+    return run_in_order(events, occupants, step, latest_change(), slicing)

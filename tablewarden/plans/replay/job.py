@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.frames import union_all
-from tablewarden.operators.sequential import SLICE_EVENTS
+from tablewarden.operators.sequential import DEFAULT_SLICING, Slicing
 from tablewarden.plans.replay.bookings import BookingReplay
 from tablewarden.plans.replay.parents import PARENT_TABLES, ParentDeletes
 from tablewarden.plans.replay.staff import StaffReplay
@@ -32,7 +32,7 @@ def constrained_log_replay(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    slice_events: int = SLICE_EVENTS,
+    slicing: Slicing = DEFAULT_SLICING,
 ) -> DataFrame:
     """Run the change log over all hostel tables in order, under keys, cascades and triggers.
 
@@ -53,7 +53,7 @@ def constrained_log_replay(
     statements = log.where("verdict IS NULL").drop("verdict")
 
     parents = ParentDeletes(statements, tables)
-    bookings = BookingReplay(statements, tables, parents, slice_events)
+    bookings = BookingReplay(statements, tables, parents, slicing)
     lines = bookings.lines()
     staff = StaffReplay(statements, tables[STAFF.name], lines)
 

@@ -73,16 +73,19 @@ class StaffReplay:
         last = changes.groupBy("staff_id").agg(
             F.expr("max_by(op, seq) = 'delete' AS gone"),
             F.expr("any(op = 'insert') AS is_new"),
-            F.expr("max_by(struct(new.*, logged_at AS updated_at), seq) AS set"),
+            F.expr("max_by(struct(new.*, logged_at AS updated_at), seq) AS written"),
         )
-        assigned = ("login_name", "secret_value", "updated_at")
+        assignments = {
+            name: F.expr(f"if(written IS NULL, {name}, written.{name})")
+            for name in ("login_name", "secret_value", "updated_at")
+        }
         kept = (
             self._staff.join(last, "staff_id", "left")
             .where("(gone OR is_new) IS NOT TRUE")
-            .withColumns({name: F.expr(f"if(set IS NULL, {name}, set.{name})") for name in assigned})
+            .withColumns(assignments)
         )
-        new = with_defaults(last.where("is_new AND NOT gone").select("staff_id", "set.*"), STAFF)
-        return union_all([kept, new]).select(*STAFF.columns)
+        new = last.where("is_new AND NOT gone").select("staff_id", "written.*")
+        return union_all([kept, with_defaults(new, STAFF)]).select(*STAFF.columns)
 
     def audit_log(self) -> DataFrame:
         """An entry for each applied update that changed the secret which the row really held."""

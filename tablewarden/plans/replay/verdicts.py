@@ -26,4 +26,6 @@ def with_verdict(statements: DataFrame, found: str, rules: Sequence[Rule] = ())
 
 def outcomes(judged: DataFrame, record_id: str) -> DataFrame:
     """The columns of judged statements that the replay reports."""
-    return judged.selectExpr(*STATEMENT_COLUMNS, f"{record_id} AS record_id", "verdict", "error_code")
+    return judged.selectExpr(
+        *STATEMENT_COLUMNS, f"{record_id} AS record_id", "verdict", "error_code"
+    )

@@ -54,7 +54,8 @@ def report_catalog_publish(
     """Publish the reports for SQL users, then call each by name for its rows and total net."""
     publish_reports(spark, data_dir)
     query = " UNION ALL ".join(
-        f"SELECT '{name}' AS report_name, count(*) AS row_count, sum(net) AS net_total FROM ({call})"
+        f"SELECT '{name}' AS report_name, count(*) AS row_count, sum(net) AS net_total"
+        f" FROM ({call})"
         for name, call in _CALLS.items()
     )
     bookings = TableStore(spark, data_dir).read(BOOKINGS)

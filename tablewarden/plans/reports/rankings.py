@@ -15,7 +15,7 @@ from tablewarden.sources.store import TableStore
 def revenue_tiers(spark: SparkSession, data_dir: str, *, tiers: int = 3) -> DataFrame:
     """Rank the bookings by unrounded revenue and cut them into equally large tiers."""
     ranked = _ranked(TableStore(spark, data_dir), "guest")
-    tier = tile("pos", ranked.selectExpr("count(*)").scalar(), tiers)
+    tier = tile("pos", F.col("last_pos"), tiers)
     return ranked.select(
         "booking_id", "guest", to_money("amount").alias("net"), "revenue_rank", tier.alias("tier")
     ).orderBy("revenue_rank", "booking_id")
@@ -24,7 +24,7 @@ def revenue_tiers(spark: SparkSession, data_dir: str, *, tiers: int = 3) -> Data
 def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking's revenue rank, and all revenue up to its arrival. Equal arrivals share it."""
     ranked = _ranked(TableStore(spark, data_dir), "guest", "arrival")
-    per_moment = ranked.groupBy(F.col("arrival").alias("moment")).agg(F.expr("sum(amount) AS total"))
+    per_moment = ranked.groupBy("arrival").sum("amount").toDF("moment", "total")
     running = with_running_total(per_moment, ["moment"], "total", "running")
     return (
         ranked.join(running, F.expr("arrival <=> moment"))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewarden.frames import literal_rows
+from tablewarden.frames import literal_rows, union_all
 from tablewarden.functions.collation import unicode_key
 from tablewarden.functions.dates import nights, wall_clock, within_months
 from tablewarden.functions.money import money_or_zero, net_amount, rounded_ratio, to_money
@@ -98,7 +98,11 @@ def top_services(spark: SparkSession, data_dir: str) -> DataFrame:
     spellings = (
         db.read(BOOKING_LINES)
         .groupBy("service_id", "service_text")
-        .agg(F.expr("count(*) AS lines"), F.expr("sum(quantity) AS units"), net_amount().alias("amount"))
+        .agg(
+            F.expr("count(*) AS lines"),
+            F.expr("sum(quantity) AS units"),
+            net_amount().alias("amount"),
+        )
         .join(db.read(SERVICES), "service_id", "left")
         .withColumn("label", F.coalesce("service_name", "service_text"))
     )
@@ -144,7 +148,7 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_guests(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
     """The guests who spent most, with their stays. A guest counts once per country of origin."""
     db = TableStore(spark, data_dir)
-    # A country may be listed under several ids. Matching names here keeps the bookings' key numeric.
+    # A country may have several ids. Matching names up front keeps the grouping key numeric.
     same_name = Window.partitionBy(unicode_key("country_name"))
     countries = db.read(COUNTRIES).withColumn("origin", F.min("country_id").over(same_name))
     spending = (
@@ -173,12 +177,12 @@ def revenue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(db.read(COUNTRIES).selectExpr("*", "true AS has_country"), "country_id", "left")
         .selectExpr(f"CASE {branches} END AS category", "booking_id", "line_count", "amount")
     )
-    zeros = literal_rows(spark, [(name, 0) for name in _COVERAGE], "category string, line_count long")
+    categories = literal_rows(spark, [(name,) for name in _COVERAGE], "category string")
     return (
-        totals.unionByName(zeros, allowMissingColumns=True)
+        union_all([totals, categories])
         .groupBy("category")
         .agg(
-            F.expr("sum(line_count) AS line_count"),
+            F.expr("coalesce(sum(line_count), 0) AS line_count"),
             F.expr("count(booking_id) AS booking_count"),
             money_or_zero(F.sum("amount")).alias("net"),
         )

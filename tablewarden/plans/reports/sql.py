@@ -19,7 +19,8 @@ BOOKING_OVERVIEW = f"""
 
 BOOKING_REVENUE = f"SELECT {_STAY}, {_NET} AS net FROM {_WITH_COUNTRY} GROUP BY ALL"
 
-MONTH_DETAIL = f"SELECT * FROM ({BOOKING_REVENUE}) WHERE year(arrival) = 2026 AND month(arrival) = 6"
+MONTH_DETAIL = f"""
+    SELECT * FROM ({BOOKING_REVENUE}) WHERE year(arrival) = 2026 AND month(arrival) = 6"""
 
 PERIOD_REVENUE = f"""
     SELECT booking_id, first_name, last_name, country_name, arrival, departure, {_NET} AS net
@@ -93,7 +94,8 @@ def _above_average(columns: str, source: str) -> str:
         WITH nets AS (SELECT {columns}, {_NET} AS net FROM {source} GROUP BY ALL),
         compared AS (
             SELECT *, count(*) OVER () AS n,
-                (net * 100)::HUGEINT * count(*) OVER () - sum((net * 100)::HUGEINT) OVER () AS excess
+                (net * 100)::HUGEINT * count(*) OVER ()
+                    - sum((net * 100)::HUGEINT) OVER () AS excess
             FROM nets)
         SELECT * EXCLUDE (n, excess),
             (((2 * excess + n) // (2 * n))::DECIMAL(36,0) * 0.01)::DECIMAL(38,2) AS gap
@@ -111,7 +113,8 @@ COSTLY_LINES_SORTED = """
     FROM booking_lines WHERE price > 100"""
 
 REPORT_CATALOG_PUBLISH = f"""
-    SELECT 'booking_overview' AS report_name, count(*) AS row_count, NULL::DECIMAL(38,2) AS net_total
+    SELECT 'booking_overview' AS report_name, count(*) AS row_count,
+        NULL::DECIMAL(38,2) AS net_total
     FROM bookings
     UNION ALL SELECT 'booking_revenue', count(*), sum(net) FROM ({BOOKING_REVENUE})
     UNION ALL SELECT 'month_detail', count(*), sum(net) FROM ({MONTH_DETAIL})

@@ -57,7 +57,8 @@ def parsed(table: Table, separator: str = ";", text: str = "line_text", target:
     null = ", ".join(f"if({f.required} AND {f.name} IS NULL, '{f.name}', NULL)" for f, _ in slots)
     return rf"""(
         WITH bodies AS (
-            SELECT raw_id, file_name, line_no, target_table, regexp_replace({text}, '\r$', '') AS body
+            SELECT raw_id, file_name, line_no, target_table,
+                regexp_replace({text}, '\r$', '') AS body
             FROM import_lines WHERE target_table = '{target or table.name}' AND line_no <> 1),
         split AS (
             SELECT *, list_transform(
@@ -94,7 +95,8 @@ def _typed(field: Field, text: str) -> str:
     if field.type in ("date", "timestamp_ntz"):
         # A real, properly written date prints exactly as it was written.
         value = f"try_cast({text} AS {field.type.removesuffix('_ntz')})"
-        valid = f"{value}::VARCHAR = {text} AND length({text}) = {10 if field.type == 'date' else 19}"
+        width = 10 if field.type == "date" else 19
+        valid = f"{value}::VARCHAR = {text} AND length({text}) = {width}"
     else:
         value = f"try_cast({text} AS {field.type})"
         fraction = r"(\.\d\d?)?" if field.type.startswith("decimal") else ""

@@ -64,9 +64,11 @@ STALE_COPY_DIFF = f"""
         FULL JOIN bookings c ON s.booking_id = c.booking_id)
     WHERE changed_columns IS DISTINCT FROM ''"""
 
-PERSON_ADDRESS_LOOKUP = """
+PERSON_WITH_ADDRESS = """
     SELECT * FROM persons JOIN addresses USING (address_id) WHERE person_id = 2569"""
 
+PERSON_ADDRESS_LOOKUP = PERSON_WITH_ADDRESS
+
 BOOKINGS_ARRIVAL_LAYOUT = f"""
     SELECT {MONTH} AS arrival_month, count(*) AS booking_count,
         count(DISTINCT guest_id) AS guest_count,

@@ -13,6 +13,7 @@ from tablewarden.operators.changes import delete
 from tablewarden.operators.ordering import top
 from tablewarden.operators.reconcile import differing_tables
 from tablewarden.schema.hostel import BOOKING_LINES, BOOKINGS, HOSTEL
+from tablewarden.schema.model import Table
 from tablewarden.schema.registry import ADDRESSES, PERSONS, REGISTRY
 from tablewarden.sources.formats import read_as, write_as
 from tablewarden.sources.layout import (
@@ -40,7 +41,8 @@ def table_size_report(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in HOSTEL
     )
     report = row_counts(db.read_all(HOSTEL)).join(sizes, "table_name")
-    return top(report, [F.desc("size_kb"), "table_name"], len(HOSTEL)).select(*report.columns, "pos")
+    largest_first = top(report, [F.desc("size_kb"), "table_name"], len(HOSTEL))
+    return largest_first.select(*report.columns, "pos")
 
 
 def person_address_lookup(
@@ -48,12 +50,11 @@ def person_address_lookup(
 ) -> DataFrame:
     """Store persons and addresses clustered by their ids, and look one person up in them."""
     db, out = TableStore(spark, data_dir), output_store(spark, out_dir)
-    out.write_all(
-        {
-            table.name: clustered(with_file_row(db.read(table)), table.id, "file_row").drop("file_row")
-            for table in REGISTRY
-        }
-    )
+
+    def by_id(table: Table) -> DataFrame:
+        return clustered(with_file_row(db.read(table)), table.id, "file_row").drop("file_row")
+
+    out.write_all({table.name: by_id(table) for table in REGISTRY})
     return person_with_address(spark, out.root.path, person_id=person_id)
 
 
@@ -99,8 +100,8 @@ def purge_and_compact_bookings(
     remaining = delete(bookings, None if where is None else F.expr(where))
     rows = dict(row_counts({"before": bookings, "after": remaining}).collect())
     old_files = data_files(db.locate(BOOKINGS.name))
-    files_before, bytes_before = old_files.selectExpr("count(*)", "coalesce(sum(length), 0)").first()
-    bytes_left = bytes_before * rows["after"] // max(rows["before"], 1)
+    files_before, bytes_before = old_files.selectExpr("count(*)", "sum(length)").first()
+    bytes_left = (bytes_before or 0) * rows["after"] // max(rows["before"], 1)
 
     with output_store(spark, out_dir).draft() as draft:
         stored = draft.write(BOOKINGS.name, compacted(remaining, bytes_left, file_bytes))

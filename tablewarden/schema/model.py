@@ -61,7 +61,11 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class Table:
-    """A table. `first_id` is the lowest id that automatic numbering hands out."""
+    """A table.
+
+    `first_id` is the lowest id that automatic numbering hands out. Unless `key_holds`, the key is
+    only a goal: stored rows may lack it or share it.
+    """
 
     name: str
     fields: tuple[Field, ...]
@@ -69,6 +73,7 @@ class Table:
     foreign_keys: tuple[ForeignKey, ...] = ()
     rules: tuple[Rule, ...] = ()
     first_id: int = 1
+    key_holds: bool = True
 
     def __post_init__(self) -> None:
         named = {*self.key, *(foreign_key.column for foreign_key in self.foreign_keys)}
@@ -97,6 +102,11 @@ class Table:
         """The schema in the form that Spark readers take."""
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def only(self, columns: Iterable[str]) -> Table:
+        """The layout of a file that holds some of the columns, in the order given."""
+        fields = {field.name: field for field in self.fields}
+        return Table(self.name, tuple(fields[name] for name in columns), key=())
+
     def extended(self, name: str, **types: str) -> Table:
         """A table of another name with the same columns, followed by some more."""
         added = tuple(Field(column, column_type) for column, column_type in types.items())

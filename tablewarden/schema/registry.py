@@ -27,6 +27,7 @@ ADDRESSES = Table(
         not_null("null_postcode", "postcode"),
         within_lengths("too_long", _ADDRESS_FIELDS),
     ),
+    key_holds=False,
 )
 
 _PERSON_FIELDS = (
@@ -48,6 +49,7 @@ PERSONS = Table(
         within_lengths("too_long", _PERSON_FIELDS),
         EMAIL_FORMAT,
     ),
+    key_holds=False,
 )
 
 REGISTRY = (PERSONS, ADDRESSES)

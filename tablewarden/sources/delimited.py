@@ -58,22 +58,10 @@ def parse_lines(lines: DataFrame, table: Table, dialect: Dialect = SEMICOLON) ->
     Store the result before filtering on it: a pushed-down filter would parse each line again.
     """
     kept = lines.columns
-    separator = dialect.separator
-    # Possessive quantifiers keep the matcher off the stack, however long a field is.
-    field = rf'\G("(?:[^"\r\n]++|"")*+"|[^"{separator}\r\n]*+)[{separator}]'
-    body = "if(endswith(line_text, '\\r'), left(line_text, length(line_text) - 1), line_text)"
-    fault = f"""CASE
-        WHEN _body IS NULL OR array_join(_fields, '{separator}') != _body THEN array('unreadable')
-        WHEN size(_fields) != {len(table.fields)} THEN array('field_count')
-        END"""
+    texts = [f"get(_texts, {at}) AS _{name}" for at, name in enumerate(table.columns)]
     return (
-        lines.selectExpr("*", f"{body} AS _body")
-        .selectExpr("*", f"regexp_extract_all(_body || '{separator}', r'{field}') AS _fields")
-        .selectExpr(
-            *kept,
-            f"{fault} AS _fault",
-            *(f"{_unquoted(at)} AS _{name}" for at, name in enumerate(table.columns)),
-        )
+        _split(lines, dialect.separator, len(table.fields))
+        .selectExpr("*", *texts)
         .selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in table.fields))
         .selectExpr(*kept, *table.columns, f"coalesce(_fault, {_value_fault(table)}) AS _fault")
         .selectExpr("*", "get(_fault, 0) AS reason", "get(_fault, 1) AS column_name")
@@ -98,12 +86,24 @@ def format_record(table: Table, dialect: Dialect = SEMICOLON) -> Column:
     return F.expr(f"concat_ws('{dialect.separator}', {', '.join(map(enclosed, table.fields))})")
 
 
-def _unquoted(position: int) -> str:
-    raw = f"get(_fields, {position})"
-    return f"""CASE
-        WHEN {raw} IN ('', r'{NULL_TOKEN}', r'"{NULL_TOKEN}"') THEN NULL
-        WHEN startswith({raw}, '"') THEN replace(substr({raw}, 2, length({raw}) - 2), '""', '"')
-        ELSE {raw} END"""
+def _split(lines: DataFrame, separator: str, width: int) -> DataFrame:
+    """Add the unquoted fields as `_texts`, and a `_fault` unless there are just `width` of them."""
+    body = r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)"
+    # Each match must start where the last one ended, so the fields add up to the line only if
+    # all of it is readable. Possessive quantifiers keep a long field from exhausting the stack.
+    field = rf'\G("(?:[^"\r\n]++|"")*+"|[^"{separator}\r\n]*+)[{separator}]'
+    fault = f"""CASE
+        WHEN _body IS NULL OR array_join(_fields, '{separator}') != _body THEN array('unreadable')
+        WHEN size(_fields) != {width} THEN array('field_count') END"""
+    unquoted = f"""CASE
+        WHEN raw IN ('', r'{NULL_TOKEN}', r'"{NULL_TOKEN}"') THEN NULL
+        WHEN startswith(raw, '"') THEN replace(substr(raw, 2, length(raw) - 2), '""', '"')
+        ELSE raw END"""
+    return (
+        lines.selectExpr("*", f"{body} AS _body")
+        .selectExpr("*", f"regexp_extract_all(_body || '{separator}', r'{field}') AS _fields")
+        .selectExpr("*", f"{fault} AS _fault", f"transform(_fields, raw -> {unquoted}) AS _texts")
+    )
 
 
 def _typed(field: Field) -> str:

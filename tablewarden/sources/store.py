@@ -54,7 +54,9 @@ class TableStore:
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """Read a declared table, which counts as empty if it hasn't been created yet."""
-        return self.read(table) if self.find(table.name) else literal_rows(self.spark, [], table.ddl)
+        if self.find(table.name):
+            return self.read(table)
+        return literal_rows(self.spark, [], table.ddl)
 
     def read_all(self, tables: Iterable[Table]) -> dict[str, DataFrame]:
         """Read several declared tables, keyed by name."""

@@ -1,5 +1,7 @@
 """Folders of text files, read and written line by line."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,18 +11,27 @@ from tablewarden.sources.delimited import SEMICOLON, Dialect, header_line
 from tablewarden.sources.scratch import materialize
 
 
-def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Every line of every file as `file_name`, `line_no` (from 1) and `line_text`.
+def read_lines(
+    spark: SparkSession,
+    path: str,
+    encoding: str = "UTF-8",
+    store: Callable[[DataFrame], DataFrame] = materialize,
+) -> DataFrame:
+    """Every line of every file as `file_name`, `line_text` and `line_no`, from 1.
 
-    Only LF ends a line, and empty lines count. Large files are read in splits: a first pass
-    counts the lines of each split, which tells every split the number it starts at.
+    Only LF ends a line, and empty lines count. Large files are read in splits, and counting the
+    lines of each split tells the later ones where they start. Splits depend on how many executors
+    there are at the moment, so the files are scanned once and stored. `store` does that, and may
+    add columns on the way.
     """
     text = "value" if encoding == "UTF-8" else f"decode(binary(value), '{encoding}')"
-    lines = spark.read.text(path, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS split_start",
-        f"{ROW_IN_PARTITION} AS place",
-        f"{text} AS line_text",
+    lines = store(
+        spark.read.text(path, lineSep="\n").selectExpr(
+            "_metadata.file_path AS file_name",
+            "_metadata.file_block_start AS split_start",
+            f"{ROW_IN_PARTITION} AS place",
+            f"{text} AS line_text",
+        )
     )
     split = ["file_name", "split_start"]
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
@@ -29,8 +40,10 @@ def read_lines(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataF
         .agg(F.count("*").alias("lines"), F.max("place").alias("last_place"))
         .select(*split, (lines_so_far - F.col("last_place")).alias("shift"))
     )
-    return lines.join(materialize(shifts), split).selectExpr(
-        "file_name", "place + shift AS line_no", "line_text"
+    return (
+        lines.join(materialize(shifts), split)
+        .withColumn("line_no", F.expr("place + shift"))
+        .drop("split_start", "place", "shift")
     )
 
 

@@ -18,7 +18,7 @@ from tablewarden.sources.layout import within_range_of
 from tablewarden.sources.scratch import scratch_scope
 from tablewarden.sources.store import TableStore, output_store
 from tablewarden.streaming.feed import CATCH_UP, Pace, arriving, consume
-from tablewarden.streaming.sinks import MergedTable, append_unseen, read_appended
+from tablewarden.streaming.sinks import MergedTable, append_new_keys, append_unseen, read_appended
 
 # `amount` is never rounded. `batch_id` is the last batch that the totals include.
 MONTHLY_TOTALS = Table(
@@ -36,7 +36,7 @@ MONTHLY_TOTALS = Table(
 def stream_booking_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Route arriving booking writes to `accepted_bookings` or `rejected_bookings` by the stay rule."""
+    """Route arriving booking writes by the stay rule, to `<accepted|rejected>_bookings`."""
     out = output_store(spark, out_dir)
     error_code = first_error_code(BOOKINGS.rules)
     judged = (
@@ -61,7 +61,8 @@ def stream_booking_validation(
         concurrently(spark, store, outputs)
 
     consume(judged, route, out, "booking_validation", pace)
-    return union_all(read_appended(out, name, judged) for name in outputs.values()).drop("logged_at")
+    routed = union_all(read_appended(out, name, judged) for name in outputs.values())
+    return routed.drop("logged_at")
 
 
 def stream_secret_audit(
@@ -95,23 +96,18 @@ def stream_booking_replica(
 def stream_booking_files_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Load booking lines as they are delivered, clearing unknown guests and countries.
+    """Load booking files as they are delivered, clearing unknown guests and countries.
 
     For each id the line with the lowest `raw_id` counts, even if it arrives last. Malformed lines
-    go to `rejected_lines`.
+    go to `rejected_booking_lines`.
     """
     db, out = TableStore(spark, data_dir), output_store(spark, out_dir)
     loaded = MergedTable(out, BOOKINGS, "loaded_bookings")
 
     def load(lines: DataFrame, _: int) -> None:
         with scratch_scope():
-            batch = Batch(lines, BOOKINGS)
-            rejects = batch.malformed
-            if out.find("rejected_lines"):
-                known = within_range_of(out.read("rejected_lines"), rejects, "raw_id")
-                rejects = rejects.join(known, "raw_id", "left_anti")
-            out.append("rejected_lines", rejects)
-
+            batch = Batch.from_lines(lines, BOOKINGS)
+            append_new_keys(out, "rejected_booking_lines", batch.malformed, "raw_id")
             tables = {**db.read_all([GUESTS, COUNTRIES]), BOOKINGS.name: batch.rows}
             # The complement reverses the order, so that the earliest line has the highest version.
             changes = [*BOOKINGS.columns, "~raw_id AS version", "false AS deleted"]

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.frames import union_all
+from tablewarden.frames import literal_rows
 from tablewarden.operators.dedup import last_per_key
 from tablewarden.schema.model import Table
 from tablewarden.sources.folder import Folder
+from tablewarden.sources.layout import within_range_of
 from tablewarden.sources.store import TableStore
 
 _MEGABYTE = 1024 * 1024
@@ -18,6 +19,13 @@ COMPACT_FROM_BYTES = 128 * _MEGABYTE
 _FILE_COST_BYTES = 2 * _MEGABYTE
 
 
+def append_new_keys(out: TableStore, name: str, rows: DataFrame, key: str) -> None:
+    """Append the rows whose integer key, unique among them, the table doesn't hold yet."""
+    if out.find(name):
+        rows = rows.join(within_range_of(out.read(name), rows, key), key, "left_anti")
+    out.append(name, rows)
+
+
 def append_unseen(out: TableStore, name: str, batch: DataFrame, logged_at: str) -> None:
     """Append the rows of a batch whose `seq` the table doesn't hold yet.
 
@@ -38,7 +46,7 @@ def read_appended(out: TableStore, name: str, like: DataFrame) -> DataFrame:
     """What `append_unseen` has stored, with the columns of the rows that it was given."""
     if folder := out.find(name):
         return out.spark.read.schema(like.schema).parquet(folder.path).select(*like.columns)
-    return out.spark.createDataFrame([], like.schema)
+    return literal_rows(out.spark, [], like.schema.toDDL())
 
 
 class MergedTable:
@@ -82,8 +90,9 @@ class MergedTable:
         # Changes first: a compaction in between then gives rows twice, which is harmless.
         changes, base = self._read(self._changes), self._read(self._base)
         key = list(self._table.key)
-        contested = union_all([base.where("version IS NOT NULL").join(changes, key, "left_semi"), changes])
-        return base.join(changes, key, "left_anti").unionByName(last_per_key(contested, key, "version"))
+        rivals = base.where("version IS NOT NULL").join(changes, key, "left_semi")
+        winners = last_per_key(rivals.unionByName(changes), key, "version")
+        return base.join(changes, key, "left_anti").unionByName(winners)
 
     def _read(self, name: str) -> DataFrame:
         stored = self._table.extended(name, version="bigint", deleted="boolean")

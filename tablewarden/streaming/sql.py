@@ -12,7 +12,8 @@ STREAM_BOOKING_VALIDATION = """
 
 STREAM_SECRET_AUDIT = PASSWORD_CHANGES
 
-STREAM_BOOKING_REPLICA = f"""SELECT * EXCLUDE (txn_id) FROM {rolled_forward("outcome = 'commit'")}"""
+STREAM_BOOKING_REPLICA = f"""
+    SELECT * EXCLUDE (txn_id) FROM {rolled_forward("outcome = 'commit'")}"""
 
 STREAM_BOOKING_FILES_LOAD = f"""
     SELECT booking_id, g.guest_id, arrival, departure, c.country_id, raw_id

@@ -20,6 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving, to show that no result depends on the zone.
@@ -79,6 +80,5 @@ def settings(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
 @pytest.fixture
 def many_partitions(settings: Callable[[dict[str, str]], None]) -> None:
     """Keeps even a few rows spread over several partitions, as a large table would be."""
-    settings(
-        {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    )
+    settings({"spark.sql.shuffle.partitions": "7"})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -25,11 +25,11 @@ HOSTILE = [
 ]
 SECRETS = ["", "   ", "sesame", "Sesame", "sesame ", "ä" * 31, "ä" * 32, "x" * 63, "0f" * 32]
 MOMENTS = [
-    *(datetime(1, 1, 1), datetime(1582, 10, 10), datetime(2018, 11, 4, 0, 30), datetime(9999, 1, 1)),
+    *(datetime(1, 1, 1), datetime(1582, 10, 10), datetime(2018, 11, 4, 0, 30)),
     *(datetime(2023, 1, 1), datetime(2024, 1, 1), datetime(2024, 2, 29, 14), datetime(2025, 7, 4)),
     *(datetime(2025, 12, 31, 23, 59, 59, 999999), datetime(2026, 1, 1), datetime(2026, 6, 1)),
     *(datetime(2026, 6, 1, 9), datetime(2026, 6, 30, 23, 59), datetime(2026, 7, 1)),
-    *(datetime(2026, 12, 31), datetime(2026, 12, 31, 0, 0, 0, 1)),
+    *(datetime(2026, 12, 31), datetime(2026, 12, 31, 0, 0, 0, 1), datetime(9999, 1, 1)),
 ]
 BAD_FIELDS = [
     *("+5", " 5", "5 ", "1e3", "1.", ".5", "1.234", "٣", "300", "-0", "007", "1.5", "9" * 19, '""'),
@@ -165,10 +165,9 @@ def _import_lines(random: Random) -> list[tuple]:
     for target, table in targets:
         texts = _with_copies(random, [_line_text(random, table) for _ in range(140)])
         for number, text in enumerate(texts, start=1):
-            if target == "legacy_guests" and text is not None:
-                lines.append((f"{target}.csv", target, number, None, text.encode("latin-1", "replace")))
-            else:
-                lines.append((f"{target}.csv", target, number, text, None))
+            as_bytes = target == "legacy_guests" and text is not None
+            content = (None, text.encode("latin-1", "replace")) if as_bytes else (text, None)
+            lines.append((f"{target}.csv", target, number, *content))
     return [(raw_id, *rest) for raw_id, rest in enumerate(random.sample(lines, len(lines)), -9)]
 
 

@@ -15,7 +15,8 @@ def in_order(rows: list[dict]) -> list[dict]:
 
 def settle_transfers(data_dir: str) -> tuple[list[tuple], list[int]]:
     """The final accounts, and the seq of every refused transfer."""
-    entries = [e for e in in_order(read_table(data_dir, "account_entries")) if e["outcome"] == "commit"]
+    log = in_order(read_table(data_dir, "account_entries"))
+    entries = [entry for entry in log if entry["outcome"] == "commit"]
     opening = {e["account_id"]: e["balance"] for e in entries if e["op"] == "upsert"}
     balance, paid, refused = dict(opening), Counter(), {}
     for entry in (e for e in entries if e["op"] == "transfer"):
@@ -29,7 +30,8 @@ def settle_transfers(data_dir: str) -> tuple[list[tuple], list[int]]:
         balance[payee] += amount
         paid[payer] += 1
     refusals = Counter(refused.values())
-    return [(key, opening[key], balance[key], paid[key], refusals[key]) for key in opening], list(refused)
+    accounts = [(key, opening[key], balance[key], paid[key], refusals[key]) for key in opening]
+    return accounts, list(refused)
 
 
 class Hostel:

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from tablewarden.operators.sequential import Slicing
 from tablewarden.plans.changes.accounts import (
     account_transfer_batch,
     account_transfers_in_order,
@@ -23,13 +24,14 @@ def transfer(seq, payer, payee, amount, outcome="commit"):
 
 
 @pytest.mark.parametrize(
-    ("data", "slice_events"), [("sample_dir", 1000), ("awkward_dir", 25), ("empty_dir", 1)]
+    ("data", "slicing"),
+    [("sample_dir", Slicing()), ("awkward_dir", Slicing(25, at_once=3)), ("empty_dir", Slicing())],
 )
-def test_transfers_in_order_equal_a_serial_run(request, spark, out, data, slice_events):
+def test_transfers_in_order_equal_a_serial_run(request, spark, out, data, slicing):
     data_dir = request.getfixturevalue(data)
     accounts, refused = settle_transfers(data_dir)
 
-    result = account_transfers_in_order(spark, data_dir, out.root.path, slice_events=slice_events)
+    result = account_transfers_in_order(spark, data_dir, out.root.path, slicing=slicing)
 
     assert_rows(result, accounts)
     assert_rows(out.read("refused_transfers").select("seq"), [(seq,) for seq in refused])
@@ -38,10 +40,12 @@ def test_transfers_in_order_equal_a_serial_run(request, spark, out, data, slice_
 def test_money_is_handed_along_a_chain_that_crosses_every_slice(spark, database):
     accounts = [upsert(number, number, 0 if number else 10) for number in range(7)]
     chain = [transfer(100 + number, number, number + 1, 10) for number in range(6)]
+    data_dir = database(account_entries=accounts + chain)
 
-    result = account_transfers_in_order(spark, database(account_entries=accounts + chain), slice_events=2)
+    result = account_transfers_in_order(spark, data_dir, slicing=Slicing(events=2))
 
-    assert_rows(result.where("closing_balance != 0").select("account_id", "closing_balance"), [(6, 10)])
+    funded = result.where("closing_balance != 0")
+    assert_rows(funded.select("account_id", "closing_balance"), [(6, 10)])
 
 
 def test_batch_defers_later_orders_and_ignores_money_received(spark, database, out):

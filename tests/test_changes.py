@@ -19,7 +19,7 @@ from tests.support.compare import assert_rows, bag
 from tests.support.tables import NOON, change, delivery, line
 
 # The logins and passwords in this module are made up for the tests.
-ANN = {"staff_id": 1, "login_name": "ann", "secret_value": "old", "updated_at": NOON, "is_active": 0}
+ANN = (1, "ann", "old", "Ann", "Lee", 1, NOON, None, 0)
 
 
 @pytest.mark.parametrize(
@@ -54,7 +54,8 @@ def test_a_job_changes_its_table_once_and_keeps_its_schema(spark, database, job,
 def test_assignments_see_the_old_row_and_touch_only_real_changes(spark):
     rows = literal_rows(spark, [(1, 2, 0), (3, 3, 0), (None, 5, 0)], "a int, b int, stamp int")
     swapped = update(rows, F.expr("a > 0"), {"a": F.col("b"), "b": F.col("a")}, {"stamp": F.lit(1)})
-    assert_rows(swapped, [(2, 1, 1, True, True), (3, 3, 0, True, False), (None, 5, 0, False, False)])
+    expected = [(2, 1, 1, True, True), (3, 3, 0, True, False), (None, 5, 0, False, False)]
+    assert_rows(swapped, expected)
 
 
 def test_a_value_is_never_rounded_to_fit_a_new_type(spark):
@@ -66,17 +67,25 @@ def test_a_value_is_never_rounded_to_fit_a_new_type(spark):
 def test_a_cascade_runs_through_levels_and_is_blocked_from_below(spark):
     def child(name, parent, action):
         fields = (Field(f"{name}_id", "int"), Field("parent", "int"))
-        return Table(name, fields, (f"{name}_id",), (ForeignKey(f"{name}_up", "parent", parent, action),))
+        link = ForeignKey(f"{name}_parent", "parent", parent, action)
+        return Table(name, fields, (f"{name}_id",), (link,))
 
     house = Table("house", (Field("house_id", "int"),), ("house_id",))
     room = child("room", house, OnDelete.CASCADE)
     bed, lease = child("bed", room, OnDelete.CASCADE), child("lease", room, OnDelete.RESTRICT)
-    rows = {house: [(1,), (2,)], room: [(10, 1), (20, 2)], bed: [(11, 10), (21, 20)], lease: [(5, 20)]}
+    rows = {
+        house: [(1,), (2,)],
+        room: [(10, 1), (20, 2)],
+        bed: [(11, 10), (21, 20)],
+        lease: [(5, 20)],
+    }
     tables = {table.name: literal_rows(spark, values, table.ddl) for table, values in rows.items()}
 
     deletion = delete_related(list(rows), tables, {"house": spark.range(1, 4).toDF("house_id")})
 
-    assert_rows(deletion.verdicts["house"], [(1, 0, "deleted"), (2, 1, "blocked"), (3, 0, "unknown")])
+    verdicts = [(1, 0, "deleted"), (2, 1, "blocked"), (3, 0, "unknown")]
+    assert_rows(deletion.verdicts["house"], verdicts)
+    assert list(deletion.remaining) == ["house", "room", "bed"]
     assert_rows(deletion.remaining["bed"], [(21, 20)])
 
 
@@ -94,7 +103,8 @@ def test_clashing_bookings_are_quarantined_with_their_lines(spark, database, out
     deletes.booking_rekey_cascade(spark, data_dir, out.root.path)
 
     assert_rows(out.read(BOOKINGS).select("booking_id"), [(5,), (3,)])
-    assert_rows(out.read(BOOKING_LINES).select("line_id", "booking_id"), [(10, 5), (30, 3), (40, 4)])
+    lines = out.read(BOOKING_LINES)
+    assert_rows(lines.select("line_id", "booking_id"), [(10, 5), (30, 3), (40, 4)])
     assert_rows(out.read("bookings_quarantine").select("old_id", "booking_id"), [(2, 3)])
     assert_rows(out.read("booking_lines_quarantine").select("line_id"), [(20,)])
 
@@ -111,7 +121,8 @@ def test_refused_transactions_are_listed_with_their_first_fault(spark, database,
     recovery.committed_transactions_apply(spark, database(change_log=log), out.root.path)
 
     assert_rows(out.read(BOOKINGS).select("booking_id"), [(1,)])
-    assert_rows(out.read("refused_transactions"), [(2, 3, "booking_guest"), (4, 5, "not_committed")])
+    refused = [(2, 3, "booking_guest"), (4, 5, "not_committed")]
+    assert_rows(out.read("refused_transactions"), refused)
 
 
 def test_refused_staff_inserts_are_quarantined_without_their_secret(spark, database, out):

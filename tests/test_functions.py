@@ -41,9 +41,13 @@ def test_phonebook_expands_exactly_the_umlauts_that_nfc_gives(spark):
     marks = ["", "\u0308", "\u0304", "\u0301", "\u0323", "\u0327", "\u0328", "\u031b"]
     spellings = ["".join(parts) + "x" for parts in product("aoUäÖüe", marks, marks)]
     expansions = str.maketrans({"ä": "ae", "ö": "oe", "ü": "ue"})
-    pairs = [(text, unicodedata.normalize("NFC", text).lower().translate(expansions)) for text in spellings]
+    pairs = [
+        (text, unicodedata.normalize("NFC", text).lower().translate(expansions))
+        for text in spellings
+    ]
     rows = literal_rows(spark, pairs, "text string, expanded string")
-    assert_rows(rows.where(collation.phonebook_key("text") != collation.unicode_key("expanded")), [])
+    differs = collation.phonebook_key("text") != collation.unicode_key("expanded")
+    assert_rows(rows.where(differs), [])
 
 
 def test_fold_equals_python_for_every_letter_that_decomposes(spark):

@@ -41,7 +41,8 @@ def parse(spark, texts):
 
 def test_well_formed_lines_keep_every_character(spark):
     lines = {
-        '"1";"say ""hi""; ok";2024-02-29 23:59:59\r': (1, 'say "hi"; ok', datetime(2024, 2, 29, 23, 59, 59)),
+        "0;;2024-02-29 23:59:59\r": (0, None, datetime(2024, 2, 29, 23, 59, 59)),
+        '"1";"say ""hi""; ok";': (1, 'say "hi"; ok', None),
         '-007;"";': (-7, "", None),
         '2;"\\N";\\N': (2, None, None),
         "3; C:\\new ;": (3, " C:\\new ", None),
@@ -70,13 +71,16 @@ def test_malformed_lines_get_their_first_fault(spark):
 
 def test_lines_are_numbered_across_file_splits(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "1"})
-    contents = {name: [f"{name}{n}\r" * (n % 3) for n in range(1, size)] for name, size in [("a", 300), ("b", 9)]}
-    for name, lines in contents.items():
-        (tmp_path / name).write_bytes("".join(f"{text}\n" for text in lines).encode())
+    expected = []
+    for name, size in (("a", 300), ("b", 9)):
+        lines = [(name, number, f"{name}{number}\r" * (number % 3)) for number in range(1, size)]
+        (tmp_path / name).write_bytes("".join(f"{text}\n" for *_, text in lines).encode())
+        expected += lines
 
-    found = read_lines(spark, str(tmp_path)).selectExpr("right(file_name, 1)", "line_no", "line_text")
+    found = read_lines(spark, str(tmp_path))
+    settings({"spark.sql.files.maxPartitionBytes": "900"})
 
-    assert_rows(found, [(n, *line) for n, lines in contents.items() for line in enumerate(lines, 1)])
+    assert_rows(found.selectExpr("right(file_name, 1)", "line_no", "line_text"), expected)
 
 
 def test_received_latin_1_files_become_a_delivery(spark, tmp_path):
@@ -106,7 +110,7 @@ def test_import_writes_repaired_tables_and_lists_without_secrets(spark, database
     )
 
 
-def test_installation_resumes_after_a_stop_but_not_for_another_delivery(spark, database, out, monkeypatch):
+def test_installation_resumes_only_for_the_same_delivery(spark, database, out, monkeypatch):
     data_dir = database(import_lines=delivery(**SMALL_DELIVERY))
 
     def stop(*_):
@@ -134,6 +138,12 @@ def test_every_line_is_loaded_or_quarantined_and_a_table_can_be_kept(spark, data
     assert files.line_files_load(spark, database(), out.root.path).count() == 0
 
 
+def test_fields_bind_to_a_column_list_and_the_rest_takes_defaults(spark, database):
+    data_dir = database(import_lines=delivery(booking_lines=["Bed;9.50;4"]))
+    lines = files.line_files_load(spark, data_dir, columns=["service_text", "price", "line_id"])
+    assert_rows(lines, [(4, None, 0, 0, 9.5, 0, 0, datetime(2000, 1, 1), "Bed", None)])
+
+
 def test_registry_import_refuses_long_text_and_reports_each_table(spark, database, out):
     lines = delivery(persons=[",Ann,Lee,,1\r"] * 7, addresses=["1,Hof,1,01234567890,Bern,BE\r"])
 
@@ -153,17 +163,18 @@ def test_exported_files_hold_the_returned_records_and_read_back_as_csv(spark, aw
     with path.open(newline="", encoding="utf-8") as file:
         header, *rows = csv.reader(file, delimiter=";")
     assert header == GUESTS.columns
-    streets = {str(guest["guest_id"]): guest["street"] for guest in read_table(awkward_dir, "guests")}
-    assert {row[0]: row[4] for row in rows} == {
-        key: "\\N" if street is None else street for key, street in streets.items()
+    assert {int(row[0]): row[4] for row in rows} == {
+        guest["guest_id"]: "\\N" if guest["street"] is None else guest["street"]
+        for guest in read_table(awkward_dir, "guests")
     }
 
 
 def test_company_set_up_refuses_bad_offers_and_keeps_existing_tables(spark, out):
+    employees = [(1, 1), (2, 9), (3, None)]
     pairs = [(1, 1), (1, 1), (2, 1), (None, 1)]
     offers = {
         "departments": literal_rows(spark, [(1,), (1,), (None,)], "department_id int"),
-        "employees": literal_rows(spark, [(1, 1), (2, 9), (3, None)], "employee_id int, department_id int"),
+        "employees": literal_rows(spark, employees, "employee_id int, department_id int"),
         "projects": literal_rows(spark, [(1,)], "project_id int"),
         "assignments": literal_rows(spark, pairs, "employee_id int, project_id int"),
     }

@@ -42,15 +42,16 @@ def test_registry_cleanup_orphans_nobody_and_a_second_run_moves_nobody(spark, aw
 
 
 def test_survivors_can_be_queried_by_name(spark, database):
-    rows = [(3, "Hofstraße"), (None, "HOFSTRASSE "), (2, "hofstrasse"), (2, "Hofstrasse"), (2, "Weg")]
+    rows = [(3, "Straße"), (None, "STRASSE "), (2, "strasse"), (2, "Strasse"), (2, "Weg")]
     addresses.address_survivors(spark, database(addresses=rows))
     kept = spark.sql("SELECT address_id, street, merged_rows FROM address_survivors")
-    assert_rows(kept, [(2, "Hofstrasse", 4), (2, "Weg", 1)])
+    assert_rows(kept, [(2, "Strasse", 4), (2, "Weg", 1)])
 
 
 @pytest.mark.usefixtures("many_partitions")
 def test_identical_copies_are_numbered_across_tasks(spark, database, out):
-    data_dir = database(addresses=[(1, "Weg")] * 150 + [(2, "WEG")] * 50 + [(3, "Hof"), (None, "Zeile")])
+    copies = [(1, "Weg")] * 150 + [(2, "WEG")] * 50
+    data_dir = database(addresses=[*copies, (3, "Hof"), (None, "Zeile")])
 
     numbered = addresses.address_keep_first(spark, data_dir, out.root.path)
 
@@ -63,7 +64,8 @@ def test_accepted_plus_quarantined_rows_are_the_input(spark, awkward_dir, out):
 
     for table in (BOOKINGS, BOOKING_LINES):
         quarantined = out.read(f"{table.name}_quarantine").drop("violations")
-        assert bag(out.read(table)) + bag(quarantined) == bag(TableStore(spark, awkward_dir).read(table))
+        original = TableStore(spark, awkward_dir).read(table)
+        assert bag(out.read(table)) + bag(quarantined) == bag(original)
 
 
 def test_strict_validation_fails_instead_of_writing(spark, database, out):
@@ -80,6 +82,11 @@ def test_strict_acceptance_writes_the_protocol_and_then_fails(spark, database, o
     assert (out.read("check_results").count(), out.read("row_counts").count()) == (11, 6)
 
 
+def test_a_line_entered_by_nobody_is_acceptable(spark, database):
+    data_dir = database(bookings=[(1,)], booking_lines=[line(1, 1, staff_id=0)])
+    assert hostel_checks.database_is_acceptable(spark, data_dir)
+
+
 def test_acceptance_refuses_a_table_of_other_types(spark, database):
     data_dir = database()
     pq.write_table(pa.table({"country_id": ["1"]}), f"{data_dir}/countries.parquet/0.parquet")

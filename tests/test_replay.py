@@ -1,9 +1,8 @@
 """The constrained replay ends where a serial run of the log ends."""
 
-from datetime import datetime
-
 import pytest
 
+from tablewarden.operators.sequential import Slicing
 from tablewarden.plans.replay.job import constrained_log_replay
 from tablewarden.schema.hostel import AUDIT_LOG, BOOKING_LINES, HOSTEL
 from tests.support.compare import assert_rows
@@ -12,13 +11,14 @@ from tests.support.tables import NOON, change, line
 
 
 @pytest.mark.parametrize(
-    ("data", "slice_events"), [("sample_dir", 1000), ("awkward_dir", 80), ("empty_dir", 1)]
+    ("data", "slicing"),
+    [("sample_dir", Slicing()), ("awkward_dir", Slicing(70, at_once=3)), ("empty_dir", Slicing())],
 )
-def test_replay_equals_a_serial_run(request, spark, out, data, slice_events):
+def test_replay_equals_a_serial_run(request, spark, out, data, slicing):
     data_dir = request.getfixturevalue(data)
     serial = Hostel(data_dir)
 
-    outcomes = constrained_log_replay(spark, data_dir, out.root.path, slice_events=slice_events)
+    outcomes = constrained_log_replay(spark, data_dir, out.root.path, slicing=slicing)
 
     assert_rows(outcomes, serial.outcomes)
     assert_rows(out.read(AUDIT_LOG).select("log_id", "record_id", "changed_at"), serial.audit)
@@ -28,8 +28,9 @@ def test_replay_equals_a_serial_run(request, spark, out, data, slice_events):
 
 
 def test_awkward_log_meets_every_verdict_and_error(awkward_dir):
-    met = {outcome[-1] or outcome[-2] for outcome in Hostel(awkward_dir).outcomes}
-    assert met == {"applied", "no_match", "rolled_back", "unsupported", 1048, 1062, 1451, 1452, 1644}
+    *_, verdicts, error_codes = map(set, zip(*Hostel(awkward_dir).outcomes, strict=True))
+    assert verdicts == {"applied", "refused", "no_match", "rolled_back", "unsupported"}
+    assert error_codes == {None, 1048, 1062, 1451, 1452, 1644}
 
 
 def test_each_statement_meets_the_state_that_earlier_ones_left(spark, database, out):
@@ -43,7 +44,7 @@ def test_each_statement_meets_the_state_that_earlier_ones_left(spark, database,
         (change(7, "bookings", "update", booking_id=1), "no_match", None),
         (change(8, "guests", "delete", guest_id=9), "applied", None),
         (change(9, "bookings", "update", booking_id=2, guest_id=9), "refused", 1452),
-        (change(10, "bookings", "insert", arrival=NOON, departure=datetime(2020, 1, 1)), "refused", 1644),
+        (change(10, "bookings", "insert", arrival=NOON, departure=NOON), "refused", 1644),
     ]
     data_dir = database(
         guests=[(9,)],
@@ -53,7 +54,7 @@ def test_each_statement_meets_the_state_that_earlier_ones_left(spark, database,
         change_log=[row for row, *_ in log],
     )
 
-    outcomes = constrained_log_replay(spark, data_dir, out.root.path, slice_events=2)
+    outcomes = constrained_log_replay(spark, data_dir, out.root.path, slicing=Slicing(events=2))
 
     expected = [(row["seq"], *verdict) for row, *verdict in log]
     assert_rows(outcomes.select("seq", "verdict", "error_code"), expected)

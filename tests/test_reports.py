@@ -22,8 +22,13 @@ def june(tmp_path_factory):
     """Four stays with seven lines. One line has 0.1% off, which makes its booking 253.275."""
     stays = [(1, 1, 4), (2, 3, 5), (3, 10, 13), (4, 15, 17)]
     charges = [
-        *((1, 1, 3, "22", "0"), (1, 5, 3, "9.5", "0"), (2, 1, 2, "22", "0")),
-        *((3, 3, 3, "75", "0.1"), (3, 5, 3, "9.5", "0"), (4, 3, 2, "75", "0"), (4, 8, 2, "18", "0")),
+        (1, 1, 3, "22", "0"),
+        (1, 5, 3, "9.5", "0"),
+        (2, 1, 2, "22", "0"),
+        (3, 3, 3, "75", "0.1"),
+        (3, 5, 3, "9.5", "0"),
+        (4, 3, 2, "75", "0"),
+        (4, 8, 2, "18", "0"),
     ]
     tables = {
         "countries": [(1, "Norvia")],
@@ -82,7 +87,8 @@ def test_gap_uses_the_unrounded_mean(spark, june):
 def test_month_and_period_are_parameters(spark, june):
     start, end = datetime(2026, 6, 3, 14), datetime(2026, 6, 10, 14)
     assert revenue.month_detail(spark, june, year=2026, month=12).isEmpty()
-    assert printed(revenue.period_revenue(spark, june, start=start, end=end), "booking_id") == ["2", "3"]
+    report = revenue.period_revenue(spark, june, start=start, end=end)
+    assert printed(report, "booking_id") == ["2", "3"]
 
 
 def test_publishing_again_replaces_the_routines(spark, june, empty_dir):
@@ -110,7 +116,8 @@ def test_publishing_again_replaces_the_routines(spark, june, empty_dir):
 )
 def test_report_arrives_in_order(spark, awkward_dir, report, column, descending):
     values = report(spark, awkward_dir).toArrow()[column].to_pylist()
-    assert values == sorted(values, key=lambda value: (value is not None, value), reverse=descending)
+    keys = [(value is not None, value) for value in values]
+    assert keys == sorted(keys, reverse=descending)
 
 
 @pytest.mark.parametrize("data", ALL_DATA)

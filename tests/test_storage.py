@@ -51,10 +51,13 @@ def test_an_unmarked_or_short_backup_is_not_restored(spark, out, tmp_path):
     assert out.find(COUNTRIES.name) is None
 
 
-def test_a_migration_that_fails_verification_leaves_the_earlier_target(spark, database, out, monkeypatch):
+def test_a_failed_migration_leaves_the_earlier_target(spark, database, out, monkeypatch):
     migration.database_migration(spark, database(countries=[(1, "Norvia")]), out.root.path)
     keys = dict(out.read("table_declarations").select("table_name", "declared_keys").collect())
-    assert "FOREIGN KEY (guest_id) REFERENCES guests (guest_id) ON DELETE SET NULL" in keys["bookings"]
+    assert keys["bookings"][:2] == [
+        "PRIMARY KEY (booking_id)",
+        "FOREIGN KEY (guest_id) REFERENCES guests (guest_id) ON DELETE SET NULL",
+    ]
 
     open_backup = migration.open_backup
     garbled = {"countries": literal_rows(spark, [(2, "S?dria")], COUNTRIES.ddl)}
@@ -119,7 +122,8 @@ def test_lookup_tables_are_stored_in_disjoint_id_ranges(spark, database, out):
 
 def test_a_lookup_with_too_many_keys_to_list_still_finds_all(spark):
     partner = spark.range(0, 4 * MAX_LISTED_KEYS, 2)
-    assert among_keys_of(spark.range(1000), partner, "id").join(partner, "id").count() == partner.count()
+    candidates = among_keys_of(spark.range(1000), partner, "id")
+    assert candidates.join(partner, "id").count() == partner.count()
 
 
 def test_bookings_are_stored_by_month_and_sorted_by_guest(spark, awkward_dir, out):
@@ -135,9 +139,12 @@ def test_bookings_are_stored_by_month_and_sorted_by_guest(spark, awkward_dir, ou
 
 def test_purge_merges_files_and_without_a_condition_empties_the_table(spark, tmp_path, out):
     for number in range(6):
-        write_table(tmp_path / "bookings.parquet" / f"{number}.parquet", BOOKINGS, [(number, number or None)])
+        file = tmp_path / "bookings.parquet" / f"{number}.parquet"
+        write_table(file, BOOKINGS, [(number, number or None)])
 
-    left = upkeep.purge_and_compact_bookings(spark, str(tmp_path), out.root.path, where="guest_id < 4")
+    left = upkeep.purge_and_compact_bookings(
+        spark, str(tmp_path), out.root.path, where="guest_id < 4"
+    )
 
     assert_rows(left.select("booking_id"), [(0,), (4,), (5,)])
     assert_rows(out.read("purge_report"), [(3, 6, 1)])

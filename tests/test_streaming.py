@@ -48,7 +48,8 @@ def test_a_stream_survives_a_stop_and_late_files(spark, database, out, monkeypat
         stop_before_committing(patch)
         job(spark, data_dir, out.root.path)
     for part in (1, 0):
-        write_table(Path(data_dir, f"{source.name}.parquet", f"late-{part}.parquet"), source, rows[part::3])
+        late_file = Path(data_dir, f"{source.name}.parquet", f"late-{part}.parquet")
+        write_table(late_file, source, rows[part::3])
     result = job(spark, data_dir, out.root.path, pace=Pace(files_per_batch=1))
 
     assert_matches_sql(result, getattr(sql, job.__name__.upper()), data_dir)
