@@ -76,9 +76,9 @@ def judge_inserts(
 
 def assign_ids(batch: DataFrame, in_use: DataFrame, table: Table, order: Order) -> DataFrame:
     """Give the rows consecutive ids, after the highest in use and from the table's first id on."""
-    highest = in_use.selectExpr(f"greatest(max({table.id}), {table.first_id - 1})").scalar()
+    highest = in_use.selectExpr(f"greatest(max({table.id}), {table.first_id - 1})").first()[0]
     numbered = with_position(batch, order, "_number")
-    return numbered.withColumn(table.id, highest + F.col("_number")).drop("_number")
+    return numbered.withColumn(table.id, F.col("_number") + highest).drop("_number")
 
 
 def upsert(

@@ -4,9 +4,13 @@ This analyses a log of rules. It enforces nothing, since whoever holds the Spark
 the files. Names compare exactly, and a null matches nothing.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.schema import codes
+
 # What the privilege ALL stands for.
 ALL_PRIVILEGES = ("SELECT", "INSERT", "UPDATE", "DELETE", "DROP")
 RULE_VERBS = ("grant", "revoke", "add_role", "default_role")
@@ -14,14 +18,14 @@ RULE_VERBS = ("grant", "revoke", "add_role", "default_role")
 # A grant is held by a grantee on a scope, whose database and object may each be `*`.
 GRANT_KEY = ["grantee", "privilege", "db_scope", "object_scope"]
 
+# One row for each name whose grants a principal holds: its own and its active role's.
+GRANTEES = "explode(array_compact(array(principal, nullif(role_name, principal))))"
 
-def standing_grants(access_log: DataFrame) -> DataFrame:
-    """One row per grant in force: `GRANT_KEY` and `column_name`, null for a whole object.
 
-    The last statement on exactly the same scope decides, so a revoke cancels only at its level.
-    """
+def grant_statements(access_log: DataFrame) -> DataFrame:
+    """Grants and revokes, one row per privilege and column: `seq`, `granted` and the scope."""
     everything = ", ".join(f"'{privilege}'" for privilege in ALL_PRIVILEGES)
-    statements = (
+    return (
         access_log.where("verb IN ('grant', 'revoke')")
         .dropna(subset=["privilege", "db_name", "object_name"])
         .selectExpr(
@@ -35,9 +39,18 @@ def standing_grants(access_log: DataFrame) -> DataFrame:
         )
         .withColumn("column_name", F.explode_outer("column_names"))
         .where("column_name IS NOT NULL OR coalesce(array_size(column_names), 0) = 0")
+        .drop("column_names")
     )
+
+
+def standing_grants(access_log: DataFrame) -> DataFrame:
+    """One row per grant in force: `GRANT_KEY` and `column_name`, null for a whole object.
+
+    The last statement on exactly the same scope decides, so a revoke cancels only at its level.
+    """
     return (
-        statements.groupBy(*GRANT_KEY, "column_name")
+        grant_statements(access_log)
+        .groupBy(*GRANT_KEY, "column_name")
         .agg(F.max_by("granted", "seq").alias("stands"))
         .where("stands")
         .drop("stands")
@@ -56,9 +69,8 @@ def active_roles(access_log: DataFrame) -> DataFrame:
 
 
 def with_grantees(rows: DataFrame, roles: DataFrame) -> DataFrame:
-    """Repeat each row for each `grantee` whose grants its principal holds: itself and its role."""
-    grantees = "explode(array_compact(array(principal, nullif(role_name, principal)))) AS grantee"
-    return rows.join(roles, "principal", "left").selectExpr(*rows.columns, grantees)
+    """Repeat each row for each `grantee` whose grants its principal holds."""
+    return rows.join(roles, "principal", "left").selectExpr(*rows.columns, f"{GRANTEES} AS grantee")
 
 
 def with_scopes(rows: DataFrame) -> DataFrame:
@@ -86,3 +98,28 @@ def covered_columns(grants: DataFrame, catalog: DataFrame) -> DataFrame:
         .where("column_scope IS NULL OR column_scope = column_name")
         .select("grantee", "privilege", *catalog.columns)
     )
+
+
+def held_summary(matching_grants: DataFrame, target: Sequence[str]) -> DataFrame:
+    """Per target, whether a grant covers the `whole` table, and the set of columns `granted`.
+
+    A target lies in one table, whose width bounds the set.
+    """
+    return matching_grants.groupBy(*target).agg(
+        F.expr("any(column_name IS NULL) AS whole"), F.expr("collect_set(column_name) AS granted")
+    )
+
+
+def judge_requests(requests: DataFrame) -> DataFrame:
+    """`seq`, `principal`, `verdict` and `error_code` of requests joined with their summary."""
+    error_code = f"""CASE
+        WHEN whole IS NULL THEN {codes.TABLE_DENIED}
+        WHEN whole THEN NULL
+        WHEN size(column_names) > 0 AND size(array_except(column_names, granted)) = 0 THEN NULL
+        ELSE {codes.COLUMN_DENIED} END AS error_code"""
+    verdict = f"""CASE error_code
+        WHEN {codes.TABLE_DENIED} THEN 'table_denied'
+        WHEN {codes.COLUMN_DENIED} THEN 'column_denied'
+        ELSE 'allowed' END AS verdict"""
+    coded = requests.selectExpr("seq", "principal", error_code)
+    return coded.selectExpr("seq", "principal", verdict, "error_code")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.frames import literal_rows, union_all
-from tablewarden.operators.grants import active_roles, covered_columns, standing_grants
+from tablewarden.operators.grants import GRANT_KEY, active_roles, covered_columns, standing_grants
 from tablewarden.schema.hostel import HOSTEL, STAFF
 from tablewarden.schema.logs import ACCESS_LOG
 from tablewarden.schema.registry import REGISTRY
@@ -15,6 +15,20 @@ from tablewarden.sources.store import TableStore, output_store
 DATABASES = {"hostel": HOSTEL, "registry": REGISTRY}
 
 
+def granted_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The grants that stand after all revokes, per grantee and scope, as they would be re-issued.
+
+    `column_list` is null for a grant on the whole object.
+    """
+    grants = standing_grants(TableStore(spark, data_dir).read(ACCESS_LOG))
+    return (
+        grants.groupBy(*GRANT_KEY, F.isnull("column_name").alias("whole"))
+        .agg(F.expr("listagg(column_name, ', ') WITHIN GROUP (ORDER BY column_name)"))
+        .drop("whole")
+        .toDF("principal", "privilege", "db_name", "object_name", "column_list")
+    )
+
+
 def effective_privileges(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -5,16 +5,16 @@ of them costs no more than any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tablewarden.operators.grants import (
     GRANT_KEY,
     active_roles,
+    held_summary,
+    judge_requests,
     standing_grants,
     with_grantees,
     with_scopes,
 )
-from tablewarden.schema import codes
 from tablewarden.schema.logs import ACCESS_LOG
 from tablewarden.sources.scratch import materialize
 from tablewarden.sources.store import TableStore
@@ -27,39 +27,19 @@ def access_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     access_log = TableStore(spark, data_dir).read(ACCESS_LOG)
     requests = access_log.where("verb = 'request'")
     targets = with_grantees(requests.select(*_TARGET).distinct(), active_roles(access_log))
-    held = (
-        with_scopes(targets)
-        .join(standing_grants(access_log), GRANT_KEY)
-        .groupBy(*_TARGET)
-        .agg(
-            F.expr("any(column_name IS NULL) AS whole"),
-            # Bounded by the width of the one table that the target names.
-            F.expr("collect_set(column_name) AS granted"),
-        )
-    )
-    error_code = f"""CASE
-        WHEN whole IS NULL THEN {codes.TABLE_DENIED}
-        WHEN whole THEN NULL
-        WHEN size(column_names) > 0 AND size(array_except(column_names, granted)) = 0 THEN NULL
-        ELSE {codes.COLUMN_DENIED} END AS error_code"""
-    verdict = f"""CASE error_code
-        WHEN {codes.TABLE_DENIED} THEN 'table_denied'
-        WHEN {codes.COLUMN_DENIED} THEN 'column_denied'
-        ELSE 'allowed' END AS verdict"""
-    return (
-        requests.join(materialize(held), _TARGET, "left")
-        .selectExpr("seq", "principal", error_code)
-        .selectExpr("seq", "principal", verdict, "error_code")
-    )
+    held = held_summary(with_scopes(targets).join(standing_grants(access_log), GRANT_KEY), _TARGET)
+    return judge_requests(requests.join(materialize(held), _TARGET, "left"))
 
 
 def unused_grants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing grants that no request made use of: candidates for revoking."""
     access_log = TableStore(spark, data_dir).read(ACCESS_LOG)
+    requests = access_log.where("verb = 'request'")
     # A request uses the grants on each column that it lists, and those on the whole object.
-    needs = "explode(array_append(coalesce(column_names, array()), NULL)) AS column_name"
-    touched = access_log.where("verb = 'request'").selectExpr(*_TARGET, needs).distinct()
+    columns = "explode(array_union(coalesce(column_names, array()), array(string(NULL))))"
+    touched = requests.selectExpr(*_TARGET, f"{columns} AS column_name").distinct()
     grants = materialize(standing_grants(access_log))
     needed = with_scopes(with_grantees(touched, active_roles(access_log))).select(*grants.columns)
+    # Intersecting first drops the many scopes that nobody was granted before they are shuffled.
     unused = grants.subtract(needed.intersect(grants))
     return unused.toDF("principal", "privilege", "db_name", "object_name", "column_name")

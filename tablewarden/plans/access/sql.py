@@ -41,6 +41,11 @@ _MATCHES = f"""
     h.principal = r.principal AND h.privilege = r.privilege AND {_COVERS}
     AND r.db_name || r.object_name IS NOT NULL"""
 
+GRANTED_PRIVILEGES = f"""{_HELD}
+    SELECT grantee AS principal, privilege, db_name, object_name,
+        string_agg(column_name, ', ' ORDER BY column_name) AS column_list
+    FROM standing GROUP BY grantee, privilege, db_name, object_name, column_name IS NULL"""
+
 EFFECTIVE_PRIVILEGES = f"""{_HELD}
     SELECT principal, r.db_name, r.object_name, r.column_name, privilege,
         bool_and(via_role) AS via_role
@@ -49,10 +54,7 @@ EFFECTIVE_PRIVILEGES = f"""{_HELD}
     WHERE privilege <> 'DROP'
     GROUP BY ALL"""
 
-ACCESS_REQUEST_AUDIT = f"""{_HELD},
-    matched AS (
-        SELECT seq, bool_or(column_name IS NULL) AS whole, list(column_name) AS granted
-        FROM requests r JOIN held h ON {_MATCHES} GROUP BY seq)
+_VERDICTS = """
     SELECT seq, principal,
         CASE
             WHEN granted IS NULL THEN 'table_denied'
@@ -61,7 +63,32 @@ ACCESS_REQUEST_AUDIT = f"""{_HELD},
                 THEN 'allowed'
             ELSE 'column_denied' END AS verdict,
         CASE verdict WHEN 'table_denied' THEN 1142 WHEN 'column_denied' THEN 1143 END AS error_code
-    FROM requests LEFT JOIN matched USING (seq)"""
+    FROM requests LEFT JOIN (
+        SELECT seq, bool_or(column_name IS NULL) AS whole, list(column_name) AS granted
+        FROM matched GROUP BY seq
+    ) USING (seq)"""
+
+ACCESS_REQUEST_AUDIT = f"""{_HELD},
+    matched AS (SELECT seq, column_name FROM requests r JOIN held h ON {_MATCHES})
+    {_VERDICTS}"""
+
+ACCESS_REQUEST_AUDIT_AT_TIME = f"""{_HELD},
+    chosen AS (
+        SELECT r.* REPLACE (d.role_name AS role_name) FROM requests r
+        ASOF JOIN (SELECT * FROM access_log WHERE verb = 'default_role') d
+            ON d.principal = r.principal AND r.seq > d.seq),
+    acting AS (
+        SELECT * FROM requests
+        UNION ALL
+        SELECT * REPLACE (role_name AS principal) FROM chosen c WHERE EXISTS (
+            SELECT 1 FROM access_log a
+            WHERE a.verb = 'add_role' AND a.principal = c.principal AND a.role_name = c.role_name
+              AND a.seq < c.seq)),
+    matched AS (
+        SELECT r.seq, column_name FROM acting r JOIN scoped h ON {_MATCHES} AND h.seq < r.seq
+        GROUP BY r.seq, h.principal, h.db_name, h.object_name, column_name
+        HAVING arg_max(h.verb, h.seq) = 'grant')
+    {_VERDICTS}"""
 
 UNUSED_GRANTS = f"""{_HELD}
     SELECT grantee AS principal, privilege, db_name, object_name, column_name FROM standing

@@ -53,6 +53,11 @@ def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphan_findings(TableStore(spark, data_dir).read_all(HOSTEL))
 
 
+def broken_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows break each range and stay rule, from one scan per table and no join."""
+    return rule_findings(TableStore(spark, data_dir).read_all(_CHILD_TABLES))
+
+
 def duplicate_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Login names that several staff members share, as the database would compare them."""
     return shared_logins(TableStore(spark, data_dir).read(STAFF))

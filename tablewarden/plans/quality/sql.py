@@ -48,6 +48,10 @@ _LINE_RULE_COUNTS = " UNION ALL ".join(
     for name, broken in _LINE_RULES.items()
 )
 
+BROKEN_RULE_COUNTS = f"""
+    {_LINE_RULE_COUNTS}
+    UNION ALL SELECT 'stay_order', count(*) FROM bookings WHERE departure <= arrival"""
+
 DUPLICATE_LOGINS = f"""
     SELECT min(staff_id) AS first_staff_id, min(login_name) AS login_name, count(*) AS staff_count
     FROM staff GROUP BY {_LOGIN} HAVING count(*) > 1"""
@@ -63,8 +67,7 @@ DATABASE_ACCEPTANCE_CHECKS = f"""
         violations::BIGINT AS violations, violations = 0 AS passed
     FROM (
         {ORPHAN_COUNTS}
-        UNION ALL {_LINE_RULE_COUNTS}
-        UNION ALL SELECT 'stay_order', count(*) FROM bookings WHERE departure <= arrival
+        UNION ALL {BROKEN_RULE_COUNTS}
         UNION ALL SELECT 'unhashed_secret', count(*) FROM staff WHERE {_UNHASHED}
         UNION ALL SELECT 'repeated_login', coalesce(sum(staff_count), 0)
             FROM ({DUPLICATE_LOGINS}))"""

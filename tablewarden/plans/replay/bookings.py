@@ -5,6 +5,10 @@ each id. That is the only state that needs running in order. Once every statemen
 booking it met, each booking's last values, last id and end follow from one aggregation.
 """
 
+from __future__ import annotations
+
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from tablewarden.operators.changes import assign_ids
 from tablewarden.operators.constraints import Tables, flag_dangling
 from tablewarden.operators.sequential import Slicing, latest_change, run_in_order
 from tablewarden.plans.replay.parents import ParentDeletes
-from tablewarden.plans.replay.verdicts import APPLIED, STATEMENT_COLUMNS, outcomes, with_verdict
+from tablewarden.plans.replay.verdicts import APPLIED, STATEMENT_COLUMNS, with_verdict
 from tablewarden.schema import codes
 from tablewarden.schema.hostel import BOOKING_LINES, BOOKINGS, STAY_ORDER
 from tablewarden.schema.model import Rule
@@ -30,25 +34,37 @@ _RULES = (
 _SOUND_INSERT = "op = 'insert' AND NOT bad_stay AND NOT lacks_parent"
 
 
-class BookingReplay:
-    """The booking statements, each judged on the state it meets, and where that leaves each id."""
+def judge_booking_statements(
+    statements: DataFrame, tables: Tables, parents: ParentDeletes, slicing: Slicing
+) -> DataFrame:
+    """The statements on bookings, each with its verdict and the `booking` that it met or made."""
+    own = statements.where(f"target_table = '{BOOKINGS.name}'").select(
+        *STATEMENT_COLUMNS, *BOOKINGS.columns, "new_booking_id"
+    )
+    numbered = _with_ids(materialize(_with_row_faults(own, tables, parents)), tables)
+    met = _meet_occupants(numbered.where("booking_id IS NOT NULL"), tables, slicing)
+    everything = union_all([met, numbered.where("booking_id IS NULL")])
+    judged = with_verdict(everything, "source_state IS NOT NULL", _RULES)
+    return materialize(judged.withColumn("booking", F.coalesce("source_state", "argument")))
+
 
-    def __init__(
-        self, statements: DataFrame, tables: Tables, parents: ParentDeletes, slicing: Slicing
-    ) -> None:
-        self._tables = tables
-        own = statements.where(f"target_table = '{BOOKINGS.name}'").select(
-            *STATEMENT_COLUMNS, *BOOKINGS.columns, "new_booking_id"
-        )
-        numbered = _with_ids(materialize(_with_row_faults(own, tables, parents)), tables)
-        met = _meet_occupants(numbered.where("booking_id IS NOT NULL"), tables, slicing)
-        everything = union_all([met, numbered.where("booking_id IS NULL")])
-        self._judged = materialize(with_verdict(everything, "source_state IS NOT NULL", _RULES))
+@dataclass(frozen=True)
+class Fates:
+    """The `last_id`, `last_values` and `gone_at` of everything that a statement was applied to.
+
+    What is stored under an id shares the fate of the first booking to occupy that id. So dangling
+    lines are adopted by a booking that is later inserted or moved there.
+    """
 
-        met_or_made = F.coalesce("source_state", "argument")
-        applied = self._judged.where(APPLIED).withColumn("booking", met_or_made)
+    by_booking: DataFrame
+    by_first_id: DataFrame
+
+    @classmethod
+    def after(cls, judged: DataFrame) -> Fates:
+        """Sum up judged statements."""
+        applied = judged.where(APPLIED)
         last_write = f"max_by(struct({', '.join(BOOKINGS.values)}), seq)"
-        self._fates = materialize(
+        by_booking = materialize(
             applied.groupBy("booking").agg(
                 F.expr("any(op = 'insert') AS is_new"),
                 F.expr("max_by(target, seq) AS last_id"),
@@ -56,41 +72,32 @@ class BookingReplay:
                 F.expr("max(seq) FILTER (WHERE op = 'delete') AS gone_at"),
             )
         )
-        # What is stored under an id shares the fate of the first booking to occupy that id. So
-        # dangling lines are adopted by a booking that is later inserted or moved there.
         first_occupants = (
             applied.selectExpr("explode(array(source, target)) AS booking_id", "booking", "seq")
             .groupBy("booking_id")
             .agg(F.expr("min_by(booking, seq) AS booking"))
         )
-        self._fate_of_id = materialize(first_occupants.join(self._fates, "booking"))
-
-    def outcomes(self) -> DataFrame:
-        """The verdict on each statement."""
-        return outcomes(self._judged, "booking_id")
-
-    def bookings(self) -> DataFrame:
-        """The bookings after the replay."""
-        values = [f"if(last_values IS NULL, {c}, last_values.{c}) AS {c}" for c in BOOKINGS.values]
-        stored = self._followed(BOOKINGS.name).where("gone_at IS NULL")
-        new = self._fates.where("is_new AND gone_at IS NULL").select("last_id", "last_values.*")
-        return stored.selectExpr("booking_id", *values).union(new)
-
-    def lines(self) -> DataFrame:
-        """All lines under their booking's last id. `gone_at` is the delete that took one along."""
-        return self._followed(BOOKING_LINES.name).select(*BOOKING_LINES.columns, "gone_at")
-
-    def _followed(self, table_name: str) -> DataFrame:
-        rows = self._tables[table_name].join(self._fate_of_id, "booking_id", "left")
+        return cls(by_booking, materialize(first_occupants.join(by_booking, "booking")))
+
+    def final_bookings(self, stored: DataFrame) -> DataFrame:
+        """The stored bookings that are left, as last written, and the new ones."""
+        values = F.coalesce("last_values", F.struct(*BOOKINGS.values)).alias("last_values")
+        left = self.follow(stored).where("gone_at IS NULL").select("booking_id", values)
+        new = self.by_booking.where("is_new AND gone_at IS NULL").select("last_id", "last_values")
+        return left.union(new).select("booking_id", "last_values.*")
+
+    def follow(self, stored: DataFrame) -> DataFrame:
+        """Stored rows under their booking's last id. `gone_at` is the delete that took a row."""
+        rows = stored.join(self.by_first_id, "booking_id", "left")
         return rows.withColumn("booking_id", F.coalesce("last_id", "booking_id"))
 
 
 def _with_row_faults(statements: DataFrame, tables: Tables, parents: ParentDeletes) -> DataFrame:
     """Flag the writes with a `bad_stay`, and those that name a parent missing at that moment."""
-    flagged = flag_dangling(statements, BOOKINGS.foreign_keys, tables)
-    missing = " OR ".join(f"{k.name} OR {k.name}_gone_at < seq" for k in BOOKINGS.foreign_keys)
+    links = BOOKINGS.foreign_keys
+    missing = " OR ".join(f"{link.name} OR {link.name}_gone_at < seq" for link in links)
     writes = "op IN ('insert', 'update')"
-    return parents.with_gone_at(flagged, BOOKINGS).selectExpr(
+    return parents.with_gone_at(flag_dangling(statements, links, tables), BOOKINGS).selectExpr(
         *statements.columns,
         f"{writes} AND ({STAY_ORDER.broken_when}) IS TRUE AS bad_stay",
         f"{writes} AND ({missing}) IS TRUE AS lacks_parent",
@@ -108,7 +115,7 @@ def _with_ids(statements: DataFrame, tables: Tables) -> DataFrame:
         ]
     )
     numbered = assign_ids(statements.where(asks), named, BOOKINGS, ["seq"])
-    return materialize(statements.where(f"NOT ({asks})").unionByName(numbered))
+    return statements.where(f"NOT ({asks})").unionByName(numbered)
 
 
 def _meet_occupants(statements: DataFrame, tables: Tables, slicing: Slicing) -> DataFrame:
@@ -122,12 +129,14 @@ def _meet_occupants(statements: DataFrame, tables: Tables, slicing: Slicing) ->
         return here or action, there or action
 
     # An insert's argument is the name of its new booking. A faulty one, like an update, has none.
+    argument = f"""CASE
+        WHEN {_SOUND_INSERT} THEN 'new ' || seq
+        WHEN op IN ('delete', 'rekey') THEN op END"""
     events = statements.selectExpr(
         "*",
         "booking_id AS source",
         "if(op = 'rekey', coalesce(new_booking_id, booking_id), booking_id) AS target",
-        f"CASE WHEN {_SOUND_INSERT} THEN 'new ' || seq WHEN op IN ('delete', 'rekey') THEN op END"
-        " AS argument",
+        f"{argument} AS argument",
     )
     occupants = tables[BOOKINGS.name].selectExpr("booking_id AS key", "'stored ' || key AS state")
     return run_in_order(events, occupants, step, latest_change(), slicing)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from tablewarden.frames import union_all
 from tablewarden.operators.sequential import DEFAULT_SLICING, Slicing
-from tablewarden.plans.replay.bookings import BookingReplay
+from tablewarden.plans.replay.bookings import Fates, judge_booking_statements
 from tablewarden.plans.replay.parents import PARENT_TABLES, ParentDeletes
-from tablewarden.plans.replay.staff import StaffReplay
-from tablewarden.plans.replay.verdicts import STATEMENT_COLUMNS
-from tablewarden.schema.hostel import BOOKING_LINES, BOOKINGS, HOSTEL, STAFF
+from tablewarden.plans.replay.staff import audit_log, final_staff, judge_staff_statements
+from tablewarden.plans.replay.verdicts import STATEMENT_COLUMNS, outcomes
+from tablewarden.schema.hostel import AUDIT_LOG, BOOKING_LINES, BOOKINGS, HOSTEL, STAFF
 from tablewarden.schema.logs import CHANGE_LOG
 from tablewarden.sources.scratch import materialize
 from tablewarden.sources.store import TableStore, output_store
@@ -53,19 +53,24 @@ def constrained_log_replay(
     statements = log.where("verdict IS NULL").drop("verdict")
 
     parents = ParentDeletes(statements, tables)
-    bookings = BookingReplay(statements, tables, parents, slicing)
-    lines = bookings.lines()
-    staff = StaffReplay(statements, tables[STAFF.name], lines)
+    on_bookings = judge_booking_statements(statements, tables, parents, slicing)
+    fates = Fates.after(on_bookings)
+    lines = fates.follow(tables[BOOKING_LINES.name])
+    on_staff = judge_staff_statements(statements, tables[STAFF.name], lines)
 
-    skipped = log.where("verdict IS NOT NULL").select(*STATEMENT_COLUMNS, "verdict")
-    judged = [parents.outcomes(), bookings.outcomes(), staff.outcomes(), skipped]
+    judged = [
+        parents.outcomes(),
+        outcomes(on_bookings, "booking_id"),
+        outcomes(on_staff, "staff_id"),
+        log.where("verdict IS NOT NULL").select(*STATEMENT_COLUMNS, "verdict"),
+    ]
     written = output_store(spark, out_dir).write_all(
         {
             **{table.name: parents.remaining(table) for table in PARENT_TABLES},
-            STAFF.name: staff.staff(),
-            BOOKINGS.name: parents.cleared(bookings.bookings(), BOOKINGS),
+            STAFF.name: final_staff(on_staff, tables[STAFF.name]),
+            BOOKINGS.name: parents.cleared(fates.final_bookings(tables[BOOKINGS.name]), BOOKINGS),
             BOOKING_LINES.name: parents.cleared(lines.where("gone_at IS NULL"), BOOKING_LINES),
-            "audit_log": staff.audit_log(),
+            AUDIT_LOG.name: audit_log(on_staff),
             "statement_outcomes": union_all(judged),
         }
     )

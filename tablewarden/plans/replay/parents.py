@@ -11,6 +11,7 @@ from tablewarden.schema.model import Table
 from tablewarden.sources.scratch import materialize
 
 PARENT_TABLES = (COUNTRIES, SERVICES, GUESTS)
+_NAMES = [table.name for table in PARENT_TABLES]
 
 
 class ParentDeletes:
@@ -19,9 +20,8 @@ class ParentDeletes:
     def __init__(self, statements: DataFrame, tables: Tables) -> None:
         self._tables = tables
         ids = " ".join(f"WHEN '{table.name}' THEN {table.id}" for table in PARENT_TABLES)
-        self._deletes = statements.where(
-            F.col("target_table").isin([table.name for table in PARENT_TABLES])
-        ).selectExpr(*STATEMENT_COLUMNS, f"CASE target_table {ids} END AS id")
+        own = statements.where(F.col("target_table").isin(_NAMES))
+        self._deletes = own.selectExpr(*STATEMENT_COLUMNS, f"CASE target_table {ids} END AS id")
         stored = union_all(
             tables[table.name].selectExpr(f"'{table.name}' AS target_table", f"{table.id} AS id")
             for table in PARENT_TABLES
@@ -40,7 +40,7 @@ class ParentDeletes:
 
     def with_gone_at(self, rows: DataFrame, child: Table) -> DataFrame:
         """Add `<foreign key>_gone_at` for each parent of these tables that a child points at."""
-        for link in child.links_into([table.name for table in PARENT_TABLES]):
+        for link in child.links_into(_NAMES):
             gone = self._gone_from(link.parent).toDF(link.column, f"{link.name}_gone_at")
             rows = rows.join(gone, link.column, "left")
         return rows
@@ -50,8 +50,10 @@ class ParentDeletes:
 
         A write that names a deleted parent is refused, so any such value predates the delete.
         """
-        links = child.links_into([table.name for table in PARENT_TABLES])
-        kept = {k.column: F.expr(f"if({k.name}_gone_at IS NULL, {k.column}, NULL)") for k in links}
+        kept = {
+            link.column: F.expr(f"if({link.name}_gone_at IS NULL, {link.column}, NULL)")
+            for link in child.links_into(_NAMES)
+        }
         return self.with_gone_at(rows, child).withColumns(kept).select(*child.columns)
 
     def _gone_from(self, table: Table) -> DataFrame:

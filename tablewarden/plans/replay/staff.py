@@ -12,13 +12,13 @@ from tablewarden.frames import union_all
 from tablewarden.operators.changes import with_defaults
 from tablewarden.operators.ordering import with_position, with_previous
 from tablewarden.plans.changes.audit import audit_entries
-from tablewarden.plans.replay.verdicts import APPLIED, STATEMENT_COLUMNS, outcomes, with_verdict
+from tablewarden.plans.replay.verdicts import APPLIED, STATEMENT_COLUMNS, with_verdict
 from tablewarden.schema import codes
 from tablewarden.schema.hostel import AUDIT_LOG, STAFF
 from tablewarden.schema.model import Rule
 from tablewarden.sources.scratch import materialize
 
-_COMPLETE = "staff_id IS NOT NULL AND login_name IS NOT NULL"
+_COMPLETE = "staff_id IS NOT NULL AND new.login_name IS NOT NULL"
 _EXISTS = "coalesce(existed, stored IS NOT NULL)"
 _RULES = (
     Rule("null_value", f"op != 'delete' AND NOT ({_COMPLETE})", codes.NULL_VALUE),
@@ -27,69 +27,59 @@ _RULES = (
 )
 
 
-class StaffReplay:
-    """The staff statements, each judged on the state it meets.
+def judge_staff_statements(statements: DataFrame, staff: DataFrame, lines: DataFrame) -> DataFrame:
+    """The statements on staff, each with its verdict and the `old` and `new` login and secret.
 
     `lines` holds all booking lines, with `gone_at` set on those that a cascade removed.
     """
+    own = statements.where(f"target_table = '{STAFF.name}'").selectExpr(
+        *STATEMENT_COLUMNS,
+        "logged_at",
+        "staff_id",
+        "struct(login_name, new_secret AS secret_value) AS new",
+    )
+    informed = own.join(_stored_and_used(staff, lines), "staff_id", "left").selectExpr(
+        *own.columns, "stored", "(used_for_good OR used_until > seq) IS TRUE AS has_lines"
+    )
+    exists_after = f"""CASE
+        WHEN op = 'insert' AND {_COMPLETE} THEN true
+        WHEN op = 'delete' AND NOT has_lines THEN false END"""
+    looked_back = with_previous(informed, "staff_id", ["seq"], F.expr(exists_after), "existed")
+    judged = with_verdict(looked_back, _EXISTS, _RULES)
+    written = F.expr(f"if({APPLIED}, new, NULL)")
+    with_old = with_previous(judged, "staff_id", ["seq"], written, "old")
+    return with_old.withColumn("old", F.coalesce("old", "stored"))
 
-    def __init__(self, statements: DataFrame, staff: DataFrame, lines: DataFrame) -> None:
-        self._staff = staff
-        own = statements.where(f"target_table = '{STAFF.name}'").selectExpr(
-            *STATEMENT_COLUMNS,
-            "logged_at",
-            "staff_id",
-            "login_name",
-            "struct(login_name, new_secret AS secret_value) AS new",
-        )
-        use = lines.groupBy("staff_id").agg(
-            F.expr("any(gone_at IS NULL) AS used_for_good"), F.expr("max(gone_at) AS used_until")
-        )
-        stored = staff.selectExpr("staff_id", "struct(login_name, secret_value) AS stored")
-        informed = (
-            own.join(materialize(stored.join(use, "staff_id", "full")), "staff_id", "left")
-            .withColumn("has_lines", F.expr("(used_for_good OR used_until > seq) IS TRUE"))
-            .drop("used_for_good", "used_until")
-        )
 
-        exists_after = F.expr(
-            f"CASE WHEN op = 'insert' AND {_COMPLETE} THEN true"
-            " WHEN op = 'delete' AND NOT has_lines THEN false END"
-        )
-        looked_back = with_previous(informed, "staff_id", ["seq"], exists_after, "existed")
-        judged = with_verdict(looked_back, _EXISTS, _RULES)
-        written = F.expr(f"if({APPLIED}, new, NULL)")
-        self._judged = with_previous(judged, "staff_id", ["seq"], written, "old").withColumn(
-            "old", F.coalesce("old", "stored")
-        )
+def final_staff(judged: DataFrame, stored: DataFrame) -> DataFrame:
+    """The staff after the replay. An update that changed nothing doesn't restamp its row."""
+    changes = judged.where(f"{APPLIED} AND NOT (op = 'update' AND new <=> old)")
+    last = changes.groupBy("staff_id").agg(
+        F.expr("max_by(op, seq) = 'delete' AS gone"),
+        F.expr("any(op = 'insert') AS is_new"),
+        F.expr("max_by(struct(new.*, logged_at AS updated_at), seq) AS written"),
+    )
+    assignments = {
+        name: F.expr(f"if(written IS NULL, {name}, written.{name})")
+        for name in ("login_name", "secret_value", "updated_at")
+    }
+    kept = stored.join(last, "staff_id", "left").where("(gone OR is_new) IS NOT TRUE")
+    new = with_defaults(last.where("is_new AND NOT gone").select("staff_id", "written.*"), STAFF)
+    return union_all([kept.withColumns(assignments), new]).select(*STAFF.columns)
 
-    def outcomes(self) -> DataFrame:
-        """The verdict on each statement."""
-        return outcomes(self._judged, "staff_id")
 
-    def staff(self) -> DataFrame:
-        """The staff after the replay. An update that changed nothing doesn't restamp its row."""
-        changes = self._judged.where(f"{APPLIED} AND NOT (op = 'update' AND new <=> old)")
-        last = changes.groupBy("staff_id").agg(
-            F.expr("max_by(op, seq) = 'delete' AS gone"),
-            F.expr("any(op = 'insert') AS is_new"),
-            F.expr("max_by(struct(new.*, logged_at AS updated_at), seq) AS written"),
-        )
-        assignments = {
-            name: F.expr(f"if(written IS NULL, {name}, written.{name})")
-            for name in ("login_name", "secret_value", "updated_at")
-        }
-        kept = (
-            self._staff.join(last, "staff_id", "left")
-            .where("(gone OR is_new) IS NOT TRUE")
-            .withColumns(assignments)
-        )
-        new = last.where("is_new AND NOT gone").select("staff_id", "written.*")
-        return union_all([kept, with_defaults(new, STAFF)]).select(*STAFF.columns)
+def audit_log(judged: DataFrame) -> DataFrame:
+    """An entry for each applied update that changed the secret which the row really held."""
+    updates = judged.where(f"{APPLIED} AND op = 'update'").selectExpr(
+        "*", "old.secret_value AS old_secret", "new.secret_value AS new_secret"
+    )
+    return with_position(audit_entries(updates), ["seq"], "log_id").select(*AUDIT_LOG.columns)
 
-    def audit_log(self) -> DataFrame:
-        """An entry for each applied update that changed the secret which the row really held."""
-        updates = self._judged.where(f"{APPLIED} AND op = 'update'").selectExpr(
-            "*", "old.secret_value AS old_secret", "new.secret_value AS new_secret"
-        )
-        return with_position(audit_entries(updates), ["seq"], "log_id").select(*AUDIT_LOG.columns)
+
+def _stored_and_used(staff: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per id, the `stored` values and how long lines point at it. They may without a stored row."""
+    stored = staff.selectExpr("staff_id", "struct(login_name, secret_value) AS stored")
+    used = lines.groupBy("staff_id").agg(
+        F.expr("any(gone_at IS NULL) AS used_for_good"), F.expr("max(gone_at) AS used_until")
+    )
+    return materialize(stored.join(used, "staff_id", "full"))
