@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Frames by table name.
+Tables = Mapping[str, DataFrame]
+
 MAX_CONCURRENT_ACTIONS = 8
 
 # A row's number within its partition, from 1. The generated id keeps it in its lower 33 bits.
@@ -25,7 +28,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def session_of(tables: Tables) -> SparkSession:
+    """The session that the tables belong to."""
+    return next(iter(tables.values())).sparkSession
+
+
+def row_counts(tables: Tables) -> DataFrame:
     """One row of `table_name` and `row_count` per table, empty ones included."""
     return union_all(
         rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")

@@ -9,12 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.constraints import (
-    Tables,
-    first_error_code,
-    flag_dangling,
-    foreign_key_rules,
-)
+from tablewarden.frames import Tables
+from tablewarden.operators.constraints import first_error_code, flag_dangling, foreign_key_rules
 from tablewarden.operators.dedup import first_per_key, last_per_key
 from tablewarden.operators.ordering import Order, with_position, with_previous
 from tablewarden.schema import codes

@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewarden.frames import union_all
+from tablewarden.frames import Tables, union_all
 from tablewarden.operators.dedup import repeats
 from tablewarden.schema import codes
 from tablewarden.schema.model import ForeignKey, Rule, Table
 from tablewarden.sources.scratch import materialize
 
-Tables = Mapping[str, DataFrame]
-
 
 def dangling_values(rows: DataFrame, links: Sequence[ForeignKey], parents: Tables) -> DataFrame:
     """The non-null values that have no parent, each with its `row_count`.
@@ -82,7 +80,8 @@ def with_violations(
         for rule in rules
     ]
     none = "cast(array() AS array<struct<rule_name: string, error_code: int>>)"
-    return flagged.selectExpr(*rows.columns, f"concat({', '.join([none, *broken])}) AS violations")
+    listed = f"if({first_error_code(rules)} IS NULL, {none}, concat({', '.join([none, *broken])}))"
+    return flagged.selectExpr(*rows.columns, f"{listed} AS violations")
 
 
 def list_violations(judged: DataFrame, table: Table) -> DataFrame:

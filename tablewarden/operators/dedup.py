@@ -38,6 +38,10 @@ def repeats(rows: DataFrame, columns: Sequence[str], *extra: Column) -> DataFram
     types = dict(rows.dtypes)
     texts = [name for name in columns if types[name] == "string"]
     exact = [name for name in columns if name not in texts]
+    if texts and exact:
+        # Collating is costly, so rows that the other columns already tell apart are left out.
+        suspects = repeats(rows, exact).select(F.struct(*exact).alias("_suspect"))
+        rows = rows.join(materialize(suspects), F.struct(*exact) == F.col("_suspect"), "left_semi")
     return (
         rows.groupBy(*exact, *(unicode_key(name).alias(f"_{name}") for name in texts))
         .agg(*(F.min(name).alias(name) for name in texts), F.count("*").alias("row_count"), *extra)
@@ -65,7 +69,8 @@ def replaced_ids(
 ) -> DataFrame:
     """Map each id that no survivor carries (`old_id`) to its survivor's id (`new_id`).
 
-    An id that was used in several groups goes to the lowest of their survivors.
+    `surviving` is what `survivors` gave for the rows. An id that was used in several groups goes
+    to the lowest of their survivors.
     """
 
     def keyed(frame: DataFrame, side: str) -> DataFrame:
@@ -81,7 +86,7 @@ def replaced_ids(
     retired = rows.join(retired_ids, id_column, "left_semi").distinct()
     return (
         keyed(retired, "old")
-        .join(keyed(surviving, "new"), F.expr(same_group))
+        .join(keyed(surviving.where("merged_rows > 1"), "new"), F.expr(same_group))
         .groupBy("old_id")
         .agg(F.min("new_id").alias("new_id"))
     )

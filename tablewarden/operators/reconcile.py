@@ -5,8 +5,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.frames import union_all
-from tablewarden.operators.constraints import Tables
+from tablewarden.frames import Tables, union_all
 from tablewarden.schema.model import Table
 
 

@@ -6,8 +6,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.frames import concurrently, union_all
-from tablewarden.operators.constraints import Tables, clear_flagged
+from tablewarden.frames import Tables, concurrently, session_of, union_all
+from tablewarden.operators.constraints import clear_flagged
 from tablewarden.schema.model import ForeignKey, OnDelete, Table, parents_first
 from tablewarden.sources.scratch import materialize
 
@@ -36,39 +36,20 @@ def delete_related(schema: Sequence[Table], tables: Tables, requests: Tables) ->
     Every id is judged on its own and on the tables as given. It is blocked if a restricting row
     points at it, or at anything that would cascade from it. Null and unknown ids do nothing.
     """
-    requested = [table for table in schema if table.name in requests]
-    spark = requests[requested[0].name].sparkSession
-    judged = concurrently(
-        spark, lambda table: _judge(schema, tables, table, requests[table.name]), requested
-    )
-    result = Deletion({table.name: rows for table, rows in zip(requested, judged, strict=True)})
-
-    gone_ids: dict[str, DataFrame] = {}
+    by_name = {table.name: table for table in schema}
+
+    def judge(name: str) -> tuple[str, DataFrame]:
+        return name, _judge(schema, tables, by_name[name], requests[name])
+
+    result = Deletion(dict(concurrently(session_of(requests), judge, requests)))
+    gone_ids = {
+        name: verdicts.where("verdict = 'deleted'").select(by_name[name].id)
+        for name, verdicts in result.verdicts.items()
+    }
     for table in parents_first(schema):
-        links = [k for k in table.links_into(gone_ids) if k.on_delete is not OnDelete.RESTRICT]
-        if not links and table not in requested:
-            continue
-        rows = tables[table.name]
-        for link in links:
-            rows = _flag(rows, link.column, gone_ids[link.parent.name], link.name)
-        cascades = [link.name for link in links if link.on_delete is OnDelete.CASCADE]
-        causes = list(cascades)
-        if table in requested:
-            granted = result.verdicts[table.name].where("verdict = 'deleted'")
-            gone_ids[table.name] = granted.select(table.id)
-            rows = _flag(rows, table.id, gone_ids[table.name], "_requested")
-            causes.append("_requested")
-
-        if causes:
-            result.removed[table.name] = rows.where(" OR ".join(causes)).select(*table.columns)
-            rows = rows.where(f"NOT ({' OR '.join(causes)})")
-        if cascades and _links_to(schema, table):
+        _carry_out(table, tables[table.name], gone_ids, result)
+        if _acting_links(table, gone_ids, OnDelete.CASCADE) and _links_to(schema, table):
             gone_ids[table.name] = materialize(result.removed[table.name].select(table.id))
-        clearable = [link for link in links if link.clearable]
-        for link in clearable:
-            lost = rows.where(link.name)
-            result.cleared[link.name] = lost.selectExpr(*table.key, f"{link.column} AS old_id")
-        result.remaining[table.name] = clear_flagged(rows, clearable).select(*table.columns)
     return result
 
 
@@ -83,6 +64,32 @@ def remap(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     return joined.withColumns(changes).drop("new_id")
 
 
+def _carry_out(table: Table, rows: DataFrame, gone_ids: Tables, result: Deletion) -> None:
+    """Record what the deleted ids, of the table itself and of its parents, do to its rows."""
+    causes = []
+    if table.name in gone_ids:
+        rows = _flag(rows, table.id, gone_ids[table.name], "_requested")
+        causes.append("_requested")
+    for link in _acting_links(table, gone_ids, OnDelete.CASCADE):
+        rows = _flag(rows, link.column, gone_ids[link.parent.name], link.name)
+        causes.append(link.name)
+    if causes:
+        result.removed[table.name] = rows.where(" OR ".join(causes)).select(*table.columns)
+        rows = rows.where(f"NOT ({' OR '.join(causes)})")
+
+    clearing = _acting_links(table, gone_ids, OnDelete.SET_NULL)
+    for link in clearing:
+        rows = _flag(rows, link.column, gone_ids[link.parent.name], link.name)
+        lost = rows.where(link.name)
+        result.cleared[link.name] = lost.selectExpr(*table.key, f"{link.column} AS old_id")
+    if causes or clearing:
+        result.remaining[table.name] = clear_flagged(rows, clearing).select(*table.columns)
+
+
+def _acting_links(table: Table, gone_ids: Tables, action: OnDelete) -> list[ForeignKey]:
+    return [link for link in table.links_into(gone_ids) if link.on_delete is action]
+
+
 def _judge(schema: Sequence[Table], tables: Tables, table: Table, ids: DataFrame) -> DataFrame:
     wanted = ids.select(table.id).dropna().distinct()
     known = tables[table.name].selectExpr(table.id, "true AS known")
@@ -91,10 +98,8 @@ def _judge(schema: Sequence[Table], tables: Tables, table: Table, ids: DataFrame
         judged = judged.join(holds, table.id, "left").fillna({"blockers": 0})
     else:
         judged = judged.selectExpr("*", "0L AS blockers")
-    verdict = "CASE WHEN known IS NULL THEN 'unknown' WHEN blockers > 0 THEN 'blocked'"
-    return materialize(
-        judged.selectExpr(table.id, "blockers", f"{verdict} ELSE 'deleted' END AS verdict")
-    )
+    verdict = "if(known, if(blockers > 0, 'blocked', 'deleted'), 'unknown')"
+    return materialize(judged.selectExpr(table.id, "blockers", f"{verdict} AS verdict"))
 
 
 def _holds(schema: Sequence[Table], tables: Tables, parent: Table) -> DataFrame | None:

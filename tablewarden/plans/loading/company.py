@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.frames import row_counts, union_all
+from tablewarden.frames import Tables, row_counts, union_all
 from tablewarden.operators.changes import with_defaults
-from tablewarden.operators.constraints import Tables, flag_dangling
+from tablewarden.operators.constraints import flag_dangling
 from tablewarden.schema.company import COMPANY
 from tablewarden.schema.model import Table, not_null, parents_first
 from tablewarden.sources.scratch import materialize

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.operators.constraints import Tables
+from tablewarden.frames import Tables
 from tablewarden.plans.loading.batch import delivered_batches, rejected_lines
 from tablewarden.plans.quality.findings import orphan_findings, rule_findings
 from tablewarden.plans.quality.repair import repair_table

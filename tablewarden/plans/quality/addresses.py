@@ -70,20 +70,21 @@ def registry_cleanup(
     (address_link,) = PERSONS.foreign_keys
     persons = flag_dangling(tables[PERSONS.name], [address_link], tables)
     persons = persons.withColumnRenamed(address_link.name, "orphan")
+    merged = materialize(survivors(addresses, ADDRESSES.id, match_on))
 
     with output_store(spark, out_dir).draft() as draft:
-        surviving = draft.write_all(
+        written = draft.write_all(
             {
                 "repeated_ids": duplicate_ids(spark, data_dir),
                 "repeated_addresses": duplicate_address_rows(spark, data_dir),
                 "orphaned_persons": persons.where("orphan").drop("orphan"),
-                ADDRESSES.name: survivors(addresses, ADDRESSES.id, match_on).drop("merged_rows"),
+                ADDRESSES.name: merged.drop("merged_rows"),
             }
-        )[ADDRESSES.name]
-        replacements = materialize(replaced_ids(addresses, surviving, ADDRESSES.id, match_on))
+        )
+        replacements = materialize(replaced_ids(addresses, merged, ADDRESSES.id, match_on))
         repointed = remap(persons, address_link.column, replacements)
         cleaned = {
-            ADDRESSES.name: surviving,
+            ADDRESSES.name: written[ADDRESSES.name],
             PERSONS.name: draft.write(PERSONS.name, repointed.select(*PERSONS.columns)),
         }
         violations = registry_violations(cleaned)

@@ -6,9 +6,9 @@ Each function looks at those of the hostel's tables that it is given.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.frames import union_all
+from tablewarden.frames import Tables, union_all
 from tablewarden.functions.secrets import is_unhashed
-from tablewarden.operators.constraints import Tables, count_broken_rules, count_orphans, tally
+from tablewarden.operators.constraints import count_broken_rules, count_orphans, tally
 from tablewarden.operators.dedup import repeats
 from tablewarden.schema.hostel import HOSTEL
 

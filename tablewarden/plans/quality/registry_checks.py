@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.frames import concurrently, union_all
-from tablewarden.operators.constraints import Tables, list_violations, with_violations
+from tablewarden.frames import Tables, concurrently, union_all
+from tablewarden.operators.constraints import list_violations, with_violations
 from tablewarden.operators.dedup import repeats
 from tablewarden.schema.model import Table
 from tablewarden.schema.registry import ADDRESSES, EMAIL_FORMAT, PERSONS, REGISTRY

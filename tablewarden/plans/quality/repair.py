@@ -8,10 +8,9 @@ and repairing twice gives the same tables as repairing once.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.frames import concurrently, union_all
+from tablewarden.frames import Tables, concurrently, session_of, union_all
 from tablewarden.functions.secrets import hash_plaintext, is_plaintext, is_unhashed
 from tablewarden.operators.constraints import (
-    Tables,
     clear_flagged,
     count_broken_rules,
     flag_dangling,
@@ -90,8 +89,7 @@ def repair_table(table: Table, tables: Tables) -> DataFrame:
 
 def repair_tables(tables: Tables) -> dict[str, DataFrame]:
     """All six hostel tables, each as `repair_table` returns it."""
-    spark = tables[BOOKINGS.name].sparkSession
-    repaired = concurrently(spark, lambda table: repair_table(table, tables), HOSTEL)
+    repaired = concurrently(session_of(tables), lambda table: repair_table(table, tables), HOSTEL)
     return {table.name: rows for table, rows in zip(HOSTEL, repaired, strict=True)}
 
 

@@ -12,9 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.frames import union_all
+from tablewarden.frames import Tables, union_all
 from tablewarden.operators.changes import assign_ids
-from tablewarden.operators.constraints import Tables, flag_dangling
+from tablewarden.operators.constraints import flag_dangling
 from tablewarden.operators.sequential import Slicing, latest_change, run_in_order
 from tablewarden.plans.replay.parents import ParentDeletes
 from tablewarden.plans.replay.verdicts import APPLIED, STATEMENT_COLUMNS, with_verdict

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.frames import union_all
-from tablewarden.operators.constraints import Tables
+from tablewarden.frames import Tables, union_all
 from tablewarden.plans.replay.verdicts import STATEMENT_COLUMNS, outcomes, with_verdict
 from tablewarden.schema.hostel import COUNTRIES, GUESTS, SERVICES
 from tablewarden.schema.model import Table

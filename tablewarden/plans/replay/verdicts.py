@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablewarden.operators.constraints import first_error_code
 from tablewarden.schema.model import Rule
@@ -18,10 +19,9 @@ def with_verdict(statements: DataFrame, found: str, rules: Sequence[Rule] = ())
     with the code of the first rule it breaks, or else `applied`.
     """
     misses = f"op != 'insert' AND NOT ({found})"
-    verdict = f"CASE WHEN {misses} THEN 'no_match' WHEN error_code IS NULL THEN 'applied'"
-    return statements.selectExpr(
-        "*", f"if({misses}, NULL, {first_error_code(rules)}) AS error_code"
-    ).selectExpr("*", f"{verdict} ELSE 'refused' END AS verdict")
+    error_code = F.expr(f"if({misses}, NULL, {first_error_code(rules)})")
+    verdict = F.expr(f"if({misses}, 'no_match', if(error_code IS NULL, 'applied', 'refused'))")
+    return statements.withColumn("error_code", error_code).withColumn("verdict", verdict)
 
 
 def outcomes(judged: DataFrame, record_id: str) -> DataFrame:

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.errors import VerificationError
-from tablewarden.frames import row_counts
+from tablewarden.frames import Tables, row_counts
 from tablewarden.functions.money import MONEY, money_or_zero
 from tablewarden.operators.changes import apply_changes
-from tablewarden.operators.constraints import Tables
 from tablewarden.operators.grants import RULE_VERBS
 from tablewarden.operators.reconcile import differing_tables, row_differences
 from tablewarden.plans.changes.log import booking_changes, committed

@@ -9,6 +9,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2000 shuffle partitions Spark records only average block sizes, which hides skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # An amount that overflows must stop the job instead of turning into null.
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

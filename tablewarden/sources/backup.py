@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.errors import IncompleteBackupError
-from tablewarden.frames import literal_rows, row_counts
+from tablewarden.frames import Tables, literal_rows, row_counts
 from tablewarden.schema.model import Table
 from tablewarden.sources.store import TableStore
 
@@ -67,5 +67,5 @@ def _declaration(table: Table) -> tuple[str, str, list[str]]:
     return table.name, table.ddl, table.describe_keys()
 
 
-def _count(tables: Mapping[str, DataFrame]) -> dict[str, int]:
+def _count(tables: Tables) -> dict[str, int]:
     return dict(row_counts(tables).collect())

@@ -1,13 +1,13 @@
 """Intermediate tables, kept in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablewarden.frames import concurrently
+from tablewarden.frames import Tables, concurrently, session_of
 from tablewarden.sources.folder import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -56,10 +56,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_all(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def materialize_all(tables: Tables) -> dict[str, DataFrame]:
     """Materialize several frames side by side."""
-    spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, concurrently(spark, materialize, tables.values()), strict=True))
+    stored = concurrently(session_of(tables), materialize, tables.values())
+    return dict(zip(tables, stored, strict=True))
 
 
 def _shared_path(spark: SparkSession) -> str:

@@ -9,13 +9,13 @@ table in force, and a job may replace the table that it is reading.
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.errors import MissingTableError
-from tablewarden.frames import concurrently, literal_rows
+from tablewarden.frames import Tables, concurrently, literal_rows
 from tablewarden.schema.model import Table
 from tablewarden.sources.folder import Folder, OwnFolder
 from tablewarden.sources.scratch import scratch_folder
@@ -67,7 +67,7 @@ class TableStore:
         with self.draft() as draft:
             return draft.write(name, rows, partition_by)
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_all(self, tables: Tables) -> dict[str, DataFrame]:
         """Create or replace several tables. None is published unless all were written."""
         with self.draft() as draft:
             return draft.write_all(tables)
@@ -125,7 +125,7 @@ class Draft:
         stored = self._store.spark.read.schema(rows.schema).parquet(path)
         return stored.select(*rows.columns) if partition_by else stored
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_all(self, tables: Tables) -> dict[str, DataFrame]:
         """Write tables side by side. They will be published in the order given."""
         for name in tables:
             self.folder(name)

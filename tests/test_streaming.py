@@ -54,7 +54,7 @@ def test_a_stream_survives_a_stop_and_late_files(spark, database, out, monkeypat
 
     assert_matches_sql(result, getattr(sql, job.__name__.upper()), data_dir)
     if source is IMPORT_LINES:
-        rejects = out.read("rejected_lines")
+        rejects = out.read("rejected_booking_lines")
         assert rejects.count() == rejects.select("raw_id").distinct().count() > 0
 
 
