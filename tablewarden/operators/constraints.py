@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewarden.frames import Tables, union_all
-from tablewarden.operators.dedup import repeats
+from tablewarden.operators.dedup import absent_from, repeats
 from tablewarden.schema import codes
 from tablewarden.schema.model import ForeignKey, Rule, Table
 from tablewarden.sources.scratch import materialize
@@ -24,17 +24,15 @@ def dangling_values(rows: DataFrame, links: Sequence[ForeignKey], parents: Table
     There is one column per foreign key, named after it, and each row fills one of them.
     """
 
-    def parent_ids(link: ForeignKey) -> DataFrame:
+    def dangling(link: ForeignKey) -> DataFrame:
+        used = rows.dropna(subset=link.column).groupBy(link.column).count()
+        used = used.toDF(link.name, "row_count")
         ids = parents[link.parent.name].selectExpr(f"{link.parent.id} AS {link.name}")
-        return ids if link.parent.key_holds else ids.distinct()
+        if link.parent.key_holds:
+            return used.join(ids, link.name, "left_anti")
+        return absent_from(used, ids, link.name)
 
-    return union_all(
-        rows.where(f"{link.column} IS NOT NULL")
-        .groupBy(F.col(link.column).alias(link.name))
-        .agg(F.count("*").alias("row_count"))
-        .join(parent_ids(link), link.name, "left_anti")
-        for link in links
-    )
+    return union_all(map(dangling, links))
 
 
 def flag_dangling(rows: DataFrame, links: Sequence[ForeignKey], parents: Tables) -> DataFrame:

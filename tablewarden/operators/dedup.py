@@ -50,6 +50,16 @@ def repeats(rows: DataFrame, columns: Sequence[str], *extra: Column) -> DataFram
     )
 
 
+def absent_from(grouped: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows of a grouped frame whose value isn't in `others`, where values may repeat.
+
+    The planner may move an anti join below the grouping, and would then shuffle every row of a
+    hot value. It leaves an outer join where it is.
+    """
+    present = others.select(column).distinct().withColumn("_present", F.lit(True))
+    return grouped.join(present, column, "left").where("_present IS NULL").drop("_present")
+
+
 def survivors(rows: DataFrame, id_column: str, natural_key: Sequence[str]) -> DataFrame:
     """One whole row for each natural key, with the group's size as `merged_rows`.
 
@@ -81,8 +91,7 @@ def replaced_ids(
         )
 
     same_group = " AND ".join(f"old_{at} <=> new_{at}" for at in range(len(natural_key)))
-    all_ids, kept_ids = (frame.select(id_column).distinct() for frame in (rows, surviving))
-    retired_ids = materialize(all_ids.join(kept_ids, id_column, "left_anti"))
+    retired_ids = materialize(absent_from(rows.select(id_column).distinct(), surviving, id_column))
     retired = rows.join(retired_ids, id_column, "left_semi").distinct()
     return (
         keyed(retired, "old")

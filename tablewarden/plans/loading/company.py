@@ -16,10 +16,11 @@ def set_up_company(offers: Tables, out: TableStore) -> DataFrame:
     """Create each table that doesn't exist yet from the rows offered for it, parents first.
 
     Returns, per table, how many rows were `offered`, how many were refused for a `null_key`, an
-    `unknown_parent` or as `repeated`, and its `stored_rows`. Columns left out take their default.
+    `unknown_parent` or as `repeated`, and its `stored_rows`. Columns left out take their default,
+    and references to a table that is left out aren't checked.
     """
     stored, counts = {}, []
-    for table in parents_first(COMPANY):
+    for table in parents_first(table for table in COMPANY if table.name in offers):
         judged = _judge_offers(with_defaults(offers[table.name], table), table, stored)
         if not out.find(table.name):
             out.write(table.name, judged.where("fault IS NULL").select("row.*"))
@@ -39,17 +40,18 @@ def set_up_company(offers: Tables, out: TableStore) -> DataFrame:
 
 def _judge_offers(rows: DataFrame, table: Table, parents: Tables) -> DataFrame:
     """Per key and first `fault`, the number of `offers` and the smallest of them as `row`."""
-    references = [link.column for link in table.foreign_keys if link.column not in table.key]
+    links = table.links_into(parents)
+    references = [link.column for link in links if link.column not in table.key]
     distinct = materialize(
         rows.groupBy(*table.key, *references).agg(
             F.count("*").alias("offers"), F.min(F.struct(*table.columns)).alias("row")
         )
     )
-    unknown_parent = " OR ".join(link.name for link in table.foreign_keys) or "false"
+    unknown_parent = " OR ".join(link.name for link in links) or "false"
     fault = f"""CASE
         WHEN {not_null("null_key", *table.key).broken_when} THEN 'null_key'
         WHEN {unknown_parent} THEN 'unknown_parent' END"""
-    judged = flag_dangling(distinct, table.foreign_keys, parents).withColumn("fault", F.expr(fault))
+    judged = flag_dangling(distinct, links, parents).withColumn("fault", F.expr(fault))
     if not references:
         return judged
     # One key may have been offered with several different parents.

@@ -2,6 +2,15 @@
 
 from tablewarden.schema.model import Field, ForeignKey, OnDelete, Table
 
+POSTCODES = Table(
+    "postcodes",
+    (
+        Field("postcode", "string", required=True),
+        Field("city", "string"),
+    ),
+    key=("postcode",),
+)
+
 DEPARTMENTS = Table(
     "departments",
     (
@@ -24,7 +33,10 @@ EMPLOYEES = Table(
         Field("salary", "decimal(10,2)"),
     ),
     key=("employee_id",),
-    foreign_keys=(ForeignKey("employee_department", "department_id", DEPARTMENTS),),
+    foreign_keys=(
+        ForeignKey("employee_department", "department_id", DEPARTMENTS),
+        ForeignKey("employee_postcode", "postcode", POSTCODES),
+    ),
 )
 
 PROJECTS = Table(
@@ -53,4 +65,4 @@ ASSIGNMENTS = Table(
     ),
 )
 
-COMPANY = (DEPARTMENTS, EMPLOYEES, PROJECTS, ASSIGNMENTS)
+COMPANY = (POSTCODES, DEPARTMENTS, EMPLOYEES, PROJECTS, ASSIGNMENTS)

@@ -170,11 +170,14 @@ def test_exported_files_hold_the_returned_records_and_read_back_as_csv(spark, aw
 
 
 def test_company_set_up_refuses_bad_offers_and_keeps_existing_tables(spark, out):
-    employees = [(1, 1), (2, 9), (3, None)]
+    employees = [(1, 1, "0800"), (1, None, None), (2, 9, None), (3, None, None), (4, 1, "800")]
     pairs = [(1, 1), (1, 1), (2, 1), (None, 1)]
     offers = {
         "departments": literal_rows(spark, [(1,), (1,), (None,)], "department_id int"),
-        "employees": literal_rows(spark, employees, "employee_id int, department_id int"),
+        "postcodes": literal_rows(spark, [("0800",)], "postcode string"),
+        "employees": literal_rows(
+            spark, employees, "employee_id int, department_id int, postcode string"
+        ),
         "projects": literal_rows(spark, [(1,)], "project_id int"),
         "assignments": literal_rows(spark, pairs, "employee_id int, project_id int"),
     }
@@ -183,7 +186,8 @@ def test_company_set_up_refuses_bad_offers_and_keeps_existing_tables(spark, out)
         set_up_company(offers, out),
         [
             ("departments", 3, 1, 0, 1, 1),
-            ("employees", 3, 0, 1, 0, 2),
+            ("postcodes", 1, 0, 0, 0, 1),
+            ("employees", 5, 0, 2, 1, 2),
             ("projects", 1, 0, 0, 0, 1),
             ("assignments", 4, 1, 1, 1, 1),
         ],

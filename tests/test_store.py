@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -62,11 +63,12 @@ def test_only_versions_from_this_run_are_retired(spark, out):
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     with scratch_scope():
         (file,) = materialize(spark.range(3).coalesce(1)).inputFiles()
-        path = Path(file.removeprefix("file://"))
+        path = Path(urlparse(file).path)
         assert path.exists()
-        assert path.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+        assert path.is_relative_to(urlparse(shared).path)
     assert not path.exists()
 
 
