@@ -5,8 +5,8 @@ one task. Here the rows are cut into slices of consecutive rows instead, and a f
 spans several slices. Each slice is scanned on its own and stored. A summary with one row per
 slice then tells each slice what came before it.
 
-There are as many slices as shuffle partitions. That bounds the summary, whatever the size of the
-table, so it is scanned in one task and broadcast.
+There are at most as many slices as shuffle partitions. That bounds the summary, whatever the size
+of the table, so it is scanned in one task and broadcast.
 """
 
 from collections.abc import Sequence
@@ -20,6 +20,7 @@ from tablewarden.sources.scratch import materialize
 Order = Sequence[Column | str]
 
 _SLICE = "_slice"
+_FEW_WAVES = 4
 
 
 def with_position(rows: DataFrame, order: Order, name: str = "pos") -> DataFrame:
@@ -141,17 +142,19 @@ def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
 
 
 def _sliced(rows: DataFrame, order: Order) -> DataFrame:
-    """Tag the rows with their slice, and give each slice a task of its own.
+    """Tag the rows with their slice, ready for a window over each slice.
 
     The cuts come from a sample and differ between runs, so the result must be stored before it
     is read twice.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        rows.repartitionByRange(*order)
-        .withColumn(_SLICE, F.spark_partition_id())
-        .repartitionById(slices, _SLICE)
-    )
+    spark = rows.sparkSession
+    tagged = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Hashing gives some tasks several slices. That evens out over many waves of tasks, but with
+    # only a few it leaves cores idle, so then each slice gets a task of its own.
+    if partitions <= _FEW_WAVES * spark.sparkContext.defaultParallelism:
+        return tagged.repartitionById(partitions, _SLICE)
+    return tagged
 
 
 def _is_last(window: WindowSpec) -> Column:

@@ -1,4 +1,8 @@
-"""Jobs that read or write folders of text files."""
+"""Jobs that read or write folders of text files.
+
+A load reads a table's files from `<files_dir>/<table>`. Without `files_dir`, it first unpacks them
+from `import_lines` into the output, where the quarantine's file names and line numbers point.
+"""
 
 from collections.abc import Sequence
 
@@ -15,7 +19,7 @@ from tablewarden.schema.logs import IMPORT_LINES
 from tablewarden.schema.model import Table, within_lengths
 from tablewarden.schema.registry import REGISTRY
 from tablewarden.sources.delimited import SEMICOLON, format_record
-from tablewarden.sources.scratch import scratch_folder
+from tablewarden.sources.folder import Folder
 from tablewarden.sources.store import TableStore, output_store
 from tablewarden.sources.text_files import count_records, read_lines, write_lines
 
@@ -48,6 +52,7 @@ def line_files_load(
     data_dir: str,
     out_dir: str | None = None,
     *,
+    files_dir: str | None = None,
     columns: Sequence[str] = tuple(BOOKING_LINES.columns),
     keep_existing: bool = False,
 ) -> DataFrame:
@@ -56,23 +61,23 @@ def line_files_load(
     Fields bind by position to `columns`, and a column left out takes its default. Malformed lines
     go to `rejected_lines`. An existing table is replaced unless `keep_existing`.
     """
-    out = output_store(spark, out_dir)
+    db, out = TableStore(spark, data_dir), output_store(spark, out_dir)
     if not (keep_existing and out.find(BOOKING_LINES.name)):
-        rows, rejects = _load_from_files(TableStore(spark, data_dir), BOOKING_LINES.only(columns))
+        rows, rejects = _load(db, out, BOOKING_LINES.only(columns), files_dir)
         lines = with_defaults(rows, BOOKING_LINES)
         out.write_all({BOOKING_LINES.name: lines, "rejected_lines": rejects})
     return out.read(BOOKING_LINES)
 
 
 def registry_files_import(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_dir: str | None = None
 ) -> DataFrame:
     """Bulk-load the person and address files into keyless tables, and return the rows of both.
 
     Also writes `rejected_lines`, and `load_report` with each table's size and a few of its rows.
     """
     db, out = TableStore(spark, data_dir), output_store(spark, out_dir)
-    loads = concurrently(spark, lambda table: _load_from_files(db, table), REGISTRY)
+    loads = concurrently(spark, lambda table: _load(db, out, table, files_dir), REGISTRY)
     tables = {table.name: rows for table, (rows, _) in zip(REGISTRY, loads, strict=True)}
     written = out.write_all({**tables, "rejected_lines": union_all(lines for _, lines in loads)})
 
@@ -114,19 +119,17 @@ def guests_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return records
 
 
-def _load_from_files(db: TableStore, table: Table) -> tuple[DataFrame, DataFrame]:
-    """Unpack a table's delivered lines into files and load those. Returns rows and rejects."""
-    lines = lines_for(db.read(IMPORT_LINES), table.name)
-    # A null, or a text with a line break before its end, can't be one line of a file.
-    fits_a_line = r"(line_text RLIKE r'^[^\r\n]*+\r?\z') <=> true"
-    texts = lines.where(fits_a_line).selectExpr(r"replace(line_text, '\r') AS line_text")
-    folder = scratch_folder(db.spark, table.name)
-    write_lines(texts, folder.path, table, dialect_of(table))
+def _load(
+    db: TableStore, out: TableStore, table: Table, files_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """The rows in a table's files, and the lines that are malformed or hold too long a text."""
+    if files_dir:
+        folder, rejects = Folder(db.spark, files_dir) / table.name, []
+    else:
+        rejects = [_unpack(db, out, table)]
+        folder = out.locate(f"{table.name}_files")
 
     batch = Batch.from_files(folder, table)
-    unfit = lines.where(f"NOT ({fits_a_line})").selectExpr(
-        "file_name", "line_no", "line_text", "'unreadable' AS reason"
-    )
     too_long = f"({within_lengths('too_long', table.fields).broken_when}) IS TRUE"
     overlong = batch.rows.where(too_long).select(
         "file_name",
@@ -135,4 +138,16 @@ def _load_from_files(db: TableStore, table: Table) -> tuple[DataFrame, DataFrame
         F.lit("too_long").alias("reason"),
     )
     rows = batch.rows.where(f"NOT ({too_long})").select(*table.columns)
-    return rows, union_all([batch.malformed, overlong, unfit])
+    return rows, union_all([batch.malformed, overlong, *rejects])
+
+
+def _unpack(db: TableStore, out: TableStore, table: Table) -> DataFrame:
+    """Write a table's `import_lines` to `<table>_files`, and return those that no file can hold."""
+    lines = lines_for(db.read(IMPORT_LINES), table.name)
+    is_one_line = r"(line_text RLIKE r'^[^\r\n]*+\r?\z') IS TRUE"
+    texts = lines.where(is_one_line).selectExpr(r"replace(line_text, '\r') AS line_text")
+    with out.draft() as draft:
+        write_lines(texts, draft.folder(f"{table.name}_files").path, table, dialect_of(table))
+    return lines.where(f"NOT ({is_one_line})").selectExpr(
+        "file_name", "line_no", "line_text", "'unreadable' AS reason"
+    )

@@ -1,18 +1,19 @@
 """Loading the delivered hostel files under their keys."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablewarden.frames import row_counts, union_all
+from tablewarden.frames import Tables, row_counts, union_all
 from tablewarden.operators.constraints import count_broken_rules
-from tablewarden.plans.loading.batch import REJECT_COLUMNS, delivered_batches, rejected_lines
+from tablewarden.plans.loading.batch import REJECT_COLUMNS, Batch, delivered_batches, rejected_lines
 from tablewarden.plans.quality.findings import shared_logins
 from tablewarden.plans.quality.repair import dangling_lines, repair_tables
 from tablewarden.schema.hostel import BOOKING_LINES, HOSTEL, STAFF
 from tablewarden.sources.scratch import materialize_all
 from tablewarden.sources.store import TableStore, output_store
 
-_CONTROL_COUNTS = ["lines_read", "malformed", "repeated", "loaded", "repaired", "dangling"]
-
 
 def booking_files_import(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -34,24 +35,34 @@ def booking_files_import(
             "range_findings": count_broken_rules(loaded[BOOKING_LINES.name], BOOKING_LINES.rules),
         }
     )
-
-    def each_row(rows: DataFrame, table_name: str, measure: str) -> DataFrame:
-        return rows.selectExpr(f"{table_name} AS table_name", f"{measure} AS measure", "1L AS n")
-
-    refusal = "if(reason = 'repeated_key', 'repeated', 'malformed')"
-    stored = row_counts({table.name: written[table.name] for table in HOSTEL})
-    counted = [
-        *(each_row(batch.parsed, "target_table", "'lines_read'") for batch in batches),
-        each_row(written["rejected_lines"], "target_table", refusal),
-        stored.selectExpr("table_name", "'loaded' AS measure", "row_count AS n"),
-        *(each_row(rows.where("repaired"), f"'{n}'", "'repaired'") for n, rows in repaired.items()),
-        each_row(written["dangling_lines"], f"'{BOOKING_LINES.name}'", "'dangling'"),
-    ]
-    totals = union_all(counted).groupBy("table_name").pivot("measure", _CONTROL_COUNTS).sum("n")
-    return totals.fillna(0)
+    return _control_counts(batches, repaired, written)
 
 
 def import_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write `rejected_lines`: which delivered hostel lines can't be loaded, where and why."""
     rejects = rejected_lines(delivered_batches(TableStore(spark, data_dir), HOSTEL))
     return output_store(spark, out_dir).write("rejected_lines", rejects).select(*REJECT_COLUMNS)
+
+
+def _control_counts(batches: Sequence[Batch], repaired: Tables, written: Tables) -> DataFrame:
+    """Each count is taken from its own source, so that they only add up if no line was lost."""
+    read = [batch.parsed.selectExpr("target_table", "1 AS lines_read") for batch in batches]
+    rejected = written["rejected_lines"].selectExpr(
+        "target_table",
+        "int(reason != 'repeated_key') AS malformed",
+        "int(reason = 'repeated_key') AS repeated",
+    )
+    loaded = row_counts({name: written[name] for name in repaired}).toDF("target_table", "loaded")
+    changed = row_counts({name: rows.where("repaired") for name, rows in repaired.items()})
+    dangling = row_counts({BOOKING_LINES.name: written["dangling_lines"]})
+    parts = union_all(
+        [
+            *read,
+            rejected,
+            loaded,
+            changed.toDF("target_table", "repaired"),
+            dangling.toDF("target_table", "dangling"),
+        ]
+    )
+    totals = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in parts.columns[1:]]
+    return parts.groupBy(F.col("target_table").alias("table_name")).agg(*totals)

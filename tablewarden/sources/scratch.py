@@ -8,6 +8,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.frames import Tables, concurrently, session_of
+from tablewarden.session import is_local
 from tablewarden.sources.folder import Folder, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -67,6 +68,6 @@ def _shared_path(spark: SparkSession) -> str:
         return configured
     if configured := spark.sparkContext.getCheckpointDir():
         return configured
-    if spark.sparkContext.master.partition("[")[0] == "local":
+    if is_local(spark):
         return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewarden.frames import ROW_IN_PARTITION
+from tablewarden.frames import ROW_IN_PARTITION, literal_rows
 from tablewarden.schema.model import Table
 from tablewarden.sources.delimited import SEMICOLON, Dialect, header_line
 from tablewarden.sources.scratch import materialize
@@ -49,9 +49,11 @@ def read_lines(
 
 def write_lines(lines: DataFrame, path: str, table: Table, dialect: Dialect = SEMICOLON) -> None:
     """Write `line_text` to a new folder of UTF-8 files, each starting with the table's header."""
-    header = header_line(table, dialect) + dialect.line_end
-    opening = F.when(F.expr(f"{ROW_IN_PARTITION} = 1"), header).otherwise("")
-    texts = lines.select(F.concat(opening, "line_text"))
+    header = header_line(table, dialect)
+    opening = F.when(F.expr(f"{ROW_IN_PARTITION} = 1"), header + dialect.line_end).otherwise("")
+    # Spark writes the first partition even if it is empty, so that one is a bare header.
+    first = literal_rows(lines.sparkSession, [(header,)], "text string")
+    texts = first.union(lines.select(F.concat(opening, "line_text")))
     # A task must not roll over into a second file, which would have no header.
     texts.write.option("maxRecordsPerFile", 0).text(path, lineSep=dialect.line_end)
 

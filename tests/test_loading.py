@@ -138,9 +138,17 @@ def test_every_line_is_loaded_or_quarantined_and_a_table_can_be_kept(spark, data
     assert files.line_files_load(spark, database(), out.root.path).count() == 0
 
 
-def test_fields_bind_to_a_column_list_and_the_rest_takes_defaults(spark, database):
-    data_dir = database(import_lines=delivery(booking_lines=["Bed;9.50;4"]))
-    lines = files.line_files_load(spark, data_dir, columns=["service_text", "price", "line_id"])
+def test_own_files_bind_to_a_column_list_and_the_rest_takes_defaults(spark, tmp_path, out):
+    inbox = tmp_path / "inbox"
+    (inbox / "booking_lines").mkdir(parents=True)
+    (inbox / "booking_lines" / "a.csv").write_bytes(b"head\nBed;9.50;4\nNot UTF-8 \xfc;1;5\n")
+    columns = ["service_text", "price", "line_id"]
+
+    lines = files.line_files_load(
+        spark, out.root.path, out.root.path, files_dir=str(inbox), columns=columns
+    )
+
+    assert_rows(out.read("rejected_lines").select("line_no", "reason"), [(3, "unreadable")])
     assert_rows(lines, [(4, None, 0, 0, 9.5, 0, 0, datetime(2000, 1, 1), "Bed", None)])
 
 
@@ -157,12 +165,14 @@ def test_registry_import_refuses_long_text_and_reports_each_table(spark, databas
 def test_exported_files_hold_the_returned_records_and_read_back_as_csv(spark, awkward_dir, out):
     records = files.guests_csv_export(spark, awkward_dir, out.root.path)
 
-    (path,) = Path(out.locate("guests_csv").path).glob("part-*")
-    content = path.read_bytes().decode()
+    content, rows = "", []
+    for path in Path(out.locate("guests_csv").path).glob("part-*"):
+        content += path.read_bytes().decode()
+        with path.open(newline="", encoding="utf-8") as file:
+            header, *body = csv.reader(file, delimiter=";")
+        assert header == GUESTS.columns
+        rows += body
     assert all(f"\n{text}\n" in content for _, text in bag(records))
-    with path.open(newline="", encoding="utf-8") as file:
-        header, *rows = csv.reader(file, delimiter=";")
-    assert header == GUESTS.columns
     assert {int(row[0]): row[4] for row in rows} == {
         guest["guest_id"]: "\\N" if guest["street"] is None else guest["street"]
         for guest in read_table(awkward_dir, "guests")

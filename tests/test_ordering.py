@@ -31,7 +31,10 @@ def test_position_is_the_row_number(rows):
     assert bag(with_position(rows, order)) == bag(expected)
 
 
-def test_rank_is_shared_across_slices(rows):
+@pytest.mark.parametrize("partitions_per_core", [1, 5])
+def test_rank_is_shared_across_slices(spark, rows, settings, partitions_per_core):
+    partitions = partitions_per_core * spark.sparkContext.defaultParallelism
+    settings({"spark.sql.shuffle.partitions": str(max(partitions, 4))})
     expected = rows.select(
         "id", F.rank().over(Window.orderBy("key")), F.row_number().over(Window.orderBy("key", "id"))
     )
