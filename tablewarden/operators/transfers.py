@@ -7,8 +7,10 @@ Accounts have `account_id` and `opening_balance`. Transfers have a unique `seq`,
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.frames import union_all
 from tablewarden.operators.dedup import first_per_key
 from tablewarden.operators.sequential import DEFAULT_SLICING, Slicing, run_in_order, sum_of_changes
+from tablewarden.sources.scratch import materialize
 
 
 def valid_transfers(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -35,21 +37,38 @@ def decide_first_orders(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
 def decide_in_order(
     transfers: DataFrame, accounts: DataFrame, slicing: Slicing = DEFAULT_SLICING
 ) -> DataFrame:
-    """Every order, with `passed` judged on the payer's balance after all earlier orders."""
+    """Every order, with `passed` judged on the payer's balance after all earlier orders.
 
-    def transfer(payer: int, payee: int, cents: int) -> tuple[int, int]:
-        return (payer - cents, payee + cents) if payer >= cents else (payer, payee)
+    An account whose opening balance covers all its orders is never refused, so its balance isn't
+    tracked. Only the orders from or to one of the other, tight accounts have to run in order.
+    """
+
+    def transfer(payer: int | None, payee: int | None, cents: int) -> tuple[int | None, ...]:
+        if payer is not None and payer < cents:
+            return payer, payee
+        return None if payer is None else payer - cents, None if payee is None else payee + cents
 
-    orders = transfers.selectExpr(
-        "seq", "account_id AS source", "payee_id AS target", "bigint(amount * 100) AS argument"
+    orders = materialize(
+        transfers.selectExpr(
+            "seq", "account_id AS source", "payee_id AS target", "bigint(amount * 100) AS argument"
+        )
     )
     balances = accounts.selectExpr("account_id AS key", "bigint(opening_balance * 100) AS state")
-    return run_in_order(orders, balances, transfer, sum_of_changes(), slicing).selectExpr(
+    ordered = orders.groupBy("source").sum("argument").toDF("key", "ordered")
+    tight = materialize(balances.join(ordered, "key").where("state < ordered").drop("ordered"))
+
+    flagged = orders
+    for side in ("source", "target"):
+        flagged = flagged.join(tight.toDF(side, f"{side}_opening"), side, "left")
+    is_tight = "coalesce(source_opening, target_opening) IS NOT NULL"
+    contested = flagged.where(is_tight).select(*orders.columns)
+    met = run_in_order(contested, tight, transfer, sum_of_changes(), slicing)
+    return union_all([met, flagged.where(f"NOT ({is_tight})")]).selectExpr(
         "seq",
         "source AS account_id",
         "target AS payee_id",
         f"cast(argument * 0.01 AS {dict(transfers.dtypes)['amount']}) AS amount",
-        "source_state >= argument AS passed",
+        "source_state IS NULL OR source_state >= argument AS passed",
     )
 
 

@@ -1,4 +1,4 @@
-"""The order-dependent jobs, run the obvious way: one row at a time, in memory."""
+"""Jobs run the obvious way: one character or one row at a time, in memory."""
 
 from collections import Counter
 from datetime import date
@@ -8,6 +8,26 @@ from tablewarden.schema.hostel import BOOKINGS, HOSTEL
 from tests.support.tables import read_table
 
 
+def split_line(text: str) -> list[str | None] | None:
+    """The fields of a semicolon-separated line, or None if it is unreadable."""
+    fields, value, state = [], "", "start"
+    for char in text.removesuffix("\r") + ";":
+        if char in "\r\n":
+            return None
+        if state == "quoted":
+            state, value = ("closed", value) if char == '"' else (state, value + char)
+        elif char == ";":
+            fields.append(None if state == "start" or value == "\\N" else value)
+            state, value = "start", ""
+        elif char == '"' and state != "bare":
+            state, value = "quoted", value + ('"' if state == "closed" else "")
+        elif char == '"' or state == "closed":
+            return None
+        else:
+            state, value = "bare", value + char
+    return fields if state == "start" else None
+
+
 def in_order(rows: list[dict]) -> list[dict]:
     """Each log row once, by seq."""
     return [row for _, row in sorted({row["seq"]: row for row in rows}.items())]

@@ -3,6 +3,7 @@
 import csv
 import hashlib
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,7 @@ from tablewarden.schema.model import Field, Table
 from tablewarden.sources.delimited import parse_lines
 from tablewarden.sources.text_files import read_lines
 from tests.support.compare import assert_rows, bag
+from tests.support.serial import split_line
 from tests.support.tables import delivery, read_table
 
 # The damaged lines and the passwords in this module are made up for the tests.
@@ -69,6 +71,19 @@ def test_malformed_lines_get_their_first_fault(spark):
     assert_rows(parsed, [(text, *fault) for text, fault in lines.items()])
 
 
+def test_every_short_line_is_split_as_a_character_by_character_reader_splits_it(spark):
+    pair = Table("pair", (Field("a", "string"), Field("b", "string")), key=())
+    texts = ["".join(chars) for size in range(7) for chars in product('";\\N\r', repeat=size)]
+    lines = literal_rows(spark, [(text,) for text in texts], "line_text string")
+
+    for row in parse_lines(lines, pair).collect():
+        fields = split_line(row.line_text)
+        if fields is not None and len(fields) == 2:
+            assert (row.reason, [row.a, row.b]) == (None, fields)
+        else:
+            assert row.reason == ("unreadable" if fields is None else "field_count")
+
+
 def test_lines_are_numbered_across_file_splits(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.openCostInBytes": "1"})
     expected = []
