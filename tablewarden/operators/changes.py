@@ -1,7 +1,7 @@
 """Insert, upsert, update, delete and alter, as functions from the old table to the new one.
 
 A batch is first reduced to one row per key and stored. The planner then knows its real size, so
-a small batch is broadcast and the table that it changes is only scanned.
+a small batch is broadcast, and of the table that it changes at most the keys are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -108,21 +108,22 @@ def update(
 ) -> DataFrame:
     """Set columns where the condition is true, and add `was_matched` and `was_changed`.
 
-    Every assignment sees the old row. The `touch` columns are set only on rows that changed.
+    Assignments are evaluated on matching rows only, and each sees the old row. The `touch` columns
+    are set only on rows that changed.
     """
     types = dict(rows.dtypes)
     new = F.struct(*(value.cast(types[name]).alias(name) for name, value in assignments.items()))
     differs = f"was_matched AND NOT (_assigned <=> struct({', '.join(assignments)}))"
     values = {**{name: F.col(f"_assigned.{name}") for name in assignments}, **(touch or {})}
+    results = {
+        name: F.when(F.col("was_changed"), value).otherwise(F.col(name))
+        for name, value in values.items()
+    }
     return (
-        rows.withColumns({"was_matched": where.eqNullSafe(True), "_assigned": new})
+        rows.withColumn("was_matched", where.eqNullSafe(True))
+        .withColumn("_assigned", F.when(F.col("was_matched"), new))
         .withColumn("was_changed", F.expr(differs))
-        .withColumns(
-            {
-                name: F.when(F.col("was_changed"), value).otherwise(F.col(name))
-                for name, value in values.items()
-            }
-        )
+        .withColumns(results)
         .drop("_assigned")
     )
 

@@ -1,8 +1,8 @@
 """Checking rows against declared keys, foreign keys and rules.
 
 Foreign keys are checked on distinct values, not on rows. That shuffles one narrow row per value,
-however many rows share it. The few values that dangle are then stored and joined back, which on
-healthy data is a broadcast, so the wide table itself is never shuffled.
+however many rows share it. The values that dangle are then stored and joined back. While they are
+few that is a broadcast, and the wide table itself isn't shuffled.
 """
 
 from collections.abc import Mapping, Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewarden.frames import Tables, union_all
-from tablewarden.operators.dedup import absent_from, repeats
+from tablewarden.operators.dedup import absent_from
 from tablewarden.schema import codes
 from tablewarden.schema.model import ForeignKey, Rule, Table
 from tablewarden.sources.scratch import materialize
@@ -64,14 +64,14 @@ def with_violations(
 ) -> DataFrame:
     """Add `violations`, an array of every `rule_name` and `error_code` that a row breaks.
 
-    With `check_key`, each row whose id stands on several rows also breaks `repeated_id`.
+    With `check_key`, each row whose key stands on several rows also breaks `repeated_id`.
     """
     flagged = flag_dangling(rows, table.foreign_keys, parents)
     rules = [*table.rules, *foreign_key_rules(table)]
     if check_key:
-        repeated = repeats(rows, table.key).selectExpr(f"{table.id} AS _repeated")
-        flagged = flagged.join(materialize(repeated), F.expr(f"{table.id} = _repeated"), "left")
-        rules.append(Rule("repeated_id", "_repeated IS NOT NULL", codes.DUPLICATE_KEY))
+        conflicts = key_conflicts(rows, table.key).select(*table.key, "breaks_unique")
+        flagged = flagged.join(materialize(conflicts), list(table.key), "left")
+        rules.append(Rule("repeated_id", "breaks_unique", codes.DUPLICATE_KEY))
     broken = [
         f"if({rule.broken_when},"
         f" array(struct('{rule.name}' AS rule_name, {rule.code} AS error_code)), array())"
@@ -120,12 +120,12 @@ def key_conflicts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def count_orphans(rows: DataFrame, links: Sequence[ForeignKey], parents: Tables) -> DataFrame:
     """`check_name` and `violations` for each foreign key, zeros included."""
-    totals = {
-        link.name: f"sum(row_count) FILTER (WHERE {link.name} "
-        + ("IS NOT NULL)" if link.nobody is None else f"!= {link.nobody})")
-        for link in links
-    }
-    return tally(dangling_values(rows, links, parents), totals)
+
+    def total(link: ForeignKey) -> str:
+        reported = "IS NOT NULL" if link.nobody is None else f"!= {link.nobody}"
+        return f"sum(row_count) FILTER (WHERE {link.name} {reported})"
+
+    return tally(dangling_values(rows, links, parents), {link.name: total(link) for link in links})
 
 
 def count_broken_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tablewarden.frames import Tables, row_counts, union_all
 from tablewarden.operators.constraints import count_broken_rules
 from tablewarden.plans.loading.batch import REJECT_COLUMNS, Batch, delivered_batches, rejected_lines
-from tablewarden.plans.quality.findings import shared_logins
-from tablewarden.plans.quality.repair import dangling_lines, repair_tables
+from tablewarden.plans.quality.findings import dangling_lines, shared_logins
+from tablewarden.plans.quality.repair import repair_tables
 from tablewarden.schema.hostel import BOOKING_LINES, HOSTEL, STAFF
 from tablewarden.sources.scratch import materialize_all
 from tablewarden.sources.store import TableStore, output_store
@@ -30,7 +30,7 @@ def booking_files_import(
         {
             **{table.name: repaired[table.name].select(*table.columns) for table in HOSTEL},
             "rejected_lines": rejected_lines(batches),
-            "dangling_lines": dangling_lines(repaired[BOOKING_LINES.name]),
+            "dangling_lines": dangling_lines(loaded),
             "repeated_logins": shared_logins(loaded[STAFF.name]),
             "range_findings": count_broken_rules(loaded[BOOKING_LINES.name], BOOKING_LINES.rules),
         }

@@ -1,6 +1,6 @@
-"""What an audit of the hostel database counts, as rows of `check_name` and `violations`.
+"""What an audit of the hostel database counts and lists.
 
-Each function looks at those of the hostel's tables that it is given.
+Counts are rows of `check_name` and `violations`, over those of the hostel's tables that are given.
 """
 
 from pyspark.sql import DataFrame
@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 
 from tablewarden.frames import Tables, union_all
 from tablewarden.functions.secrets import is_unhashed
-from tablewarden.operators.constraints import count_broken_rules, count_orphans, tally
+from tablewarden.operators.constraints import (
+    count_broken_rules,
+    count_orphans,
+    flag_dangling,
+    is_orphan,
+    tally,
+)
 from tablewarden.operators.dedup import repeats
-from tablewarden.schema.hostel import HOSTEL
+from tablewarden.schema.hostel import BOOKING_LINES, HOSTEL
 
 
 def orphan_findings(tables: Tables) -> DataFrame:
@@ -37,6 +43,17 @@ def secret_findings(staff: DataFrame) -> DataFrame:
     return tally(flags, {"unhashed_secret": "count_if(unhashed)"})
 
 
+def dangling_lines(tables: Tables) -> DataFrame:
+    """The lines whose booking or staff member is unknown, with a flag for each."""
+    links = [link for link in BOOKING_LINES.foreign_keys if not link.clearable]
+    flagged = flag_dangling(tables[BOOKING_LINES.name], links, tables)
+    return flagged.where(" OR ".join(map(is_orphan, links))).selectExpr(
+        BOOKING_LINES.id,
+        *(link.column for link in links),
+        *(f"{is_orphan(link)} AS {link.name}" for link in links),
+    )
+
+
 def shared_logins(staff: DataFrame) -> DataFrame:
     """One row per login name that several staff members hold."""
     return repeats(staff, ["login_name"], F.expr("min(staff_id) AS first_staff_id")).selectExpr(

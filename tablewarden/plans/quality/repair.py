@@ -14,10 +14,14 @@ from tablewarden.operators.constraints import (
     clear_flagged,
     count_broken_rules,
     flag_dangling,
-    is_orphan,
     tally,
 )
-from tablewarden.plans.quality.findings import orphan_findings, secret_findings, shared_logins
+from tablewarden.plans.quality.findings import (
+    dangling_lines,
+    orphan_findings,
+    secret_findings,
+    shared_logins,
+)
 from tablewarden.schema.hostel import BOOKING_LINES, BOOKINGS, COUNTRIES, GUESTS, HOSTEL, STAFF
 from tablewarden.schema.model import Table
 from tablewarden.sources.store import TableStore, output_store
@@ -37,7 +41,7 @@ def booking_tables_cleanup(
         for table in (STAFF, BOOKINGS, BOOKING_LINES)
     }
     written = output_store(spark, out_dir).write_all(
-        {**changed, "dangling_lines": dangling_lines(repaired[BOOKING_LINES.name])}
+        {**changed, "dangling_lines": dangling_lines(tables)}
     )
     before = _audit(tables).toDF("check_name", "found_before")
     after = _audit({**tables, **written}).toDF("check_name", "found_after")
@@ -74,12 +78,10 @@ def staff_secret_hashing(
 def repair_table(table: Table, tables: Tables) -> DataFrame:
     """One table, repaired against those of its parents that are among `tables`.
 
-    Each row also says whether it was `repaired`, how many references were `cleared`, and under
-    the name of each foreign key whether that reference dangled.
+    Each row also says whether it was `repaired`, and how many references were `cleared`.
     """
-    links = table.links_into(tables)
-    flagged = flag_dangling(tables[table.name], links, tables)
-    rows = clear_flagged(flagged, [link for link in links if link.clearable])
+    links = [link for link in table.links_into(tables) if link.clearable]
+    rows = clear_flagged(flag_dangling(tables[table.name], links, tables), links)
     changes = {"repaired": F.col("cleared") > 0}
     for name in (field.name for field in table.fields if field.secret):
         changes["repaired"] |= is_plaintext(name)
@@ -93,16 +95,6 @@ def repair_tables(tables: Tables) -> dict[str, DataFrame]:
     return {table.name: rows for table, rows in zip(HOSTEL, repaired, strict=True)}
 
 
-def dangling_lines(repaired_lines: DataFrame) -> DataFrame:
-    """The lines whose booking or staff member is unknown, with a flag for each."""
-    links = [link for link in BOOKING_LINES.foreign_keys if not link.clearable]
-    return repaired_lines.where(" OR ".join(map(is_orphan, links))).selectExpr(
-        BOOKING_LINES.id,
-        *(link.column for link in links),
-        *(f"{is_orphan(link)} AS {link.name}" for link in links),
-    )
-
-
 def _audit(tables: Tables) -> DataFrame:
     staff = tables[STAFF.name]
     return union_all(

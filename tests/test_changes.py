@@ -58,6 +58,11 @@ def test_assignments_see_the_old_row_and_touch_only_real_changes(spark):
     assert_rows(swapped, expected)
 
 
+def test_an_assignment_cannot_fail_on_a_row_that_does_not_match(spark):
+    divided = update(spark.range(3), F.expr("id != 0"), {"id": F.expr("6 DIV id")})
+    assert_rows(divided.select("id"), [(0,), (6,), (3,)])
+
+
 def test_a_value_is_never_rounded_to_fit_a_new_type(spark):
     rows = literal_rows(spark, [(Decimal("1.50"),), (Decimal("1.55"),), (None,)], "x decimal(5,2)")
     altered = alter_column(rows, "x", "decimal(5,1)", []).select("x", "verdict")
