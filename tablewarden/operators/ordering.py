@@ -82,17 +82,16 @@ def with_rank(rows: DataFrame, keys: Order, tiebreak: Order, name: str = "rank")
 
 def with_running_total(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
     """Add the sum of `value` up to and including each row. No two rows may tie in `order`."""
-    so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    local = materialize(_sliced(rows, order).withColumn(name, F.sum(value).over(so_far)))
-    carried = (
-        local.groupBy(_SLICE)
-        .agg(F.sum(value).alias("total"))
-        .select(_SLICE, _before(F.sum("total")).alias("_before"))
+    in_slice = Window.partitionBy(_SLICE).orderBy(*order)
+    so_far = F.sum(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    local = materialize(
+        _sliced(rows, order).withColumns({name: so_far, "_is_last": _is_last(in_slice)})
     )
+    carried = local.where("_is_last").select(_SLICE, _before(F.sum(name)).alias("_before"))
     return (
         local.join(F.broadcast(carried), _SLICE)
         .withColumn(name, F.expr(f"coalesce(_before + {name}, _before, {name})"))
-        .drop(_SLICE, "_before")
+        .drop(_SLICE, "_before", "_is_last")
     )
 
 
@@ -105,21 +104,17 @@ def with_previous(rows: DataFrame, group: str, order: Order, value: Column, name
     in_slice = Window.partitionBy(_SLICE).orderBy(group, *order)
     earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     offer = F.when(value.isNotNull(), F.struct(F.col(group).alias("owner"), value.alias("value")))
+    seen = F.last(offer, ignorenulls=True).over(earlier)
     local = materialize(
-        _sliced(rows, [group, *order])
-        .withColumn("_seen", F.last(offer, ignorenulls=True).over(earlier))
-        .withColumn("_handover", F.when(_is_last(in_slice), F.coalesce(offer, "_seen")))
-    )
-    carried = (
-        local.groupBy(_SLICE)
-        .agg(F.first("_handover", ignorenulls=True).alias("handover"))
-        .select(_SLICE, _before(F.last("handover", ignorenulls=True)).alias("_before"))
+        _sliced(rows, [group, *order]).withColumns({"_seen": seen, "_is_last": _is_last(in_slice)})
     )
+    handed_over = _before(F.last(F.coalesce(offer, "_seen"), ignorenulls=True))
+    carried = local.where("_is_last").select(_SLICE, handed_over.alias("_before"))
     latest = "coalesce(_seen, _before)"
     return (
         local.join(F.broadcast(carried), _SLICE)
         .withColumn(name, F.expr(f"if({latest}.owner <=> {group}, {latest}.value, NULL)"))
-        .drop(_SLICE, "_before", "_seen", "_handover")
+        .drop(_SLICE, "_before", "_seen", "_is_last")
     )
 
 
