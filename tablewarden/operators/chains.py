@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.frames import union_all
 from tablewarden.operators.dedup import first_per_key
+from tablewarden.operators.joins import lookup
 from tablewarden.operators.ordering import with_previous
 from tablewarden.sources.scratch import materialize
 
@@ -20,7 +21,7 @@ def follow_moves(moves: DataFrame) -> DataFrame:
     links = _with_successors(moves)
     while not (unfinished := links.where("next_seq IS NOT NULL")).isEmpty():
         ahead = links.selectExpr("seq AS next_seq", "struct(new_id, moves, next_seq) AS ahead")
-        jumped = unfinished.join(ahead, "next_seq").selectExpr(
+        jumped = lookup(unfinished, ahead, "next_seq", "inner").selectExpr(
             "seq", "old_id", "ahead.new_id", "moves + ahead.moves AS moves", "ahead.next_seq"
         )
         links = materialize(union_all([links.where("next_seq IS NULL"), jumped]))

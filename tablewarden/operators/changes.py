@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tablewarden.frames import Tables
 from tablewarden.operators.constraints import first_error_code, flag_dangling, foreign_key_rules
 from tablewarden.operators.dedup import first_per_key, last_per_key
+from tablewarden.operators.joins import flag_listed, lookup
 from tablewarden.operators.ordering import Order, with_position, with_previous
 from tablewarden.schema import codes
 from tablewarden.schema.model import Rule, Table
@@ -66,7 +67,7 @@ def judge_inserts(
     )
     taken = Rule("duplicate_key", f"_stored OR _claimed_at < {order}", codes.DUPLICATE_KEY)
     code = first_error_code([*table.rules, taken, *foreign_key_rules(table)])
-    judged = flagged.join(materialize(contested), table.id, "left")
+    judged = lookup(flagged, materialize(contested), table.id, keys_from=batch)
     return judged.selectExpr(*batch.columns, f"{code} AS error_code")
 
 
@@ -178,13 +179,13 @@ def with_not_in(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     any_null = distinct.selectExpr("any(_value IS NULL)").scalar()
     not_in = f"""CASE
         WHEN _any_null IS NULL THEN true
-        WHEN _value IS NOT NULL THEN false
+        WHEN listed THEN false
         WHEN {column} IS NOT NULL AND NOT _any_null THEN true
         END"""
     return (
-        rows.join(distinct, F.expr(f"{column} = _value"), "left")
+        flag_listed(rows, column, distinct, "listed")
         .withColumn("_any_null", any_null)
-        .selectExpr(*rows.columns, "_value IS NOT NULL AS listed", f"{not_in} AS not_in")
+        .selectExpr(*rows.columns, "listed", f"{not_in} AS not_in")
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tablewarden.frames import Tables, union_all
 from tablewarden.operators.dedup import absent_from
+from tablewarden.operators.joins import flag_listed, lookup
 from tablewarden.schema import codes
 from tablewarden.schema.model import ForeignKey, Rule, Table
 from tablewarden.sources.scratch import materialize
@@ -42,9 +43,9 @@ def flag_dangling(rows: DataFrame, links: Sequence[ForeignKey], parents: Tables)
     dangling = materialize(dangling_values(rows, links, parents))
     flagged = rows
     for link in links:
-        values = dangling.select(link.name)
-        flagged = flagged.join(values, F.expr(f"{link.column} = {link.name}"), "left")
-    return flagged.withColumns({link.name: F.isnotnull(link.name) for link in links})
+        values = dangling.select(link.name).where(f"{link.name} IS NOT NULL")
+        flagged = flag_listed(flagged, link.column, values, link.name, keys_from=rows)
+    return flagged
 
 
 def is_orphan(link: ForeignKey) -> str:
@@ -70,7 +71,7 @@ def with_violations(
     rules = [*table.rules, *foreign_key_rules(table)]
     if check_key:
         conflicts = key_conflicts(rows, table.key).select(*table.key, "breaks_unique")
-        flagged = flagged.join(materialize(conflicts), list(table.key), "left")
+        flagged = lookup(flagged, materialize(conflicts), table.key, keys_from=rows)
         rules.append(Rule("repeated_id", "breaks_unique", codes.DUPLICATE_KEY))
     broken = [
         f"if({rule.broken_when},"

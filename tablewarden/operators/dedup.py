@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.collation import unicode_key
+from tablewarden.operators.joins import lookup
 from tablewarden.operators.ordering import Order, with_rank
 from tablewarden.sources.scratch import materialize
 
@@ -40,8 +41,9 @@ def repeats(rows: DataFrame, columns: Sequence[str], *extra: Column) -> DataFram
     exact = [name for name in columns if name not in texts]
     if texts and exact:
         # Collating is costly, so rows that the other columns already tell apart are left out.
-        suspects = repeats(rows, exact).select(F.struct(*exact).alias("_suspect"))
-        rows = rows.join(materialize(suspects), F.struct(*exact) == F.col("_suspect"), "left_semi")
+        null_safe_key = F.struct(*exact).alias("_exact")
+        suspects = materialize(repeats(rows, exact).select(null_safe_key))
+        rows = lookup(rows.select("*", null_safe_key), suspects, "_exact", "left_semi")
     return (
         rows.groupBy(*exact, *(unicode_key(name).alias(f"_{name}") for name in texts))
         .agg(*(F.min(name).alias(name) for name in texts), F.count("*").alias("row_count"), *extra)
@@ -92,7 +94,7 @@ def replaced_ids(
 
     same_group = " AND ".join(f"old_{at} <=> new_{at}" for at in range(len(natural_key)))
     retired_ids = materialize(absent_from(rows.select(id_column).distinct(), surviving, id_column))
-    retired = rows.join(retired_ids, id_column, "left_semi").distinct()
+    retired = lookup(rows, retired_ids, id_column, "left_semi").distinct()
     return (
         keyed(retired, "old")
         .join(keyed(surviving.where("merged_rows > 1"), "new"), F.expr(same_group))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.frames import Tables, concurrently, session_of, union_all
 from tablewarden.operators.constraints import clear_flagged
+from tablewarden.operators.joins import flag_listed, lookup
 from tablewarden.schema.model import ForeignKey, OnDelete, Table, parents_first
 from tablewarden.sources.scratch import materialize
 
@@ -59,19 +60,19 @@ def remap(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     Applied to a key and to each column that points at it, this is a cascading update. Further
     columns of the mapping are passed on.
     """
-    joined = rows.join(mapping, F.expr(f"{column} = old_id"), "left")
+    joined = lookup(rows, mapping, column, to="old_id")
     changes = {column: F.expr(f"coalesce(new_id, {column})"), "remapped": F.isnotnull("old_id")}
     return joined.withColumns(changes).drop("new_id")
 
 
-def _carry_out(table: Table, rows: DataFrame, gone_ids: Tables, result: Deletion) -> None:
+def _carry_out(table: Table, stored: DataFrame, gone_ids: Tables, result: Deletion) -> None:
     """Record what the deleted ids, of the table itself and of its parents, do to its rows."""
-    causes = []
+    rows, causes = stored, []
     if table.name in gone_ids:
-        rows = _flag(rows, table.id, gone_ids[table.name], "_requested")
+        rows = flag_listed(rows, table.id, gone_ids[table.name], "_requested")
         causes.append("_requested")
     for link in _acting_links(table, gone_ids, OnDelete.CASCADE):
-        rows = _flag(rows, link.column, gone_ids[link.parent.name], link.name)
+        rows = flag_listed(rows, link.column, gone_ids[link.parent.name], link.name, stored)
         causes.append(link.name)
     if causes:
         result.removed[table.name] = rows.where(" OR ".join(causes)).select(*table.columns)
@@ -79,7 +80,7 @@ def _carry_out(table: Table, rows: DataFrame, gone_ids: Tables, result: Deletion
 
     clearing = _acting_links(table, gone_ids, OnDelete.SET_NULL)
     for link in clearing:
-        rows = _flag(rows, link.column, gone_ids[link.parent.name], link.name)
+        rows = flag_listed(rows, link.column, gone_ids[link.parent.name], link.name, stored)
         lost = rows.where(link.name)
         result.cleared[link.name] = lost.selectExpr(*table.key, f"{link.column} AS old_id")
     if causes or clearing:
@@ -122,8 +123,3 @@ def _links_to(schema: Iterable[Table], parent: Table) -> list[tuple[Table, Forei
     return [
         (child, link) for child in schema for link in child.foreign_keys if link.parent == parent
     ]
-
-
-def _flag(rows: DataFrame, column: str, ids: DataFrame, name: str) -> DataFrame:
-    joined = rows.join(ids.toDF(name), F.expr(f"{column} = {name}"), "left")
-    return joined.withColumn(name, F.isnotnull(name))

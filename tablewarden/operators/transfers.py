@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.frames import union_all
 from tablewarden.operators.dedup import first_per_key
+from tablewarden.operators.joins import flag_listed, lookup
 from tablewarden.operators.sequential import DEFAULT_SLICING, Slicing, run_in_order, sum_of_changes
 from tablewarden.sources.scratch import materialize
 
@@ -16,11 +17,10 @@ from tablewarden.sources.scratch import materialize
 def valid_transfers(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
     """The orders for a positive amount between two different accounts that both have a balance."""
     funded = accounts.where("opening_balance IS NOT NULL").select("account_id")
-    return (
-        transfers.where("amount > 0 AND account_id != payee_id")
-        .join(funded, "account_id", "left_semi")
-        .join(funded.toDF("payee_id"), "payee_id", "left_semi")
-    )
+    valid = transfers.where("amount > 0 AND account_id != payee_id")
+    for side in ("account_id", "payee_id"):
+        valid = lookup(valid, funded.toDF(side), side, "left_semi", keys_from=transfers)
+    return valid
 
 
 def decide_first_orders(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -59,8 +59,8 @@ def decide_in_order(
 
     flagged = orders
     for side in ("source", "target"):
-        flagged = flagged.join(tight.toDF(side, f"{side}_opening"), side, "left")
-    is_tight = "coalesce(source_opening, target_opening) IS NOT NULL"
+        flagged = flag_listed(flagged, side, tight.select("key"), f"tight_{side}", orders)
+    is_tight = "tight_source OR tight_target"
     contested = flagged.where(is_tight).select(*orders.columns)
     met = run_in_order(contested, tight, transfer, sum_of_changes(), slicing)
     return union_all([met, flagged.where(f"NOT ({is_tight})")]).selectExpr(

@@ -16,6 +16,7 @@ from tablewarden.operators.grants import (
     judge_requests,
     with_scopes,
 )
+from tablewarden.operators.joins import lookup
 from tablewarden.operators.ordering import with_previous
 from tablewarden.schema.logs import ACCESS_LOG
 from tablewarden.sources.scratch import materialize
@@ -34,7 +35,7 @@ def access_request_audit_at_time(spark: SparkSession, data_dir: str) -> DataFram
     ever_granted = materialize(statements.where("granted").select(*grant).distinct())
     acting = _with_role_at_the_time(access_log).withColumn("grantee", F.expr(GRANTEES))
     # A scope has one grant for the whole table and at most one for each of its columns.
-    questions = with_scopes(acting).join(ever_granted, GRANT_KEY).select(*grant, "seq")
+    questions = lookup(with_scopes(acting), ever_granted, GRANT_KEY, "inner").select(*grant, "seq")
 
     timeline = union_all([statements, questions]).select(
         F.struct(*grant).alias("grant"), "seq", "granted"
@@ -58,10 +59,10 @@ def _with_role_at_the_time(access_log: DataFrame) -> DataFrame:
     timeline = access_log.where("verb IN ('request', 'default_role')")
     # The struct keeps a choice of no role from being skipped as if nothing had been chosen.
     choice = F.expr("if(verb = 'default_role', struct(role_name), NULL)")
-    return (
+    requests = (
         with_previous(timeline, "principal", ["seq"], choice, "chosen")
         .where("verb = 'request'")
         .withColumn("role_name", F.col("chosen.role_name"))
-        .join(materialize(first_given), ["principal", "role_name"], "left")
-        .withColumn("role_name", F.expr("if(given_at < seq, role_name, NULL)"))
     )
+    dated = lookup(requests, materialize(first_given), ["principal", "role_name"])
+    return dated.withColumn("role_name", F.expr("if(given_at < seq, role_name, NULL)"))

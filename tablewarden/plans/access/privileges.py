@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tablewarden.frames import literal_rows, union_all
 from tablewarden.operators.grants import GRANT_KEY, active_roles, covered_columns, standing_grants
+from tablewarden.operators.joins import lookup
 from tablewarden.schema.hostel import HOSTEL, STAFF
 from tablewarden.schema.logs import ACCESS_LOG
 from tablewarden.schema.registry import REGISTRY
+from tablewarden.sources.scratch import materialize
 from tablewarden.sources.store import TableStore, output_store
 
 DATABASES = {"hostel": HOSTEL, "registry": REGISTRY}
@@ -41,17 +43,14 @@ def effective_privileges(
     """
     access_log = TableStore(spark, data_dir).read(ACCESS_LOG)
     grants = standing_grants(access_log).where("privilege != 'DROP'")
-    covered = (
+    covered = materialize(
         covered_columns(grants, column_catalog(spark))
         .groupBy("grantee", "privilege")
         .agg(F.expr("collect_set(struct(db_name, object_name, column_name)) AS columns"))
     )
     direct = covered.selectExpr("grantee AS principal", "privilege", "columns AS own")
-    through_role = (
-        active_roles(access_log)
-        .join(covered, F.expr("role_name = grantee"))
-        .selectExpr("principal", "privilege", "columns AS inherited")
-    )
+    members = lookup(active_roles(access_log), covered, "role_name", "inner", to="grantee")
+    through_role = members.selectExpr("principal", "privilege", "columns AS inherited")
     held = (
         union_all([direct, through_role])
         .groupBy("principal", "privilege")

@@ -15,6 +15,7 @@ from tablewarden.operators.grants import (
     with_grantees,
     with_scopes,
 )
+from tablewarden.operators.joins import lookup
 from tablewarden.schema.logs import ACCESS_LOG
 from tablewarden.sources.scratch import materialize
 from tablewarden.sources.store import TableStore
@@ -28,7 +29,7 @@ def access_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = access_log.where("verb = 'request'")
     targets = with_grantees(requests.select(*_TARGET).distinct(), active_roles(access_log))
     held = held_summary(with_scopes(targets).join(standing_grants(access_log), GRANT_KEY), _TARGET)
-    return judge_requests(requests.join(materialize(held), _TARGET, "left"))
+    return judge_requests(lookup(requests, materialize(held), _TARGET))
 
 
 def unused_grants(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,5 +82,5 @@ def _accounts_and_transfers(db: TableStore) -> tuple[DataFrame, DataFrame]:
     """Each account with the balance of its last upsert, and the valid transfers between them."""
     openings = last_per_key(_entries(db, "upsert", "balance"), ACCOUNTS.key, "seq")
     accounts = materialize(openings.selectExpr("account_id", "balance AS opening_balance"))
-    transfers = _entries(db, "transfer", "payee_id", "amount").distinct()
-    return accounts, valid_transfers(transfers, accounts)
+    transfers = _entries(db, "transfer", "payee_id", "amount")
+    return accounts, valid_transfers(transfers, accounts).distinct()

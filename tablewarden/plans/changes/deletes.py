@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablewarden.frames import union_all
 from tablewarden.operators.chains import follow_moves
 from tablewarden.operators.changes import with_not_in
+from tablewarden.operators.joins import flag_listed
 from tablewarden.operators.referential import Deletion, delete_related, remap
 from tablewarden.plans.changes.log import statements
 from tablewarden.schema.hostel import (
@@ -122,8 +123,7 @@ def _with_clashes(moved: DataFrame, ids: DataFrame) -> DataFrame:
         .join(moved.selectExpr("old_id AS new_id"), "new_id", "left_anti")
     )
     crowded = moved.select("new_id").union(stayed).groupBy("new_id").count().where("count > 1")
-    flagged = moved.join(materialize(crowded), "new_id", "left")
-    return flagged.selectExpr(*moved.columns, "count IS NOT NULL AS clash")
+    return flag_listed(moved, "new_id", materialize(crowded.drop("count")), "clash")
 
 
 def _delete_as_logged(

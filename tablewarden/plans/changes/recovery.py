@@ -10,6 +10,7 @@ from tablewarden.functions.money import MONEY, money_or_zero
 from tablewarden.operators.changes import apply_changes
 from tablewarden.operators.constraints import flag_dangling, foreign_key_rules
 from tablewarden.operators.dedup import first_per_key
+from tablewarden.operators.joins import lookup
 from tablewarden.plans.changes.log import booking_changes, committed
 from tablewarden.plans.reports.amounts import booking_amounts, monthly_amounts
 from tablewarden.schema.hostel import BOOKING_LINES, BOOKINGS, COUNTRIES, GUESTS
@@ -75,7 +76,7 @@ def committed_transactions_apply(
 
     with output_store(spark, out_dir).draft() as draft:
         refused = draft.write("refused_transactions", first_per_key(faults, ["txn_id"], "seq"))
-        changes = booking_changes(log, "txn_id").join(refused, "txn_id", "left_anti")
+        changes = lookup(booking_changes(log, "txn_id"), refused, "txn_id", "left_anti")
         applied = apply_changes(db.read(BOOKINGS), changes, BOOKINGS)
         draft.write(BOOKINGS.name, applied.select(*BOOKINGS.columns))
     return applied.select(*BOOKINGS.columns, "txn_id")

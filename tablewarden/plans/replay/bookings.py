@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewarden.frames import Tables, union_all
 from tablewarden.operators.changes import assign_ids
 from tablewarden.operators.constraints import flag_dangling
+from tablewarden.operators.joins import lookup
 from tablewarden.operators.sequential import Slicing, latest_change, run_in_order
 from tablewarden.plans.replay.parents import ParentDeletes
 from tablewarden.plans.replay.verdicts import APPLIED, STATEMENT_COLUMNS, with_verdict
@@ -88,7 +89,7 @@ class Fates:
 
     def follow(self, stored: DataFrame) -> DataFrame:
         """Stored rows under their booking's last id. `gone_at` is the delete that took a row."""
-        rows = stored.join(self.by_first_id, "booking_id", "left")
+        rows = lookup(stored, self.by_first_id, "booking_id")
         return rows.withColumn("booking_id", F.coalesce("last_id", "booking_id"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.frames import union_all
+from tablewarden.operators.joins import flag_listed
 from tablewarden.operators.sequential import DEFAULT_SLICING, Slicing
 from tablewarden.plans.replay.bookings import Fates, judge_booking_statements
 from tablewarden.plans.replay.parents import PARENT_TABLES, ParentDeletes
@@ -79,10 +80,10 @@ def constrained_log_replay(
 
 def _with_skipped(log: DataFrame) -> DataFrame:
     """Each log row once, with a `verdict` on those that won't be run at all."""
-    undone = log.where("NOT (outcome <=> 'commit')").selectExpr("txn_id", "true AS undone")
+    undone = materialize(log.where("NOT (outcome <=> 'commit')").select("txn_id").distinct())
     pairs = ", ".join(f"'{table.name} {op}'" for table, ops in _SUPPORTED.items() for op in ops)
     verdict = f"""CASE
         WHEN undone THEN 'rolled_back'
         WHEN target_table || ' ' || op NOT IN ({pairs}) THEN 'unsupported' END"""
-    marked = log.distinct().join(materialize(undone.distinct()), "txn_id", "left")
+    marked = flag_listed(log, "txn_id", undone, "undone").distinct()
     return materialize(marked.withColumn("verdict", F.expr(verdict)).drop("undone", "old_secret"))

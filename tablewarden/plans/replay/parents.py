@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.frames import Tables, union_all
+from tablewarden.operators.joins import lookup
 from tablewarden.plans.replay.verdicts import STATEMENT_COLUMNS, outcomes, with_verdict
 from tablewarden.schema.hostel import COUNTRIES, GUESTS, SERVICES
 from tablewarden.schema.model import Table
@@ -30,7 +31,7 @@ class ParentDeletes:
 
     def outcomes(self) -> DataFrame:
         """The verdict on each delete."""
-        deletes = self._deletes.join(self._gone, ["target_table", "id"], "left")
+        deletes = lookup(self._deletes, self._gone, ["target_table", "id"])
         return outcomes(with_verdict(deletes, found="seq <=> gone_at"), "id")
 
     def remaining(self, table: Table) -> DataFrame:
@@ -39,10 +40,11 @@ class ParentDeletes:
 
     def with_gone_at(self, rows: DataFrame, child: Table) -> DataFrame:
         """Add `<foreign key>_gone_at` for each parent of these tables that a child points at."""
+        joined = rows
         for link in child.links_into(_NAMES):
             gone = self._gone_from(link.parent).toDF(link.column, f"{link.name}_gone_at")
-            rows = rows.join(gone, link.column, "left")
-        return rows
+            joined = lookup(joined, gone, link.column, keys_from=rows)
+        return joined
 
     def cleared(self, rows: DataFrame, child: Table) -> DataFrame:
         """A child's final rows, with null in place of each deleted parent.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.frames import union_all
 from tablewarden.operators.changes import with_defaults
+from tablewarden.operators.joins import lookup
 from tablewarden.operators.ordering import with_position, with_previous
 from tablewarden.plans.changes.audit import audit_entries
 from tablewarden.plans.replay.verdicts import APPLIED, STATEMENT_COLUMNS, with_verdict
@@ -38,7 +39,7 @@ def judge_staff_statements(statements: DataFrame, staff: DataFrame, lines: DataF
         "staff_id",
         "struct(login_name, new_secret AS secret_value) AS new",
     )
-    informed = own.join(_stored_and_used(staff, lines), "staff_id", "left").selectExpr(
+    informed = lookup(own, _stored_and_used(staff, lines), "staff_id").selectExpr(
         *own.columns, "stored", "(used_for_good OR used_until > seq) IS TRUE AS has_lines"
     )
     exists_after = f"""CASE

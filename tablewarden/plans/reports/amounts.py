@@ -4,13 +4,15 @@ Lines are always summed per booking before anything is joined to them. That shri
 table first, and a booking with a third of all lines reaches the shuffle as one row per task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.dates import month_label, month_start
 from tablewarden.functions.money import net_amount
 from tablewarden.functions.text import full_name
+from tablewarden.operators.joins import lookup
 from tablewarden.schema.hostel import BOOKING_LINES, BOOKINGS, GUESTS
+from tablewarden.sources.layout import within_range_of
 from tablewarden.sources.store import TableStore
 
 
@@ -31,6 +33,18 @@ def guest_names(db: TableStore) -> DataFrame:
     return db.read(GUESTS).select("guest_id", full_name().alias("guest"))
 
 
+def charged_stays(db: TableStore, arriving: Column | None = None) -> DataFrame:
+    """The bookings that have lines and a known guest, with `amount` and the guest's names."""
+    bookings, lines = db.read(BOOKINGS), db.read(BOOKING_LINES)
+    if arriving is not None:
+        bookings = bookings.where(arriving)
+        lines = within_range_of(lines, bookings, "booking_id")
+    charged = bookings.join(booking_amounts(lines), "booking_id")
+    guests = db.read(GUESTS).select("guest_id", "first_name", "last_name")
+    stays = lookup(charged, guests, "guest_id", "inner", keys_from=bookings)
+    return stays.withColumn("guest", full_name())
+
+
 def monthly_amounts(bookings: DataFrame, amounts: DataFrame) -> DataFrame:
     """Per `arrival_month`, the `booking_count`, `line_count` and unrounded `amount`."""
     return (

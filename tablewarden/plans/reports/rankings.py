@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.money import rounded_ratio, to_money
+from tablewarden.operators.joins import lookup
 from tablewarden.operators.ordering import tile, with_position, with_rank, with_running_total
-from tablewarden.plans.reports.amounts import charged_bookings, guest_names
+from tablewarden.plans.reports.amounts import charged_stays
 from tablewarden.schema.hostel import BOOKING_LINES, COUNTRIES
+from tablewarden.sources.scratch import materialize
 from tablewarden.sources.store import TableStore
 
 
@@ -24,10 +26,13 @@ def revenue_tiers(spark: SparkSession, data_dir: str, *, tiers: int = 3) -> Data
 def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking's revenue rank, and all revenue up to its arrival. Equal arrivals share it."""
     ranked = _ranked(TableStore(spark, data_dir), "guest", "arrival")
-    per_moment = ranked.groupBy("arrival").sum("amount").toDF("moment", "total")
-    running = with_running_total(per_moment, ["moment"], "total", "running")
+    per_arrival = ranked.groupBy("arrival").agg(F.sum("amount").alias("total"))
+    running = with_running_total(per_arrival, ["arrival"], "total", "running")
+    # As a struct, a null arrival is a join key like any other.
+    moment = F.struct("arrival").alias("moment")
+    totals = materialize(running.select(moment, "running"))
     return (
-        ranked.join(running, F.expr("arrival <=> moment"))
+        lookup(ranked.select("*", moment), totals, "moment")
         .withColumns({"net": to_money("amount"), "running_net": to_money("running")})
         .select("booking_id", "guest", "arrival", "net", "revenue_rank", "running_net")
         .orderBy("revenue_rank", "booking_id")
@@ -36,13 +41,13 @@ def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def above_average_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings whose net is above the mean net, and by how much."""
-    return _above_mean(_with_guest(TableStore(spark, data_dir)), "booking_id", "guest")
+    return _above_mean(charged_stays(TableStore(spark, data_dir)), "booking_id", "guest")
 
 
 def above_average_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Above-average bookings, where only those with a known country count, for the mean too."""
     db = TableStore(spark, data_dir)
-    considered = _with_guest(db).join(db.read(COUNTRIES), "country_id")
+    considered = charged_stays(db).join(db.read(COUNTRIES), "country_id")
     return _above_mean(considered, "booking_id", "guest", "country_name")
 
 
@@ -54,7 +59,7 @@ def revenue_tier_bounds_estimate(
     A bound's rank is off by at most a ten-thousandth of the bookings.
     """
     shares_below = [1 - tier / tiers for tier in range(1, tiers)]
-    sketch = _with_guest(TableStore(spark, data_dir)).agg(
+    sketch = charged_stays(TableStore(spark, data_dir)).agg(
         F.expr("count(*) AS booking_count"),
         F.percentile_approx(to_money("amount"), shares_below, 10_000).alias("bounds"),
     )
@@ -71,12 +76,8 @@ def costly_lines_sorted(
     return with_position(costly, [F.desc("price"), "line_id"]).select("pos", *costly.columns)
 
 
-def _with_guest(db: TableStore) -> DataFrame:
-    return charged_bookings(db).join(guest_names(db), "guest_id")
-
-
 def _ranked(db: TableStore, *shown: str) -> DataFrame:
-    bookings = _with_guest(db).select("booking_id", *shown, "amount")
+    bookings = charged_stays(db).select("booking_id", *shown, "amount")
     return with_rank(bookings, [-F.col("amount")], ["booking_id"], "revenue_rank")
 
 

@@ -9,23 +9,24 @@ from tablewarden.frames import literal_rows, union_all
 from tablewarden.functions.collation import unicode_key
 from tablewarden.functions.dates import nights, wall_clock, within_months
 from tablewarden.functions.money import money_or_zero, net_amount, rounded_ratio, to_money
+from tablewarden.operators.joins import flag_listed, lookup
 from tablewarden.operators.ordering import top
 from tablewarden.plans.reports.amounts import (
     booking_amounts,
     charged_bookings,
+    charged_stays,
     guest_names,
     monthly_amounts,
 )
 from tablewarden.schema.hostel import BOOKING_LINES, BOOKINGS, COUNTRIES, GUESTS, SERVICES
-from tablewarden.sources.layout import within_range_of
 from tablewarden.sources.store import TableStore
 
 # Why a line is missing from the revenue report. The first condition that holds decides.
 _COVERAGE = {
     "no_booking": "booking_id IS NULL",
     "unknown_booking": "has_booking IS NULL",
-    "no_guest": "has_guest IS NULL",
-    "no_country": "has_country IS NULL",
+    "no_guest": "NOT has_guest",
+    "no_country": "NOT has_country",
     "reported": "true",
 }
 
@@ -34,9 +35,8 @@ def booking_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every booking with its guest, country, nights and number of lines, by arrival."""
     db = TableStore(spark, data_dir)
     return (
-        db.read(BOOKINGS)
+        lookup(db.read(BOOKINGS), guest_names(db), "guest_id")
         .join(booking_amounts(db.read(BOOKING_LINES)), "booking_id", "left")
-        .join(guest_names(db), "guest_id", "left")
         .join(db.read(COUNTRIES), "country_id", "left")
         .select(*_stay_columns(), F.expr("coalesce(line_count, 0) AS line_count"))
         .orderBy("arrival", "booking_id")
@@ -46,7 +46,7 @@ def booking_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 def booking_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net revenue of each booking that has a guest, a country and lines, highest first."""
     db = TableStore(spark, data_dir)
-    return _revenue_report(db, charged_bookings(db))
+    return _revenue_report(db, charged_stays(db))
 
 
 def month_detail(
@@ -54,7 +54,7 @@ def month_detail(
 ) -> DataFrame:
     """The revenue report for the bookings that arrive in one calendar month."""
     db = TableStore(spark, data_dir)
-    return _revenue_report(db, _charged_arrivals(db, within_months("arrival", year, month)))
+    return _revenue_report(db, charged_stays(db, within_months("arrival", year, month)))
 
 
 def period_revenue(
@@ -68,8 +68,7 @@ def period_revenue(
     db = TableStore(spark, data_dir)
     shown = ["booking_id", "first_name", "last_name", "country_name", "arrival", "departure"]
     return (
-        _charged_arrivals(db, F.col("arrival").between(wall_clock(start), wall_clock(end)))
-        .join(db.read(GUESTS), "guest_id")
+        charged_stays(db, F.col("arrival").between(wall_clock(start), wall_clock(end)))
         .join(db.read(COUNTRIES), "country_id")
         .select(*shown, to_money("amount").alias("net"))
         .orderBy("arrival", "booking_id")
@@ -80,9 +79,8 @@ def booking_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount due on each booking that has a guest, 0.00 if nothing is charged yet."""
     db = TableStore(spark, data_dir)
     return (
-        db.read(BOOKINGS)
+        lookup(db.read(BOOKINGS), guest_names(db), "guest_id", "inner")
         .join(booking_amounts(db.read(BOOKING_LINES)), "booking_id", "left")
-        .join(guest_names(db), "guest_id")
         .select("booking_id", "guest", money_or_zero("amount").alias("net"))
         .orderBy(F.desc("net"), "booking_id")
     )
@@ -170,11 +168,12 @@ def revenue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines, bookings and how much revenue each kind of broken reference hides."""
     db = TableStore(spark, data_dir)
     branches = " ".join(f"WHEN {test} THEN '{name}'" for name, test in _COVERAGE.items())
+    flagged = bookings = db.read(BOOKINGS).selectExpr("*", "true AS has_booking")
+    for parent, flag in ((GUESTS, "has_guest"), (COUNTRIES, "has_country")):
+        flagged = flag_listed(flagged, parent.id, db.read(parent).select(parent.id), flag, bookings)
     totals = (
         booking_amounts(db.read(BOOKING_LINES))
-        .join(db.read(BOOKINGS).selectExpr("*", "true AS has_booking"), "booking_id", "left")
-        .join(db.read(GUESTS).selectExpr("guest_id", "true AS has_guest"), "guest_id", "left")
-        .join(db.read(COUNTRIES).selectExpr("*", "true AS has_country"), "country_id", "left")
+        .join(flagged, "booking_id", "left")
         .selectExpr(f"CASE {branches} END AS category", "booking_id", "line_count", "amount")
     )
     categories = literal_rows(spark, [(name,) for name in _COVERAGE], "category string")
@@ -189,16 +188,9 @@ def revenue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _charged_arrivals(db: TableStore, arriving: Column) -> DataFrame:
-    bookings = db.read(BOOKINGS).where(arriving)
-    lines = within_range_of(db.read(BOOKING_LINES), bookings, "booking_id")
-    return bookings.join(booking_amounts(lines), "booking_id")
-
-
-def _revenue_report(db: TableStore, charged: DataFrame) -> DataFrame:
+def _revenue_report(db: TableStore, stays: DataFrame) -> DataFrame:
     return (
-        charged.join(guest_names(db), "guest_id")
-        .join(db.read(COUNTRIES), "country_id")
+        stays.join(db.read(COUNTRIES), "country_id")
         .select(*_stay_columns(), to_money("amount").alias("net"))
         .orderBy(F.desc("net"), "booking_id")
     )

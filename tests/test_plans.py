@@ -1,7 +1,6 @@
 """The shape of the plans: what is pushed into scans, what is shuffled and what is split."""
 
 import re
-from datetime import datetime, timedelta
 from random import Random
 
 import pytest
@@ -10,8 +9,9 @@ from tablewarden.plans.changes.recovery import booking_point_in_time_recovery
 from tablewarden.plans.names.registers import guest_register_unicode
 from tablewarden.plans.quality.repair import bookings_orphan_repair
 from tablewarden.plans.reports import revenue
+from tablewarden.plans.reports.sql import BOOKING_REVENUE
 from tablewarden.plans.storage.upkeep import person_with_address
-from tests.support.tables import line
+from tests.support.compare import assert_matches_sql
 
 
 @pytest.fixture
@@ -59,33 +59,16 @@ def test_a_small_change_does_not_shuffle_a_table_with_large_parents(
     assert "hashpartitioning" not in plan
 
 
-def test_a_guest_with_a_third_of_the_bookings_is_split(spark, database, settings, plan_of):
-    numbers, start = range(30_000), datetime(2026, 1, 1)
-    data_dir = database(
-        countries=[(number, "Norvia") for number in range(500)],
-        guests=[(number,) for number in numbers],
-        bookings=[
-            (number, number if number % 3 else 0, start + timedelta(number), None, number % 500)
-            for number in numbers
-        ],
-        booking_lines=[line(number, number) for number in numbers],
-    )
-    # Several input splits per table, no broadcasts, and skew thresholds to match the tiny data.
-    settings(
-        {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        }
-    )
-
-    report = revenue.booking_revenue(spark, data_dir)
-
-    assert len(report.toArrow()) == len(numbers)
-    assert re.search(r"skew=true\) \[guest_id", plan_of(report))
+def test_a_hot_guest_is_salted_once_guests_are_too_many_to_broadcast(
+    spark, sample_dir, settings, plan_of
+):
+    assert "_salt" not in plan_of(revenue.booking_revenue(spark, sample_dir))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "2k"})
+
+    report = revenue.booking_revenue(spark, sample_dir)
+
+    assert re.search(r"hashpartitioning\(guest_id\S+ _salt", plan_of(report))
+    assert_matches_sql(report, BOOKING_REVENUE, sample_dir)
 
 
 @pytest.mark.usefixtures("many_partitions")
