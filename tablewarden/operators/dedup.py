@@ -84,23 +84,21 @@ def replaced_ids(
     `surviving` is what `survivors` gave for the rows. An id that was used in several groups goes
     to the lowest of their survivors.
     """
+    retired_ids = materialize(absent_from(rows.select(id_column).distinct(), surviving, id_column))
+    retired = lookup(rows, retired_ids, id_column, "left_semi")
 
-    def keyed(frame: DataFrame, side: str) -> DataFrame:
-        keys = comparable(frame, natural_key)
-        return frame.where(f"{id_column} IS NOT NULL").select(
-            F.col(id_column).alias(f"{side}_id"),
-            *(key.alias(f"{side}_{at}") for at, key in enumerate(keys)),
-        )
+    def with_group(frame: DataFrame, value: Column) -> DataFrame:
+        return frame.select(value, F.struct(*comparable(frame, natural_key)).alias("group"))
 
-    same_group = " AND ".join(f"old_{at} <=> new_{at}" for at in range(len(natural_key)))
-    retired_ids = materialize(absent_from(rows.select(id_column).distinct(), surviving, id_column))
-    retired = lookup(rows, retired_ids, id_column, "left_semi").distinct()
-    return (
-        keyed(retired, "old")
-        .join(keyed(surviving.where("merged_rows > 1"), "new"), F.expr(same_group))
-        .groupBy("old_id")
-        .agg(F.min("new_id").alias("new_id"))
-    )
+    # Only a group's distinct spellings meet its survivor, however many ids the group has.
+    spelling = F.struct(*natural_key).alias("spelling")
+    spellings = with_group(retired.select(*natural_key).distinct(), spelling)
+    merged = with_group(surviving.where("merged_rows > 1"), F.col(id_column).alias("new_id"))
+    targets = materialize(spellings.join(merged, "group").drop("group"))
+
+    old = retired.select(F.col(id_column).alias("old_id"), spelling)
+    paired = lookup(old, targets, "spelling", "inner")
+    return paired.groupBy("old_id").agg(F.min("new_id").alias("new_id"))
 
 
 def number_within_groups(rows: DataFrame, group: Sequence[str], order: Order) -> DataFrame:

@@ -28,7 +28,7 @@ def lookup(
     rows of each hot key are spread over all partitions, and only their partners are copied along.
 
     Args:
-        on: the key columns.
+        on: the key columns. They must compare by bytes, not under a collation.
         to: the name of a single key column in `keyed`, if it differs. It stays in the result.
         keys_from: a cheaper frame in which to look for hot keys, such as the table under `rows`.
     """
