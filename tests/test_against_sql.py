@@ -4,6 +4,7 @@ import importlib
 import importlib.util
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from operator import itemgetter
 
 import pytest
 
@@ -25,28 +26,36 @@ JOBS = {name: job for name, job in find_jobs().items() if statement_for(job)}
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """The selected jobs, running side by side: on tiny tables one job leaves most cores idle."""
     selected = [
-        item.callspec.params
+        itemgetter("name", "data", "joins")(item.callspec.params)
         for item in request.session.items
         if item.function is test_job_matches_its_sql
     ]
+    sessions = {"broadcast": spark, "salted": spark.newSession()}
+    sessions["salted"].conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
-    def run(name: str, data_dir: str):
-        return JOBS[name](spark, data_dir).toArrow()
+    def run(name: str, data_dir: str, joins: str):
+        return JOBS[name](sessions[joins], data_dir).toArrow()
 
     pool = ThreadPoolExecutor(6)
     yield {
-        (case["name"], case["data"]): pool.submit(
-            run, case["name"], request.getfixturevalue(case["data"])
-        )
-        for case in selected
+        (name, data, joins): pool.submit(run, name, request.getfixturevalue(data), joins)
+        for name, data, joins in selected
     }
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", JOBS)
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_its_sql(request, results, name, data):
-    rows = results[name, data].result()
+@pytest.mark.parametrize(
+    ("data", "joins"),
+    [
+        ("sample_dir", "broadcast"),
+        ("awkward_dir", "broadcast"),
+        ("awkward_dir", "salted"),
+        ("empty_dir", "broadcast"),
+    ],
+)
+def test_job_matches_its_sql(request, results, name, data, joins):
+    rows = results[name, data, joins].result()
     assert_matches_sql(rows, statement_for(JOBS[name]), request.getfixturevalue(data))
 
 

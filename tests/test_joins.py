@@ -35,6 +35,10 @@ def test_salting_changes_no_row(rows, keyed, how):
     )
 
 
+def test_no_rows_have_no_hot_keys(rows, keyed):
+    assert lookup(rows.where("key < -1"), keyed, "key").isEmpty()
+
+
 def test_each_hot_key_runs_in_several_tasks(rows, keyed):
     placed = lookup(rows, keyed, "key").select("key", F.spark_partition_id()).distinct()
     spread = placed.groupBy("key").count().where("count > 2")
