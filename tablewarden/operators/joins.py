@@ -4,13 +4,19 @@ Adaptive execution can split a hot key too, but it goes by compressed bytes, so
 that repeat each other, and it leaves a join alone if the next step relies on its partitioning.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key is hot if it holds more than one row in this many, so there are never more hot keys.
-MAX_HOT_KEYS = 100
+from tablewarden.session import shuffle_partitions
+
+# A key is hot if it holds more than one share of the rows: half a partition, and at most 1%.
+_SHARES_PER_PARTITION = 2
+_MIN_SHARES = 100
+_SAMPLED_ROWS_PER_SHARE = 200
 
 
 def lookup(
@@ -24,8 +30,8 @@ def lookup(
 ) -> DataFrame:
     """Join `rows` to a side that has one row per key, or a few: inner, left, semi or anti.
 
-    That side is broadcast if it is under Spark's size limit. Beyond it the join is shuffled, the
-    rows of each hot key are spread over all partitions, and only their partners are copied along.
+    That side is broadcast if it is under Spark's size limit. Beyond it the join is shuffled, each
+    hot key is spread over as many partitions as its rows need, and its partners are copied along.
 
     Args:
         on: the key columns. They must compare by bytes, not under a collation.
@@ -39,16 +45,16 @@ def lookup(
     if not (hot := _hot_hashes(rows if keys_from is None else keys_from, keys)):
         return rows.join(keyed, matches, how)
 
-    def is_hot(names: Sequence[str]) -> Column:
+    def salts(names: Sequence[str]) -> Column:
         alike = (F.col(name).cast(rows.schema[key].dataType) for name, key in zip(names, keys))
-        return F.xxhash64(*alike).isin(hot)
+        key_hash = F.xxhash64(*alike)
+        return F.coalesce(*(F.when(key_hash.isin(hot[count]), count) for count in hot), F.lit(1))
 
     # Unlike a random number, the partition that a row comes from is the same when a task is rerun.
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salt = F.when(is_hot(keys), F.spark_partition_id() % salts).otherwise(0)
-    last_salt = F.when(is_hot([to] if to else keys), salts - 1).otherwise(0)
-    spread = rows.withColumn("_salt", salt)
-    copied = keyed.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts(keys))
+    copied = keyed.withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), salts([to] if to else keys) - 1))
+    )
     salted_match = matches & (spread["_salt"] == copied["_salt"]) if to else [*keys, "_salt"]
     return spread.join(copied, salted_match, how).drop("_salt")
 
@@ -66,8 +72,18 @@ def _fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the hot keys, from a sketch. A wrong guess costs time but never changes a row."""
-    commonest = f"approx_top_k(xxhash64({', '.join(keys)}), {MAX_HOT_KEYS}, {10 * MAX_HOT_KEYS})"
-    candidates, total = rows.selectExpr(commonest, "count(*)").first()
-    return [key_hash for key_hash, count in candidates if count * MAX_HOT_KEYS > total]
+def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:
+    """Hashes of the hot keys, by the number of salts they need, which is a power of four.
+
+    There are fewer hot keys than shares. They are found in a sample, and a wrong guess costs time
+    but never changes a row.
+    """
+    shares = max(_MIN_SHARES, _SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    total = max(rows.count(), 1)
+    sampled = min(total, _SAMPLED_ROWS_PER_SHARE * shares)
+    share = max(sampled / shares, 1)
+    sample = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(sampled / total, seed=0)
+    hot = defaultdict(list)
+    for key_hash, count in sample.groupBy("key_hash").count().where(f"count > {share}").collect():
+        hot[4 ** math.ceil(math.log(count / share, 4))].append(key_hash)
+    return hot

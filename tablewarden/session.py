@@ -40,6 +40,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions a shuffle starts with."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _fit_to_one_machine(spark: SparkSession) -> None:
     """Spread even a small shuffle over all cores and no further, unless told otherwise."""
     defaults = {

@@ -43,3 +43,14 @@ def test_each_hot_key_runs_in_several_tasks(rows, keyed):
     placed = lookup(rows, keyed, "key").select("key", F.spark_partition_id()).distinct()
     spread = placed.groupBy("key").count().where("count > 2")
     assert {row.key for row in spread.collect()} == {6, -1, None}
+
+
+def test_a_key_under_one_percent_is_hot_when_partitions_are_many(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "500"})
+    rows = spark.range(0, 200_000, 1, 16).selectExpr("if(id % 1000 < 9, -1, id) AS key")
+    keyed = spark.range(-1, 10).selectExpr("id AS key")
+
+    placed = lookup(rows, keyed, "key").groupBy(F.spark_partition_id()).count()
+
+    mean = 200_000 / 500
+    assert placed.agg(F.max("count")).first()[0] < 2 * mean
