@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # The folder that this process made under each shared path.
 _own_folders: dict[str, str] = {}
+_table_folders: WeakKeyDictionary[DataFrame, OwnFolder] = WeakKeyDictionary()
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -44,17 +46,29 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to a scratch table and continue from there.
+def materialize(rows: DataFrame, **options: str) -> DataFrame:
+    """Write the rows to a scratch table, with any Parquet `options`, and continue from there.
 
     This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
     table can be read column by column, and the planner sees its real size: it is broadcast if it
     turned out small, and shuffled if it didn't.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "table").path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, "table")
+    rows.write.options(**options).parquet(folder.path)
+    stored = spark.read.schema(rows.schema).parquet(folder.path)
+    _table_folders[stored] = folder
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Free the files of frames that `materialize` returned, once nothing will read them again.
+
+    Any other frame is left alone.
+    """
+    for table in tables:
+        if folder := _table_folders.pop(table, None):
+            folder.remove()
 
 
 def materialize_all(tables: Tables) -> dict[str, DataFrame]:

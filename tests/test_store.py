@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from tablewarden.errors import MissingTableError
 from tablewarden.schema.hostel import COUNTRIES
-from tablewarden.sources.scratch import materialize, scratch_folder, scratch_scope
+from tablewarden.sources.scratch import discard, materialize, scratch_folder, scratch_scope
 from tablewarden.sources.store import TableStore
 from tests.support.compare import assert_rows
 from tests.support.tables import read_table
@@ -72,6 +72,15 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert not path.exists()
 
 
+def test_only_scratch_tables_can_be_discarded(spark, out):
+    published, scratch = out.write("numbers", spark.range(3)), materialize(spark.range(3))
+    files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (published, scratch)]
+
+    discard(published, scratch)
+
+    assert [file.exists() for file in files] == [True, False]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
