@@ -1,0 +1,376 @@
+"""Scoring texts with a Katz backoff language model that is learned from the corpus itself.
+
+    P(w | h) = c*(h w) / c(h)            if h w was seen, with c* discounted by Good-Turing
+             = alpha(h) P(w | h')        otherwise, where h' is h without its first word
+
+The weight alpha(h) is the mass that h gave up, over the mass that h' has for the words never seen
+after h. Both are stored as exact integers, so each context's probabilities sum to one. Single words
+give up their mass to the unknown word. No n-gram is pruned, however rare.
+
+Each order has a table of n-grams and one of contexts, partitioned into shards by context. A token
+visits the shard of its longest context. If its n-gram isn't there, it takes that context's weight
+and goes on to the table of the next lower order.
+"""
+
+import math
+from collections import Counter
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewarden.frames import union_all
+from tablewarden.llm.arrays import find, sum_by
+from tablewarden.llm.corpus import store
+from tablewarden.llm.ngram_tables import (
+    UNIT,
+    Discounts,
+    Ids,
+    Layout,
+    key_of,
+    keys_of,
+    reserve_mass,
+    storage_order,
+)
+from tablewarden.llm.parcels import by_parcel, by_shard, deal, shard_count, stack, unpack
+from tablewarden.llm.vocabulary import (
+    DOCS,
+    TOKENS,
+    Vocabulary,
+    WordCounts,
+    count_words,
+    encode,
+    tokenize,
+)
+from tablewarden.llm.words import ROW_BITS
+from tablewarden.sources.scratch import discard
+
+# Kinds of parcel. Each of the first five begins with word ids, followed by:
+_GRAMS = "grams"  # the n-gram's count
+_HOT = "hot"  # the same, for a copy of a hot n-gram
+_LONGER = "longer"  # the same, for an n-gram that visits the table of the next lower order
+_CONTEXTS = "contexts"  # c(h), its spare units, c(h'), and the units of h' on words seen after h
+_WANTED = "wanted"  # the row that the token belongs to
+_TALLY = "tally"  # a small count, and how many n-grams have it
+_SUMS = "sums"  # a row in its block, and a part of its score
+
+_SCORES = (
+    "doc_id long, trained boolean, n_tokens long, n_known long, unigram_score double, score double"
+)
+
+# Log probabilities are added as multiples of this, so that the order of additions can't matter.
+_LOG_STEP = 2.0**-30
+
+
+@dataclass(frozen=True)
+class Sharding:
+    """How the work is cut up. Neither setting changes a score.
+
+    Attributes:
+        tokens: about how many tokens fall to a shard, which bounds the memory of a task.
+        waves: the shards of long n-grams are worked off in so many turns. Each turn reads its
+            input again, but only one turn's shuffle files are on disk at a time.
+    """
+
+    tokens: int = 600_000
+    waves: int = 3
+
+
+DEFAULT_SHARDING = Sharding()
+
+
+class Level(NamedTuple):
+    """What a task must know about the n-grams of one `order`."""
+
+    order: int
+    layout: Layout
+    discounts: Discounts
+
+
+class Unigrams(NamedTuple):
+    """The lowest order, in which every backoff ends."""
+
+    counts: WordCounts
+    discounts: Discounts
+    total: int
+    spare: int
+
+    def kept(self, ids: np.ndarray) -> np.ndarray:
+        """The units of each word. An unknown word has all that the known ones gave up."""
+        counts = self.counts.of(ids)
+        return np.where(counts > 0, self.discounts.kept(counts), self.spare)
+
+
+class KatzModel(NamedTuple):
+    """A fitted model: its `levels` from bigrams upwards, and for each the parcels of its tables."""
+
+    vocabulary: Vocabulary
+    unigrams: Unigrams
+    levels: list[Level]
+    tables: list[DataFrame]
+    waves: int
+
+
+def fit_and_score(
+    docs: DataFrame,
+    is_training: Column,
+    order: int = 3,
+    discount_up_to: int = 5,
+    sharding: Sharding = DEFAULT_SHARDING,
+) -> tuple[KatzModel, DataFrame]:
+    """Learn a model from the rows for which `is_training` is true, and score all rows with it.
+
+    Tokens are the words of `text`, with A to Z lower-cased, and then an end token. A null or empty
+    text is just the end token. Every row counts and is scored on its own, also if it is repeated or
+    its `doc_id` is null. Without training rows every score is 0. Further columns are ignored.
+
+    Returns:
+        The model, and per row: `doc_id`, whether it was `trained` on, `n_tokens`, how many of them
+        are in the vocabulary as `n_known`, and the log10 probabilities `unigram_score` under
+        add-one smoothing and `score` under the model.
+    """
+    if order < 2:
+        raise ValueError("A backoff model needs an order of at least 2")
+    blocks = tokenize(docs, is_training)
+    vocabulary = count_words(blocks)
+    corpus = encode(blocks, vocabulary)
+    discard(blocks)
+    model = _fit(corpus, vocabulary, order, discount_up_to, sharding)
+    return model, _score(corpus, model)
+
+
+def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
+    """Score further texts as `fit_and_score` does.
+
+    The shards are sized for the corpus of the fit, so score a much larger one in portions.
+    """
+    return _score(encode(tokenize(docs, F.lit(False)), model.vocabulary), model)
+
+
+def _fit(
+    corpus: DataFrame, vocabulary: Vocabulary, order: int, up_to: int, sharding: Sharding
+) -> KatzModel:
+    counts = vocabulary.counts
+    discounts = Discounts.good_turing(dict(zip(counts.counts.tolist(), counts.words.tolist())), up_to)
+    spare = counts.n_tokens * UNIT - counts.words @ discounts.kept(counts.counts)
+    unigrams = Unigrams(counts, discounts, *map(int, reserve_mass(counts.n_tokens, spare)))
+    model = KatzModel(vocabulary, unigrams, [], [], sharding.waves)
+
+    sizes = _documents(corpus).selectExpr("coalesce(sum(n_tokens), 0)", "count_if(trained)")
+    n_tokens, n_training_docs = sizes.first()
+    shards = shard_count(corpus.sparkSession, n_tokens, sharding.tokens)
+    hot_above = counts.n_tokens // (4 * shards) + 1
+    hot_words = np.arange(counts.words[counts.counts > hot_above].sum())
+    hot = np.array([hot_words, counts.of(hot_words)])
+
+    for length in range(2, order + 1):
+        opening = [[_start_id(unigrams)]] * (length - 1) + [[n_training_docs]]
+        *contexts, seen = np.hstack([hot, opening])
+        level = Level(length, Layout.around(contexts, seen, shards, hot_above), discounts)
+        grams = _count_grams(corpus, model, level, up_to)
+
+        summary = grams.where(F.col("kind").isin(_HOT, _TALLY)).toArrow()
+        hot, tally = unpack(summary, _HOT, length + 1), Counter()
+        for count, n_grams in unpack(summary, _TALLY, 2).T.tolist():
+            tally[count] += n_grams
+        layout = level.layout._replace(hot_grams=np.sort(key_of(hot[:-1])))
+        level = Level(length, layout, Discounts.good_turing(tally, up_to))
+
+        model.tables.append(grams.union(_weigh_contexts(grams, model, level)))
+        model.levels.append(level)
+    return model
+
+
+def _count_grams(corpus: DataFrame, model: KatzModel, level: Level, up_to: int) -> DataFrame:
+    """Count within each block first, so that a frequent n-gram is sent once per block."""
+    start_id, layout = _start_id(model.unigrams), level.layout
+
+    def send(wave: range, parcel: pa.Table) -> pa.Table:
+        tokens = unpack(parcel, TOKENS, 3)
+        ids, rows = (column[tokens[2] > 0] for column in tokens[:2])
+        gram = _grams_of(ids, rows, level.order, start_id)
+        contexts, keys = keys_of(gram)
+        shards = layout.route(contexts, keys)
+        now = _in_wave(shards, wave)
+        firsts, counts = sum_by(keys[now], np.ones(len(now), np.int64))
+        return deal(_GRAMS, shards[now[firsts]], [*_take(gram, now[firsts]), counts])
+
+    def add_up(shard: int, parcels: pa.Table) -> pa.Table:
+        *gram, counts = unpack(parcels, _GRAMS, level.order + 1)
+        firsts, counts = sum_by(key_of(gram), counts)
+        counted = [*_take(gram, firsts), counts]
+        hot = _take(counted, np.flatnonzero(counts > layout.hot_above))
+        copied, copy_shards = layout.copies(key_of(hot[:-2]))
+        tally = np.bincount(counts[counts <= up_to + 1])
+        return stack(
+            [
+                deal(_GRAMS, shard, _take(counted, storage_order(counted[:-1]))),
+                deal(_HOT, copy_shards, _take(hot, copied)),
+                deal(_TALLY, shard, [np.arange(len(tally)), tally]),
+            ]
+        )
+
+    def count(wave: range) -> DataFrame:
+        return store(by_shard(by_parcel(corpus, TOKENS, partial(send, wave)), add_up))
+
+    return union_all(map(count, _waves(model, level)))
+
+
+def _weigh_contexts(grams: DataFrame, model: KatzModel, level: Level) -> DataFrame:
+    """Look each n-gram up one order lower, and sum what both orders give it per context."""
+    unigrams, lower = model.unigrams, model.levels[-1] if model.levels else None
+
+    def summed(gram: Ids, counts: np.ndarray, lower_totals: np.ndarray, lower_kept: np.ndarray):
+        contexts, spare = key_of(gram[:-1]), counts * UNIT - level.discounts.kept(counts)
+        firsts, totals, spare, lower_kept = sum_by(contexts, counts, spare, lower_kept)
+        sums = [*_take(gram[:-1], firsts), totals, spare, lower_totals[firsts], lower_kept]
+        order = _context_order(sums)
+        return deal(_CONTEXTS, level.layout.home(contexts[firsts[order]]), _take(sums, order))
+
+    def against_words(parcel: pa.Table) -> pa.Table:
+        *gram, counts = unpack(parcel, _GRAMS, level.order + 1)
+        return summed(gram, counts, np.full(len(counts), unigrams.total), unigrams.kept(gram[-1]))
+
+    def send_down(wave: range, parcel: pa.Table) -> pa.Table:
+        counted = unpack(parcel, _GRAMS, level.order + 1)
+        shards = lower.layout.route(*keys_of(counted[1:-1]))
+        now = _in_wave(shards, wave)
+        return deal(_LONGER, shards[now], _take(counted, now))
+
+    def against_table(_: int, parcels: pa.Table) -> pa.Table:
+        *gram, counts = unpack(parcels, _LONGER, level.order + 1)
+        kept, totals, _ = _look_up(parcels, lower, gram[1:])
+        return summed(gram, counts, totals, kept)
+
+    def merge(_: int, parcels: pa.Table) -> pa.Table:
+        *ids, totals, spare, lower_totals, lower_kept = unpack(parcels, _CONTEXTS, level.order + 3)
+        contexts = key_of(ids)
+        firsts, totals, spare, lower_kept = sum_by(contexts, totals, spare, lower_kept)
+        sums = [*_take(ids, firsts), *reserve_mass(totals, spare), lower_totals[firsts], lower_kept]
+        order = _context_order(sums)
+        copied, shards = level.layout.copies(contexts[firsts[order]])
+        return deal(_CONTEXTS, shards, _take(sums, order[copied]))
+
+    def visit_lower(wave: range) -> DataFrame:
+        visitors = by_parcel(grams, _GRAMS, partial(send_down, wave))
+        return _run_wave(visitors.union(model.tables[-1]), wave, against_table)
+
+    waves = _waves(model, level)
+    parts = list(map(visit_lower, waves)) if lower else [by_parcel(grams, _GRAMS, against_words)]
+    contexts = union_all([_run_wave(union_all(parts), wave, merge) for wave in waves])
+    discard(*parts)
+    return contexts
+
+
+def _score(corpus: DataFrame, model: KatzModel) -> DataFrame:
+    unigrams, levels = model.unigrams, model.levels
+
+    def ask(level: Level, wave: range, gram: Ids, owners: np.ndarray) -> pa.Table:
+        shards = level.layout.route(*keys_of(gram), salts=owners)
+        now = _in_wave(shards, wave)
+        return deal(_WANTED, shards[now], _take([*gram, owners], now))
+
+    def send(wave: range, parcel: pa.Table) -> pa.Table:
+        ids, rows, _ = unpack(parcel, TOKENS, 3)
+        gram = _grams_of(ids, rows, levels[-1].order, _start_id(unigrams))
+        return ask(levels[-1], wave, gram, parcel["shard"][0].as_py() << ROW_BITS | rows)
+
+    def evaluate(level: Level, _: int, parcels: pa.Table) -> pa.Table:
+        *gram, owners = unpack(parcels, _WANTED, level.order + 1)
+        kept, totals, weights = _look_up(parcels, level, gram)
+        factors = np.where(kept > 0, kept / UNIT / totals, weights)
+        unseen, passed_on = np.flatnonzero(kept == 0), []
+        if level.order == 2:
+            factors[unseen] *= unigrams.kept(gram[-1][unseen]) / UNIT / unigrams.total
+        else:
+            lower, everywhere = levels[level.order - 3], range(level.layout.shards)
+            passed_on = [ask(lower, everywhere, _take(gram[1:], unseen), owners[unseen])]
+        firsts, steps = sum_by(owners, np.rint(-np.log10(factors) / _LOG_STEP).astype(np.int64))
+        blocks, rows = np.divmod(owners[firsts], 1 << ROW_BITS)
+        return stack([deal(_SUMS, blocks, [rows, steps]), *passed_on])
+
+    outcomes, backed_off = [], None
+    for level, table in reversed(list(zip(levels, model.tables, strict=True))):
+        results = []
+        for wave in _waves(model, level):
+            tokens = backed_off or by_parcel(corpus, TOKENS, partial(send, wave))
+            results.append(_run_wave(tokens.union(table), wave, partial(evaluate, level)))
+        backed_off = union_all(results).where(F.col("kind") == _WANTED)
+        outcomes += results
+    return _documents(union_all([corpus, *outcomes]))
+
+
+def _look_up(parcels: pa.Table, level: Level, gram: Ids) -> tuple[np.ndarray, ...]:
+    """In one shard: each n-gram's discounted units or 0, and its context's total and weight."""
+    *known, counts = np.hstack([unpack(parcels, kind, level.order + 1) for kind in (_GRAMS, _HOT)])
+    *ids, totals, spare, lower_totals, lower_kept = unpack(parcels, _CONTEXTS, level.order + 3)
+    weights = (spare / totals) / ((lower_totals * UNIT - lower_kept) / lower_totals)
+    contexts, keys = keys_of(gram)
+    kept = np.append(level.discounts.kept(counts), 0)[find(key_of(known), keys)]
+    # A context that was never seen passes all its mass on.
+    at = find(key_of(ids), contexts)
+    return kept, np.append(totals, 1)[at], np.append(weights, 1.0)[at]
+
+
+def _documents(parcels: DataFrame) -> DataFrame:
+    """One row per document, with the sum of whatever parts of its score are among the parcels."""
+
+    def assemble(_: int, block: pa.Table) -> pa.Table:
+        doc_ids, lacks_id, trains, n_tokens, n_known, unigram_bits = unpack(block, DOCS, 6)
+        steps = np.zeros(len(doc_ids), np.int64)
+        np.add.at(steps, *unpack(block, _SUMS, 2))
+        return pa.table(
+            {
+                "doc_id": pa.array(doc_ids, mask=lacks_id > 0),
+                "trained": trains > 0,
+                "n_tokens": n_tokens,
+                "n_known": n_known,
+                "unigram_score": unigram_bits.view(np.float64),
+                "score": -steps * _LOG_STEP,
+            }
+        )
+
+    return by_shard(parcels.where(F.col("kind").isin(DOCS, _SUMS)), assemble, _SCORES)
+
+
+def _grams_of(ids: np.ndarray, rows: np.ndarray, order: int, start_id: int) -> Ids:
+    """Each token with the ones before it. Before a text's first word stands the start id."""
+    places = np.arange(len(ids)) + rows * (order - 1)
+    padded = np.full(places.max(initial=0) + order, start_id)
+    padded[places + order - 1] = ids
+    return [*(padded[shift:][places] for shift in range(order - 1)), ids]
+
+
+def _start_id(unigrams: Unigrams) -> int:
+    """An id that no word has: it lies between those of the known and the unknown words."""
+    return unigrams.counts.n_words
+
+
+def _context_order(sums: Ids) -> np.ndarray:
+    """Contexts with the same last word and lower mass have nearly the same record."""
+    *ids, _, _, _, lower_kept = sums
+    return storage_order([ids[-1], lower_kept, ids[0]])
+
+
+def _take(columns: Ids, rows: np.ndarray) -> list[np.ndarray]:
+    return [column[rows] for column in columns]
+
+
+def _waves(model: KatzModel, level: Level) -> list[range]:
+    """The ranges of shards that are worked on together. Bigrams are few enough for one turn."""
+    shards = level.layout.shards
+    width = math.ceil(shards / (model.waves if level.order > 2 else 1))
+    return [range(start, start + width) for start in range(0, shards, width)]
+
+
+def _in_wave(shards: np.ndarray, wave: range) -> np.ndarray:
+    return np.flatnonzero((shards >= wave.start) & (shards < wave.stop))
+
+
+def _run_wave(parcels: DataFrame, wave: range, step: Callable) -> DataFrame:
+    return store(by_shard(parcels.where(F.col("shard").between(wave[0], wave[-1])), step))

@@ -1,0 +1,111 @@
+"""How the n-grams of one order are discounted, and in which shard of their table they lie."""
+
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from tablewarden.llm.arrays import bucket_of, chain, find_few, mix, ranks_within
+
+# Discounted counts are whole multiples of 1 / UNIT. So sums of them are exact in any order, and so
+# is the little that a context leaves for unseen words.
+UNIT = 1 << 16
+
+Ids = Sequence[np.ndarray]
+
+
+def key_of(ids: Ids) -> np.ndarray:
+    """A 64-bit hash of each row of one or more columns of word ids."""
+    return chain(map(mix, ids))
+
+
+def keys_of(gram: Ids) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the n-grams' contexts, and their own."""
+    contexts = key_of(gram[:-1])
+    return contexts, chain([contexts, mix(gram[-1])])
+
+
+def storage_order(ids: Ids) -> np.ndarray:
+    """An order of the rows in which neighbours begin alike, so that they compress well."""
+    bits, packed = 63 // len(ids), np.zeros(len(ids[0]), np.int64)
+    for column in ids:
+        packed = packed << bits | np.minimum(column, (1 << bits) - 1)
+    return np.argsort(packed)
+
+
+class Discounts(NamedTuple):
+    """What an n-gram that was seen r times gives up, in units. The last entry, 0, is for all higher."""
+
+    lost: np.ndarray
+
+    @classmethod
+    def good_turing(cls, tally: Mapping[int, int], up_to: int) -> "Discounts":
+        """Katz's (1987) discounts, from the number of n-grams that have each count.
+
+        Where the tally is too ragged to give a factor between 0 and 1, the count stays whole.
+        """
+        lost = np.zeros(up_to + 2, np.int64)
+        reliable = (up_to + 1) * tally.get(up_to + 1, 0) / tally[1] if tally.get(1) else 1
+        for count in range(1, up_to + 1):
+            if tally.get(count) and reliable < 1:
+                turing = (count + 1) * tally.get(count + 1, 0) / (count * tally[count])
+                if 0 < (factor := (turing - reliable) / (1 - reliable)) < 1:
+                    lost[count] = count * UNIT - max(1, round(factor * count * UNIT))
+        return cls(lost)
+
+    def kept(self, counts: np.ndarray) -> np.ndarray:
+        """The discounted counts, in units."""
+        return counts * UNIT - self.lost[np.minimum(counts, len(self.lost) - 1)]
+
+
+def reserve_mass(totals: np.ndarray, spare: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A context that gave up nothing counts one unseen word more, so that none is impossible."""
+    return totals + (spare == 0), np.where(spare == 0, UNIT, spare)
+
+
+class Layout(NamedTuple):
+    """An n-gram lies in the home shard of its context, unless that is one of the `hot_contexts`.
+
+    The n-grams of such a context are hashed over as many consecutive shards as its `spread`, and
+    each of those has a copy of the context's weights. The `hot_grams` are copied likewise, so that
+    tokens may look them up in any of them. Both lists are sorted keys, and as each stands for more
+    than `hot_above` tokens, there are at most a few per shard.
+    """
+
+    shards: int
+    hot_above: int
+    hot_contexts: np.ndarray
+    spreads: np.ndarray
+    hot_grams: np.ndarray
+
+    @classmethod
+    def around(cls, contexts: Ids, counts: np.ndarray, shards: int, hot_above: int) -> "Layout":
+        """Spread the given contexts according to how often they occur."""
+        keys, firsts = np.unique(key_of(contexts), return_index=True)
+        spreads = (counts[firsts] // hot_above + 1).clip(max=shards)
+        return cls(shards, hot_above, keys, spreads, np.empty(0, np.uint64))
+
+    def home(self, contexts: np.ndarray) -> np.ndarray:
+        """The first shard of each context."""
+        return bucket_of(contexts, self.shards)
+
+    def route(
+        self, contexts: np.ndarray, grams: np.ndarray, salts: np.ndarray | None = None
+    ) -> np.ndarray:
+        """The shard of each n-gram. With `salts`, hot n-grams go to one of their copies."""
+        shards = self.home(contexts)
+        rows, at = find_few(self.hot_contexts, contexts)
+        picks = grams[rows]
+        if salts is not None:
+            hot, _ = find_few(self.hot_grams, picks)
+            picks[hot] = mix(salts[rows[hot]])
+        shards[rows] = (shards[rows] + picks.view(np.int64) % self.spreads[at]) % self.shards
+        return shards
+
+    def copies(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row once for every shard of its context: the row numbers, and those shards."""
+        spreads = np.ones(len(contexts), np.int64)
+        hot, at = find_few(self.hot_contexts, contexts)
+        spreads[hot] = self.spreads[at]
+        rows = np.repeat(np.arange(len(contexts)), spreads)
+        return rows, (self.home(contexts)[rows] + ranks_within(spreads)) % self.shards

@@ -1,0 +1,176 @@
+"""Turning texts into streams of word ids, with a vocabulary that stays a distributed table.
+
+Words are numbered by falling count. That makes ids compress well, and it makes a word's count a
+step function of its id. N tokens give fewer than sqrt(2 N) different counts, so every task can hold
+that function however many words there are.
+
+Blocks of texts look up each of their distinct words once. Words are compared by 64-bit hashes.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablewarden.llm.arrays import bucket_of, find, sum_by
+from tablewarden.llm.corpus import store, whole_text
+from tablewarden.llm.parcels import PARCELS, by_parcel, by_shard, deal, shard_count, stack, unpack
+from tablewarden.llm.words import hash_strings, numbered_blocks, split_words
+from tablewarden.operators.ordering import with_position
+
+# The kinds of parcel that describe a block. Their shard is the block's number.
+DOCS = "docs"
+TOKENS = "tokens"
+_WORDS, _IDS, _KNOWN = "words", "ids", "known"
+
+_WORD_BYTES_PER_SHARD = 6 << 20
+
+# Unknown words get one of so many ids past the vocabulary, so that together they are no hot key.
+_UNKNOWN_IDS = 1 << 20
+
+
+class WordCounts(NamedTuple):
+    """The words with ids below `stops[0]` were each seen `counts[0]` times, and so on."""
+
+    stops: np.ndarray
+    counts: np.ndarray
+
+    @property
+    def words(self) -> np.ndarray:
+        """How many words have each of the counts."""
+        return np.diff(self.stops, prepend=0)
+
+    @property
+    def n_words(self) -> int:
+        """The size of the vocabulary."""
+        return int(self.words.sum())
+
+    @property
+    def n_tokens(self) -> int:
+        """The number of training tokens."""
+        return int(self.words @ self.counts)
+
+    def of(self, ids: np.ndarray) -> np.ndarray:
+        """The count of each id, which is 0 for an unknown word."""
+        return np.append(self.counts, 0)[np.searchsorted(self.stops, ids, side="right")]
+
+
+class Vocabulary(NamedTuple):
+    """The `word_hash`, `word_id` and `count` of each training word, and the counts by id."""
+
+    table: DataFrame
+    counts: WordCounts
+
+
+def tokenize(docs: DataFrame, is_training: Column) -> DataFrame:
+    """Store blocks of lower-cased texts. Each text ends in a token of its own, the empty word."""
+    rows = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"),
+        F.isnull("doc_id").cast("long").alias("lacks_id"),
+        F.when(is_training, 1).otherwise(0).alias("trains"),
+        whole_text(),
+    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, block in numbered_blocks(batches):
+            yield from _block_parcels(number, block).to_batches()
+
+    return store(rows.mapInArrow(run, PARCELS))
+
+
+def count_words(blocks: DataFrame) -> Vocabulary:
+    """Count and number the words of the training texts."""
+    shards = _word_shards(blocks)
+
+    def send(parcel: pa.Table) -> pa.Table:
+        words = unpack(parcel, _WORDS, 2)
+        hashes, counts = words[:, words[1] > 0]
+        return deal(_WORDS, _shard_of(hashes, shards), [hashes, counts])
+
+    def add_up(_: int, parcels: pa.Table) -> pa.Table:
+        hashes, counts = unpack(parcels, _WORDS, 2)
+        firsts, totals = sum_by(hashes, counts)
+        return pa.table({"word_hash": hashes[firsts], "count": totals})
+
+    sent = by_parcel(blocks, _WORDS, send)
+    counted = store(by_shard(sent, add_up, "word_hash long, count long"))
+    tally = counted.groupBy("count").agg(F.count("*").alias("words")).toArrow()
+    tally = tally.sort_by([("count", "descending")])
+    counts = WordCounts(np.cumsum(tally["words"].to_numpy()), tally["count"].to_numpy())
+    numbered = with_position(counted, [F.desc("count"), "word_hash"])
+    return Vocabulary(numbered.selectExpr("word_hash", "pos - 1 AS word_id", "count"), counts)
+
+
+def encode(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Store two parcels per block.
+
+    `TOKENS` has each token's word id, row in the block, and whether it trains. `DOCS` has each
+    row's id, whether that is null, whether it trains, its numbers of tokens and of known tokens,
+    and the bits of its add-one unigram log10 probability.
+    """
+    counts = vocabulary.counts
+    shards = max(_word_shards(blocks), 16 * counts.n_words // _WORD_BYTES_PER_SHARD)
+
+    def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if words := list(batches):
+            hashes, ids = (column.to_numpy() for column in pa.Table.from_batches(words))
+            yield from deal(_KNOWN, _shard_of(hashes, shards), [hashes, ids]).to_batches()
+
+    def ask(parcel: pa.Table) -> pa.Table:
+        hashes, _ = unpack(parcel, _WORDS, 2)
+        block = parcel["shard"][0].as_py()
+        return deal(_WORDS, _shard_of(hashes, shards), [hashes, np.arange(len(hashes))], block)
+
+    def answer(_: int, parcels: pa.Table) -> pa.Table:
+        hashes, codes, senders = unpack(parcels, _WORDS, 2, senders=True)
+        known, ids = unpack(parcels, _KNOWN, 2)
+        at = find(known, hashes)
+        unknown = counts.n_words + 1 + hashes % _UNKNOWN_IDS
+        return deal(_IDS, senders, [codes, np.where(at >= 0, np.append(ids, 0)[at], unknown)])
+
+    offers = vocabulary.table.select("word_hash", "word_id").mapInArrow(offer, PARCELS)
+    answers = by_shard(offers.union(by_parcel(blocks, _WORDS, ask)), answer)
+    waiting = blocks.where(F.col("kind") != _WORDS)
+    return store(by_shard(answers.union(waiting), lambda *block: _translate(*block, counts)))
+
+
+def _block_parcels(number: int, block: pa.RecordBatch) -> pa.Table:
+    words = split_words(pc.ascii_lower(block["text"]))
+    end = pa.array([""], words.vocabulary.type)
+    hashes, code_of = np.unique(
+        hash_strings(pa.concat_arrays([words.vocabulary, end])), return_inverse=True
+    )
+    rows = np.repeat(np.arange(block.num_rows), words.per_row() + 1)
+    codes = np.full(len(rows), code_of[-1])
+    codes[np.arange(len(words.codes)) + words.rows] = code_of[words.codes]
+
+    about = [block[name].to_numpy() for name in ("doc_id", "lacks_id", "trains")]
+    counts = np.bincount(codes[about[-1][rows] > 0], minlength=len(hashes))
+    parts = {_WORDS: [hashes, counts], TOKENS: [codes, rows], DOCS: about}
+    return stack(deal(kind, number, columns) for kind, columns in parts.items())
+
+
+def _translate(number: int, parcels: pa.Table, counts: WordCounts) -> pa.Table:
+    (answered, ids), (codes, rows) = unpack(parcels, _IDS, 2), unpack(parcels, TOKENS, 2)
+    doc_ids, lacks_id, trains = unpack(parcels, DOCS, 3)
+    id_of = ids[np.argsort(answered)]
+    seen = counts.of(id_of)
+    add_one = np.log10((seen + 1) / (counts.n_tokens + counts.n_words + 1))
+    n_known = np.bincount(rows, (seen > 0)[codes]).astype(np.int64)
+    unigram_bits = np.bincount(rows, add_one[codes]).view(np.int64)
+    about = [doc_ids, lacks_id, trains, np.bincount(rows), n_known, unigram_bits]
+    tokens = [id_of[codes], rows, trains[rows]]
+    return stack([deal(TOKENS, number, tokens), deal(DOCS, number, about)])
+
+
+def _word_shards(blocks: DataFrame) -> int:
+    listed = blocks.where(F.col("kind") == _WORDS).agg(F.sum(F.length("payload"))).first()[0]
+    return shard_count(blocks.sparkSession, listed or 0, _WORD_BYTES_PER_SHARD)
+
+
+def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return bucket_of(hashes.view(np.uint64), shards)
