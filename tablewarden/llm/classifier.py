@@ -219,11 +219,15 @@ def _with_log_odds(described: DataFrame, models: Mapping[str, Linear]) -> DataFr
 def _pseudo_labels(
     scored: DataFrame, good_share: float, training: CoTraining, seed: int
 ) -> pa.Table:
-    """Confident verdicts of each `teacher`, good and bad in the proportion of the true labels."""
+    """Confident verdicts of each `teacher`, good and bad in the proportion of the true labels.
+
+    A view can be blind to a fault, so it may not teach one that is surer of the opposite.
+    """
     opinions = ", ".join(f"'{view}', {view}_odds" for view in VIEWS)
     confident = (
-        scored.selectExpr("row", *VIEWS, f"stack({len(VIEWS)}, {opinions}) AS (teacher, odds)")
+        scored.selectExpr("*", f"stack({len(VIEWS)}, {opinions}) AS (teacher, odds)")
         .where(F.abs("odds") >= _logit(training.confidence))
+        .where(F.col("odds") * sum(F.col(f"{view}_odds") for view in VIEWS) > 0)
         .selectExpr("*", "odds > 0 AS good", "concat(teacher, if(odds > 0, '+', '-')) AS group")
     )
     n_good = round(training.per_round * good_share)
