@@ -7,7 +7,7 @@ from tablewarden.frames import union_all
 from tablewarden.operators.dedup import first_per_key
 from tablewarden.operators.joins import lookup
 from tablewarden.operators.ordering import with_previous
-from tablewarden.sources.scratch import materialize
+from tablewarden.sources.scratch import discard, materialize
 
 
 def follow_moves(moves: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def follow_moves(moves: DataFrame) -> DataFrame:
         jumped = lookup(unfinished, ahead, "next_seq", "inner").selectExpr(
             "seq", "old_id", "ahead.new_id", "moves + ahead.moves AS moves", "ahead.next_seq"
         )
-        links = materialize(union_all([links.where("next_seq IS NULL"), jumped]))
+        previous, links = links, materialize(union_all([links.where("next_seq IS NULL"), jumped]))
+        discard(previous)
     return first_per_key(links, ["old_id"], "seq").select("old_id", "new_id", "moves")
 
 

@@ -21,11 +21,13 @@ from tablewarden.schema.hostel import (
     STAFF,
 )
 from tablewarden.schema.logs import CHANGE_LOG
-from tablewarden.schema.model import Table
+from tablewarden.schema.model import Field, Table
 from tablewarden.schema.registry import ADDRESSES, PERSONS
 from tablewarden.sources.scratch import materialize
 from tablewarden.sources.store import TableStore, output_store
 
+APPLIED_REKEYS = Table("applied_rekeys", (Field("seq", "bigint", required=True),), key=("seq",))
+
 
 def booking_delete_cascade(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
@@ -83,26 +85,31 @@ def booking_rekey_cascade(
     """Renumber bookings through the logged chains of new ids, and carry those into their lines.
 
     A moved booking that ends on the same id as another one is a `clash`. It goes, with its lines
-    and its `old_id`, to `<table>_quarantine`, so that the written bookings keep a unique key.
+    and its `old_id`, to `<table>_clashing`, so that the written bookings keep a unique key.
+
+    The statements are noted in `applied_rekeys`, so a run on the written tables won't repeat them.
     """
     db = TableStore(spark, data_dir)
     bookings, lines = db.read(BOOKINGS), db.read(BOOKING_LINES)
+    applied = db.read_or_empty(APPLIED_REKEYS)
     rekeys = (
         statements(db.read(CHANGE_LOG), BOOKINGS, "rekey")
         .selectExpr("seq", "booking_id AS old_id", "new_booking_id AS new_id")
         .dropna()
         .distinct()
+        .join(applied, "seq", "left_anti")
     )
     ids = bookings.select("booking_id")
     moved = materialize(follow_moves(rekeys).join(ids.toDF("old_id"), "old_id", "left_semi"))
     mapping = materialize(_with_clashes(moved, ids))
 
-    tables = {}
+    tables = {APPLIED_REKEYS.name: applied.union(rekeys.select("seq"))}
     for table, rows in ((BOOKINGS, bookings), (BOOKING_LINES, lines)):
         renumbered = remap(rows, "booking_id", mapping)
         tables[table.name] = renumbered.where("clash IS NOT TRUE").select(*table.columns)
-        clashing = renumbered.where("clash")
-        tables[f"{table.name}_quarantine"] = clashing.select(*table.columns, "old_id")
+        quarantine = table.extended(f"{table.name}_clashing", old_id="bigint")
+        clashing = renumbered.where("clash").select(*quarantine.columns)
+        tables[quarantine.name] = db.read_or_empty(quarantine).union(clashing)
     output_store(spark, out_dir).write_all(tables)
 
     line_counts = lines.groupBy(F.col("booking_id").alias("old_id")).count()

@@ -18,7 +18,7 @@ from tablewarden.schema.hostel import BOOKING_LINES, BOOKINGS, HOSTEL
 from tablewarden.schema.logs import ACCESS_LOG, CHANGE_LOG
 from tablewarden.schema.model import parents_first
 from tablewarden.sources.backup import declarations, dump, open_backup
-from tablewarden.sources.store import TableStore, output_store
+from tablewarden.sources.store import TableStore, output_store, separate_store
 
 ACCESS_RULES = replace(ACCESS_LOG, name="access_rules")
 
@@ -28,18 +28,16 @@ def database_migration(
 ) -> DataFrame:
     """Copy the hostel tables and access rules to a second database, and compare both sides.
 
-    The copy is loaded from a complete dump and read back. It replaces an earlier target, parents
-    first, only if row counts, dangling references, revenue and checksums all agree. Otherwise it
+    The copy is loaded from a complete dump and read back. It replaces an earlier target, all at
+    once, only if row counts, dangling references, revenue and checksums all agree. Otherwise it
     is discarded and `VerificationError` is raised. A stopped run can simply be started again.
     """
-    db, target = TableStore(spark, data_dir), output_store(spark, out_dir)
-    if target.root.path == db.root.path:
-        raise ValueError("The target must not be the source")
+    db = TableStore(spark, data_dir)
+    target, backup = separate_store(db, out_dir), separate_store(db, dump_dir)
     contents = {table: db.read(table) for table in parents_first(HOSTEL)}
     contents[ACCESS_RULES] = db.read(ACCESS_LOG).where(F.col("verb").isin(*RULE_VERBS))
     source = {table.name: rows for table, rows in contents.items()}
 
-    backup = output_store(spark, dump_dir)
     dump(backup, contents)
     with target.draft() as draft:
         copy = draft.write_all(open_backup(backup))

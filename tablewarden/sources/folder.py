@@ -46,10 +46,22 @@ class Folder:
         """Put an empty file of that name into the folder."""
         self._file_system.createNewFile((self / marker)._hadoop_path)
 
-    def children_marked(self, marker: str) -> list[str]:
-        """The sorted names of the subfolders that hold the marker."""
-        found = self._file_system.globStatus((self / "*" / marker)._hadoop_path)
-        return sorted(status.getPath().getParent().getName() for status in found or ())
+    def children(self, pattern: str = "*") -> list[str]:
+        """The sorted names in the folder that match a glob pattern."""
+        found = self._file_system.globStatus((self / pattern)._hadoop_path)
+        return sorted(status.getPath().getName() for status in found or ())
+
+    @cached_property
+    def uri(self) -> str:
+        """The one full spelling of the path: with its scheme, and without dots or local links."""
+        qualified = self._file_system.makeQualified(self._hadoop_path)
+        if qualified.toUri().getScheme() == "file":
+            return f"file://{os.path.realpath(qualified.toUri().getPath())}"
+        return qualified.toString()
+
+    def holds(self, other: Folder) -> bool:
+        """Whether the other path is this one or lies below it, however either is spelled."""
+        return f"{other.uri}/".startswith(f"{self.uri}/")
 
     @cached_property
     def _hadoop_path(self) -> JavaObject:

@@ -1,9 +1,11 @@
 """A folder of Parquet tables, which is how jobs take their input and leave their output.
 
 A table that someone else put there is `<name>.parquet`. A table that a job writes goes to a new
-folder `<name>/v<number>-<random>` and counts once that folder is marked as published. Readers
-take the highest published version. So nothing is overwritten, a stopped job leaves the previous
-table in force, and a job may replace the table that it is reading.
+folder `<name>/v<number>-<draft>-<random>`, and readers take the highest published version. So
+nothing is overwritten, and a job may replace the table that it is reading.
+
+All tables of a draft are published by a single marker, in `_drafts/<draft>`. Wherever a job stops,
+either all of them are in force or none. The marker is then copied into each version and removed.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from tablewarden.sources.folder import Folder, OwnFolder
 from tablewarden.sources.scratch import scratch_folder
 
 PUBLISHED = "_PUBLISHED"
+_DRAFTS = "_drafts"
 
 
 class TableStore:
@@ -33,8 +36,8 @@ class TableStore:
 
     def find(self, name: str) -> Folder | None:
         """Where the table's current files are, or None if there is no such table."""
-        if versions := self._versions(name):
-            return self.root / name / versions[-1]
+        if current := self._current_version(name):
+            return current
         plain = self.root / f"{name}.parquet"
         return plain if plain.exists() else None
 
@@ -48,10 +51,13 @@ class TableStore:
         """Read a declared table under its declared schema, or a named one as it was stored."""
         if isinstance(table, str):
             return self.spark.read.parquet(self.locate(table).path)
-        rows = self.spark.read.schema(table.ddl).parquet(self.locate(table.name).path)
-        # Spark adds a column for each level of partition folders.
+        rows = self.read_partitioned(table)
         return rows if rows.columns == table.columns else rows.select(*table.columns)
 
+    def read_partitioned(self, table: Table) -> DataFrame:
+        """Read a declared table, with a further column for each level of partition folders."""
+        return self.spark.read.schema(table.ddl).parquet(self.locate(table.name).path)
+
     def read_or_empty(self, table: Table) -> DataFrame:
         """Read a declared table, which counts as empty if it hasn't been created yet."""
         if self.find(table.name):
@@ -68,14 +74,13 @@ class TableStore:
             return draft.write(name, rows, partition_by)
 
     def write_all(self, tables: Tables) -> dict[str, DataFrame]:
-        """Create or replace several tables. None is published unless all were written."""
+        """Create or replace several tables. They are published together or not at all."""
         with self.draft() as draft:
             return draft.write_all(tables)
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Add rows to a table that a job created, or create it."""
-        if versions := self._versions(name):
-            current = self.root / name / versions[-1]
+        if current := self._current_version(name):
             rows.write.parquet(current.path, mode="append", partitionBy=list(partition_by))
         elif self.find(name):
             self.write(name, self.read(name).unionByName(rows), partition_by)
@@ -85,16 +90,19 @@ class TableStore:
     @contextmanager
     def draft(self) -> Iterator[Draft]:
         """Write tables that are published when the block ends, and discarded if it raises."""
-        draft = Draft(self)
+        record = OwnFolder(self.root / _DRAFTS, "draft")
+        draft = Draft(self, record.name)
         try:
             yield draft
         except Exception:
             for version in draft.versions.values():
                 version.remove()
             raise
+        record.mark(PUBLISHED)
         for name, version in draft.versions.items():
             version.mark(PUBLISHED)
             self._own_versions[name].append(version)
+        record.remove()
 
     def retire_own_versions(self, name: str, keep: int = 3) -> None:
         """Remove all but the newest versions that this object wrote, for jobs that never end."""
@@ -102,20 +110,27 @@ class TableStore:
         while len(versions) > keep:
             versions.pop(0).remove()
 
-    def next_version(self, name: str) -> OwnFolder:
+    def next_version(self, name: str, draft_name: str) -> OwnFolder:
         """A folder that sorts after every published version of the table."""
-        numbers = [int(version[1:].partition("-")[0]) for version in self._versions(name)]
-        return OwnFolder(self.root / name, f"v{max(numbers, default=0) + 1:09d}")
+        current = self._current_version(name)
+        number = int(current.name[1:].partition("-")[0]) if current else 0
+        return OwnFolder(self.root / name, f"v{number + 1:09d}-{draft_name}")
 
-    def _versions(self, name: str) -> list[str]:
-        return (self.root / name).children_marked(PUBLISHED)
+    def _current_version(self, name: str) -> Folder | None:
+        for version in reversed((self.root / name).children("v*")):
+            draft_name = version.partition("-")[2].rpartition("-")[0]
+            # In this order a marker is seen even while it moves from the draft to the version.
+            holders = (self.root / _DRAFTS / draft_name, self.root / name / version)
+            if any((holder / PUBLISHED).exists() for holder in holders):
+                return holders[-1]
+        return None
 
 
 class Draft:
     """Table versions that are written, and can be checked, but aren't yet visible to readers."""
 
-    def __init__(self, store: TableStore) -> None:
-        self._store = store
+    def __init__(self, store: TableStore, name: str) -> None:
+        self._store, self._name = store, name
         self.versions: dict[str, OwnFolder] = {}
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -126,7 +141,7 @@ class Draft:
         return stored.select(*rows.columns) if partition_by else stored
 
     def write_all(self, tables: Tables) -> dict[str, DataFrame]:
-        """Write tables side by side. They will be published in the order given."""
+        """Write tables side by side."""
         for name in tables:
             self.folder(name)
         stored = concurrently(self._store.spark, lambda item: self.write(*item), tables.items())
@@ -135,10 +150,18 @@ class Draft:
     def folder(self, name: str) -> Folder:
         """Where the table's new files go. A caller may fill it in another format."""
         if name not in self.versions:
-            self.versions[name] = self._store.next_version(name)
+            self.versions[name] = self._store.next_version(name, self._name)
         return self.versions[name]
 
 
 def output_store(spark: SparkSession, out_dir: str | None) -> TableStore:
     """Where a job writes. Without a folder it is a trial run, whose tables are temporary."""
     return TableStore(spark, out_dir or scratch_folder(spark, "output").path)
+
+
+def separate_store(source: TableStore, out_dir: str | None) -> TableStore:
+    """Like `output_store`, for a job that must leave its source folder as it is."""
+    store = output_store(source.spark, out_dir)
+    if out_dir and source.root.holds(store.root):
+        raise ValueError(f"{out_dir} must not be the source or lie within it")
+    return store

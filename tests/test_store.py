@@ -45,7 +45,7 @@ def test_nothing_is_published_when_one_write_fails(spark, out):
 
 def test_files_left_by_a_stopped_run_are_not_read(spark, out):
     out.write("numbers", spark.range(1))
-    spark.range(9).write.parquet(out.next_version("numbers").path)
+    spark.range(9).write.parquet(out.next_version("numbers", "draft-stopped").path)
     assert out.read("numbers").count() == 1
     out.write("numbers", spark.range(2))
     assert out.read("numbers").count() == 2
