@@ -38,6 +38,16 @@ def phonebook_key(text: Column | str) -> Column:
     return unicode_key(F.regexp_replace(text, "|".join(map(_umlaut_pattern, "aou")), "$0e"))
 
 
+# The key of each collation that a column may declare.
+COLLATIONS = {
+    "unicode": unicode_key,
+    "general": general_key,
+    "phonebook": phonebook_key,
+    "case_sensitive": case_sensitive_key,
+    "binary": F.col,
+}
+
+
 @cache
 def _umlaut_pattern(vowel: str) -> str:
     """A pattern for every spelling that NFC normalisation would turn into the vowel's umlaut.

@@ -4,7 +4,9 @@ A batch is first reduced to one row per key and stored. The planner then knows i
 a small batch is broadcast, and of the table that it changes at most the keys are shuffled.
 """
 
+import re
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from tablewarden.operators.dedup import first_per_key, last_per_key
 from tablewarden.operators.joins import flag_listed, lookup
 from tablewarden.operators.ordering import Order, with_position, with_previous
 from tablewarden.schema import codes
-from tablewarden.schema.model import Rule, Table
+from tablewarden.schema.model import Field, Rule, Table, not_null, within_lengths
 from tablewarden.sources.scratch import materialize
 
 
@@ -189,21 +191,33 @@ def with_not_in(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     )
 
 
-def alter_column(rows: DataFrame, column: str, new_type: str, rules: Sequence[Rule]) -> DataFrame:
-    """Rewrite a column in a new type, keeping `old_value`, and give each row a `verdict`.
+def alter_column(rows: DataFrame, field: Field, rules: Sequence[Rule] = ()) -> DataFrame:
+    """Rewrite a column under a new declaration, which its metadata then carries into storage.
 
-    A value that doesn't come back unchanged from the new type `does_not_fit` and becomes null.
-    Of the others, one that now breaks a rule is `breaks_check`, and the rest are `ok`.
+    Each row keeps its `old_value`, and gets a `verdict` and an `error_code`. A value `does_not_fit`
+    and becomes null if it is a forbidden null, is too long, or doesn't come back unchanged from the
+    new type. Of the others, one that now breaks a rule is `breaks_check`, and the rest are `ok`.
     """
-    converted = f"try_cast({column} AS {new_type})"
-    fits = f"try_cast({converted} AS {dict(rows.dtypes)[column]}) <=> {column}"
+    if bounded := re.fullmatch(r"(?:var)?char\((\d+)\)", field.type, re.IGNORECASE):
+        field = replace(field, type="string", max_length=int(bounded[1]))
+    column, converted = field.name, f"try_cast({field.name} AS {field.type})"
+    changes = f"NOT (try_cast({converted} AS {dict(rows.dtypes)[column]}) <=> {column})"
+    misfits = [within_lengths("too_long", [field]), Rule("changed", changes, codes.OUT_OF_RANGE)]
+    misfit = first_error_code([not_null("null", column), *misfits] if field.required else misfits)
+
+    broken = first_error_code(rules)
     verdict = f"""CASE
-        WHEN {column} IS NULL AND old_value IS NOT NULL THEN 'does_not_fit'
-        WHEN {first_error_code(rules)} IS NOT NULL THEN 'breaks_check'
+        WHEN error_code IS NOT NULL THEN 'does_not_fit'
+        WHEN {broken} IS NOT NULL THEN 'breaks_check'
         ELSE 'ok' END"""
-    return rows.withColumns(
-        {"old_value": F.col(column), column: F.expr(f"if({fits}, {converted}, NULL)")}
-    ).withColumn("verdict", F.expr(verdict))
+    declared = {name: getattr(field, name) for name in ("required", "max_length", "collation")}
+    return (
+        rows.withColumns({"old_value": F.col(column), "error_code": F.expr(misfit)})
+        .withColumn(column, F.expr(f"if(error_code IS NULL, {converted}, NULL)"))
+        .withMetadata(column, {key: value for key, value in declared.items() if value is not None})
+        .withColumn("verdict", F.expr(verdict))
+        .withColumn("error_code", F.expr(f"coalesce(error_code, {broken})"))
+    )
 
 
 def apply_changes(snapshot: DataFrame, changes: DataFrame, table: Table) -> DataFrame:

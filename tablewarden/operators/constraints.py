@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewarden.errors import VerificationError
 from tablewarden.frames import Tables, union_all
-from tablewarden.operators.dedup import absent_from
+from tablewarden.operators.dedup import absent_from, comparable
 from tablewarden.operators.joins import flag_listed, lookup
 from tablewarden.schema import codes
 from tablewarden.schema.model import ForeignKey, Rule, Table
@@ -65,14 +66,16 @@ def with_violations(
 ) -> DataFrame:
     """Add `violations`, an array of every `rule_name` and `error_code` that a row breaks.
 
-    With `check_key`, each row whose key stands on several rows also breaks `repeated_id`.
+    With `check_key`, each row whose key stands on several rows also breaks `repeated_id`, and
+    likewise `repeated_<columns>` for a unique key.
     """
     flagged = flag_dangling(rows, table.foreign_keys, parents)
     rules = [*table.rules, *foreign_key_rules(table)]
-    if check_key:
-        conflicts = key_conflicts(rows, table.key).select(*table.key, "breaks_unique")
-        flagged = lookup(flagged, materialize(conflicts), table.key, keys_from=rows)
-        rules.append(Rule("repeated_id", "breaks_unique", codes.DUPLICATE_KEY))
+    keys = {"repeated_id": table.key} | {f"repeated_{'_'.join(key)}": key for key in table.unique}
+    for name, key in keys.items() if check_key else ():
+        repeated = materialize(_repeated_spellings(rows, key).withColumn(name, F.lit(True)))
+        flagged = lookup(flagged, repeated, key, keys_from=rows)
+        rules.append(Rule(name, name, codes.DUPLICATE_KEY))
     broken = [
         f"if({rule.broken_when},"
         f" array(struct('{rule.name}' AS rule_name, {rule.code} AS error_code)), array())"
@@ -83,6 +86,16 @@ def with_violations(
     return flagged.selectExpr(*rows.columns, f"{listed} AS violations")
 
 
+def verify_constraints(tables: Tables, declared: Sequence[Table]) -> None:
+    """Raise `VerificationError` unless the tables keep every declared key, reference and rule."""
+    violations = union_all(
+        list_violations(with_violations(tables[table.name], table, tables, check_key=True), table)
+        for table in declared
+    )
+    if broken := violations.selectExpr("table_name || '.' || rule_name").distinct().collect():
+        raise VerificationError(f"The tables break {', '.join(sorted(name for name, in broken))}")
+
+
 def list_violations(judged: DataFrame, table: Table) -> DataFrame:
     """One row of `table_name`, `record_id`, `rule_name` and `error_code` per violation."""
     return judged.selectExpr(
@@ -105,11 +118,15 @@ def key_conflicts(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values that keep `key` from being a primary key: those with a null, and repeats.
 
     `breaks_unique` says whether a unique index, which allows nulls, would refuse them as well.
+    Text compares under its collation, and is shown in the smallest of its spellings.
     """
     has_null = " OR ".join(f"{name} IS NULL" for name in key)
+    texts = [name for name, kind in rows.dtypes if name in key and kind == "string"]
+    compared = (column.alias(f"_{name}") for name, column in zip(key, comparable(rows, key)))
     return (
-        rows.groupBy(*key)
-        .agg(F.count("*").alias("row_count"))
+        rows.groupBy(*compared)
+        .agg(*(F.min(name).alias(name) for name in texts), F.count("*").alias("row_count"))
+        .selectExpr(*(name if name in texts else f"_{name} AS {name}" for name in key), "row_count")
         .where(f"row_count > 1 OR {has_null}")
         .selectExpr(
             "*",
@@ -152,3 +169,13 @@ def schema_differences(actual: StructType, table: Table) -> list[str]:
         for name in {**declared, **found}
         if declared.get(name) != found.get(name)
     ]
+
+
+def _repeated_spellings(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each exact value of a key that compares equal to that of another row."""
+    conflicts = key_conflicts(rows, key).where("breaks_unique").select(*key)
+    if all(kind != "string" for _, kind in conflicts.dtypes):
+        return conflicts
+    compared = F.struct(*comparable(rows, key)).alias("_compared")
+    spellings = rows.select(*key).distinct().select("*", compared)
+    return spellings.join(conflicts.select(compared), "_compared").select(*key)

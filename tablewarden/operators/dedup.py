@@ -8,10 +8,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
-from tablewarden.functions.collation import unicode_key
+from tablewarden.functions.collation import COLLATIONS
 from tablewarden.operators.joins import lookup
 from tablewarden.operators.ordering import Order, with_rank
+from tablewarden.schema.model import Field
 from tablewarden.sources.scratch import materialize
 
 
@@ -26,9 +28,28 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str, *extra: Column
 
 
 def comparable(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
-    """The columns as the database compares them: text under the default collation."""
-    types = dict(rows.dtypes)
-    return [unicode_key(name) if types[name] == "string" else F.col(name) for name in columns]
+    """The columns as the database compares them: text under its stored or the default collation."""
+
+    def compared(field: StructField) -> Column:
+        if field.dataType != StringType():
+            return F.col(field.name)
+        return COLLATIONS[field.metadata.get("collation", Field.collation)](field.name)
+
+    return [compared(rows.schema[name]) for name in columns]
+
+
+def with_class(rows: DataFrame, column: str) -> DataFrame:
+    """Add how many `equal_rows` have a text that compares equal, and their smallest `spelling`.
+
+    Both are null for a null text. Only distinct spellings are collated.
+    """
+    counted = rows.dropna(subset=column).groupBy(column).count()
+    spellings = counted.withColumn("_key", *comparable(rows, [column]))
+    classes = spellings.groupBy("_key").agg(
+        F.sum("count").alias("equal_rows"), F.min(column).alias("spelling")
+    )
+    known = spellings.join(classes, "_key").select(column, "equal_rows", "spelling")
+    return lookup(rows, materialize(known), column)
 
 
 def repeats(rows: DataFrame, columns: Sequence[str], *extra: Column) -> DataFrame:
@@ -44,8 +65,9 @@ def repeats(rows: DataFrame, columns: Sequence[str], *extra: Column) -> DataFram
         null_safe_key = F.struct(*exact).alias("_exact")
         suspects = materialize(repeats(rows, exact).select(null_safe_key))
         rows = lookup(rows.select("*", null_safe_key), suspects, "_exact", "left_semi")
+    collated = (key.alias(f"_{name}") for name, key in zip(texts, comparable(rows, texts)))
     return (
-        rows.groupBy(*exact, *(unicode_key(name).alias(f"_{name}") for name in texts))
+        rows.groupBy(*exact, *collated)
         .agg(*(F.min(name).alias(name) for name in texts), F.count("*").alias("row_count"), *extra)
         .where("row_count > 1")
         .drop(*(f"_{name}" for name in texts))

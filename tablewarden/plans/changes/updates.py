@@ -17,6 +17,7 @@ from tablewarden.schema.hostel import (
     STAY_ORDER,
 )
 from tablewarden.schema.logs import CHANGE_LOG
+from tablewarden.schema.model import Field
 from tablewarden.sources.store import TableStore, output_store
 
 
@@ -91,14 +92,14 @@ def discount_column_narrowing(
 ) -> DataFrame:
     """Rewrite the lines with a narrower discount column, without clipping or rounding a value.
 
-    Lines that don't fit or that break the discount rule go to `booking_lines_quarantine`.
+    Lines that don't fit or that break the discount rule go to `discount_quarantine`.
     """
     lines = TableStore(spark, data_dir).read(BOOKING_LINES)
-    altered = alter_column(lines, "discount_pct", new_type, [DISCOUNT_RANGE])
+    altered = alter_column(lines, Field("discount_pct", new_type), [DISCOUNT_RANGE])
     output_store(spark, out_dir).write_all(
         {
             BOOKING_LINES.name: altered.where("verdict = 'ok'").select(*BOOKING_LINES.columns),
-            f"{BOOKING_LINES.name}_quarantine": altered.where("verdict != 'ok'"),
+            "discount_quarantine": altered.where("verdict != 'ok'"),
         }
     )
     return altered.select("line_id", "discount_pct", "verdict")

@@ -4,6 +4,7 @@ NULL_VALUE = 1048
 DUPLICATE_KEY = 1062
 TABLE_DENIED = 1142
 COLUMN_DENIED = 1143
+OUT_OF_RANGE = 1264
 TOO_LONG = 1406
 PARENT_IN_USE = 1451
 UNKNOWN_PARENT = 1452

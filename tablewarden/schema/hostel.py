@@ -109,6 +109,7 @@ BOOKING_LINES = Table(
     first_id=4055,
 )
 
+# `seq` is the statement that caused the entry, so that running it again adds no second one.
 AUDIT_LOG = Table(
     "audit_log",
     (
@@ -119,6 +120,7 @@ AUDIT_LOG = Table(
         Field("old_value", "string"),
         Field("new_value", "string"),
         Field("changed_at", "timestamp_ntz", required=True),
+        Field("seq", "bigint"),
     ),
     key=("log_id",),
 )

@@ -1,7 +1,23 @@
 """Deliveries and logs: what arrives from outside, and the account table that one of them feeds."""
 
+from dataclasses import replace
+
+from tablewarden.schema.hostel import BOOKING_LINES, GUESTS
 from tablewarden.schema.model import Field, Table
 
+# One row per whole file, as it was sent.
+DELIVERED_FILES = Table(
+    "delivered_files",
+    (
+        Field("file_id", "bigint", required=True),
+        Field("delivery_no", "int", required=True),
+        Field("target_table", "string", required=True),
+        Field("file_name", "string", required=True),
+        Field("content", "binary"),
+    ),
+    key=("file_id",),
+)
+
 # One row per line of a delivered file. `raw_id` is the order of delivery, and line 1 is the
 # header. Files in a legacy encoding fill `line_bytes` instead of `line_text`.
 IMPORT_LINES = Table(
@@ -17,17 +33,21 @@ IMPORT_LINES = Table(
     key=("raw_id",),
 )
 
+_STATEMENT = (
+    Field("seq", "bigint", required=True),
+    Field("txn_id", "bigint", required=True),
+    Field("outcome", "string"),
+    Field("logged_at", "timestamp_ntz", required=True),
+    Field("received_at", "timestamp_ntz", required=True),
+    Field("target_table", "string", required=True),
+    Field("op", "string", required=True),
+)
+
 # Row changes sent to the hostel database. A row may be delivered more than once.
 CHANGE_LOG = Table(
     "change_log",
     (
-        Field("seq", "bigint", required=True),
-        Field("txn_id", "bigint", required=True),
-        Field("outcome", "string"),
-        Field("logged_at", "timestamp_ntz", required=True),
-        Field("received_at", "timestamp_ntz", required=True),
-        Field("target_table", "string", required=True),
-        Field("op", "string", required=True),
+        *_STATEMENT,
         Field("booking_id", "bigint"),
         Field("guest_id", "bigint"),
         Field("arrival", "timestamp_ntz"),
@@ -43,6 +63,16 @@ CHANGE_LOG = Table(
     key=("seq",),
 )
 
+# The front desk's changes to guests and lines. It counts `seq` on the same scale as the change log.
+DESK_LOG = Table(
+    "desk_log",
+    (
+        *_STATEMENT,
+        *dict.fromkeys(Field(f.name, f.type) for f in (*GUESTS.fields, *BOOKING_LINES.fields)),
+    ),
+    key=("seq",),
+)
+
 # Upserts of money accounts and transfers between them. A row may be delivered more than once.
 ACCOUNT_ENTRIES = Table(
     "account_entries",
@@ -88,3 +118,6 @@ ACCESS_LOG = Table(
     ),
     key=("seq",),
 )
+
+# What followed the access log. Its `seq` starts anew, and its objects include views and routines.
+ACCESS_EVENTS = replace(ACCESS_LOG, name="access_events")

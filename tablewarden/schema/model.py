@@ -16,7 +16,10 @@ from tablewarden.schema import codes
 
 @dataclass(frozen=True)
 class Field:
-    """A column. `type` and `default` are Spark SQL; `secret` keeps it out of quarantines."""
+    """A column. `type` and `default` are Spark SQL; `secret` keeps it out of quarantines.
+
+    Text compares under its `collation`: unicode, general, phonebook, case_sensitive or binary.
+    """
 
     name: str
     type: str
@@ -24,6 +27,7 @@ class Field:
     max_length: int | None = None
     default: str = "NULL"
     secret: bool = False
+    collation: str = "unicode"
 
 
 @dataclass(frozen=True)
@@ -64,7 +68,7 @@ class Table:
     """A table.
 
     `first_id` is the lowest id that automatic numbering hands out. Unless `key_holds`, the key is
-    only a goal: stored rows may lack it or share it.
+    only a goal: stored rows may lack it or share it. Each `unique` key also allows nulls.
     """
 
     name: str
@@ -74,10 +78,11 @@ class Table:
     rules: tuple[Rule, ...] = ()
     first_id: int = 1
     key_holds: bool = True
+    unique: tuple[tuple[str, ...], ...] = ()
 
     def __post_init__(self) -> None:
         named = {*self.key, *(foreign_key.column for foreign_key in self.foreign_keys)}
-        if unknown := named - set(self.columns):
+        if unknown := named.union(*self.unique) - set(self.columns):
             raise ValueError(f"{self.name} has no column {', '.join(sorted(unknown))}")
 
     @property
@@ -117,13 +122,18 @@ class Table:
         return [link for link in self.foreign_keys if link.parent.name in table_names]
 
     def describe_keys(self) -> list[str]:
-        """The primary and foreign keys as SQL clauses."""
-        return [f"PRIMARY KEY ({', '.join(self.key)})"] + [
+        """The primary, unique and foreign keys as SQL clauses."""
+        unique = (f"UNIQUE ({', '.join(columns)})" for columns in self.unique)
+        return [f"PRIMARY KEY ({', '.join(self.key)})", *unique] + [
             f"FOREIGN KEY ({link.column}) REFERENCES {link.parent.name} ({link.parent.id})"
             f" ON DELETE {link.on_delete.value.upper()}"
             for link in self.foreign_keys
         ]
 
+    def describe_rules(self) -> list[str]:
+        """The rules as SQL clauses."""
+        return [f"CONSTRAINT {rule.name} CHECK (NOT ({rule.broken_when}))" for rule in self.rules]
+
 
 def not_null(name: str, *columns: str) -> Rule:
     """A rule that every one of the columns is filled."""

@@ -11,12 +11,14 @@ from tablewarden.sources.store import TableStore
 
 MANIFEST = "manifest"
 
-_DECLARATION = "table_name string, columns string, declared_keys array<string>"
+_DECLARATION = (
+    "table_name string, columns string, declared_keys array<string>, declared_rules array<string>"
+)
 _MANIFEST_SCHEMA = f"table_no int, {_DECLARATION}, version string, row_count bigint"
 
 
 def declarations(spark: SparkSession, tables: Iterable[Table]) -> DataFrame:
-    """The columns, types and keys of tables as rows, to be stored beside their data."""
+    """The columns, types, keys and rules of tables as rows, to be stored beside their data."""
     return literal_rows(spark, [_declaration(table) for table in tables], _DECLARATION).coalesce(1)
 
 
@@ -63,8 +65,8 @@ def open_backup(backup: TableStore) -> dict[str, DataFrame]:
     return tables
 
 
-def _declaration(table: Table) -> tuple[str, str, list[str]]:
-    return table.name, table.ddl, table.describe_keys()
+def _declaration(table: Table) -> tuple[str, str, list[str], list[str]]:
+    return table.name, table.ddl, table.describe_keys(), table.describe_rules()
 
 
 def _count(tables: Tables) -> dict[str, int]:

@@ -10,7 +10,7 @@ from decimal import Decimal
 from random import Random
 
 from tablewarden.schema.hostel import GUESTS, HOSTEL
-from tablewarden.schema.logs import ACCESS_LOG, ACCOUNT_ENTRIES, CHANGE_LOG
+from tablewarden.schema.logs import ACCESS_LOG, ACCOUNT_ENTRIES, CHANGE_LOG, DESK_LOG
 from tablewarden.schema.model import Field, Table
 from tablewarden.schema.registry import REGISTRY
 
@@ -119,6 +119,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         "account_entries": _with_copies(random, entries),
         "access_log": [_row(random, ACCESS_LOG, seq=seq) for seq in range(400)],
         "lineitem": [(random.randrange(9), random.choice([None, *range(6)])) for _ in range(50)],
+        "desk_log": _with_copies(random, _desk_log(random)),
+        "access_events": [_access_event(random, seq) for seq in range(300)],
     }
 
 
@@ -159,6 +161,28 @@ def _change_log(random: Random) -> list[dict]:
     ]
 
 
+def _desk_log(random: Random) -> list[dict]:
+    """Mostly sound amounts, and few line ids, so that many statements apply to the same lines."""
+    return [
+        _row(
+            random,
+            DESK_LOG,
+            seq=4 * number - 50,
+            target_table=random.choice(["booking_lines"] * 7 + ["guests", "bookings"]),
+            op=random.choice(["insert", "insert", "update", "update", "delete", "rekey"]),
+            line_id=random.choice([None, *range(60)]),
+            discount_pct=random.choice([None, *_decimals("0 0 0 0 0 0 0 50 100 100.01")]),
+        )
+        for number in range(1700)
+    ]
+
+
+def _access_event(random: Random, seq: int) -> dict:
+    objects = ["booking_overview", "top_services", "month_detail", "booking_net", "*", None]
+    privilege, name = random.choice(["SELECT", "EXECUTE", "ALL", "DROP"]), random.choice(objects)
+    return _row(random, ACCESS_LOG, seq=seq, object_name=name, privilege=privilege)
+
+
 def _import_lines(random: Random) -> list[tuple]:
     lines = []
     targets = [(table.name, table) for table in (*HOSTEL, *REGISTRY)] + [("legacy_guests", GUESTS)]

@@ -8,15 +8,18 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from tablewarden.schema import logs
 from tablewarden.schema.hostel import HOSTEL
-from tablewarden.schema.logs import ACCESS_LOG, ACCOUNT_ENTRIES, CHANGE_LOG, IMPORT_LINES
 from tablewarden.schema.model import Field, Table
 from tablewarden.schema.registry import REGISTRY
 
 Rows = Sequence[tuple | dict]
 
 LINEITEM = Table("lineitem", (Field("l_orderkey", "bigint"), Field("l_linenumber", "int")), key=())
-TABLES = (*HOSTEL, *REGISTRY, IMPORT_LINES, CHANGE_LOG, ACCOUNT_ENTRIES, ACCESS_LOG, LINEITEM)
+TABLES = (
+    *(*HOSTEL, *REGISTRY, LINEITEM, logs.DELIVERED_FILES, logs.IMPORT_LINES, logs.ACCOUNT_ENTRIES),
+    *(logs.CHANGE_LOG, logs.DESK_LOG, logs.ACCESS_LOG, logs.ACCESS_EVENTS),
+)
 NOON = datetime(2026, 6, 1, 12)
 
 _ARROW_TYPES = {
