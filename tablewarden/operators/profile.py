@@ -33,15 +33,6 @@ def exact_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _per_column(frequencies, columns, measures)
 
 
-def unique_profile(rows: DataFrame, column: str) -> DataFrame:
-    """What `exact_profile` gives for a column whose values are known not to repeat.
-
-    Grouping by such a column would shuffle every row for nothing.
-    """
-    measures = [f"count({column}) AS distinct_count", f"least(count({column}), 1) AS top_count"]
-    return _per_column(rows, [column], lambda name: [*_fill_counts(name), *measures])
-
-
 def estimated_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`row_count`, `null_count` and `distinct_estimate`. Only sketches are shuffled."""
 

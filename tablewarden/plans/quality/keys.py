@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.frames import union_all
 from tablewarden.operators.constraints import key_conflicts
-from tablewarden.operators.profile import estimated_profile, exact_profile, unique_profile
+from tablewarden.operators.profile import estimated_profile, exact_profile
 from tablewarden.schema.hostel import BOOKING_LINES, BOOKINGS
 from tablewarden.schema.registry import ADDRESSES, PERSONS
 from tablewarden.sources.store import TableStore
@@ -26,8 +26,7 @@ def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     db = TableStore(spark, data_dir)
     profiles = []
     for table in (BOOKINGS, BOOKING_LINES):
-        rows = db.read(table)
-        profile = unique_profile(rows, table.id).union(exact_profile(rows, LOOKUP_COLUMNS[table]))
+        profile = exact_profile(db.read(table), [table.id, *LOOKUP_COLUMNS[table]])
         profiles.append(profile.selectExpr(f"'{table.name}' AS table_name", "*"))
     selectivity = F.try_divide("distinct_count", "row_count")
     return union_all(profiles).withColumn("selectivity", selectivity)
