@@ -9,6 +9,7 @@ from tablewarden.operators.ordering import top
 from tablewarden.plans.changes.log import statements
 from tablewarden.schema.hostel import AUDIT_LOG, STAFF
 from tablewarden.schema.logs import CHANGE_LOG
+from tablewarden.sources.scratch import materialize
 from tablewarden.sources.store import TableStore, output_store
 
 
@@ -28,6 +29,12 @@ def audit_entries(updates: DataFrame) -> DataFrame:
     )
 
 
+def unlogged(entries: DataFrame, logged: DataFrame, order: str) -> DataFrame:
+    """The entries whose statement isn't in the audit table yet, numbered on from its last one."""
+    numbered = assign_ids(entries.join(logged, "seq", "left_anti"), logged, AUDIT_LOG, [order])
+    return numbered.select(*AUDIT_LOG.columns)
+
+
 def recent_audit_entries(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """The latest password changes in the change log."""
     updates = statements(TableStore(spark, data_dir).read(CHANGE_LOG), STAFF, "update")
@@ -40,7 +47,7 @@ def secret_audit_from_snapshots(
     """Append to `audit_log` an entry for each secret that differs after the logged updates.
 
     Only the states before and after are compared, so a secret that was changed back gives no
-    entry. Entries that are there already aren't added again. Returns the audit table.
+    entry. A statement that is logged already isn't added again. Returns this batch's entries.
     """
     db, out = TableStore(spark, data_dir), output_store(spark, out_dir)
     updates = statements(db.read(CHANGE_LOG), STAFF, "update")
@@ -48,9 +55,6 @@ def secret_audit_from_snapshots(
     after = last_per_key(new_secrets, STAFF.key, "seq")
     before = db.read(STAFF).selectExpr("staff_id", "secret_value AS old_secret")
 
-    logged = out.read_or_empty(AUDIT_LOG)
-    entries = audit_entries(before.join(after, "staff_id"))
-    unlogged = entries.join(logged, ["record_id", "changed_at"], "left_anti")
-    numbered = assign_ids(unlogged, logged, AUDIT_LOG, ["record_id"])
-    out.append(AUDIT_LOG.name, numbered.select(*AUDIT_LOG.columns))
-    return out.read(AUDIT_LOG)
+    entries = materialize(audit_entries(before.join(after, "staff_id")))
+    out.append(AUDIT_LOG.name, unlogged(entries, out.read_or_empty(AUDIT_LOG), "record_id"))
+    return out.read(AUDIT_LOG).join(entries, "seq", "left_semi").drop("seq")

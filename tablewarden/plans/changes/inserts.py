@@ -86,7 +86,7 @@ def guests_insert_ignore(
 ) -> DataFrame:
     """Add the delivered guests whose id is new, each from its first line.
 
-    Also writes `rejected_lines`, and `insert_report` with the lines added and ignored.
+    Also writes `guest_insert_rejects`, and `insert_report` with the lines added and ignored.
     """
     db = TableStore(spark, data_dir)
     guests, batch = db.read(GUESTS), Batch.delivered(db, GUESTS)
@@ -100,7 +100,7 @@ def guests_insert_ignore(
     output_store(spark, out_dir).write_all(
         {
             GUESTS.name: merged.drop("inserted"),
-            "rejected_lines": batch.malformed,
+            "guest_insert_rejects": batch.malformed,
             "insert_report": report,
         }
     )
@@ -119,7 +119,7 @@ def guests_upsert(
     batch = Batch.delivered(db, GUESTS)
     merged = upsert(db.read(GUESTS), batch.rows, GUESTS, "raw_id", overwrite)
     output_store(spark, out_dir).write_all(
-        {GUESTS.name: merged.drop("effect"), "rejected_lines": batch.malformed}
+        {GUESTS.name: merged.drop("effect"), "guest_upsert_rejects": batch.malformed}
     )
     return merged
 
@@ -129,7 +129,8 @@ def persons_checked_insert(
 ) -> DataFrame:
     """Insert the delivered persons under the registry's rules, and give each line its verdict.
 
-    Refused rows go to `refused_persons` with their error code, malformed ones to `rejected_lines`.
+    Refused rows go to `refused_persons` with their error code, and malformed lines to
+    `person_insert_rejects`.
     """
     db = TableStore(spark, data_dir)
     tables, batch = db.read_all(REGISTRY), Batch.delivered(db, PERSONS)
@@ -140,7 +141,7 @@ def persons_checked_insert(
         {
             PERSONS.name: extended.drop("inserted"),
             "refused_persons": judged.where("error_code IS NOT NULL"),
-            "rejected_lines": batch.malformed,
+            "person_insert_rejects": batch.malformed,
         }
     )
     return judged.selectExpr("raw_id", "person_id", "error_code IS NULL AS accepted", "error_code")

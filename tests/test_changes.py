@@ -1,5 +1,6 @@
 """What inserts, updates and deletes write, and that repeating them is harmless."""
 
+import shutil
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -10,9 +11,10 @@ from tablewarden.frames import literal_rows
 from tablewarden.operators.changes import alter_column, update
 from tablewarden.operators.referential import delete_related
 from tablewarden.plans.changes import audit, deletes, inserts, recovery, updates
-from tablewarden.schema.hostel import BOOKING_LINES, BOOKINGS, GUESTS, SERVICES, STAFF
+from tablewarden.schema.hostel import BOOKING_LINES, BOOKINGS, GUESTS, HOSTEL, SERVICES, STAFF
 from tablewarden.schema.model import Field, ForeignKey, OnDelete, Table
 from tablewarden.schema.registry import ADDRESSES, PERSONS
+from tablewarden.sources.folder import Folder
 from tablewarden.sources.store import TableStore
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_rows, bag
@@ -65,7 +67,7 @@ def test_an_assignment_cannot_fail_on_a_row_that_does_not_match(spark):
 
 def test_a_value_is_never_rounded_to_fit_a_new_type(spark):
     rows = literal_rows(spark, [(Decimal("1.50"),), (Decimal("1.55"),), (None,)], "x decimal(5,2)")
-    altered = alter_column(rows, "x", "decimal(5,1)", []).select("x", "verdict")
+    altered = alter_column(rows, Field("x", "decimal(5,1)")).select("x", "verdict")
     assert_rows(altered, [(Decimal("1.5"), "ok"), (None, "does_not_fit"), (None, "ok")])
 
 
@@ -110,8 +112,8 @@ def test_clashing_bookings_are_quarantined_with_their_lines(spark, database, out
     assert_rows(out.read(BOOKINGS).select("booking_id"), [(5,), (3,)])
     lines = out.read(BOOKING_LINES)
     assert_rows(lines.select("line_id", "booking_id"), [(10, 5), (30, 3), (40, 4)])
-    assert_rows(out.read("bookings_quarantine").select("old_id", "booking_id"), [(2, 3)])
-    assert_rows(out.read("booking_lines_quarantine").select("line_id"), [(20,)])
+    assert_rows(out.read("bookings_clashing").select("old_id", "booking_id"), [(2, 3)])
+    assert_rows(out.read("booking_lines_clashing").select("line_id"), [(20,)])
 
 
 def test_refused_transactions_are_listed_with_their_first_fault(spark, database, out):
@@ -144,7 +146,7 @@ def test_insert_report_counts_added_and_ignored_lines(spark, database, out):
     lines = delivery(guests=[f"{guest_id};;;;;;;;;;" for guest_id in (1, 2, 2)] + ["cut"])
     inserts.guests_insert_ignore(spark, database(guests=[(1,)], import_lines=lines), out.root.path)
     assert_rows(out.read("insert_report"), [(1, 2)])
-    assert_rows(out.read("rejected_lines").select("line_text"), [("cut",)])
+    assert_rows(out.read("guest_insert_rejects").select("line_text"), [("cut",)])
 
 
 def test_the_clock_defaults_to_the_start_of_the_run(spark, database):
@@ -153,14 +155,66 @@ def test_the_clock_defaults_to_the_start_of_the_run(spark, database):
     assert stamped.deactivated_on == stamped.updated_at.date()
 
 
-def test_audit_entries_are_appended_once_and_numbered_on(spark, database, out):
-    def updated_at(moment):
-        log = [change(1, "staff", "update", staff_id=1, new_secret="OLD", logged_at=moment)]
-        return database(staff=[ANN], change_log=log)
+def test_each_batch_returns_its_own_audit_entries_and_adds_them_once(spark, database, out):
+    for seq in (1, 1, 2):
+        log = [change(seq, "staff", "update", staff_id=1, new_secret=f"new {seq}")]
+        data_dir = database(staff=[ANN], change_log=log)
+        entries = audit.secret_audit_from_snapshots(spark, data_dir, out.root.path)
+        assert_rows(entries, [(seq, "staff", 1, "PASSWORD_CHANGED", None, None, NOON)])
+    assert_rows(out.read("audit_log").select("log_id", "seq"), [(1, 1), (2, 2)])
 
-    later = NOON + timedelta(days=1)
-    for moment in (NOON, NOON, later):
-        entries = audit.secret_audit_from_snapshots(spark, updated_at(moment), out.root.path)
 
-    entry = ("staff", 1, "PASSWORD_CHANGED", None, None)
-    assert_rows(entries, [(1, *entry, NOON), (2, *entry, later)])
+@pytest.mark.parametrize(
+    "job",
+    [deletes.booking_delete_cascade, deletes.parent_delete_set_null, deletes.booking_rekey_cascade],
+)
+def test_a_stop_at_any_step_of_publishing_is_mended_by_a_rerun(spark, database, monkeypatch, job):
+    tables = {
+        "guests": [(9,)],
+        "bookings": [(1, 9), (2, 9), (3, 9)],
+        "booking_lines": [line(10, 1), line(20, 2), line(30, 3)],
+        "change_log": [
+            change(1, "bookings", "delete", booking_id=1),
+            change(2, "guests", "delete", guest_id=9),
+            change(3, "bookings", "rekey", booking_id=3, new_booking_id=4),
+            change(4, "bookings", "rekey", booking_id=2, new_booking_id=3),
+        ],
+    }
+
+    def contents(data_dir):
+        return [bag(rows) for rows in TableStore(spark, data_dir).read_all(HOSTEL[2:]).values()]
+
+    # A copy of the folder just before each marker is what a stop at that step would leave.
+    data_dir, stops, mark = database(**tables), [], Folder.mark
+
+    def copy_then_mark(folder, marker):
+        stops.append(shutil.copytree(data_dir, f"{data_dir}-stop-{len(stops)}"))
+        mark(folder, marker)
+
+    before = contents(data_dir)
+    with monkeypatch.context() as patch:
+        patch.setattr(Folder, "mark", copy_then_mark)
+        job(spark, data_dir, data_dir)
+    after = contents(data_dir)
+
+    assert len(stops) > 2
+    assert before != after
+    for stopped in stops:
+        assert contents(stopped) in (before, after)
+        job(spark, stopped, stopped)
+        assert contents(stopped) == after
+
+
+def test_the_update_report_tells_matched_from_changed(spark, database, out):
+    bookings = [(1, None, NOON, None), (2, None, None, None), (3, None, NOON, NOON + timedelta(1))]
+    updates.departure_bulk_update(spark, database(bookings=bookings), out.root.path)
+    assert_rows(out.read("update_report"), [(2, 1)])
+
+
+def test_refused_persons_are_kept_with_their_error_code(spark, database, out):
+    sent = ["1,A,B,a@b.c,\r", "2,A,B,plain,\r", "3,A,B,a@b.c,8\r", "4,A,B,a@b.c,\r"]
+    data_dir = database(persons=[(1,)], import_lines=delivery(persons=sent))
+    inserts.persons_checked_insert(spark, data_dir, out.root.path)
+    refused = out.read("refused_persons").select("person_id", "error_code")
+    assert_rows(refused, [(1, 1062), (2, 4025), (3, 1452)])
+    assert_rows(out.read(PERSONS).select("person_id"), [(1,), (4,)])
