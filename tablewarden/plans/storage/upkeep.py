@@ -104,7 +104,8 @@ def purge_and_compact_bookings(
     bytes_left = (bytes_before or 0) * rows["after"] // max(rows["before"], 1)
 
     with output_store(spark, out_dir).draft() as draft:
-        stored = draft.write(BOOKINGS.name, compacted(remaining, bytes_left, file_bytes))
+        arranged = compacted(remaining, BOOKINGS.id, bytes_left, file_bytes)
+        stored = draft.write(BOOKINGS.name, arranged)
         files_after = data_files(draft.folder(BOOKINGS.name)).count()
         figures = [(rows["before"] - rows["after"], files_before, files_after)]
         schema = "rows_deleted bigint, files_before bigint, files_after bigint"

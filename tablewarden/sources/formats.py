@@ -1,33 +1,34 @@
-"""Writing a table in another storage format without changing a value."""
+"""Writing a table in another storage format without changing a value.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+CSV is written as any reader expects it: a text that needs it is enclosed in quotes, with inner
+quotes doubled and line breaks as they are. Null is a bare empty field, and empty text is `""`.
+"""
+
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.schema.model import Table
-from tablewarden.sources.delimited import NULL_TOKEN
+from tablewarden.sources.delimited import SEMICOLON
+from tablewarden.sources.text_files import write_lines
 
-# Spark's defaults trim text, confuse null with empty text and keep only milliseconds.
-_CSV_OPTIONS = {
-    "sep": ";",
-    "header": True,
-    "escape": '"',
-    "nullValue": NULL_TOKEN,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
-
-# In CSV these characters are percent-encoded. A record then stays on one line, which keeps the
-# files splittable, and no text can be mistaken for the null token. The percent sign comes first.
-_ENCODED = {char: f"%{ord(char):02X}" for char in '%\\"\r\n\0'}
+_TIMESTAMP = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
 
 def write_as(rows: DataFrame, table: Table, path: str, format_name: str) -> None:
-    """Write all rows to a new folder as `parquet`, `orc` or `csv`."""
-    if format_name == "csv":
-        _replace_in_texts(rows, table, _ENCODED).write.options(**_CSV_OPTIONS).csv(path)
-    else:
+    """Write all rows to a new folder as `parquet`, `orc` or `csv`.
+
+    A CSV file with line breaks in its records can't be split for reading. Each task writes a file
+    of its own, so a file is as bounded as a partition of `rows`.
+    """
+    if format_name != "csv":
         rows.write.format(format_name).save(path)
+        return
+    quoted = """'"' || replace({}, '"', '""') || '"'"""
+    fields = [(quoted if f.type == "string" else "string({})").format(f.name) for f in table.fields]
+    record = F.concat_ws(SEMICOLON.separator, *(F.expr(f"coalesce({text}, '')") for text in fields))
+    write_lines(rows.select(record.alias("line_text")), path, table)
 
 
 def read_as(spark: SparkSession, table: Table, path: str, format_name: str) -> DataFrame:
@@ -35,16 +36,14 @@ def read_as(spark: SparkSession, table: Table, path: str, format_name: str) -> D
     reader = spark.read.schema(table.ddl)
     if format_name != "csv":
         return reader.format(format_name).load(path)
-    decoded = {code: char for char, code in reversed(_ENCODED.items())}
-    rows = reader.options(**_CSV_OPTIONS).csv(path, mode="FAILFAST")
-    return _replace_in_texts(rows, table, decoded)
-
-
-def _replace_in_texts(rows: DataFrame, table: Table, replacements: dict[str, str]) -> DataFrame:
-    def replaced(name: str) -> Column:
-        text = F.col(name)
-        for old, new in replacements.items():
-            text = F.replace(text, F.lit(old), F.lit(new))
-        return text
-
-    return rows.withColumns({f.name: replaced(f.name) for f in table.fields if f.type == "string"})
+    # Spark reads a bare empty field as its null token, and any text equal to that token as null.
+    # With a token that no text can equal, only the bare field is.
+    return reader.options(
+        sep=SEMICOLON.separator,
+        lineSep=SEMICOLON.line_end,
+        escape='"',
+        header=True,
+        multiLine=True,
+        nullValue=uuid4().hex,
+        timestampNTZFormat=_TIMESTAMP,
+    ).csv(path, mode="FAILFAST")

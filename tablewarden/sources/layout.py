@@ -45,9 +45,15 @@ def among_keys_of(stored: DataFrame, partner: DataFrame, key: str) -> DataFrame:
     return stored.where(F.col(key).isin([value for value in keys if value is not None]))
 
 
-def compacted(rows: DataFrame, stored_bytes: int, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Merge small files into ones of about `file_bytes`, without a shuffle."""
-    return rows.coalesce(max(1, math.ceil(stored_bytes / file_bytes)))
+def compacted(
+    rows: DataFrame, key: str, stored_bytes: int, file_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Arrange rows in files of about `file_bytes`, each with a range of the unique `key`.
+
+    The shuffle keeps the scan before it at full width, however few files remain.
+    """
+    files = max(1, math.ceil(stored_bytes / file_bytes))
+    return rows.repartitionByRange(files, key).sortWithinPartitions(key)
 
 
 def data_files(folder: Folder) -> DataFrame:

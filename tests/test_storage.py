@@ -1,5 +1,6 @@
 """Backups, migration, formats and layout."""
 
+import csv
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import pairwise
 from pathlib import Path
@@ -151,3 +152,23 @@ def test_purge_merges_files_and_without_a_condition_empties_the_table(spark, tmp
     upkeep.purge_and_compact_bookings(spark, out.root.path, out.root.path)
     assert out.read(BOOKINGS.name).dtypes == left.dtypes
     assert out.read(BOOKINGS).isEmpty()
+
+
+def test_any_csv_reader_finds_the_same_texts_in_the_converted_copy(spark, awkward_dir, out):
+    upkeep.storage_format_convert(spark, awkward_dir, out.root.path)
+
+    found = {}
+    for path in Path(out.locate("booking_lines_csv").path).glob("part-*"):
+        with path.open(newline="", encoding="utf-8") as file:
+            records = csv.DictReader(file, delimiter=";")
+            found |= {int(row["line_id"]): row["service_text"] for row in records}
+    lines = read_table(awkward_dir, "booking_lines")
+    assert found == {row["line_id"]: row["service_text"] for row in lines}
+
+
+def test_no_spelling_of_the_source_is_taken_as_target_or_dump(spark, empty_dir, tmp_path):
+    (tmp_path / "link").symlink_to(empty_dir)
+    for path in (f"file://{empty_dir}", f"{empty_dir}/x/..", f"{empty_dir}/x", f"{tmp_path}/link"):
+        for option in ("out_dir", "dump_dir"):
+            with pytest.raises(ValueError, match="must not be the source"):
+                migration.database_migration(spark, empty_dir, **{option: path})
