@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # A SHA-256 digest in hex. Anything shorter can't be one.
 HASH_BYTES = 64
 
+# The column that marks rows whose secret a load has hashed already.
+HASHED_ON_LOAD = "hashed_on_load"
+
 
 def is_unhashed(secret: Column | str) -> Column:
     """Whether a secret is missing or too short to be a hash. Never null."""

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.frames import concurrently, union_all
+from tablewarden.functions.secrets import HASHED_ON_LOAD, hash_plaintext, is_plaintext
 from tablewarden.operators.dedup import first_per_key
 from tablewarden.schema.logs import IMPORT_LINES
-from tablewarden.schema.model import Table
+from tablewarden.schema.model import Rule, Table
 from tablewarden.schema.registry import REGISTRY
 from tablewarden.sources.delimited import COMMA_CRLF, SEMICOLON, Dialect, parse_lines
 from tablewarden.sources.folder import Folder
@@ -40,21 +43,31 @@ class Batch:
     parsed: DataFrame
 
     @classmethod
-    def from_lines(cls, lines: DataFrame, table: Table) -> Batch:
-        """Parse rows that have a `line_text`."""
-        # Only a malformed line keeps its text, and not even that if it may contain a password.
-        keep_text = "false" if any(field.secret for field in table.fields) else "reason IS NOT NULL"
+    def from_lines(cls, lines: DataFrame, table: Table, refuse: Sequence[Rule] = ()) -> Batch:
+        """Parse rows that have a `line_text`. A line that breaks a rule to `refuse` is malformed.
+
+        No plaintext secret is stored: it is hashed first, and its row is marked `hashed_on_load`.
+        """
         parsed = parse_lines(lines.drop("line_bytes"), table, dialect_of(table))
-        kept = parsed.withColumn("line_text", F.expr(f"if({keep_text}, line_text, NULL)"))
-        return cls(table, materialize(kept))
+        refusals = (F.when(F.expr(rule.broken_when), rule.name) for rule in refuse)
+        changes = {"reason": F.coalesce("reason", *refusals)}
+        # Only a malformed line keeps its text, and not even that if it may contain a password.
+        keeps_text = changes["reason"].isNotNull()
+        if secrets := [field.name for field in table.fields if field.secret]:
+            keeps_text = F.lit(False)
+            changes[HASHED_ON_LOAD] = reduce(or_, map(is_plaintext, secrets))
+            changes |= {name: hash_plaintext(name) for name in secrets}
+        changes["line_text"] = F.when(keeps_text, F.col("line_text"))
+        return cls(table, materialize(parsed.withColumns(changes)))
 
     @classmethod
-    def from_files(cls, folder: Folder, table: Table) -> Batch:
+    def from_files(cls, folder: Folder, table: Table, refuse: Sequence[Rule] = ()) -> Batch:
         """Parse a folder of UTF-8 files, skipping the header of each."""
-        parsed = read_lines(
-            folder.spark, folder.path, store=lambda lines: cls.from_lines(lines, table).parsed
-        )
-        return cls(table, parsed.where("line_no > 1"))
+
+        def store(lines: DataFrame) -> DataFrame:
+            return cls.from_lines(lines, table, refuse).parsed
+
+        return cls(table, read_lines(folder.spark, folder.path, store).where("line_no > 1"))
 
     @classmethod
     def delivered(cls, db: TableStore, table: Table) -> Batch:
@@ -73,7 +86,7 @@ class Batch:
 
     def first_rows(self) -> DataFrame:
         """The table that a load under its primary key gives: the first row for each id."""
-        rows = self.rows.select(*self.table.columns, "raw_id")
+        rows = self.rows.drop("file_name", "target_table", "line_no")
         return first_per_key(rows, self.table.key, "raw_id").drop("raw_id")
 
 

@@ -1,7 +1,7 @@
 """Jobs that read or write folders of text files.
 
 A load reads a table's files from `<files_dir>/<table>`. Without `files_dir`, it first unpacks them
-from `import_lines` into the output, where the quarantine's file names and line numbers point.
+from `import_lines` into the output. Either way, rejects name the sender's file and line.
 """
 
 from collections.abc import Sequence
@@ -12,41 +12,21 @@ from pyspark.sql import functions as F
 from tablewarden.errors import VerificationError
 from tablewarden.frames import concurrently, row_counts, union_all
 from tablewarden.operators.changes import with_defaults
-from tablewarden.operators.ordering import with_position
+from tablewarden.operators.joins import lookup
 from tablewarden.plans.loading.batch import Batch, dialect_of, lines_for
-from tablewarden.schema.hostel import BOOKING_LINES, GUESTS, HOSTEL
+from tablewarden.schema.hostel import BOOKING_LINES, GUESTS
 from tablewarden.schema.logs import IMPORT_LINES
-from tablewarden.schema.model import Table, within_lengths
+from tablewarden.schema.model import Rule, Table, within_lengths
 from tablewarden.schema.registry import REGISTRY
-from tablewarden.sources.delimited import SEMICOLON, format_record
+from tablewarden.sources.delimited import SEMICOLON, format_record, header_line
 from tablewarden.sources.folder import Folder
+from tablewarden.sources.scratch import materialize
 from tablewarden.sources.store import TableStore, output_store
-from tablewarden.sources.text_files import count_records, read_lines, write_lines
+from tablewarden.sources.text_files import count_records, write_lines
 
 PREVIEW_ROWS = 5
 
 
-def receive_files(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    tables: Sequence[str] = tuple(table.name for table in HOSTEL),
-    encoding: str = "UTF-8",
-) -> DataFrame:
-    """Turn folders of delivered files, one named after each table, into `import_lines`.
-
-    Files count as delivered in the order of their names.
-    """
-    lines = union_all(
-        read_lines(spark, f"{data_dir}/{name}", encoding).withColumn("target_table", F.lit(name))
-        for name in tables
-    )
-    numbered = with_position(lines, ["file_name", "line_no"], "raw_id")
-    delivery = numbered.selectExpr("*", "binary(NULL) AS line_bytes").select(*IMPORT_LINES.columns)
-    return output_store(spark, out_dir).write(IMPORT_LINES.name, delivery)
-
-
 def line_files_load(
     spark: SparkSession,
     data_dir: str,
@@ -59,13 +39,13 @@ def line_files_load(
     """Load the booking line files into `booking_lines` as they are, without any key or rule.
 
     Fields bind by position to `columns`, and a column left out takes its default. Malformed lines
-    go to `rejected_lines`. An existing table is replaced unless `keep_existing`.
+    go to `line_load_rejects`. An existing table is replaced unless `keep_existing`.
     """
     db, out = TableStore(spark, data_dir), output_store(spark, out_dir)
     if not (keep_existing and out.find(BOOKING_LINES.name)):
         rows, rejects = _load(db, out, BOOKING_LINES.only(columns), files_dir)
         lines = with_defaults(rows, BOOKING_LINES)
-        out.write_all({BOOKING_LINES.name: lines, "rejected_lines": rejects})
+        out.write_all({BOOKING_LINES.name: lines, "line_load_rejects": rejects})
     return out.read(BOOKING_LINES)
 
 
@@ -74,12 +54,12 @@ def registry_files_import(
 ) -> DataFrame:
     """Bulk-load the person and address files into keyless tables, and return the rows of both.
 
-    Also writes `rejected_lines`, and `load_report` with each table's size and a few of its rows.
+    Also writes `registry_rejects`, and `load_report` with each table's size and a few of its rows.
     """
     db, out = TableStore(spark, data_dir), output_store(spark, out_dir)
     loads = concurrently(spark, lambda table: _load(db, out, table, files_dir), REGISTRY)
     tables = {table.name: rows for table, (rows, _) in zip(REGISTRY, loads, strict=True)}
-    written = out.write_all({**tables, "rejected_lines": union_all(lines for _, lines in loads)})
+    written = out.write_all({**tables, "registry_rejects": union_all(lines for _, lines in loads)})
 
     tagged = [written[name].selectExpr(f"'{name}' AS table_name", "*") for name in tables]
     previews = (
@@ -100,7 +80,7 @@ def legacy_guests_transcode(
     decoded = lines.withColumn("line_text", F.decode("line_bytes", encoding))
     batch = Batch.from_lines(decoded, GUESTS)
     guests = batch.rows.select(*GUESTS.columns)
-    tables = {"legacy_guests": guests, "rejected_lines": batch.malformed}
+    tables = {"legacy_guests": guests, "legacy_guest_rejects": batch.malformed}
     return output_store(spark, out_dir).write_all(tables)["legacy_guests"]
 
 
@@ -123,31 +103,26 @@ def _load(
     db: TableStore, out: TableStore, table: Table, files_dir: str | None
 ) -> tuple[DataFrame, DataFrame]:
     """The rows in a table's files, and the lines that are malformed or hold too long a text."""
+    too_long = within_lengths("too_long", table.fields)
     if files_dir:
-        folder, rejects = Folder(db.spark, files_dir) / table.name, []
-    else:
-        rejects = [_unpack(db, out, table)]
-        folder = out.locate(f"{table.name}_files")
-
-    batch = Batch.from_files(folder, table)
-    too_long = f"({within_lengths('too_long', table.fields).broken_when}) IS TRUE"
-    overlong = batch.rows.where(too_long).select(
-        "file_name",
-        "line_no",
-        format_record(table, dialect_of(table)).alias("line_text"),
-        F.lit("too_long").alias("reason"),
-    )
-    rows = batch.rows.where(f"NOT ({too_long})").select(*table.columns)
-    return rows, union_all([batch.malformed, overlong, *rejects])
-
+        batch = Batch.from_files(Folder(db.spark, files_dir) / table.name, table, [too_long])
+        return batch.rows.select(*table.columns), batch.malformed
 
-def _unpack(db: TableStore, out: TableStore, table: Table) -> DataFrame:
-    """Write a table's `import_lines` to `<table>_files`, and return those that no file can hold."""
-    lines = lines_for(db.read(IMPORT_LINES), table.name)
-    is_one_line = r"(line_text RLIKE r'^[^\r\n]*+\r?\z') IS TRUE"
-    texts = lines.where(is_one_line).selectExpr(r"replace(line_text, '\r') AS line_text")
+    # A line that no file can hold has no `body`.
+    body = r"if(line_text RLIKE r'^[^\r\n]*+\r?\z', replace(line_text, '\r'), NULL) AS body"
+    lines = lines_for(db.read(IMPORT_LINES), table.name).selectExpr("*", body)
     with out.draft() as draft:
-        write_lines(texts, draft.folder(f"{table.name}_files").path, table, dialect_of(table))
-    return lines.where(f"NOT ({is_one_line})").selectExpr(
-        "file_name", "line_no", "line_text", "'unreadable' AS reason"
+        path = draft.folder(f"{table.name}_files").path
+        write_lines(lines.selectExpr("body AS line_text").dropna(), path, table, dialect_of(table))
+
+    # A line's fault follows from its text alone, which leads back to where the sender had it.
+    header = Rule("header", f"line_text = '{header_line(table, dialect_of(table))}'")
+    texts = db.spark.read.text(path, lineSep="\n").toDF("line_text")
+    bodies = texts.selectExpr(r"replace(line_text, '\r') AS line_text")
+    batch = Batch.from_lines(bodies, table, [header, too_long])
+    faults = materialize(batch.malformed.withColumnRenamed("line_text", "body").distinct())
+    reason = "if(body IS NULL, 'unreadable', reason) AS reason"
+    rejects = lookup(lines, faults, "body").selectExpr(
+        "file_name", "line_no", "line_text", reason, "column_name"
     )
+    return batch.rows.select(*table.columns), rejects.where("reason IS NOT NULL")

@@ -33,7 +33,7 @@ def booking_files_to_revenue(
     marker = f"_FROM-{fingerprint(db.locate(IMPORT_LINES.name))}"
     stages = {
         "table_declarations": lambda: {"table_declarations": declarations(spark, _TABLES)},
-        "rejected_lines": lambda: _load(db),
+        "installation_rejects": lambda: _load(db),
         BOOKINGS.name: lambda: _repair(out),
         "findings": lambda: _check(out),
         "booking_revenue": lambda: {"booking_revenue": booking_revenue(spark, out.root.path)},
@@ -53,7 +53,7 @@ def booking_files_to_revenue(
 def _load(db: TableStore) -> Tables:
     batches = delivered_batches(db, _TABLES)
     tables = {batch.table.name: batch.first_rows() for batch in batches}
-    return {**tables, "rejected_lines": rejected_lines(batches)}
+    return {**tables, "installation_rejects": rejected_lines(batches)}
 
 
 def _repair(out: TableStore) -> Tables:

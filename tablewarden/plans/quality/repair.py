@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.frames import Tables, concurrently, session_of, union_all
-from tablewarden.functions.secrets import hash_plaintext, is_plaintext, is_unhashed
+from tablewarden.functions.secrets import HASHED_ON_LOAD, hash_plaintext, is_plaintext, is_unhashed
 from tablewarden.operators.constraints import (
     clear_flagged,
     count_broken_rules,
@@ -83,6 +83,8 @@ def repair_table(table: Table, tables: Tables) -> DataFrame:
     links = [link for link in table.links_into(tables) if link.clearable]
     rows = clear_flagged(flag_dangling(tables[table.name], links, tables), links)
     changes = {"repaired": F.col("cleared") > 0}
+    if HASHED_ON_LOAD in rows.columns:
+        changes["repaired"] |= F.col(HASHED_ON_LOAD)
     for name in (field.name for field in table.fields if field.secret):
         changes["repaired"] |= is_plaintext(name)
         changes[name] = hash_plaintext(name)

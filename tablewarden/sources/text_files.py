@@ -1,36 +1,38 @@
 """Folders of text files, read and written line by line."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewarden.frames import ROW_IN_PARTITION, literal_rows
 from tablewarden.schema.model import Table
 from tablewarden.sources.delimited import SEMICOLON, Dialect, header_line
+from tablewarden.sources.folder import Folder
 from tablewarden.sources.scratch import materialize
 
 
 def read_lines(
-    spark: SparkSession,
-    path: str,
-    encoding: str = "UTF-8",
-    store: Callable[[DataFrame], DataFrame] = materialize,
+    spark: SparkSession, path: str, store: Callable[[DataFrame], DataFrame] = materialize
 ) -> DataFrame:
-    """Every line of every file as `file_name`, `line_text` and `line_no`, from 1.
+    """Every line of every file below a path: its URI as `file_name`, `line_text` and `line_no`.
 
-    Only LF ends a line, and empty lines count. Large files are read in splits, and counting the
-    lines of each split tells the later ones where they start. Splits depend on how many executors
-    there are at the moment, so the files are scanned once and stored. `store` does that, and may
-    add columns on the way.
+    Only LF ends a line, and empty lines count. The bytes stay as they are, valid or not, except for
+    a UTF-8 byte order mark that opens a file.
+
+    Large files are read in splits, and counting the lines of each split tells the later ones where
+    they start. Splits depend on how many executors there are at the moment, so the files are
+    scanned once and stored. `store` does that, and may add columns on the way.
     """
-    text = "value" if encoding == "UTF-8" else f"decode(binary(value), '{encoding}')"
     lines = store(
-        spark.read.text(path, lineSep="\n").selectExpr(
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS file_name",
             "_metadata.file_block_start AS split_start",
             f"{ROW_IN_PARTITION} AS place",
-            f"{text} AS line_text",
+            "value AS line_text",
         )
     )
     split = ["file_name", "split_start"]
@@ -58,6 +60,26 @@ def write_lines(lines: DataFrame, path: str, table: Table, dialect: Dialect = SE
     texts.write.option("maxRecordsPerFile", 0).text(path, lineSep=dialect.line_end)
 
 
+def write_files(files: DataFrame, folder: Folder) -> None:
+    """Write each row's `content`, byte for byte, to its relative `path` in a shared folder.
+
+    Spark has no such sink, so the tasks use Arrow's file systems. A retry writes the same bytes.
+    """
+    scheme, _, root = folder.uri.partition(":")
+    root_uri = f"{scheme}:{quote(root, safe='/:@')}"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = FileSystem.from_uri(root_uri)
+        for batch in batches:
+            for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
+                system.create_dir(f"{base}/{path}".rpartition("/")[0])
+                with system.open_output_stream(f"{base}/{path}", compression=None) as file:
+                    file.write(content.as_buffer())
+            yield batch.select(["path"])
+
+    files.select("path", "content").mapInArrow(write, "path string").count()
+
+
 def count_records(spark: SparkSession, path: str, table: Table, dialect: Dialect) -> int:
     """Count the records of delimited files as a CSV reader does, quoted line breaks included."""
     as_text = ", ".join(f"{name} string" for name in table.columns)

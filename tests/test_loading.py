@@ -9,14 +9,17 @@ from pathlib import Path
 import pytest
 
 from tablewarden.frames import literal_rows
-from tablewarden.plans.loading import files, installation
+from tablewarden.plans.loading import files, installation, receiving
+from tablewarden.plans.loading.batch import Batch
 from tablewarden.plans.loading.company import set_up_company
 from tablewarden.plans.loading.hostel_files import booking_files_import
 from tablewarden.schema.company import EMPLOYEES
 from tablewarden.schema.hostel import BOOKINGS, GUESTS, STAFF
 from tablewarden.schema.model import Field, Table
 from tablewarden.sources.delimited import parse_lines
+from tablewarden.sources.store import TableStore
 from tablewarden.sources.text_files import read_lines
+from tablewarden.streaming.jobs import stream_booking_files_load
 from tests.support.compare import assert_rows, bag
 from tests.support.serial import split_line
 from tests.support.tables import delivery, read_table
@@ -103,7 +106,7 @@ def test_received_latin_1_files_become_a_delivery(spark, tmp_path):
     (tmp_path / "countries" / "b.csv").write_bytes("head\n2;Südria\n".encode("latin-1"))
     (tmp_path / "countries" / "a.csv").write_bytes(b"head\n1;Norvia")
 
-    lines = files.receive_files(spark, str(tmp_path), tables=["countries"], encoding="ISO-8859-1")
+    lines = receiving.receive_delivery(spark, str(tmp_path), encoding="ISO-8859-1")
 
     expected = [(1, 1, "head"), (2, 2, "1;Norvia"), (3, 1, "head"), (4, 2, "2;Südria")]
     assert_rows(lines.select("raw_id", "line_no", "line_text"), expected)
@@ -148,7 +151,10 @@ def test_every_line_is_loaded_or_quarantined_and_a_table_can_be_kept(spark, data
     data_dir = database(import_lines=delivery(booking_lines=[f"1;1;{CHARGE}"] * 2 + bad))
 
     assert files.line_files_load(spark, data_dir, out.root.path).count() == 2
-    assert_rows(out.read("rejected_lines").select("line_text"), [(text,) for text in bad])
+    assert_rows(
+        out.read("line_load_rejects").select("file_name", "line_no", "line_text"),
+        [("booking_lines.csv", number, text) for number, text in enumerate(bad, start=4)],
+    )
     assert files.line_files_load(spark, database(), out.root.path, keep_existing=True).count() == 2
     assert files.line_files_load(spark, database(), out.root.path).count() == 0
 
@@ -163,7 +169,7 @@ def test_own_files_bind_to_a_column_list_and_the_rest_takes_defaults(spark, tmp_
         spark, out.root.path, out.root.path, files_dir=str(inbox), columns=columns
     )
 
-    assert_rows(out.read("rejected_lines").select("line_no", "reason"), [(3, "unreadable")])
+    assert_rows(out.read("line_load_rejects").select("line_no", "reason"), [(3, "unreadable")])
     assert_rows(lines, [(4, None, 0, 0, 9.5, 0, 0, datetime(2000, 1, 1), "Bed", None)])
 
 
@@ -174,7 +180,8 @@ def test_registry_import_refuses_long_text_and_reports_each_table(spark, databas
 
     report = out.read("load_report").selectExpr("table_name", "row_count", "size(preview)")
     assert_rows(report, [("persons", 7, 5), ("addresses", 0, None)])
-    assert_rows(out.read("rejected_lines").select("reason"), [("too_long",)])
+    rejects = out.read("registry_rejects").select("file_name", "line_no", "reason")
+    assert_rows(rejects, [("addresses.csv", 2, "too_long")])
 
 
 def test_exported_files_hold_the_returned_records_and_read_back_as_csv(spark, awkward_dir, out):
@@ -219,3 +226,61 @@ def test_company_set_up_refuses_bad_offers_and_keeps_existing_tables(spark, out)
     )
     set_up_company({name: rows.limit(0) for name, rows in offers.items()}, out)
     assert_rows(out.read(EMPLOYEES).select("employee_id"), [(1,), (3,)])
+
+
+def test_a_parsed_batch_stores_no_plaintext_secret(spark, database):
+    db = TableStore(spark, database(import_lines=delivery(**SMALL_DELIVERY)))
+    assert "sesame" in str(db.read("import_lines").collect())
+    assert "sesame" not in str(Batch.delivered(db, STAFF).parsed.collect())
+
+
+def test_whole_files_are_received_once_and_line_by_line(spark, database, out):
+    mark = "\N{BYTE ORDER MARK}".encode()
+    sent = [
+        (1, 2, "guests", "a.csv", b"sent again"),
+        (2, 1, "guests", "a.csv", mark),
+        (3, 1, "guests", "a.csv", mark + b'h\r\n"x\n\n\xff\n' + mark + b"a\rb"),
+        (4, 1, "guests", "a.csv", b"second of its name"),
+        (5, 1, "guests", "_ö +%41:*/[x].gz", b"\n"),
+        (6, 1, "legacy_guests", ".b", None),
+        (7, 2, "legacy_guests", ".b", b"plain\n"),
+        (8, 3, "staff", "", b""),
+    ]
+    expected = [
+        (1, "_ö +%41:*/[x].gz", "guests", 1, "", None),
+        (2, "a.csv", "guests", 1, "h\r", None),
+        (3, "a.csv", "guests", 2, '"x', None),
+        (4, "a.csv", "guests", 3, "", None),
+        (5, "a.csv", "guests", 4, None, b"\xff"),
+        (6, "a.csv", "guests", 5, "\N{BYTE ORDER MARK}a\rb", None),
+        (7, ".b", "legacy_guests", 1, None, b"plain"),
+    ]
+    data_dir = database(delivered_files=sent)
+    for _ in range(2):
+        assert_rows(receiving.receive_files(spark, data_dir, out.root.path), expected)
+    assert Path(out.locate("inbox").path, "1", "guests", "a.csv").read_bytes() == sent[2][-1]
+    assert receiving.receive_files(spark, database()).isEmpty()
+
+
+def test_deliveries_add_up_despite_a_stop_and_the_first_row_wins(spark, database, tmp_path):
+    def deliver(name, text):
+        (tmp_path / name / "bookings").mkdir(parents=True, exist_ok=True)
+        (tmp_path / name / "bookings" / f"{name} 100%.csv").write_text(text)
+        return receiving.receive_delivery(spark, str(tmp_path / name), data_dir)
+
+    def append_half_and_stop(store, name, rows):
+        append(store, name, rows.where("line_no = 1"))
+        raise InterruptedError
+
+    data_dir, append = database(), TableStore.append
+    deliver("may", "head\n1;;;;\n2;;;;\n")
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(TableStore, "append", append_half_and_stop)
+        deliver("june", "head\n2;;;;\n3;;;;\n")
+    lines = deliver("june", "head\n2;;;;\n3;;;;\n")
+
+    places = [(f"{name} 100%.csv", number) for name in ("may", "june") for number in (1, 2, 3)]
+    expected = [(raw_id, *place) for raw_id, place in enumerate(places, start=1)]
+    assert_rows(lines.select("raw_id", "file_name", "line_no"), expected)
+    loaded = stream_booking_files_load(spark, data_dir).select("booking_id", "raw_id")
+    assert_rows(loaded, [(1, 2), (2, 3), (3, 6)])
