@@ -31,8 +31,13 @@ def month_label(day: Column | str) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def month_span(year: int, month: int, months: int = 1) -> tuple[datetime, datetime]:
+    """The first and the last microsecond of a run of calendar months."""
+    years_on, end_month = divmod(month - 1 + months, 12)
+    end = datetime(year + years_on, end_month + 1, 1)
+    return datetime(year, month, 1), end - datetime.resolution
+
+
 def within_months(moment: str, year: int, month: int, months: int = 1) -> Column:
     """Whether a timestamp lies in a run of calendar months, as a range that scans can skip by."""
-    years_on, end_month = divmod(month - 1 + months, 12)
-    start, end = datetime(year, month, 1), datetime(year + years_on, end_month + 1, 1)
-    return (F.col(moment) >= wall_clock(start)) & (F.col(moment) < wall_clock(end))
+    return F.col(moment).between(*map(wall_clock, month_span(year, month, months)))

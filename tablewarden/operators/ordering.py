@@ -9,12 +9,13 @@ There are at most as many slices as shuffle partitions. That bounds the summary,
 of the table, so it is scanned in one task and broadcast.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablewarden.frames import ROW_IN_PARTITION
+from tablewarden.frames import ROW_IN_PARTITION, union_all
+from tablewarden.session import shuffle_partitions
 from tablewarden.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -25,11 +26,7 @@ _FEW_WAVES = 4
 
 def with_position(rows: DataFrame, order: Order, name: str = "pos") -> DataFrame:
     """Number the rows from 1 without gaps. End `order` with a column that tells rows apart."""
-    local = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr("*", f"spark_partition_id() AS {_SLICE}", f"{ROW_IN_PARTITION} AS {name}")
-    )
+    local = _numbered_in_slices(rows, order, name)
     carried = local.groupBy(_SLICE).count().select(_SLICE, _sum_before("count").alias("_before"))
     return (
         local.join(F.broadcast(carried), _SLICE)
@@ -42,57 +39,49 @@ def with_rank(rows: DataFrame, keys: Order, tiebreak: Order, name: str = "rank")
     """Add the rank by `keys`, which ties share, the `pos` after the tiebreak, and `last_pos`.
 
     Keys sort ascending with nulls first; negate a number to rank it downwards. A row's number
-    among its ties is `pos - rank + 1`.
+    among its ties is `pos - rank + 1`. The rows come out in order, so they need no further sort.
     """
-    sort_keys = {f"_key{at}": F.col(k) if isinstance(k, str) else k for at, k in enumerate(keys)}
-    by_key = Window.partitionBy(_SLICE).orderBy(*sort_keys)
-    by_row = by_key.orderBy(*sort_keys, *tiebreak)
-    local = materialize(
-        _sliced(rows, [*keys, *tiebreak])
-        .withColumns(sort_keys)
-        .withColumns({"pos": F.row_number().over(by_row), "_is_last": _is_last(by_row)})
-        .withColumn(name, F.rank().over(by_key))
-        .drop(*sort_keys)
-    )
+    local = _numbered_in_slices(rows, [*keys, *tiebreak], "pos")
+    key = F.struct(*keys)
 
     # A slice that opens with the key on which the one before it closed continues that tie, and
     # its first rows take their rank from wherever the tie began.
     last_tie_began = F.expr("if(_continues AND last_rank = 1, NULL, _before + last_rank)")
     carried = (
-        local.where("pos = 1 OR _is_last")
-        .groupBy(_SLICE)
+        local.groupBy(_SLICE)
         .agg(
             F.max("pos").alias("rows"),
-            F.max(name).alias("last_rank"),
-            F.min_by(F.struct(*keys), "pos").alias("first_key"),
-            F.max_by(F.struct(*keys), "pos").alias("last_key"),
+            F.max(F.when(F.col("pos") == 1, key)).alias("first_key"),
+            F.max(F.struct(key.alias("key"), F.expr("-pos AS began"))).alias("last_tie"),
         )
+        .withColumns({"last_key": F.col("last_tie.key"), "last_rank": -F.col("last_tie.began")})
         .withColumns({"_before": _sum_before("rows"), "key_before": _before(F.last("last_key"))})
         .withColumn("_continues", F.expr("first_key <=> key_before"))
         .withColumn("_tie_rank", _before(F.max(last_tie_began)))
         .selectExpr(_SLICE, "_before", "_continues", "_tie_rank", "sum(rows) OVER () AS last_pos")
     )
+    opens_tie = F.expr("if(pos > 1 AND _key <=> _key_before, NULL, pos)")
     rank = f"if(_continues AND {name} = 1, _tie_rank, _before + {name})"
     return (
-        local.join(F.broadcast(carried), _SLICE)
+        local.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE)
+        .withColumn("_key", key)
+        .withColumn("_key_before", F.lag("_key").over(_in_slice("pos")))
+        .withColumn(name, F.max(opens_tie).over(_in_slice("pos")))
+        .join(F.broadcast(carried), _SLICE)
         .withColumns({"pos": F.expr("_before + pos"), name: F.expr(rank)})
-        .drop(_SLICE, "_before", "_continues", "_tie_rank", "_is_last")
+        .drop(_SLICE, "_before", "_continues", "_tie_rank", "_key", "_key_before")
     )
 
 
 def with_running_total(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
     """Add the sum of `value` up to and including each row. No two rows may tie in `order`."""
-    in_slice = Window.partitionBy(_SLICE).orderBy(*order)
-    so_far = F.sum(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
-    local = materialize(
-        _sliced(rows, order).withColumns({name: so_far, "_is_last": _is_last(in_slice)})
-    )
-    carried = local.where("_is_last").select(_SLICE, _before(F.sum(name)).alias("_before"))
-    return (
-        local.join(F.broadcast(carried), _SLICE)
-        .withColumn(name, F.expr(f"coalesce(_before + {name}, _before, {name})"))
-        .drop(_SLICE, "_before", "_is_last")
-    )
+    combined = f"coalesce(_before + {name}, _before, {name})"
+    return _with_running(rows, order, F.sum, value, name, combined)
+
+
+def with_running_max(rows: DataFrame, order: Order, value: str, name: str) -> DataFrame:
+    """Add the largest `value` up to and including each row. No two rows may tie in `order`."""
+    return _with_running(rows, order, F.max, value, name, f"greatest(_before, {name})")
 
 
 def with_previous(rows: DataFrame, group: str, order: Order, value: Column, name: str) -> DataFrame:
@@ -101,7 +90,7 @@ def with_previous(rows: DataFrame, group: str, order: Order, value: Column, name
     Over a value that is never null, such as a struct, this is a lag. Over a union of two tables
     it is an as-of join. No two rows of a group may tie in `order`.
     """
-    in_slice = Window.partitionBy(_SLICE).orderBy(group, *order)
+    in_slice = _in_slice(group, *order)
     earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
     offer = F.when(value.isNotNull(), F.struct(F.col(group).alias("owner"), value.alias("value")))
     seen = F.last(offer, ignorenulls=True).over(earlier)
@@ -118,6 +107,13 @@ def with_previous(rows: DataFrame, group: str, order: Order, value: Column, name
     )
 
 
+def as_of(rows: DataFrame, timeline: DataFrame, key: str, order: str, name: str) -> DataFrame:
+    """Add the value of `name` that the timeline last gave the row's key before it, else null."""
+    both = union_all([rows.withColumn("_asks", F.lit(True)), timeline.select(key, order, name)])
+    looked_back = with_previous(both, key, [order, F.desc("_asks")], F.col(name), "_found")
+    return looked_back.where("_asks").select(*rows.columns, F.col("_found").alias(name))
+
+
 def tile(position: str, total: Column, tiles: int) -> Column:
     """NTILE from a row's position and the number of rows. Earlier tiles take the remainder."""
 
@@ -136,6 +132,40 @@ def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return rows.orderBy(*order).limit(count).select(position.alias("pos"), "*")
 
 
+def _with_running(
+    rows: DataFrame,
+    order: Order,
+    aggregate: Callable[[str], Column],
+    value: str,
+    name: str,
+    combined: str,
+) -> DataFrame:
+    """Aggregate within each slice, then combine that with `_before`, the earlier slices' result."""
+    in_slice = _in_slice(*order)
+    so_far = aggregate(value).over(in_slice.rowsBetween(Window.unboundedPreceding, 0))
+    local = materialize(
+        _sliced(rows, order).withColumns({name: so_far, "_is_last": _is_last(in_slice)})
+    )
+    carried = local.where("_is_last").select(_SLICE, _before(aggregate(name)).alias("_before"))
+    return (
+        local.join(F.broadcast(carried), _SLICE)
+        .withColumn(name, F.expr(combined))
+        .drop(_SLICE, "_before", "_is_last")
+    )
+
+
+def _numbered_in_slices(rows: DataFrame, order: Order, name: str) -> DataFrame:
+    return materialize(
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .selectExpr("*", f"spark_partition_id() AS {_SLICE}", f"{ROW_IN_PARTITION} AS {name}")
+    )
+
+
+def _in_slice(*order: Column | str) -> WindowSpec:
+    return Window.partitionBy(_SLICE).orderBy(*order)
+
+
 def _sliced(rows: DataFrame, order: Order) -> DataFrame:
     """Tag the rows with their slice, ready for a window over each slice.
 
@@ -144,7 +174,7 @@ def _sliced(rows: DataFrame, order: Order) -> DataFrame:
     """
     spark = rows.sparkSession
     tagged = rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(spark)
     # Hashing gives some tasks several slices. That evens out over many waves of tasks, but with
     # only a few it leaves cores idle, so then each slice gets a task of its own.
     if partitions <= _FEW_WAVES * spark.sparkContext.defaultParallelism:

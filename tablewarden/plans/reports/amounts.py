@@ -4,10 +4,12 @@ Lines are always summed per booking before anything is joined to them. That shri
 table first, and a booking with a third of all lines reaches the shuffle as one row per task.
 """
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.functions.dates import month_label, month_start
+from tablewarden.functions.dates import month_label, month_start, wall_clock
 from tablewarden.functions.money import net_amount
 from tablewarden.functions.text import full_name
 from tablewarden.operators.joins import lookup
@@ -33,12 +35,27 @@ def guest_names(db: TableStore) -> DataFrame:
     return db.read(GUESTS).select("guest_id", full_name().alias("guest"))
 
 
-def charged_stays(db: TableStore, arriving: Column | None = None) -> DataFrame:
-    """The bookings that have lines and a known guest, with `amount` and the guest's names."""
-    bookings, lines = db.read(BOOKINGS), db.read(BOOKING_LINES)
-    if arriving is not None:
-        bookings = bookings.where(arriving)
+def bookings_by_month(db: TableStore) -> DataFrame:
+    """Bookings with `arrival_month`. If they are laid out by it, a filter on it skips folders."""
+    bookings = db.read_partitioned(BOOKINGS)
+    if "arrival_month" in bookings.columns:
+        return bookings.withColumn("arrival_month", F.col("arrival_month").cast("string"))
+    return bookings.withColumn("arrival_month", month_label(month_start("arrival")))
+
+
+def charged_stays(db: TableStore, arriving: tuple[datetime, datetime] | None = None) -> DataFrame:
+    """The bookings that have lines and a known guest, with `amount` and the guest's names.
+
+    `arriving` limits them to a first and a last moment, both included.
+    """
+    lines = db.read(BOOKING_LINES)
+    if arriving:
+        in_time = F.col("arrival").between(*map(wall_clock, arriving))
+        in_months = F.col("arrival_month").between(*(end.isoformat()[:7] for end in arriving))
+        bookings = bookings_by_month(db).where(in_time & in_months).select(*BOOKINGS.columns)
         lines = within_range_of(lines, bookings, "booking_id")
+    else:
+        bookings = db.read(BOOKINGS)
     charged = bookings.join(booking_amounts(lines), "booking_id")
     guests = db.read(GUESTS).select("guest_id", "first_name", "last_name")
     stays = lookup(charged, guests, "guest_id", "inner", keys_from=bookings)

@@ -2,16 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewarden.functions.money import MONEY
 from tablewarden.plans.reports import revenue
-from tablewarden.plans.reports.amounts import booking_amounts
-from tablewarden.schema.hostel import BOOKING_LINES, BOOKINGS
+from tablewarden.plans.reports.amounts import booking_amounts, bookings_by_month, guest_names
+from tablewarden.schema.hostel import BOOKING_LINES, BOOKINGS, COUNTRIES
 from tablewarden.sources.store import TableStore
 
+_MONTH_START = "make_timestamp_ntz(in_year, in_month, 1, 0, 0, 0)"
+_IN_MONTH = f"arrival >= {_MONTH_START} AND arrival < {_MONTH_START} + INTERVAL 1 MONTH"
+_ARRIVING = f"""(
+    SELECT * FROM bookings_by_month
+    WHERE {_IN_MONTH} AND arrival_month = format_string('%04d-%02d', in_year, in_month))"""
+
 _ROUTINES = (
-    """month_detail(in_year INT, in_month INT) RETURNS TABLE RETURN
-        SELECT * FROM booking_revenue
-        WHERE arrival >= make_timestamp_ntz(in_year, in_month, 1, 0, 0, 0)
-          AND arrival < make_timestamp_ntz(in_year, in_month, 1, 0, 0, 0) + INTERVAL 1 MONTH""",
+    # If the month's bookings fit a broadcast, Spark applies the semi join before it sums the lines.
+    f"""month_detail(in_year INT, in_month INT) RETURNS TABLE RETURN
+        SELECT booking_id, guest, country_name, arrival, departure,
+            datediff(departure, arrival) AS nights, cast(round(amount, 2) AS {MONEY}) AS net
+        FROM {_ARRIVING}
+        JOIN (FROM booking_amounts SEMI JOIN {_ARRIVING} USING (booking_id)) USING (booking_id)
+        JOIN guest_names USING (guest_id)
+        JOIN country_names USING (country_id)""",
     "revenue_summary() RETURNS TABLE RETURN SELECT * FROM revenue_totals",
     """booking_net(in_booking_id BIGINT) RETURNS DECIMAL(38,2) RETURN coalesce(
         (SELECT round(sum(amount), 2) FROM booking_amounts WHERE booking_id = in_booking_id), 0)""",
@@ -35,12 +46,16 @@ def publish_reports(spark: SparkSession, data_dir: str) -> None:
     month)` and `revenue_summary()` return tables, and `booking_net(id)` is a scalar. All are
     inlined into the calling query, so `booking_net` over many rows becomes a single join.
     """
+    db = TableStore(spark, data_dir)
     views = {
         "booking_overview": revenue.booking_overview(spark, data_dir),
         "booking_revenue": revenue.booking_revenue(spark, data_dir),
         "top_services": revenue.top_services(spark, data_dir),
         "revenue_totals": revenue.revenue_summary(spark, data_dir),
-        "booking_amounts": booking_amounts(TableStore(spark, data_dir).read(BOOKING_LINES)),
+        "booking_amounts": booking_amounts(db.read(BOOKING_LINES)),
+        "bookings_by_month": bookings_by_month(db),
+        "guest_names": guest_names(db),
+        "country_names": db.read(COUNTRIES),
     }
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)

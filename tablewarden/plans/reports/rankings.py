@@ -16,26 +16,22 @@ from tablewarden.sources.store import TableStore
 
 def revenue_tiers(spark: SparkSession, data_dir: str, *, tiers: int = 3) -> DataFrame:
     """Rank the bookings by unrounded revenue and cut them into equally large tiers."""
-    ranked = _ranked(TableStore(spark, data_dir), "guest")
+    stays = charged_stays(TableStore(spark, data_dir)).select("booking_id", "guest", "amount")
     tier = tile("pos", F.col("last_pos"), tiers)
-    return ranked.select(
-        "booking_id", "guest", to_money("amount").alias("net"), "revenue_rank", tier.alias("tier")
-    ).orderBy("revenue_rank", "booking_id")
+    return _ranked(stays).select("booking_id", "guest", "net", "revenue_rank", tier.alias("tier"))
 
 
 def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each booking's revenue rank, and all revenue up to its arrival. Equal arrivals share it."""
-    ranked = _ranked(TableStore(spark, data_dir), "guest", "arrival")
-    per_arrival = ranked.groupBy("arrival").agg(F.sum("amount").alias("total"))
-    running = with_running_total(per_arrival, ["arrival"], "total", "running")
+    stays = charged_stays(TableStore(spark, data_dir))
     # As a struct, a null arrival is a join key like any other.
     moment = F.struct("arrival").alias("moment")
-    totals = materialize(running.select(moment, "running"))
-    return (
-        lookup(ranked.select("*", moment), totals, "moment")
-        .withColumns({"net": to_money("amount"), "running_net": to_money("running")})
-        .select("booking_id", "guest", "arrival", "net", "revenue_rank", "running_net")
-        .orderBy("revenue_rank", "booking_id")
+    stays = materialize(stays.select("booking_id", "guest", moment, "amount"))
+    per_arrival = stays.groupBy("moment").agg(F.sum("amount").alias("total"))
+    running = with_running_total(per_arrival, ["moment.arrival"], "total", "running")
+    totals = materialize(running.select("moment", to_money("running").alias("running_net")))
+    return _ranked(lookup(stays, totals, "moment")).select(
+        "booking_id", "guest", "moment.arrival", "net", "revenue_rank", "running_net"
     )
 
 
@@ -76,9 +72,9 @@ def costly_lines_sorted(
     return with_position(costly, [F.desc("price"), "line_id"]).select("pos", *costly.columns)
 
 
-def _ranked(db: TableStore, *shown: str) -> DataFrame:
-    bookings = charged_stays(db).select("booking_id", *shown, "amount")
-    return with_rank(bookings, [-F.col("amount")], ["booking_id"], "revenue_rank")
+def _ranked(stays: DataFrame) -> DataFrame:
+    ranked = with_rank(stays, [-F.col("amount")], ["booking_id"], "revenue_rank")
+    return ranked.withColumn("net", to_money("amount"))
 
 
 def _above_mean(bookings: DataFrame, *shown: str) -> DataFrame:

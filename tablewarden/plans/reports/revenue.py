@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.frames import literal_rows, union_all
 from tablewarden.functions.collation import unicode_key
-from tablewarden.functions.dates import nights, wall_clock, within_months
+from tablewarden.functions.dates import month_span, nights
 from tablewarden.functions.money import money_or_zero, net_amount, rounded_ratio, to_money
 from tablewarden.operators.joins import flag_listed, lookup
 from tablewarden.operators.ordering import top
@@ -54,7 +54,7 @@ def month_detail(
 ) -> DataFrame:
     """The revenue report for the bookings that arrive in one calendar month."""
     db = TableStore(spark, data_dir)
-    return _revenue_report(db, charged_stays(db, within_months("arrival", year, month)))
+    return _revenue_report(db, charged_stays(db, month_span(year, month)))
 
 
 def period_revenue(
@@ -68,7 +68,7 @@ def period_revenue(
     db = TableStore(spark, data_dir)
     shown = ["booking_id", "first_name", "last_name", "country_name", "arrival", "departure"]
     return (
-        charged_stays(db, F.col("arrival").between(wall_clock(start), wall_clock(end)))
+        charged_stays(db, (start, end))
         .join(db.read(COUNTRIES), "country_id")
         .select(*shown, to_money("amount").alias("net"))
         .orderBy("arrival", "booking_id")

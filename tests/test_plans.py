@@ -8,10 +8,12 @@ import pytest
 from tablewarden.plans.changes.recovery import booking_point_in_time_recovery
 from tablewarden.plans.names.registers import guest_register_unicode
 from tablewarden.plans.quality.repair import bookings_orphan_repair
-from tablewarden.plans.reports import revenue
+from tablewarden.plans.reports import catalog, rankings, revenue
 from tablewarden.plans.reports.sql import BOOKING_REVENUE
-from tablewarden.plans.storage.upkeep import person_with_address
-from tests.support.compare import assert_matches_sql
+from tablewarden.plans.storage.upkeep import bookings_arrival_layout, person_with_address
+from tablewarden.sources.layout import compacted
+from tests.support.awkward import awkward_tables
+from tests.support.compare import assert_matches_sql, bag
 
 
 @pytest.fixture
@@ -34,7 +36,7 @@ def test_the_revenue_report_reads_only_the_columns_it_needs(spark, sample_dir, p
 
 def test_a_month_reaches_both_scans_as_a_range(spark, sample_dir, plan_of):
     plan = plan_of(revenue.month_detail(spark, sample_dir))
-    assert "LessThan(arrival,2026-07-01T00:00)" in plan
+    assert "LessThanOrEqual(arrival,2026-06-30T23:59:59.999999)" in plan
     assert "GreaterThanOrEqual(booking_id," in plan
 
 
@@ -79,3 +81,31 @@ def test_a_name_that_most_guests_share_is_ranked_in_many_tasks(spark, database):
 
     slices = spark.read.parquet(*register.inputFiles()).groupBy("_metadata.file_name").count()
     assert max(row["count"] for row in slices.collect()) < len(guests) / 4
+
+
+def test_a_month_opens_only_its_own_folder_in_python_and_in_sql(spark, database, plan_of):
+    data_dir = database(**awkward_tables())
+    expected = bag(revenue.month_detail(spark, data_dir))
+    bookings_arrival_layout(spark, data_dir, data_dir)
+    catalog.publish_reports(spark, data_dir)
+
+    for report in (revenue.month_detail(spark, data_dir), spark.sql("FROM month_detail(2026, 6)")):
+        plan = plan_of(report)
+        assert re.search(r"PartitionFilters: \[[^]]*arrival_month[^]]*2026-06", plan)
+        assert bag(report) == expected
+    assert re.search(r"partial_sum.*\n.*BroadcastHashJoin.*LeftSemi", plan)
+
+
+def test_compacting_into_one_file_keeps_the_scan_at_full_width(spark, plan_of):
+    plan = plan_of(compacted(spark.range(0, 80, 1, 8), "id", stored_bytes=1))
+    assert "Exchange" in plan
+    assert "Coalesce" not in plan
+
+
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("job", [rankings.revenue_tiers, rankings.cumulative_revenue])
+def test_rankings_come_out_in_order_without_a_second_range_shuffle(spark, sample_dir, plan_of, job):
+    report = job(spark, sample_dir)
+    order = [(row.revenue_rank, row.booking_id) for row in report.collect()]
+    assert order == sorted(order)
+    assert "rangepartitioning" not in plan_of(report)
