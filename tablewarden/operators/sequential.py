@@ -5,18 +5,20 @@ and out of the account, and those depend on other accounts. No grouping by key s
 log, so it is cut by time, into slices of a fixed number of events.
 
 A stretch of slices runs in parallel from a guess of the states they open with. What they did to
-each key gives better openings for the later slices, and the pass is repeated until no opening
-changes. That fixed point is exactly the serial result: the first slice opens correctly, and a
-slice opens correctly once all before it do.
+each key gives better openings for the later slices, and those whose openings changed run again,
+until none does. That fixed point is exactly the serial result: the first slice opens correctly, and
+a slice opens correctly once all before it do.
 
 The number of passes follows the longest chain of decisions that overturn one another across
 slices, which is usually short. At worst, as for a very busy account that is always nearly empty,
-a pass settles one slice. Stretches are limited so that even then the work grows linearly.
+a pass settles one slice. So a pass that corrects little makes the next ones narrower, and such a
+stretch ends up running slice by slice, after about two wasted runs of each.
 
 A task holds one slice, so a key with a third of all events takes no more memory than any other.
 """
 
 import logging
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Any
@@ -28,12 +30,16 @@ from pyspark.sql.types import StructField, StructType
 
 from tablewarden.frames import union_all
 from tablewarden.operators.ordering import with_position
-from tablewarden.sources.scratch import materialize
+from tablewarden.sources.scratch import discard, materialize
 
 log = logging.getLogger(__name__)
 
 _SLICES_PER_CORE = 4
 
+# If a pass leaves more than this share of the wrong openings, later ones run fewer slices.
+_STALLED_SHARE = 0.75
+_NARROWING = 16
+
 # From the states of an event's source and target, and its argument, to their new states.
 Step = Callable[[Any, Any, Any], tuple[Any, Any]]
 
@@ -82,8 +88,8 @@ def run_in_order(
         opening_rule: `sum_of_changes()` or `latest_change()`.
         slicing: how the log is cut.
     """
-    sliced = with_position(events, ["seq"]).selectExpr(
-        *events.columns, f"(pos - 1) DIV {slicing.events} AS slice"
+    sliced = with_position(events, ["seq"], "_place").selectExpr(
+        "*", f"(_place - 1) DIV {slicing.events} AS slice"
     )
     last = sliced.selectExpr("coalesce(max(slice), 0)").first()[0]
     cores = events.sparkSession.sparkContext.defaultParallelism
@@ -91,15 +97,30 @@ def run_in_order(
     if last >= width:
         # Once the slice number is stored, each stretch reads only its own files.
         sliced = materialize(sliced)
+        last_uses = _keys_by_slice(sliced).groupBy("key").agg(F.max("slice").alias("last_use"))
+        states = materialize(last_uses.join(states, "key", "left"))
 
     ledgers = []
     for first in range(0, last + 1, width):
         if ledgers:
-            closings = ledgers[-1].groupBy("key").agg(F.max_by("closing", "slice").alias("state"))
-            states = materialize(states.join(closings, "key", "left_anti").unionByName(closings))
+            previous, states = states, _carried_over(states, ledgers[-1], first)
+            discard(previous)
         stretch = sliced.where(F.col("slice").between(first, first + width - 1))
-        ledgers.append(_settle(stretch, states, step, opening_rule, range(first, last)))
-    return _run_slices(sliced, union_all(ledgers), step, emit_events=True).drop("slice")
+        unsettled = range(first, min(first + width, last))
+        ledgers.append(_settle(stretch, states, step, opening_rule, unsettled))
+    return _run_slices(sliced, union_all(ledgers), step, emit_events=True).drop("slice", "_place")
+
+
+def _keys_by_slice(events: DataFrame) -> DataFrame:
+    return events.selectExpr("slice", "explode(array(source, target)) AS key")
+
+
+def _carried_over(states: DataFrame, ledger: DataFrame, first: int) -> DataFrame:
+    """The states after a stretch, of the keys that the slices from `first` on still use."""
+    closings = ledger.groupBy("key").agg(F.max_by(F.struct("closing"), "slice").alias("after"))
+    carried = states.where(f"last_use >= {first}").join(closings, "key", "left")
+    state = "if(after IS NULL, state, after.closing) AS state"
+    return materialize(carried.selectExpr("key", "last_use", state))
 
 
 def _settle(
@@ -109,22 +130,30 @@ def _settle(
 
     `unsettled` leaves out the last slice of the log, as nothing depends on how that one closes.
     """
-    ledger = (
-        events.selectExpr("slice", "explode(array(source, target)) AS key")
-        .distinct()
-        .join(states, "key", "left")
-        .selectExpr("slice", "key", "state AS initial", "state AS opening", "state AS closing")
-    )
-    while unsettled:
-        log.info("Running the slices from %d on", unsettled.start)
-        stale = F.col("slice").between(unsettled[0], unsettled[-1])
-        rerun = _run_slices(events.where(stale), ledger.where(stale), step, emit_events=False)
-        revised = materialize(rerun.union(ledger.where(~stale)).withColumn("better", opening_rule))
-        wrong = revised.where("NOT (better <=> opening)")
-        first_wrong = wrong.selectExpr(f"coalesce(min(slice), {unsettled.stop})").first()[0]
-        unsettled = range(first_wrong, unsettled.stop)
-        ledger = revised.withColumn("opening", F.col("better")).drop("better")
-    return ledger
+    guesses = [f"state AS {name}" for name in ("initial", "opening", "closing", "better")]
+    ledger = _keys_by_slice(events).distinct().join(states, "key", "left")
+    ledger = ledger.selectExpr("slice", "key", *guesses)
+
+    def corrected(entries: DataFrame) -> DataFrame:
+        return entries.withColumn("opening", F.col("better")).drop("better")
+
+    stale, width, wrong_before = list(unsettled), len(unsettled), math.inf
+    while stale:
+        log.info("Running %d slices", len(stale[:width]))
+        due = F.col("slice").isin(stale[:width])
+        openings = corrected(ledger.where(due))
+        rerun = _run_slices(events.where(due), openings, step, emit_events=False)
+        revised = rerun.union(ledger.where(~due).drop("better")).withColumn("better", opening_rule)
+        previous, ledger = ledger, materialize(revised)
+        discard(previous)
+
+        # At most one row per slice of the stretch.
+        mistaken = ledger.where(f"NOT (better <=> opening) AND slice < {unsettled.stop}")
+        wrong = dict(mistaken.groupBy("slice").count().collect())
+        if sum(wrong.values()) > _STALLED_SHARE * wrong_before:
+            width = math.ceil(width / _NARROWING)
+        stale, wrong_before = sorted(wrong), sum(wrong.values())
+    return corrected(ledger)
 
 
 def _run_slices(events: DataFrame, ledger: DataFrame, step: Step, emit_events: bool) -> DataFrame:
@@ -133,7 +162,7 @@ def _run_slices(events: DataFrame, ledger: DataFrame, step: Step, emit_events: b
     def run_slice(batch: pa.Table, entries: pa.Table) -> pa.Table:
         state_type = entries["opening"].type
         state = dict(zip(entries["key"].to_pylist(), entries["opening"].to_pylist(), strict=True))
-        batch = batch.sort_by("seq")
+        batch = batch.sort_by("_place")
         sources_met, targets_met = [], []
         columns = (batch[name].to_pylist() for name in ("source", "target", "argument"))
         for source, target, argument in zip(*columns, strict=True):
