@@ -3,6 +3,10 @@
 A booking keeps its identity when it is renumbered, so the replay tracks which `booking` occupies
 each id. That is the only state that needs running in order. Once every statement knows the
 booking it met, each booking's last values, last id and end follow from one aggregation.
+
+An insert without an id gets the next above the highest stored so far, and a renumbering raises that
+only if it finds its booking. So ids are handed out on a guess of which renumberings do, and the log
+is run again until the ids stay the same. Each run corrects at least the earliest wrong id.
 """
 
 from __future__ import annotations
@@ -13,16 +17,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.frames import Tables, union_all
-from tablewarden.operators.changes import assign_ids
-from tablewarden.operators.constraints import flag_dangling
-from tablewarden.operators.joins import lookup
+from tablewarden.operators.joins import flag_listed, lookup
+from tablewarden.operators.ordering import as_of, with_running_max, with_running_total
 from tablewarden.operators.sequential import Slicing, latest_change, run_in_order
-from tablewarden.plans.replay.parents import ParentDeletes
-from tablewarden.plans.replay.verdicts import APPLIED, STATEMENT_COLUMNS, with_verdict
+from tablewarden.plans.replay.parents import Parents
+from tablewarden.plans.replay.verdicts import (
+    APPLIED,
+    STATEMENT_COLUMNS,
+    flag_missing,
+    same_rows,
+    with_verdict,
+)
 from tablewarden.schema import codes
-from tablewarden.schema.hostel import BOOKING_LINES, BOOKINGS, STAY_ORDER
+from tablewarden.schema.hostel import BOOKINGS, STAY_ORDER
 from tablewarden.schema.model import Rule
-from tablewarden.sources.scratch import materialize
+from tablewarden.sources.scratch import discard, materialize
 
 # In the order in which a database raises them: trigger, required value, primary and foreign key.
 _RULES = (
@@ -36,17 +45,28 @@ _SOUND_INSERT = "op = 'insert' AND NOT bad_stay AND NOT lacks_parent"
 
 
 def judge_booking_statements(
-    statements: DataFrame, tables: Tables, parents: ParentDeletes, slicing: Slicing
+    statements: DataFrame, tables: Tables, parents: Parents, slicing: Slicing
 ) -> DataFrame:
     """The statements on bookings, each with its verdict and the `booking` that it met or made."""
     own = statements.where(f"target_table = '{BOOKINGS.name}'").select(
         *STATEMENT_COLUMNS, *BOOKINGS.columns, "new_booking_id"
     )
-    numbered = _with_ids(materialize(_with_row_faults(own, tables, parents)), tables)
-    met = _meet_occupants(numbered.where("booking_id IS NOT NULL"), tables, slicing)
-    everything = union_all([met, numbered.where("booking_id IS NULL")])
-    judged = with_verdict(everything, "source_state IS NOT NULL", _RULES)
-    return materialize(judged.withColumn("booking", F.coalesce("source_state", "argument")))
+    own, stored = materialize(_with_row_faults(own, tables, parents)), tables[BOOKINGS.name]
+    highest = stored.selectExpr(f"greatest(max(booking_id), {BOOKINGS.first_id - 1})").first()[0]
+    given_ids = _given_ids(own, own.where("op = 'rekey'"), highest)
+    while True:
+        numbered = own.join(given_ids, "seq", "left")
+        numbered = numbered.withColumn("booking_id", F.coalesce("booking_id", "given_id"))
+        met = _meet_occupants(numbered.where("booking_id IS NOT NULL"), stored, slicing)
+        everything = union_all([met, numbered.where("booking_id IS NULL")])
+        judged = with_verdict(everything, "source_state IS NOT NULL", _RULES)
+        judged = materialize(judged.withColumn("booking", F.coalesce("source_state", "argument")))
+
+        guessed = given_ids
+        given_ids = _given_ids(own, judged.where(f"{APPLIED} AND op = 'rekey'"), highest)
+        if same_rows(guessed, given_ids):
+            return judged
+        discard(guessed, judged)
 
 
 @dataclass(frozen=True)
@@ -59,12 +79,13 @@ class Fates:
 
     by_booking: DataFrame
     by_first_id: DataFrame
+    occupancy: DataFrame
 
     @classmethod
     def after(cls, judged: DataFrame) -> Fates:
         """Sum up judged statements."""
         applied = judged.where(APPLIED)
-        last_write = f"max_by(struct({', '.join(BOOKINGS.values)}), seq)"
+        last_write = f"max_by(struct({', '.join(BOOKINGS.values)}, seq AS written_at), seq)"
         by_booking = materialize(
             applied.groupBy("booking").agg(
                 F.expr("any(op = 'insert') AS is_new"),
@@ -78,11 +99,15 @@ class Fates:
             .groupBy("booking_id")
             .agg(F.expr("min_by(booking, seq) AS booking"))
         )
-        return cls(by_booking, materialize(first_occupants.join(by_booking, "booking")))
+        entered = applied.where("op != 'delete'").select("target", "seq", "booking")
+        left = applied.where("op = 'delete' OR source != target").selectExpr("source", "seq", "''")
+        occupancy = entered.union(left).toDF("booking_id", "seq", "booking")
+        return cls(by_booking, materialize(first_occupants.join(by_booking, "booking")), occupancy)
 
     def final_bookings(self, stored: DataFrame) -> DataFrame:
         """The stored bookings that are left, as last written, and the new ones."""
-        values = F.coalesce("last_values", F.struct(*BOOKINGS.values)).alias("last_values")
+        as_stored = F.struct(*BOOKINGS.values, F.lit(None).cast("long").alias("written_at"))
+        values = F.coalesce("last_values", as_stored).alias("last_values")
         left = self.follow(stored).where("gone_at IS NULL").select("booking_id", values)
         new = self.by_booking.where("is_new AND gone_at IS NULL").select("last_id", "last_values")
         return left.union(new).select("booking_id", "last_values.*")
@@ -92,34 +117,55 @@ class Fates:
         rows = lookup(stored, self.by_first_id, "booking_id")
         return rows.withColumn("booking_id", F.coalesce("last_id", "booking_id"))
 
-
-def _with_row_faults(statements: DataFrame, tables: Tables, parents: ParentDeletes) -> DataFrame:
+    def meet(self, statements: DataFrame, stored: DataFrame, missing: str) -> DataFrame:
+        """Like `follow`, for the booking that holds a statement's id at that moment.
+
+        The flag `missing` is set where none does.
+        """
+        named = statements.select("booking_id").distinct().join(stored, "booking_id")
+        met = as_of(statements, self.occupancy, "booking_id", "seq", "booking")
+        met = flag_listed(met, "booking_id", materialize(named.select("booking_id")), "_stored")
+        booking = "nullif(coalesce(booking, if(_stored, 'stored ' || booking_id, '')), '')"
+        rows = lookup(met.withColumn("booking", F.expr(booking)), self.by_booking, "booking")
+        return rows.withColumns(
+            {
+                missing: F.expr("booking_id IS NOT NULL AND booking IS NULL"),
+                "booking_id": F.coalesce("last_id", "booking_id"),
+            }
+        ).select(*statements.columns, missing, "gone_at")
+
+
+def _with_row_faults(statements: DataFrame, tables: Tables, parents: Parents) -> DataFrame:
     """Flag the writes with a `bad_stay`, and those that name a parent missing at that moment."""
-    links = BOOKINGS.foreign_keys
-    missing = " OR ".join(f"{link.name} OR {link.name}_gone_at < seq" for link in links)
+    flagged = statements
+    for link in BOOKINGS.foreign_keys:
+        flagged = flag_missing(flagged, link, tables, parents.applied(link.parent))
     writes = "op IN ('insert', 'update')"
-    return parents.with_gone_at(flag_dangling(statements, links, tables), BOOKINGS).selectExpr(
+    missing = " OR ".join(link.name for link in BOOKINGS.foreign_keys)
+    return flagged.selectExpr(
         *statements.columns,
         f"{writes} AND ({STAY_ORDER.broken_when}) IS TRUE AS bad_stay",
-        f"{writes} AND ({missing}) IS TRUE AS lacks_parent",
+        f"{writes} AND ({missing}) AS lacks_parent",
     )
 
 
-def _with_ids(statements: DataFrame, tables: Tables) -> DataFrame:
-    """Number the sound inserts that ask for an id, above every id that is named anywhere."""
-    asks = f"{_SOUND_INSERT} AND booking_id IS NULL"
-    named = union_all(
-        [
-            statements.selectExpr("greatest(booking_id, new_booking_id) AS booking_id"),
-            tables[BOOKINGS.name].select("booking_id"),
-            tables[BOOKING_LINES.name].select("booking_id"),
-        ]
+def _given_ids(statements: DataFrame, rekeys: DataFrame, highest: int) -> DataFrame:
+    """The `given_id` of each sound insert without an id, if just these renumberings take effect.
+
+    The n-th such insert gets n plus the furthest that any id so far lay ahead of that count. After
+    a sound insert its id is stored, whether by it or already before.
+    """
+    inserts = statements.where(_SOUND_INSERT).selectExpr(
+        "seq", "booking_id", "int(booking_id IS NULL) AS asks"
     )
-    numbered = assign_ids(statements.where(asks), named, BOOKINGS, ["seq"])
-    return statements.where(f"NOT ({asks})").unionByName(numbered)
+    both = inserts.union(rekeys.selectExpr("seq", "new_booking_id", "0"))
+    counted = with_running_total(both, ["seq"], "asks", "asked")
+    ahead = F.expr(f"greatest(try_subtract(booking_id, asked), {highest})")
+    reached = with_running_max(counted.withColumn("ahead", ahead), ["seq"], "ahead", "furthest")
+    return materialize(reached.where("asks = 1").selectExpr("seq", "furthest + asked AS given_id"))
 
 
-def _meet_occupants(statements: DataFrame, tables: Tables, slicing: Slicing) -> DataFrame:
+def _meet_occupants(statements: DataFrame, stored: DataFrame, slicing: Slicing) -> DataFrame:
     """Add the booking that each statement finds at its id and, for a rekey, at the new id."""
 
     def step(here: str | None, there: str | None, action: str | None) -> tuple[str | None, ...]:
@@ -139,5 +185,5 @@ def _meet_occupants(statements: DataFrame, tables: Tables, slicing: Slicing) ->
         "if(op = 'rekey', coalesce(new_booking_id, booking_id), booking_id) AS target",
         f"{argument} AS argument",
     )
-    occupants = tables[BOOKINGS.name].selectExpr("booking_id AS key", "'stored ' || key AS state")
+    occupants = stored.selectExpr("booking_id AS key", "'stored ' || key AS state")
     return run_in_order(events, occupants, step, latest_change(), slicing)

@@ -1,32 +1,66 @@
 """The replay as a whole.
 
-Effects flow one way: deleted parents decide which bookings are valid, deleted bookings decide
-which lines remain, and remaining lines decide which staff can be deleted. So the tables can be
-replayed one after another, each in parallel, and still give the result of a serial run.
+Effects mostly flow one way: guests and countries decide which bookings are valid, bookings decide
+which lines remain, and lines decide which staff can be deleted. So the tables can be replayed one
+after another, each in parallel, and still give the result of a serial run.
+
+The exception is that a logged line also needs its staff member. Lines and staff therefore take
+turns until the blocked deletes stay the same. Each turn settles at least the earliest open one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.frames import union_all
+from tablewarden.frames import Tables, literal_rows, union_all
+from tablewarden.functions.dates import wall_clock
 from tablewarden.operators.joins import flag_listed
+from tablewarden.operators.ordering import with_position
 from tablewarden.operators.sequential import DEFAULT_SLICING, Slicing
+from tablewarden.plans.changes.audit import unlogged
+from tablewarden.plans.changes.log import committed
 from tablewarden.plans.replay.bookings import Fates, judge_booking_statements
-from tablewarden.plans.replay.parents import PARENT_TABLES, ParentDeletes
-from tablewarden.plans.replay.staff import audit_log, final_staff, judge_staff_statements
-from tablewarden.plans.replay.verdicts import STATEMENT_COLUMNS, outcomes
-from tablewarden.schema.hostel import AUDIT_LOG, BOOKING_LINES, BOOKINGS, HOSTEL, STAFF
-from tablewarden.schema.logs import CHANGE_LOG
+from tablewarden.plans.replay.lines import Lines
+from tablewarden.plans.replay.parents import PARENT_TABLES, Parents
+from tablewarden.plans.replay.staff import (
+    blocked_deletes,
+    final_staff,
+    judge_staff_statements,
+    secret_changes,
+)
+from tablewarden.plans.replay.verdicts import APPLIED, STATEMENT_COLUMNS, outcomes, same_rows
+from tablewarden.schema.hostel import AUDIT_LOG, BOOKING_LINES, BOOKINGS, GUESTS, HOSTEL, STAFF
+from tablewarden.schema.logs import CHANGE_LOG, DESK_LOG
+from tablewarden.schema.model import Table
 from tablewarden.sources.scratch import materialize
-from tablewarden.sources.store import TableStore, output_store
+from tablewarden.sources.store import TableStore, output_store, separate_store
 
-# The statements for which the log carries the values needed.
+# The statements for which each log carries the values needed.
 _SUPPORTED = {
-    BOOKINGS: ("insert", "update", "delete", "rekey"),
-    STAFF: ("insert", "update", "delete"),
-    **dict.fromkeys(PARENT_TABLES, ("delete",)),
+    CHANGE_LOG: {
+        BOOKINGS: ("insert", "update", "delete", "rekey"),
+        STAFF: ("insert", "update", "delete"),
+        **dict.fromkeys(PARENT_TABLES, ("delete",)),
+    },
+    DESK_LOG: {GUESTS: ("insert", "update"), BOOKING_LINES: ("insert", "update", "delete")},
 }
 
+# What the listing of a recovered database shows of each row.
+_LISTED = (
+    *("booking_id", "guest_id", "country_id", "service_id", "staff_id", "arrival", "departure"),
+    *("quantity", "price", "discount_pct", "street", "phone", "login_name", "secret_value"),
+)
+
+
+class Replayed(NamedTuple):
+    """The six `tables` as they end, the `outcomes` on all but lines, and the `secret_changes`."""
+
+    tables: Tables
+    outcomes: DataFrame
+    secret_changes: DataFrame
+
 
 def constrained_log_replay(
     spark: SparkSession,
@@ -37,53 +71,107 @@ def constrained_log_replay(
 ) -> DataFrame:
     """Run the change log over all hostel tables in order, under keys, cascades and triggers.
 
-    Writes the six tables as they end, the `audit_log` of password changes, and
-    `statement_outcomes`, which it returns: one row per `seq` with one of these verdicts.
+    Writes the six tables as they end, adds the password changes to `audit_log`, and writes and
+    returns `statement_outcomes`: one row per `seq` with one of these verdicts.
 
     - `rolled_back`: some row of its transaction didn't commit. It leaves no trace.
     - `unsupported`: the log can't carry this statement for this table.
     - `no_match`: the row to update, delete or renumber didn't exist at that moment.
     - `refused`: it broke a rule, named by `error_code`. Its transaction goes on without it.
-    - `applied`. For a booking entered without an id, `record_id` is the id it got.
+    - `applied`. A booking entered without an id gets the next above any stored up to then, which
+      is its `record_id`.
 
     Stored rows aren't judged, only the whole row that an insert or update writes.
     """
-    db = TableStore(spark, data_dir)
-    tables = db.read_all(HOSTEL)
+    db, out = TableStore(spark, data_dir), output_store(spark, out_dir)
     log = _with_skipped(db.read(CHANGE_LOG))
-    statements = log.where("verdict IS NULL").drop("verdict")
+    statements = union_all([log.where("verdict IS NULL"), literal_rows(spark, [], DESK_LOG.ddl)])
+    replayed = replay(statements.drop("verdict"), db.read_all(HOSTEL), slicing)
 
-    parents = ParentDeletes(statements, tables)
-    on_bookings = judge_booking_statements(statements, tables, parents, slicing)
-    fates = Fates.after(on_bookings)
-    lines = fates.follow(tables[BOOKING_LINES.name])
-    on_staff = judge_staff_statements(statements, tables[STAFF.name], lines)
-
-    judged = [
-        parents.outcomes(),
-        outcomes(on_bookings, "booking_id"),
-        outcomes(on_staff, "staff_id"),
-        log.where("verdict IS NOT NULL").select(*STATEMENT_COLUMNS, "verdict"),
-    ]
-    written = output_store(spark, out_dir).write_all(
+    skipped = log.where("verdict IS NOT NULL").select(*STATEMENT_COLUMNS, "verdict")
+    logged = (out if out.find(AUDIT_LOG.name) else db).read_or_empty(AUDIT_LOG)
+    written = out.write_all(
         {
-            **{table.name: parents.remaining(table) for table in PARENT_TABLES},
-            STAFF.name: final_staff(on_staff, tables[STAFF.name]),
-            BOOKINGS.name: parents.cleared(fates.final_bookings(tables[BOOKINGS.name]), BOOKINGS),
-            BOOKING_LINES.name: parents.cleared(lines.where("gone_at IS NULL"), BOOKING_LINES),
-            AUDIT_LOG.name: audit_log(on_staff),
-            "statement_outcomes": union_all(judged),
+            **replayed.tables,
+            AUDIT_LOG.name: logged.union(unlogged(replayed.secret_changes, logged, "seq")),
+            "statement_outcomes": union_all([replayed.outcomes, skipped]),
         }
     )
     return written["statement_outcomes"]
 
 
+def database_point_in_time_recovery(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    until: datetime = datetime(2026, 6, 8, 14),
+    logs_dir: str | None = None,
+    slicing: Slicing = DEFAULT_SLICING,
+) -> DataFrame:
+    """Recover the hostel database as it stood just before a moment, and list all its rows.
+
+    `data_dir` holds the backup, and both logs unless `logs_dir` does. The statements that committed
+    before `until` run in order under all constraints and cascades, the change log's first where the
+    logs share a `seq`. The six tables are published together, apart from the backup.
+    """
+    backup, logs = TableStore(spark, data_dir), TableStore(spark, logs_dir or data_dir)
+    target = separate_store(backup, out_dir)
+    both = union_all(
+        committed(logs.read(log))
+        .where(_is_supported(log) & (F.col("logged_at") < wall_clock(until)))
+        .drop("old_secret")
+        .distinct()
+        .withColumn("log_no", F.lit(number))
+        for number, log in enumerate(_SUPPORTED)
+    )
+    statements = with_position(both, ["seq", "log_no"]).withColumn("seq", F.col("pos"))
+    recovered = replay(materialize(statements.drop("pos")), backup.read_all(HOSTEL), slicing).tables
+    written = target.write_all(recovered)
+    listing = union_all(
+        written[table.name].withColumns(
+            {"table_name": F.lit(table.name), "record_id": F.col(table.id)}
+        )
+        for table in HOSTEL
+    )
+    return listing.select("table_name", "record_id", *_LISTED)
+
+
+def replay(statements: DataFrame, tables: Tables, slicing: Slicing) -> Replayed:
+    """Run supported statements, with the columns of both logs and a unique `seq`, on the tables."""
+    parents = Parents(statements, tables)
+    on_bookings = judge_booking_statements(statements, tables, parents, slicing)
+    fates = Fates.after(on_bookings)
+    lines = Lines(statements, tables, parents, fates)
+
+    on_lines = lines.nothing_applied
+    blocked = blocked_deletes(statements, lines.staff_uses(on_lines))
+    on_staff = judge_staff_statements(statements, tables[STAFF.name], blocked)
+    while lines.any_logged:
+        on_lines = lines.apply(on_staff.where(APPLIED), slicing)
+        assumed, blocked = blocked, blocked_deletes(statements, lines.staff_uses(on_lines))
+        if same_rows(assumed, blocked):
+            break
+        on_staff = judge_staff_statements(statements, tables[STAFF.name], blocked)
+
+    final = {
+        **{table.name: parents.remaining(table) for table in PARENT_TABLES},
+        STAFF.name: final_staff(on_staff, tables[STAFF.name]),
+        BOOKINGS.name: parents.cleared(fates.final_bookings(tables[BOOKINGS.name]), BOOKINGS),
+        BOOKING_LINES.name: parents.cleared(lines.remaining(on_lines), BOOKING_LINES),
+    }
+    judged = [outcomes(on_bookings, "booking_id"), outcomes(on_staff, "staff_id")]
+    return Replayed(final, union_all([parents.outcomes(), *judged]), secret_changes(on_staff))
+
+
+def _is_supported(log: Table) -> Column:
+    forms = [f"{table.name}/{op}" for table, ops in _SUPPORTED[log].items() for op in ops]
+    return F.concat_ws("/", "target_table", "op").isin(forms)
+
+
 def _with_skipped(log: DataFrame) -> DataFrame:
     """Each log row once, with a `verdict` on those that won't be run at all."""
     undone = materialize(log.where("NOT (outcome <=> 'commit')").select("txn_id").distinct())
-    pairs = ", ".join(f"'{table.name} {op}'" for table, ops in _SUPPORTED.items() for op in ops)
-    verdict = f"""CASE
-        WHEN undone THEN 'rolled_back'
-        WHEN target_table || ' ' || op NOT IN ({pairs}) THEN 'unsupported' END"""
+    verdict = F.when(F.col("undone"), "rolled_back").when(~_is_supported(CHANGE_LOG), "unsupported")
     marked = flag_listed(log, "txn_id", undone, "undone").distinct()
-    return materialize(marked.withColumn("verdict", F.expr(verdict)).drop("undone", "old_secret"))
+    return materialize(marked.withColumn("verdict", verdict).drop("undone", "old_secret"))

@@ -1,62 +1,79 @@
-"""Guests, countries and services in a replay. The log only ever deletes from them."""
+"""Guests, countries and services in a replay. No other table can block a statement on them.
+
+After an insert with an id the row exists, whether the insert added it or was refused as a
+duplicate, and after a delete it doesn't. So a look back tells each statement whether its row is
+there, and nothing has to run in order.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.frames import Tables, union_all
+from tablewarden.operators.changes import apply_changes, with_defaults
 from tablewarden.operators.joins import lookup
-from tablewarden.plans.replay.verdicts import STATEMENT_COLUMNS, outcomes, with_verdict
+from tablewarden.operators.ordering import with_previous
+from tablewarden.plans.replay.verdicts import APPLIED, STATEMENT_COLUMNS, outcomes, with_verdict
+from tablewarden.schema import codes
 from tablewarden.schema.hostel import COUNTRIES, GUESTS, SERVICES
-from tablewarden.schema.model import Table
+from tablewarden.schema.model import Rule, Table, not_null
 from tablewarden.sources.scratch import materialize
 
 PARENT_TABLES = (COUNTRIES, SERVICES, GUESTS)
 _NAMES = [table.name for table in PARENT_TABLES]
 
+_EXISTS = "coalesce(existed, stored, false)"
+_RULES = (
+    not_null("null_id", "id"),
+    Rule("id_taken", f"op = 'insert' AND {_EXISTS}", codes.DUPLICATE_KEY),
+)
+
 
-class ParentDeletes:
-    """When each parent row went. Nothing can block such a delete, so the first one counts."""
+class Parents:
+    """The statements on the three tables, each with its verdict, and what follows from them."""
 
     def __init__(self, statements: DataFrame, tables: Tables) -> None:
         self._tables = tables
         ids = " ".join(f"WHEN '{table.name}' THEN {table.id}" for table in PARENT_TABLES)
-        own = statements.where(F.col("target_table").isin(_NAMES))
-        self._deletes = own.selectExpr(*STATEMENT_COLUMNS, f"CASE target_table {ids} END AS id")
+        own = statements.where(F.col("target_table").isin(_NAMES)).selectExpr(
+            *STATEMENT_COLUMNS, *GUESTS.values, f"CASE target_table {ids} END AS id"
+        )
         stored = union_all(
             tables[table.name].selectExpr(f"'{table.name}' AS target_table", f"{table.id} AS id")
             for table in PARENT_TABLES
         )
-        firsts = self._deletes.groupBy("target_table", "id").agg(F.min("seq").alias("gone_at"))
-        self._gone = materialize(firsts.join(stored, ["target_table", "id"], "left_semi"))
+        row = ["target_table", "id"]
+        named = own.select(*row).distinct().join(stored, row).withColumn("stored", F.lit(True))
+        informed = lookup(own, materialize(named), row).withColumn("row", F.struct(*row))
+        exists_after = F.expr("if(op = 'update' OR id IS NULL, NULL, op = 'insert')")
+        looked_back = with_previous(informed, "row", ["seq"], exists_after, "existed")
+        self._judged = materialize(with_verdict(looked_back, _EXISTS, _RULES))
 
     def outcomes(self) -> DataFrame:
-        """The verdict on each delete."""
-        deletes = lookup(self._deletes, self._gone, ["target_table", "id"])
-        return outcomes(with_verdict(deletes, found="seq <=> gone_at"), "id")
+        """The verdict on each statement."""
+        return outcomes(self._judged, "id")
 
-    def remaining(self, table: Table) -> DataFrame:
-        """A parent table after the replay."""
-        return self._tables[table.name].join(self._gone_from(table), table.id, "left_anti")
+    def applied(self, table: Table) -> DataFrame:
+        """The statements that took effect on one of the tables."""
+        own = self._judged.where(f"{APPLIED} AND target_table = '{table.name}'")
+        return own.withColumnRenamed("id", table.id)
 
-    def with_gone_at(self, rows: DataFrame, child: Table) -> DataFrame:
-        """Add `<foreign key>_gone_at` for each parent of these tables that a child points at."""
-        joined = rows
-        for link in child.links_into(_NAMES):
-            gone = self._gone_from(link.parent).toDF(link.column, f"{link.name}_gone_at")
-            joined = lookup(joined, gone, link.column, keys_from=rows)
-        return joined
+    def remaining(self, table: Table) -> DataFrame:
+        """One of the tables after the replay."""
+        changes = with_defaults(self.applied(table), table).selectExpr(
+            *table.columns, "seq", "op = 'delete' AS deleted"
+        )
+        return apply_changes(self._tables[table.name], changes, table).select(*table.columns)
 
     def cleared(self, rows: DataFrame, child: Table) -> DataFrame:
-        """A child's final rows, with null in place of each deleted parent.
+        """A child's final rows, with null for each parent that was deleted after `written_at`.
 
-        A write that names a deleted parent is refused, so any such value predates the delete.
+        That is the statement which last wrote the row, and null for a row as it was stored.
         """
-        kept = {
-            link.column: F.expr(f"if({link.name}_gone_at IS NULL, {link.column}, NULL)")
-            for link in child.links_into(_NAMES)
-        }
-        return self.with_gone_at(rows, child).withColumns(kept).select(*child.columns)
-
-    def _gone_from(self, table: Table) -> DataFrame:
-        gone = self._gone.where(f"target_table = '{table.name}'")
-        return gone.selectExpr(f"id AS {table.id}", "gone_at")
+        joined, kept = rows, {}
+        for link in child.links_into(_NAMES):
+            deletes = self.applied(link.parent).where("op = 'delete'")
+            gone = deletes.groupBy(link.parent.id).max("seq").toDF(link.column, link.name)
+            joined = lookup(joined, materialize(gone), link.column, keys_from=rows)
+            survives = f"{link.name} IS NULL OR {link.name} < written_at"
+            kept[link.column] = F.expr(f"if({survives}, {link.column}, NULL)")
+        return joined.withColumns(kept).select(*child.columns)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tablewarden.frames import union_all
 from tablewarden.operators.changes import with_defaults
-from tablewarden.operators.joins import lookup
-from tablewarden.operators.ordering import with_position, with_previous
+from tablewarden.operators.joins import flag_listed, lookup
+from tablewarden.operators.ordering import with_previous, with_running_total
 from tablewarden.plans.changes.audit import audit_entries
 from tablewarden.plans.replay.verdicts import APPLIED, STATEMENT_COLUMNS, with_verdict
 from tablewarden.schema import codes
-from tablewarden.schema.hostel import AUDIT_LOG, STAFF
+from tablewarden.schema.hostel import STAFF
 from tablewarden.schema.model import Rule
 from tablewarden.sources.scratch import materialize
 
@@ -28,20 +28,37 @@ _RULES = (
 )
 
 
-def judge_staff_statements(statements: DataFrame, staff: DataFrame, lines: DataFrame) -> DataFrame:
-    """The statements on staff, each with its verdict and the `old` and `new` login and secret.
+def blocked_deletes(statements: DataFrame, uses: DataFrame) -> DataFrame:
+    """The `seq` of each staff delete at which some line names that id.
 
-    `lines` holds all booking lines, with `gone_at` set on those that a cascade removed.
+    Each use counts one up when it begins and one down when it ends. An id's uses cancel out, so a
+    running total through all ids gives the uses of the current one.
     """
+    deletes = statements.where(f"target_table = '{STAFF.name}' AND op = 'delete'")
+    named = materialize(deletes.select("staff_id").distinct())
+    asked = lookup(uses, named, "staff_id", "left_semi")
+    steps = asked.selectExpr("staff_id", "stack(2, seq, 1, until, -1) AS (seq, step)", "false asks")
+    moments = (
+        steps.union(deletes.selectExpr("staff_id", "seq", "0 AS step", "true AS asks"))
+        .groupBy("staff_id", "seq")
+        .agg(F.sum("step").alias("step"), F.bool_or("asks").alias("asks"))
+    )
+    counted = with_running_total(moments, ["staff_id", "seq"], "step", "lines")
+    return materialize(counted.where("asks AND lines > 0").select("seq"))
+
+
+def judge_staff_statements(
+    statements: DataFrame, staff: DataFrame, blocked: DataFrame
+) -> DataFrame:
+    """The statements on staff, each with its verdict and the `old` and `new` login and secret."""
     own = statements.where(f"target_table = '{STAFF.name}'").selectExpr(
         *STATEMENT_COLUMNS,
         "logged_at",
         "staff_id",
         "struct(login_name, new_secret AS secret_value) AS new",
     )
-    informed = lookup(own, _stored_and_used(staff, lines), "staff_id").selectExpr(
-        *own.columns, "stored", "(used_for_good OR used_until > seq) IS TRUE AS has_lines"
-    )
+    stored = staff.selectExpr("staff_id", "struct(login_name, secret_value) AS stored")
+    informed = flag_listed(lookup(own, stored, "staff_id"), "seq", blocked, "has_lines", own)
     exists_after = f"""CASE
         WHEN op = 'insert' AND {_COMPLETE} THEN true
         WHEN op = 'delete' AND NOT has_lines THEN false END"""
@@ -69,18 +86,9 @@ def final_staff(judged: DataFrame, stored: DataFrame) -> DataFrame:
     return union_all([kept.withColumns(assignments), new]).select(*STAFF.columns)
 
 
-def audit_log(judged: DataFrame) -> DataFrame:
-    """An entry for each applied update that changed the secret which the row really held."""
+def secret_changes(judged: DataFrame) -> DataFrame:
+    """An audit entry for each applied update that changed the secret which the row really held."""
     updates = judged.where(f"{APPLIED} AND op = 'update'").selectExpr(
         "*", "old.secret_value AS old_secret", "new.secret_value AS new_secret"
     )
-    return with_position(audit_entries(updates), ["seq"], "log_id").select(*AUDIT_LOG.columns)
-
-
-def _stored_and_used(staff: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per id, the `stored` values and how long lines point at it. They may without a stored row."""
-    stored = staff.selectExpr("staff_id", "struct(login_name, secret_value) AS stored")
-    used = lines.groupBy("staff_id").agg(
-        F.expr("any(gone_at IS NULL) AS used_for_good"), F.expr("max(gone_at) AS used_until")
-    )
-    return materialize(stored.join(used, "staff_id", "full"))
+    return audit_entries(updates)

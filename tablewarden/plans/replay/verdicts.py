@@ -1,12 +1,14 @@
-"""How the outcome of a replayed statement is expressed."""
+"""How the outcome of a replayed statement is found and expressed."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.constraints import first_error_code
-from tablewarden.schema.model import Rule
+from tablewarden.frames import Tables
+from tablewarden.operators.constraints import first_error_code, flag_dangling
+from tablewarden.operators.ordering import as_of
+from tablewarden.schema.model import ForeignKey, Rule
 
 STATEMENT_COLUMNS = ["seq", "txn_id", "target_table", "op"]
 APPLIED = "verdict = 'applied'"
@@ -29,3 +31,19 @@ def outcomes(judged: DataFrame, record_id: str) -> DataFrame:
     return judged.selectExpr(
         *STATEMENT_COLUMNS, f"{record_id} AS record_id", "verdict", "error_code"
     )
+
+
+def flag_missing(
+    statements: DataFrame, link: ForeignKey, tables: Tables, parent_applied: DataFrame
+) -> DataFrame:
+    """Add a flag, named after the foreign key, where the parent is missing at that moment."""
+    timeline = parent_applied.selectExpr(
+        f"{link.parent.id} AS {link.column}", "seq", "op = 'delete' AS _is_gone"
+    )
+    met = as_of(flag_dangling(statements, [link], tables), timeline, link.column, "seq", "_is_gone")
+    return met.withColumn(link.name, F.coalesce("_is_gone", link.name)).drop("_is_gone")
+
+
+def same_rows(first: DataFrame, second: DataFrame) -> bool:
+    """Whether two frames without repeats hold the same rows."""
+    return first.union(second).groupBy(*first.columns).count().where("count = 1").isEmpty()

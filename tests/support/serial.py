@@ -1,10 +1,10 @@
 """Jobs run the obvious way: one character or one row at a time, in memory."""
 
-from collections import Counter
-from datetime import date
-from itertools import count
+from collections import Counter, defaultdict
+from datetime import date, datetime
+from itertools import zip_longest
 
-from tablewarden.schema.hostel import BOOKINGS, HOSTEL
+from tablewarden.schema.hostel import BOOKING_LINES, BOOKINGS, GUESTS, HOSTEL
 from tests.support.tables import read_table
 
 
@@ -33,18 +33,48 @@ def in_order(rows: list[dict]) -> list[dict]:
     return [row for _, row in sorted({row["seq"]: row for row in rows}.items())]
 
 
-def settle_transfers(data_dir: str) -> tuple[list[tuple], list[int]]:
-    """The final accounts, and the seq of every refused transfer."""
+def valid_transfers(data_dir: str) -> tuple[dict, list[tuple]]:
+    """The opening balances, and the seq, payer, payee and amount of each valid transfer."""
     log = in_order(read_table(data_dir, "account_entries"))
     entries = [entry for entry in log if entry["outcome"] == "commit"]
     opening = {e["account_id"]: e["balance"] for e in entries if e["op"] == "upsert"}
-    balance, paid, refused = dict(opening), Counter(), {}
+    transfers = []
     for entry in (e for e in entries if e["op"] == "transfer"):
         payer, payee, amount = entry["account_id"], entry["payee_id"], entry["amount"] or 0
-        if amount <= 0 or payer == payee or None in (opening.get(payer), opening.get(payee)):
-            continue
+        if amount > 0 and payer != payee and None not in (opening.get(payer), opening.get(payee)):
+            transfers.append((entry["seq"], payer, payee, amount))
+    return opening, transfers
+
+
+def settle_rounds(data_dir: str) -> tuple[list[tuple], list[tuple]]:
+    """The final accounts, and the seq and round of every refused transfer."""
+    opening, transfers = valid_transfers(data_dir)
+    balance, queues, refused = dict(opening), defaultdict(list), defaultdict(dict)
+    for transfer in transfers:
+        queues[transfer[1]].append(transfer)
+    for number, tried in enumerate(zip_longest(*queues.values()), start=1):
+        at_start = dict(balance)
+        for seq, payer, payee, amount in filter(None, tried):
+            if at_start[payer] < amount:
+                refused[payer][seq] = number
+                continue
+            balance[payer] -= amount
+            balance[payee] += amount
+    accounts = []
+    for key in opening:
+        rounds = refused[key].values()
+        counts = (len(queues[key]) - len(rounds), len(rounds), min(rounds, default=None))
+        accounts.append((key, opening[key], balance[key], *counts))
+    return accounts, [item for own in refused.values() for item in own.items()]
+
+
+def settle_transfers(data_dir: str) -> tuple[list[tuple], list[int]]:
+    """The final accounts, and the seq of every refused transfer."""
+    opening, transfers = valid_transfers(data_dir)
+    balance, paid, refused = dict(opening), Counter(), {}
+    for seq, payer, payee, amount in transfers:
         if balance[payer] < amount:
-            refused[entry["seq"]] = payer
+            refused[seq] = payer
             continue
         balance[payer] -= amount
         balance[payee] += amount
@@ -55,23 +85,45 @@ def settle_transfers(data_dir: str) -> tuple[list[tuple], list[int]]:
 
 
 class Hostel:
-    """The hostel tables as dicts by id, with the change log applied to them."""
+    """The hostel tables as dicts by id, after the change log, or both logs `until` a moment."""
 
-    def __init__(self, data_dir: str) -> None:
+    def __init__(self, data_dir: str, until: datetime | None = None) -> None:
         self.tables = {t.name: {r[t.id]: r for r in read_table(data_dir, t.name)} for t in HOSTEL}
         self.bookings, self.lines = self.tables["bookings"], self.tables["booking_lines"]
         self.audit: list[tuple] = []
         self.outcomes: list[tuple] = []
-
-        log = in_order(read_table(data_dir, "change_log"))
+        self.highest_id = max([1086, *self.bookings])
+        if until:
+            self._recover(data_dir, until)
+        else:
+            self._replay(in_order(read_table(data_dir, "change_log")))
+
+    def _recover(self, data_dir: str, until: datetime) -> None:
+        changes, desk = (in_order(read_table(data_dir, log)) for log in ("change_log", "desk_log"))
+        both = [(row, self._handler(row)) for row in changes] + [(r, self._on_desk) for r in desk]
+        for row, handler in sorted(both, key=lambda item: item[0]["seq"]):
+            if handler and row["outcome"] == "commit" and row["logged_at"] < until:
+                handler(row)
+
+    def _on_desk(self, row: dict) -> None:
+        table = {"guests": GUESTS, "booking_lines": BOOKING_LINES}.get(row["target_table"])
+        if table is BOOKING_LINES and row["op"] == "delete":
+            self.lines.pop(row["line_id"], None)
+        if not table or row["op"] not in ("insert", "update"):
+            return
+        rows = self.tables[table.name]
+        if (row[table.id] in rows) == (row["op"] == "insert"):
+            return
+        if any(row[field.name] is None for field in table.fields if field.required):
+            return
+        for link in table.foreign_keys:
+            if (key := row[link.column]) is not None and key not in self.tables[link.parent.name]:
+                return
+        if table is GUESTS or min(row["price"], row["quantity"]) >= 0 <= row["discount_pct"] <= 100:
+            rows[row[table.id]] = {name: row[name] for name in table.columns}
+
+    def _replay(self, log: list[dict]) -> None:
         undone = {row["txn_id"] for row in log if row["outcome"] != "commit"}
-        named = [*self.bookings, *(line["booking_id"] for line in self.lines.values())] + [
-            row[column]
-            for row in log
-            if row["txn_id"] not in undone and self._handler(row) == self._on_booking
-            for column in ("booking_id", "new_booking_id")
-        ]
-        self.free_ids = count(max([1086, *(key for key in named if key is not None)]) + 1)
         for row in log:
             if row["txn_id"] in undone:
                 record_id, result = None, "rolled_back"
@@ -121,6 +173,7 @@ class Hostel:
         if new_key != key and new_key in self.bookings:
             return key, 1062
         self.bookings[new_key] = self.bookings.pop(key)
+        self.highest_id = max(self.highest_id, new_key)
         for moved in (self.bookings[new_key], *own_lines):
             moved["booking_id"] = new_key
         return key, "applied"
@@ -134,7 +187,8 @@ class Hostel:
         for column, parent in (("guest_id", "guests"), ("country_id", "countries")):
             if row[column] is not None and row[column] not in self.tables[parent]:
                 return key, 1452
-        key = next(self.free_ids) if key is None else key
+        key = self.highest_id + 1 if key is None else key
+        self.highest_id = max(self.highest_id, key)
         self.bookings[key] = {name: row[name] for name in BOOKINGS.columns} | {"booking_id": key}
         return key, "applied"
 

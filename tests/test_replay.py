@@ -1,15 +1,28 @@
 """The constrained replay ends where a serial run of the log ends."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
 from tablewarden.operators.sequential import Slicing
-from tablewarden.plans.replay.job import constrained_log_replay
+from tablewarden.plans.replay.job import constrained_log_replay, database_point_in_time_recovery
 from tablewarden.schema.hostel import AUDIT_LOG, BOOKING_LINES, HOSTEL
 from tests.support.compare import assert_rows
 from tests.support.serial import Hostel
 from tests.support.tables import NOON, change, line
 
 
+def assert_same_tables(out, serial):
+    for table in HOSTEL:
+        rows = [tuple(map(row.get, table.columns)) for row in serial.tables[table.name].values()]
+        assert_rows(out.read(table), rows)
+
+
+def member(staff_id):
+    """A made-up login."""
+    return {"staff_id": staff_id, "login_name": "ann", "secret_value": "old", "updated_at": NOON}
+
+
 @pytest.mark.parametrize(
     ("data", "slicing"),
     [("sample_dir", Slicing()), ("awkward_dir", Slicing(70, at_once=3)), ("empty_dir", Slicing())],
@@ -22,9 +35,24 @@ def test_replay_equals_a_serial_run(request, spark, out, data, slicing):
 
     assert_rows(outcomes, serial.outcomes)
     assert_rows(out.read(AUDIT_LOG).select("log_id", "record_id", "changed_at"), serial.audit)
-    for table in HOSTEL:
-        rows = [tuple(map(row.get, table.columns)) for row in serial.tables[table.name].values()]
-        assert_rows(out.read(table), rows)
+    assert_same_tables(out, serial)
+
+
+@pytest.mark.parametrize(
+    ("data", "until"),
+    [("sample_dir", datetime(2026, 6, 8, 14)), ("awkward_dir", datetime(2026, 6, 10, 2))],
+)
+def test_recovery_equals_a_serial_run_of_both_logs(request, spark, out, data, until):
+    data_dir = request.getfixturevalue(data)
+    serial = Hostel(data_dir, until)
+
+    listing = database_point_in_time_recovery(spark, data_dir, out.root.path, until=until)
+
+    assert_same_tables(out, serial)
+    assert_rows(
+        listing.select("table_name", "record_id"),
+        [(name, key) for name, rows in serial.tables.items() for key in rows],
+    )
 
 
 def test_awkward_log_meets_every_verdict_and_error(awkward_dir):
@@ -60,3 +88,53 @@ def test_each_statement_meets_the_state_that_earlier_ones_left(spark, database,
     assert_rows(outcomes.select("seq", "verdict", "error_code"), expected)
     assert_rows(out.read("bookings"), [(2, None, None, None, None)])
     assert_rows(out.read(BOOKING_LINES).select("line_id", "booking_id"), [(1, 2)])
+
+
+def test_ids_are_given_out_without_looking_ahead(spark, database):
+    log = [
+        (change(1, "bookings", "insert"), 2001, "applied"),
+        (change(2, "bookings", "update", booking_id=2001), 2001, "applied"),
+        (change(3, "bookings", "rekey", booking_id=77, new_booking_id=9000), 77, "no_match"),
+        (change(4, "bookings", "insert"), 2002, "applied"),
+        (change(5, "bookings", "rekey", booking_id=2002, new_booking_id=3000), 2002, "applied"),
+        (change(6, "bookings", "delete", booking_id=3000), 3000, "applied"),
+        (change(7, "bookings", "insert"), 3001, "applied"),
+    ]
+    for part in (log, log[:1]):
+        data_dir = database(bookings=[(2000,)], change_log=[row for row, *_ in part])
+        outcomes = constrained_log_replay(spark, data_dir).select("seq", "record_id", "verdict")
+        assert_rows(outcomes, [(row["seq"], *outcome) for row, *outcome in part])
+
+
+def test_earlier_audit_entries_survive_a_replay(spark, database, out):
+    for seq in (1, 2):
+        update = change(seq, "staff", "update", staff_id=5, login_name="ann", new_secret="new")
+        data_dir = database(staff=[member(5)], change_log=[update])
+        constrained_log_replay(spark, data_dir, out.root.path)
+    assert_rows(out.read(AUDIT_LOG).select("log_id", "seq"), [(1, 1), (2, 2)])
+
+
+def test_lines_and_staff_deletes_decide_each_other_up_to_the_cut_off(spark, database):
+    def on_line(seq, op, line_id, staff_id, **more):
+        return change(seq, "booking_lines", op, **line(line_id, None, staff_id=staff_id), **more)
+
+    cut_off = NOON + timedelta(hours=1)
+    data_dir = database(
+        staff=[member(5), member(6), member(7)],
+        booking_lines=[line(1, None, staff_id=5), line(2, None, staff_id=6)],
+        change_log=[change(seq, "staff", "delete", staff_id=seq + 3) for seq in (2, 3, 4)],
+        desk_log=[
+            on_line(1, "update", 1, staff_id=7),
+            on_line(2, "update", 2, staff_id=5),
+            on_line(9, "insert", 3, staff_id=7, logged_at=cut_off),
+        ],
+    )
+
+    listing = database_point_in_time_recovery(spark, data_dir, until=cut_off)
+
+    assert_rows(
+        listing.select("table_name", "record_id", "staff_id"),
+        [("staff", 6, 6), ("staff", 7, 7), ("booking_lines", 1, 7), ("booking_lines", 2, 6)],
+    )
+    with pytest.raises(ValueError, match="must not be the source"):
+        database_point_in_time_recovery(spark, data_dir, data_dir)
