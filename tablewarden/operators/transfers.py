@@ -72,6 +72,34 @@ def decide_in_order(
     )
 
 
+def decide_in_rounds(
+    transfers: DataFrame, accounts: DataFrame, slicing: Slicing = DEFAULT_SLICING
+) -> DataFrame:
+    """Every order, with `passed` judged on the payer's balance at the start of the order's `round`.
+
+    A payer has at most one order per round, and there may be as many rounds as orders. Rather than
+    loop over them, each order becomes two in one ordered log: from the payer into an escrow of its
+    own, and after all of that round's debits from the escrow to the payee.
+    """
+    legs = transfers.selectExpr(
+        "amount",
+        """stack(2,
+            struct(round, 1 AS leg, seq), 'own ' || account_id, 'escrow ' || account_id,
+            struct(round, 2 AS leg, seq), 'escrow ' || account_id, 'own ' || payee_id
+        ) AS (seq, account_id, payee_id)""",
+    )
+    # The escrow of a payer who can cover all orders starts with as much, so neither is tracked.
+    ordered = transfers.groupBy("account_id").agg(F.sum("amount").alias("ordered"))
+    purses = accounts.join(ordered, "account_id", "left").selectExpr(
+        """stack(2,
+            'own ' || account_id, opening_balance,
+            'escrow ' || account_id, if(opening_balance >= ordered, opening_balance, 0BD)
+        ) AS (account_id, opening_balance)"""
+    )
+    debits = decide_in_order(legs, purses, slicing).where("seq.leg = 1").select("seq.seq", "passed")
+    return transfers.join(debits, "seq")
+
+
 def post(decided: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add `paid`, `received`, `closing_balance`, `paid_count` and `refused_count` to accounts.
 

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.operators.dedup import last_per_key
+from tablewarden.frames import Tables
+from tablewarden.operators.dedup import last_per_key, number_within_groups
+from tablewarden.operators.joins import lookup
 from tablewarden.operators.sequential import DEFAULT_SLICING, Slicing
 from tablewarden.operators.transfers import (
     decide_first_orders,
     decide_in_order,
+    decide_in_rounds,
     post,
     valid_transfers,
 )
@@ -16,6 +19,9 @@ from tablewarden.schema.logs import ACCOUNT_ENTRIES, ACCOUNTS
 from tablewarden.sources.scratch import materialize
 from tablewarden.sources.store import TableStore, output_store
 
+# What one run of rounds leaves for the next.
+_BALANCES, _DEFERRED, _REFUSED = "account_balances", "deferred_transfers", "refused_transfers"
+
 
 def account_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the committed upserts into `accounts`, creating it if need be. The last one wins.
@@ -37,20 +43,54 @@ def account_transfer_batch(
 ) -> DataFrame:
     """Settle each payer's first order against the opening balances.
 
-    Writes `account_balances`, and the payers' later orders as `deferred_transfers`.
+    Writes `account_balances`, `refused_transfers`, and the payers' later orders as
+    `deferred_transfers`. `continue_transfer_rounds` takes these up.
     """
     accounts, transfers = _accounts_and_transfers(TableStore(spark, data_dir))
     decided = materialize(decide_first_orders(transfers, accounts))
-    deferred_counts = decided.select("account_id", "deferred_count")
-    balances = (
-        post(decided, accounts)
-        .drop("paid_count", "refused_count")
-        .join(deferred_counts, "account_id", "left")
+    tried = decided.selectExpr(*transfers.columns, "1L AS round", "passed")
+    tables = _after_rounds(_before_rounds(accounts, transfers), tried)
+    return (
+        output_store(spark, out_dir)
+        .write_all(tables)[_BALANCES]
+        .select("account_id", "opening_balance", "paid", "received", "closing_balance")
+        .join(decided.select("account_id", "deferred_count"), "account_id", "left")
         .fillna({"deferred_count": 0})
     )
-    deferred = transfers.join(decided, "seq", "left_anti")
-    tables = {"account_balances": balances, "deferred_transfers": deferred}
-    return output_store(spark, out_dir).write_all(tables)["account_balances"]
+
+
+def account_transfer_rounds(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    last_round: int | None = None,
+    slicing: Slicing = DEFAULT_SLICING,
+) -> DataFrame:
+    """Settle the orders in rounds, up to `last_round` or until none is left.
+
+    Round n tries each payer's n-th order against the balance at the start of that round. Writes the
+    same tables as `account_transfer_batch`, which is the first round alone.
+    """
+    state = _before_rounds(*_accounts_and_transfers(TableStore(spark, data_dir)))
+    return _settle_rounds(state, output_store(spark, out_dir), last_round, slicing)
+
+
+def continue_transfer_rounds(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    last_round: int | None = None,
+    slicing: Slicing = DEFAULT_SLICING,
+) -> DataFrame:
+    """Go on from the balances and deferred transfers that an earlier run wrote to the folder.
+
+    `last_round` counts from the very first round, so running this again moves no money.
+    """
+    db = TableStore(spark, data_dir)
+    state = {name: db.read(name) for name in (_BALANCES, _DEFERRED, _REFUSED)}
+    return _settle_rounds(state, output_store(spark, out_dir), last_round, slicing)
 
 
 def account_transfers_in_order(
@@ -62,15 +102,56 @@ def account_transfers_in_order(
 ) -> DataFrame:
     """Settle all orders one after another, each against the payer's balance at that moment.
 
-    Writes `account_balances` and `refused_transfers`.
+    Writes `settled_balances` and `unsettled_transfers`, the orders that were refused.
     """
     accounts, transfers = _accounts_and_transfers(TableStore(spark, data_dir))
     decided = materialize(decide_in_order(transfers, accounts, slicing))
     tables = {
-        "account_balances": post(decided, accounts).drop("paid", "received"),
-        "refused_transfers": decided.where("NOT passed").drop("passed"),
+        "settled_balances": post(decided, accounts).drop("paid", "received"),
+        "unsettled_transfers": decided.where("NOT passed").drop("passed"),
+    }
+    return output_store(spark, out_dir).write_all(tables)["settled_balances"]
+
+
+def _before_rounds(accounts: DataFrame, transfers: DataFrame) -> Tables:
+    none_tried = transfers.limit(0).selectExpr("*", "0L AS round", "false AS passed")
+    balances = post(none_tried, accounts).selectExpr("*", "bigint(NULL) AS first_refused_round")
+    return {_BALANCES: balances, _DEFERRED: transfers, _REFUSED: none_tried.drop("passed")}
+
+
+def _settle_rounds(
+    state: Tables, out: TableStore, last_round: int | None, slicing: Slicing
+) -> DataFrame:
+    balances, deferred = state[_BALANCES], materialize(state[_DEFERRED])
+    done = balances.selectExpr("account_id", "paid_count + refused_count AS rounds_done")
+    numbered = number_within_groups(deferred, ["account_id"], ["seq"])
+    due = lookup(numbered, done, "account_id", "inner", keys_from=deferred).selectExpr(
+        *deferred.columns, "rounds_done + row_no AS round"
+    )
+    due = materialize(due if last_round is None else due.where(F.col("round") <= last_round))
+    funds = balances.selectExpr("account_id", "closing_balance AS opening_balance")
+    tried = materialize(decide_in_rounds(due, funds, slicing))
+    return out.write_all(_after_rounds(state, tried))[_BALANCES].drop("paid", "received")
+
+
+def _after_rounds(state: Tables, tried: DataFrame) -> Tables:
+    """The three tables once some of the deferred orders, with `round` and `passed`, are posted."""
+    balances, refused = state[_BALANCES], tried.where("NOT passed").drop("passed")
+    carried = balances.selectExpr("account_id", "closing_balance opening_balance", "struct(*) old")
+    firsts = refused.groupBy("account_id").agg(F.min("round").alias("round"))
+    posted = post(tried, carried).join(firsts, "account_id", "left")
+    return {
+        _BALANCES: posted.selectExpr(
+            "account_id",
+            "old.opening_balance",
+            *(f"old.{name} + {name} AS {name}" for name in ("paid", "received")),
+            "closing_balance",
+            *(f"old.{name} + {name} AS {name}" for name in ("paid_count", "refused_count")),
+            "least(old.first_refused_round, round) AS first_refused_round",
+        ),
+        _DEFERRED: state[_DEFERRED].join(tried, "seq", "left_anti"),
+        _REFUSED: state[_REFUSED].unionByName(refused),
     }
-    return output_store(spark, out_dir).write_all(tables)["account_balances"]
 
 
 def _entries(db: TableStore, op: str, *columns: str) -> DataFrame:

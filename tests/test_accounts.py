@@ -1,17 +1,20 @@
 """Account upserts and guarded transfers."""
 
+import logging
 from decimal import Decimal
 
 import pytest
 
-from tablewarden.operators.sequential import Slicing
+from tablewarden.operators.sequential import Slicing, latest_change, run_in_order
 from tablewarden.plans.changes.accounts import (
     account_transfer_batch,
+    account_transfer_rounds,
     account_transfers_in_order,
     account_upsert,
+    continue_transfer_rounds,
 )
 from tests.support.compare import assert_rows
-from tests.support.serial import settle_transfers
+from tests.support.serial import settle_rounds, settle_transfers
 from tests.support.tables import NOON
 
 
@@ -34,7 +37,7 @@ def test_transfers_in_order_equal_a_serial_run(request, spark, out, data, slicin
     result = account_transfers_in_order(spark, data_dir, out.root.path, slicing=slicing)
 
     assert_rows(result, accounts)
-    assert_rows(out.read("refused_transfers").select("seq"), [(seq,) for seq in refused])
+    assert_rows(out.read("unsettled_transfers").select("seq"), [(seq,) for seq in refused])
 
 
 def test_money_is_handed_along_a_chain_that_crosses_every_slice(spark, database):
@@ -69,3 +72,45 @@ def test_upserts_merge_into_the_stored_table_in_any_batching(spark, database, ou
         account_upsert(spark, data_dir, out.root.path)
 
     assert_rows(out.read("accounts"), [(1, None, 9, 3), (2, "Bo", 7, 2)])
+
+
+def test_a_log_in_which_each_slice_depends_on_the_last_takes_three_runs_per_slice(spark, caplog):
+    def scramble(state, _, argument):
+        return ((state * 31 + argument) % 1009,) * 2
+
+    events = spark.range(64).selectExpr("id AS seq", "0 AS source", "0 AS target", "id AS argument")
+    states = spark.range(1).selectExpr("0 AS key", "id AS state")
+    with caplog.at_level(logging.INFO, "tablewarden"):
+        met = run_in_order(events, states, scramble, latest_change(), Slicing(4, at_once=16))
+
+    expected = [(0, 0)]
+    for seq in range(63):
+        expected.append((seq + 1, scramble(expected[-1][1], None, seq)[0]))
+    assert_rows(met.select("seq", "source_state"), expected)
+    assert 15 < sum(record.args[0] for record in caplog.records) <= 3 * 16
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+def test_rounds_equal_a_loop_over_rounds(request, spark, out, data):
+    data_dir = request.getfixturevalue(data)
+    accounts, refused = settle_rounds(data_dir)
+    assert_rows(account_transfer_rounds(spark, data_dir, out.root.path), accounts)
+    assert_rows(out.read("refused_transfers").select("seq", "round"), refused)
+
+
+def test_rounds_go_on_from_a_batch_and_move_no_money_twice(spark, awkward_dir, out):
+    accounts, refused = settle_rounds(awkward_dir)
+    folder = out.root.path
+    account_transfer_batch(spark, awkward_dir, folder)
+    for last_round in (3, None, None):
+        result = continue_transfer_rounds(spark, folder, folder, last_round=last_round)
+        assert out.read("deferred_transfers").isEmpty() == (last_round is None)
+    assert_rows(result, accounts)
+    assert_rows(out.read("refused_transfers").select("seq", "round"), refused)
+
+
+def test_money_received_helps_from_the_next_round_on(spark, database):
+    orders = [transfer(3, 1, 2, 10), transfer(4, 2, 1, 4), transfer(5, 2, 1, 7)]
+    data_dir = database(account_entries=[upsert(1, 1, 10), upsert(2, 2, 0), *orders])
+    accounts = account_transfer_rounds(spark, data_dir)
+    assert_rows(accounts, [(1, 10, 7, 1, 0, None), (2, 0, 3, 1, 1, 1)])
