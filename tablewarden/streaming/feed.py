@@ -1,13 +1,21 @@
-"""Reading a table's files as they arrive, and handing them on batch by batch."""
+"""Reading a table's files as they arrive, and handing them on batch by batch.
+
+A job may publish a new version of the table at any time, with all its rows in new files. Each
+version therefore has a progress record of its own, and a stream starts over when it meets one.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tablewarden.schema.model import Table
+from tablewarden.sources.folder import Folder
 from tablewarden.sources.store import TableStore
 
+_SECONDS_BETWEEN_LOOKS = 10
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -20,28 +28,65 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def arriving(db: TableStore, table: Table, pace: Pace) -> DataFrame:
-    """A table as a stream of its Parquet files, under the declared schema."""
-    parent, _, name = db.locate(table.name).path.rpartition("/")
-    # A file source insists on a folder unless it gets a pattern. This one matches a file too.
-    pattern = f"{parent}/{{{name}}}"
-    reader = db.spark.readStream.schema(table.ddl)
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
+class BatchId(NamedTuple):
+    """The `version` of the table that a batch is from, and its `number` there, from 0."""
+
+    version: str
+    number: int
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A table that is read as a stream, and what to `select` from it, row by row."""
+
+    db: TableStore
+    table: Table
+    select: Callable[[DataFrame], DataFrame]
+
+    def version(self) -> Folder:
+        """Where the table's current files are."""
+        return self.db.locate(self.table.name)
+
+    def stored(self) -> DataFrame:
+        """The selection from the table as it is now."""
+        return self.select(self.db.read(self.table))
+
+    def arriving(self, version: Folder, pace: Pace) -> DataFrame:
+        """The selection from one version's Parquet files, under the declared schema."""
+        parent, _, name = version.path.rpartition("/")
+        # A file source insists on a folder unless it gets a pattern. This one matches a file too.
+        pattern = f"{parent}/{{{name}}}"
+        reader = self.db.spark.readStream.schema(self.table.ddl)
+        files = reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
+        return self.select(files)
 
 
 def consume(
-    stream: DataFrame,
-    apply_batch: Callable[[DataFrame, int], None],
+    feed: Feed,
+    apply_batch: Callable[[DataFrame, BatchId], None],
     out: TableStore,
     name: str,
     pace: Pace,
 ) -> None:
     """Run a stream. Its progress is kept beside its output, so the same `out` resumes it."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    (
-        stream.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", (out.root / "_progress" / name).path)
-        .trigger(**trigger)
-        .start()
-        .awaitTermination()
-    )
+
+    def follow(version: Folder) -> None:
+        query = (
+            feed.arriving(version, pace)
+            .writeStream.foreachBatch(lambda rows, n: apply_batch(rows, BatchId(version.name, n)))
+            .option("checkpointLocation", (out.root / "_progress" / name / version.name).path)
+            .trigger(**trigger)
+            .start()
+        )
+        try:
+            while not query.awaitTermination(_SECONDS_BETWEEN_LOOKS):
+                if feed.version().path != version.path:
+                    break
+        finally:
+            query.stop()
+
+    followed = None
+    while (current := feed.version()).path != followed:
+        follow(current)
+        followed = current.path

@@ -17,16 +17,17 @@ from tablewarden.schema.model import Field, Table
 from tablewarden.sources.layout import within_range_of
 from tablewarden.sources.scratch import scratch_scope
 from tablewarden.sources.store import TableStore, output_store
-from tablewarden.streaming.feed import CATCH_UP, Pace, arriving, consume
+from tablewarden.streaming.feed import CATCH_UP, BatchId, Feed, Pace, consume
 from tablewarden.streaming.sinks import MergedTable, append_new_keys, append_unseen, read_appended
 
-# `amount` is never rounded. `batch_id` is the last batch that the totals include.
+# `amount` is never rounded. The totals are of one `source` version of the lines, up to `batch_id`.
 MONTHLY_TOTALS = Table(
     "monthly_totals",
     (
         Field("arrival_month", "string"),
         Field("line_count", "bigint", required=True),
         Field("amount", "decimal(38,6)", required=True),
+        Field("source", "string", required=True),
         Field("batch_id", "bigint", required=True),
     ),
     key=("arrival_month",),
@@ -39,10 +40,10 @@ def stream_booking_validation(
     """Route arriving booking writes by the stay rule, to `<accepted|rejected>_bookings`."""
     out = output_store(spark, out_dir)
     error_code = first_error_code(BOOKINGS.rules)
-    judged = (
-        arriving(TableStore(spark, data_dir), CHANGE_LOG, pace)
-        .where(f"target_table = '{BOOKINGS.name}' AND op IN ('insert', 'update')")
-        .selectExpr(
+
+    def judge(log: DataFrame) -> DataFrame:
+        writes = log.where(f"target_table = '{BOOKINGS.name}' AND op IN ('insert', 'update')")
+        return writes.selectExpr(
             "seq",
             "logged_at",
             "booking_id",
@@ -51,17 +52,18 @@ def stream_booking_validation(
             f"if({error_code} IS NULL, 'accepted', 'rejected') AS verdict",
             f"{error_code} AS error_code",
         )
-    )
+
+    judged = Feed(TableStore(spark, data_dir), CHANGE_LOG, judge)
     outputs = {"accepted": "accepted_bookings", "rejected": "rejected_bookings"}
 
-    def route(batch: DataFrame, _: int) -> None:
+    def route(batch: DataFrame, _: BatchId) -> None:
         def store(verdict: str) -> None:
             append_unseen(out, outputs[verdict], batch.where(f"verdict = '{verdict}'"), "logged_at")
 
         concurrently(spark, store, outputs)
 
     consume(judged, route, out, "booking_validation", pace)
-    routed = union_all(read_appended(out, name, judged) for name in outputs.values())
+    routed = union_all(read_appended(out, name, judged.stored()) for name in outputs.values())
     return routed.drop("logged_at")
 
 
@@ -69,15 +71,14 @@ def stream_secret_audit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append an entry to `secret_audit` for each arriving password change, without any secret."""
-    out = output_store(spark, out_dir)
-    log = arriving(TableStore(spark, data_dir), CHANGE_LOG, pace)
-    entries = audit_entries(statements(log, STAFF, "update"))
+    db, out = TableStore(spark, data_dir), output_store(spark, out_dir)
+    entries = Feed(db, CHANGE_LOG, lambda log: audit_entries(statements(log, STAFF, "update")))
 
-    def record(batch: DataFrame, _: int) -> None:
+    def record(batch: DataFrame, _: BatchId) -> None:
         append_unseen(out, "secret_audit", batch, "changed_at")
 
     consume(entries, record, out, "secret_audit", pace)
-    return read_appended(out, "secret_audit", entries)
+    return read_appended(out, "secret_audit", entries.stored())
 
 
 def stream_booking_replica(
@@ -87,9 +88,12 @@ def stream_booking_replica(
     db, out = TableStore(spark, data_dir), output_store(spark, out_dir)
     replica = MergedTable(out, BOOKINGS, "booking_replica")
     replica.create(db.read(BOOKINGS))
-    changes = booking_changes(committed(arriving(db, CHANGE_LOG, pace)))
-    versioned = changes.withColumnRenamed("seq", "version")
-    consume(versioned, lambda batch, _: replica.merge(batch), out, "booking_replica", pace)
+
+    def versioned(log: DataFrame) -> DataFrame:
+        return booking_changes(committed(log)).withColumnRenamed("seq", "version")
+
+    changes = Feed(db, CHANGE_LOG, versioned)
+    consume(changes, lambda batch, _: replica.merge(batch), out, "booking_replica", pace)
     return replica.read().withColumnRenamed("version", "last_seq")
 
 
@@ -104,7 +108,7 @@ def stream_booking_files_load(
     db, out = TableStore(spark, data_dir), output_store(spark, out_dir)
     loaded = MergedTable(out, BOOKINGS, "loaded_bookings")
 
-    def load(lines: DataFrame, _: int) -> None:
+    def load(lines: DataFrame, _: BatchId) -> None:
         with scratch_scope():
             batch = Batch.from_lines(lines, BOOKINGS)
             append_new_keys(out, "rejected_booking_lines", batch.malformed, "raw_id")
@@ -113,7 +117,7 @@ def stream_booking_files_load(
             changes = [*BOOKINGS.columns, "~raw_id AS version", "false AS deleted"]
             loaded.merge(repair_table(BOOKINGS, tables).selectExpr(*changes))
 
-    lines = lines_for(arriving(db, IMPORT_LINES, pace), BOOKINGS.name)
+    lines = Feed(db, IMPORT_LINES, lambda delivered: lines_for(delivered, BOOKINGS.name))
     consume(lines, load, out, "booking_files_load", pace)
     return loaded.read().selectExpr(*BOOKINGS.columns, "~version AS raw_id")
 
@@ -124,23 +128,30 @@ def stream_monthly_revenue(
     """Keep lines and net revenue per arrival month current in `monthly_totals` as lines arrive.
 
     A batch is summed per booking before it meets the bookings, which a streaming join can't do.
+    When a job publishes the lines anew, the totals are rebuilt from that version.
     """
     db, out = TableStore(spark, data_dir), output_store(spark, out_dir)
 
-    def add(lines: DataFrame, batch_id: int) -> None:
-        totals = out.read_or_empty(MONTHLY_TOTALS)
-        if not totals.where(f"batch_id >= {batch_id}").isEmpty():
+    def totals_of(version: str) -> DataFrame:
+        return out.read_or_empty(MONTHLY_TOTALS).where(F.col("source") == version)
+
+    def add(lines: DataFrame, batch: BatchId) -> None:
+        totals = totals_of(batch.version)
+        if not totals.where(f"batch_id >= {batch.number}").isEmpty():
             return
         bookings = within_range_of(db.read(BOOKINGS), lines, "booking_id")
         updated = (
             union_all([totals, monthly_amounts(bookings, booking_amounts(lines))])
             .groupBy("arrival_month")
             .agg(F.expr("sum(line_count) AS line_count"), F.expr("sum(amount) AS amount"))
-            .selectExpr("*", f"bigint({batch_id}) AS batch_id")
+            .withColumn("source", F.lit(batch.version))
+            .withColumn("batch_id", F.lit(batch.number).cast("long"))
         )
         out.write(MONTHLY_TOTALS.name, updated)
         out.retire_own_versions(MONTHLY_TOTALS.name)
 
-    consume(arriving(db, BOOKING_LINES, pace), add, out, "monthly_revenue", pace)
-    totals = out.read_or_empty(MONTHLY_TOTALS)
+    needed = ["booking_id", "quantity", "price", "discount_pct"]
+    charges = Feed(db, BOOKING_LINES, lambda lines: lines.select(*needed))
+    consume(charges, add, out, "monthly_revenue", pace)
+    totals = totals_of(charges.version().name)
     return totals.select("arrival_month", "line_count", to_money("amount").alias("net"))

@@ -82,13 +82,19 @@ class MergedTable:
         self._out.retire_own_versions(self._base)
         self._out.retire_own_versions(self._changes)
 
-    def read(self) -> DataFrame:
-        """The current rows, each with the `version` that set it."""
-        return self._merged().where("NOT deleted").drop("deleted")
+    def read(self, after: DataFrame | None = None) -> DataFrame:
+        """The rows, now or `after` some more changes, each with the `version` that set it."""
+        return self._merged(after).where("NOT deleted").drop("deleted")
 
-    def _merged(self) -> DataFrame:
+    def next_version(self) -> int:
+        """A version above that of every row and deleted key."""
+        both = self._read(self._changes).union(self._read(self._base))
+        return both.selectExpr("coalesce(max(version), 0) + 1").first()[0]
+
+    def _merged(self, more: DataFrame | None = None) -> DataFrame:
         # Changes first: a compaction in between then gives rows twice, which is harmless.
         changes, base = self._read(self._changes), self._read(self._base)
+        changes = changes if more is None else changes.unionByName(more)
         key = list(self._table.key)
         rivals = base.where("version IS NOT NULL").join(changes, key, "left_semi")
         winners = last_per_key(rivals.unionByName(changes), key, "version")

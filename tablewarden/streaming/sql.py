@@ -24,3 +24,15 @@ STREAM_BOOKING_FILES_LOAD = f"""
 STREAM_MONTHLY_REVENUE = f"""
     SELECT {MONTH} AS arrival_month, count(*) AS line_count, {money(AMOUNT)} AS net
     FROM booking_lines JOIN bookings USING (booking_id) GROUP BY arrival_month"""
+
+STREAM_LINE_CORRECTIONS = f"""
+    WITH latest AS (
+        SELECT * FROM desk_log
+        WHERE target_table = 'booking_lines' AND outcome = 'commit' AND line_id IS NOT NULL
+          AND (op = 'delete' OR op IN ('insert', 'update')
+               AND quantity >= 0 AND price >= 0 AND discount_pct BETWEEN 0 AND 100)
+        QUALIFY row_number() OVER (PARTITION BY line_id ORDER BY seq DESC) = 1)
+    SELECT booking_id, count(*) AS line_count, {money(AMOUNT)} AS net
+    FROM (FROM booking_lines ANTI JOIN latest USING (line_id)
+          UNION ALL BY NAME FROM latest WHERE op != 'delete')
+    WHERE booking_id IS NOT NULL GROUP BY ALL"""

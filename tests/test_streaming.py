@@ -6,13 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablewarden.frames import literal_rows
+from tablewarden.plans.quality.repair import booking_tables_cleanup
 from tablewarden.schema.hostel import BOOKING_LINES, COUNTRIES
-from tablewarden.schema.logs import CHANGE_LOG, IMPORT_LINES
-from tablewarden.streaming import jobs, sinks, sql
-from tablewarden.streaming.feed import Pace
+from tablewarden.schema.logs import CHANGE_LOG, DESK_LOG, IMPORT_LINES
+from tablewarden.sources.store import TableStore
+from tablewarden.streaming import corrections, feed, jobs, sinks, sql
+from tablewarden.streaming.feed import Feed, Pace
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_rows
-from tests.support.tables import write_table
+from tests.support.tables import NOON, change, line, write_table
 
 
 def stop_before_committing(patch: pytest.MonkeyPatch) -> None:
@@ -27,6 +29,7 @@ def stop_before_committing(patch: pytest.MonkeyPatch) -> None:
         consume(stream, apply_and_stop, *rest)
 
     patch.setattr(jobs, "consume", consume_and_stop)
+    patch.setattr(corrections, "consume", consume_and_stop)
 
 
 @pytest.mark.parametrize(
@@ -37,6 +40,7 @@ def stop_before_committing(patch: pytest.MonkeyPatch) -> None:
         (jobs.stream_booking_replica, CHANGE_LOG),
         (jobs.stream_booking_files_load, IMPORT_LINES),
         (jobs.stream_monthly_revenue, BOOKING_LINES),
+        (corrections.stream_line_corrections, DESK_LOG),
     ],
 )
 def test_a_stream_survives_a_stop_and_late_files(spark, database, out, monkeypatch, job, source):
@@ -72,3 +76,46 @@ def test_a_deleted_key_stays_deleted_after_compaction(spark, out, monkeypatch):
     table.merge(changes((1, "late", 8, False), (2, "late", 8, False)))
 
     assert_rows(table.read(), [(2, "new", 9), (3, "c", None)])
+
+
+def test_monthly_totals_are_rebuilt_when_the_lines_are_published_anew(spark, database):
+    data_dir = database(bookings=[(1, None, NOON)], booking_lines=[line(1, 1), line(2, 1)])
+    assert_rows(jobs.stream_monthly_revenue(spark, data_dir, data_dir), [("2026-06", 2, 20)])
+    booking_tables_cleanup(spark, data_dir, data_dir)
+    assert_rows(jobs.stream_monthly_revenue(spark, data_dir, data_dir), [("2026-06", 2, 20)])
+
+
+def test_a_running_stream_moves_on_to_a_new_version(spark, database, out, monkeypatch):
+    monkeypatch.setattr(feed, "_SECONDS_BETWEEN_LOOKS", 1)
+    db, seen = TableStore(spark, database(countries=[(1, "a"), (2, "b")])), []
+
+    def republish_then_stop(rows, batch):
+        seen.append((batch.number, rows.count()))
+        if len(seen) > 1:
+            raise InterruptedError("stopped on purpose")
+        db.write(COUNTRIES.name, db.read(COUNTRIES).limit(1))
+
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        everything = Feed(db, COUNTRIES, lambda rows: rows)
+        feed.consume(everything, republish_then_stop, out, "countries", Pace(every="1 second"))
+    assert seen == [(0, 2), (0, 1)]
+
+
+def test_a_moved_line_leaves_its_booking_despite_a_stop_halfway(spark, database, out, monkeypatch):
+    def merge_totals_only(table, changes):
+        if "line_id" in changes.columns:
+            raise InterruptedError("stopped on purpose")
+        merge(table, changes)
+
+    merge = sinks.MergedTable.merge
+    log = [
+        change(1, "booking_lines", "update", **line(1, 8, "7")),
+        change(2, "booking_lines", "update", **line(1, 9, "-1")),
+    ]
+    data_dir = database(booking_lines=[line(1, 7), line(2, 8)], desk_log=log)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+        patch.setattr(sinks.MergedTable, "merge", merge_totals_only)
+        corrections.stream_line_corrections(spark, data_dir, out.root.path)
+
+    assert_rows(corrections.stream_line_corrections(spark, data_dir, out.root.path), [(8, 2, 17)])
+    assert_rows(out.read("rejected_line_changes").select("seq", "error_code"), [(2, 4025)])
