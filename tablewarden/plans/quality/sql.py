@@ -206,3 +206,40 @@ KEY_PROFILE = " UNION ALL ".join(
     }.items()
     for column in columns
 )
+
+REGISTRY_KEYED_PUBLISH = f"""
+    WITH ruled_addresses AS (
+        SELECT *, CASE
+            WHEN address_id IS NULL OR postcode IS NULL THEN 1048
+            WHEN greatest(length(house_no), length(postcode), length(state_code)) > 10
+              OR greatest(length(street), length(city)) > 255 THEN 1406 END AS fault
+        FROM addresses),
+    keyed_addresses AS (
+        SELECT *, coalesce(fault, if(1 < row_number() OVER (
+            PARTITION BY address_id, fault ORDER BY {_ADDRESS_ORDER}), 1062, NULL)) AS code
+        FROM ruled_addresses),
+    placed AS (
+        SELECT address_id, code,
+            if(code IS NULL, min(address_id) OVER (PARTITION BY code, {_ADDRESS_KEY}), NULL) AS kept
+        FROM keyed_addresses),
+    ruled_persons AS (
+        SELECT *, CASE
+            WHEN person_id IS NULL OR email IS NULL THEN 1048
+            WHEN greatest(length(first_name), length(last_name), length(email)) > 255 THEN 1406
+            WHEN {_BAD_EMAIL} THEN 4025 END AS fault
+        FROM persons),
+    keyed_persons AS (
+        SELECT person_id, kept, CASE
+            WHEN fault IS NOT NULL THEN fault
+            WHEN 1 < row_number() OVER (PARTITION BY person_id, fault
+                ORDER BY first_name, last_name, email, address_id) THEN 1062
+            WHEN address_id IS NOT NULL AND kept IS NULL THEN 1452 END AS code
+        FROM ruled_persons
+        LEFT JOIN (SELECT address_id, kept FROM placed WHERE code IS NULL) USING (address_id))
+    SELECT 'addresses' AS table_name, address_id AS record_id,
+        if(code IS NULL, if(kept = address_id, 'stored', 'merged'), 'quarantined') AS verdict,
+        code AS error_code, kept AS address_id
+    FROM placed
+    UNION ALL SELECT 'persons', person_id, if(code IS NULL, 'stored', 'quarantined'), code,
+        if(code IS NULL, kept, NULL)
+    FROM keyed_persons"""

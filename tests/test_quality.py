@@ -5,14 +5,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from tablewarden.errors import ConstraintViolationError, VerificationError
-from tablewarden.plans.quality import addresses, hostel_checks, repair
+from tablewarden.plans.quality import addresses, hostel_checks, keyed_registry, keys, repair
 from tablewarden.plans.quality.sql import ADDRESS_KEEP_FIRST
 from tablewarden.schema.hostel import BOOKING_LINES, BOOKINGS, STAFF
-from tablewarden.schema.registry import ADDRESSES
+from tablewarden.schema.registry import ADDRESSES, PERSONS
 from tablewarden.sources.store import TableStore
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_matches_sql, assert_rows, bag
-from tests.support.tables import line
+from tests.support.tables import NOON, line
 
 
 def test_cleaning_the_hostel_twice_equals_cleaning_once(spark, database):
@@ -92,3 +92,52 @@ def test_acceptance_refuses_a_table_of_other_types(spark, database):
     pq.write_table(pa.table({"country_id": ["1"]}), f"{data_dir}/countries.parquet/0.parquet")
     with pytest.raises(VerificationError, match="country_id: declared bigint, stored string"):
         hostel_checks.database_acceptance_checks(spark, data_dir)
+
+
+def test_the_key_profile_counts_repeated_ids(spark, database):
+    profile = keys.key_profile(spark, database(booking_lines=[line(1, 1), line(1, 2), line(2, 3)]))
+    found = profile.where("column_name = 'line_id'").select("distinct_count", "top_count")
+    assert_rows(found, [(2, 2)])
+
+
+def test_text_keys_conflict_under_their_collation(spark, database):
+    logins = enumerate(["Ann", "ann ", " ann"])
+    staff = [{"staff_id": key, "login_name": login, "updated_at": NOON} for key, login in logins]
+    data_dir = database(staff=staff)
+    found = keys.composite_key_check(spark, data_dir, table="staff", key=["login_name"])
+    assert_rows(found, [("Ann", 2, 1062, True)])
+
+
+def test_the_hashing_report_counts_the_secrets_that_were_unhashed(spark, database, out):
+    # Made-up passwords.
+    secrets = enumerate(["sesame", None, "0f" * 32])
+    staff = [(key, "ann", secret, None, None, 1, NOON) for key, secret in secrets]
+    repair.staff_secret_hashing(spark, database(staff=staff), out.root.path)
+    assert_rows(out.read("hashing_report"), [("unhashed_secret", 2)])
+
+
+def test_the_keyed_registry_accounts_for_every_row_and_is_stable(spark, database):
+    hof = ("Hofstraße", "1", "0123", "Köln", None)
+    data_dir = database(
+        addresses=[(2, *hof), (2, *hof), (3, "HOFSTRASSE ", *hof[1:]), (4, "Weg", "1", "1" * 11)],
+        persons=[(1, "A", "B", "a@b.c", 3), (1, None, "B", "a@b.c", 2), (2, "A", "B", "a@b.c", 4)],
+    )
+    db = TableStore(spark, data_dir)
+
+    assert_rows(
+        keyed_registry.registry_keyed_publish(spark, data_dir, data_dir),
+        [
+            ("addresses", 2, "stored", None, 2),
+            ("addresses", 2, "quarantined", 1062, None),
+            ("addresses", 3, "merged", None, 2),
+            ("addresses", 4, "quarantined", 1406, None),
+            ("persons", 1, "stored", None, 2),
+            ("persons", 1, "quarantined", 1062, None),
+            ("persons", 2, "quarantined", 1452, None),
+        ],
+    )
+    assert_rows(db.read("keying_report"), [("addresses", 4, 1, 1, 2), ("persons", 3, 1, 0, 2)])
+
+    keyed_registry.registry_keyed_publish(spark, data_dir, data_dir)
+    assert_rows(db.read(ADDRESSES), [(2, *hof)])
+    assert_rows(db.read(PERSONS), [(1, "A", "B", "a@b.c", 2)])
