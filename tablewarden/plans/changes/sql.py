@@ -8,7 +8,9 @@ from tablewarden.plans.sql_parts import (
     logged,
     money,
     parsed,
+    phonebook_key,
     rolled_forward,
+    unicode_key,
 )
 from tablewarden.schema.hostel import GUESTS
 from tablewarden.schema.registry import PERSONS
@@ -232,3 +234,20 @@ ACCOUNT_TRANSFER_BATCH = f"""
         coalesce(credit, 0)::DECIMAL(38,2) AS received,
         opening_balance - paid + received AS closing_balance, coalesce(later, 0) AS deferred_count
     FROM accounts LEFT JOIN tried USING (account_id) LEFT JOIN credits USING (account_id)"""
+
+TEXT_COLUMNS_ALTER = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, {key} AS record_id, error_code, new_value,
+        if(new_value IS NULL, NULL, count(*) OVER (PARTITION BY {compared("new_value")})) equal_rows
+    FROM (
+        SELECT {key},
+            if({column} IS NULL, {null_code}, if(length({column}) > {length}, 1406, NULL))
+                AS error_code,
+            if(error_code IS NULL, {column}, NULL) AS new_value
+        FROM {table})"""
+    for table, key, column, length, null_code, compared in (
+        ("addresses", "address_id", "postcode", 10, "1048", unicode_key),
+        ("persons", "person_id", "email", 255, "1048", unicode_key),
+        ("guests", "guest_id", "last_name", 50, "NULL", phonebook_key),
+    )
+)

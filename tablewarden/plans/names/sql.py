@@ -1,12 +1,10 @@
 """The name jobs in DuckDB's SQL, for checking the Spark jobs."""
 
-from tablewarden.plans.sql_parts import unicode_key
+from tablewarden.plans.sql_parts import phonebook_key, unicode_key
 
 _UNICODE = unicode_key("last_name")
 _GENERAL = unicode_key("replace(lower(last_name), 'ß', 's')")
-_PHONEBOOK = unicode_key(
-    "replace(replace(replace(lower(nfc_normalize(last_name)), 'ä', 'ae'), 'ö', 'oe'), 'ü', 'ue')"
-)
+_PHONEBOOK = phonebook_key("last_name")
 
 
 def _register(key: str) -> str:
@@ -48,3 +46,11 @@ GUEST_NAME_SEARCH = """
     SELECT guest_id, first_name, last_name, city, lang FROM guests
     WHERE lower(strip_accents(last_name)) LIKE '%ol_%'
       AND rtrim(lower(strip_accents(lang)), ' ') IN ('de', 'fr')"""
+
+COLUMN_REGEXP_SEARCH = r"""
+    SELECT 'postcode' AS search_name, address_id AS record_id, postcode AS found_value
+    FROM addresses WHERE regexp_matches(postcode, '^0', 'i')
+    UNION ALL SELECT 'street', address_id, street
+    FROM addresses WHERE regexp_matches(street, '^(öl|br|schn).*(weg|straße)', 'i')
+    UNION ALL SELECT 'email', person_id, email
+    FROM persons WHERE regexp_matches(email, '[0-9]{2}@post\.', 'i')"""

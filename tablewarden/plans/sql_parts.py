@@ -22,6 +22,14 @@ def unicode_key(text: str) -> str:
     return f"regexp_extract(icu_sort_key(rtrim({text}, ' '), 'en'), '^((?:..)*?)01', 1)"
 
 
+def phonebook_key(text: str) -> str:
+    """The primary weights of a text whose umlauts are spelled out."""
+    spelled = f"lower(nfc_normalize({text}))"
+    for umlaut, letters in (("ä", "ae"), ("ö", "oe"), ("ü", "ue")):
+        spelled = f"replace({spelled}, '{umlaut}', '{letters}')"
+    return unicode_key(spelled)
+
+
 def logged(table: str, op: str) -> str:
     """The committed statements of one kind on one table, each once."""
     return f"""(
