@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.schema import codes
 
-# What the privilege ALL stands for.
+# What the privilege ALL stands for on a table.
 ALL_PRIVILEGES = ("SELECT", "INSERT", "UPDATE", "DELETE", "DROP")
 RULE_VERBS = ("grant", "revoke", "add_role", "default_role")
 
@@ -22,9 +22,11 @@ GRANT_KEY = ["grantee", "privilege", "db_scope", "object_scope"]
 GRANTEES = "explode(array_compact(array(principal, nullif(role_name, principal))))"
 
 
-def grant_statements(access_log: DataFrame) -> DataFrame:
+def grant_statements(
+    access_log: DataFrame, all_privileges: Sequence[str] = ALL_PRIVILEGES
+) -> DataFrame:
     """Grants and revokes, one row per privilege and column: `seq`, `granted` and the scope."""
-    everything = ", ".join(f"'{privilege}'" for privilege in ALL_PRIVILEGES)
+    everything = ", ".join(f"'{privilege}'" for privilege in all_privileges)
     return (
         access_log.where("verb IN ('grant', 'revoke')")
         .dropna(subset=["privilege", "db_name", "object_name"])
@@ -43,13 +45,15 @@ def grant_statements(access_log: DataFrame) -> DataFrame:
     )
 
 
-def standing_grants(access_log: DataFrame) -> DataFrame:
+def standing_grants(
+    access_log: DataFrame, all_privileges: Sequence[str] = ALL_PRIVILEGES
+) -> DataFrame:
     """One row per grant in force: `GRANT_KEY` and `column_name`, null for a whole object.
 
     The last statement on exactly the same scope decides, so a revoke cancels only at its level.
     """
     return (
-        grant_statements(access_log)
+        grant_statements(access_log, all_privileges)
         .groupBy(*GRANT_KEY, "column_name")
         .agg(F.max_by("granted", "seq").alias("stands"))
         .where("stands")

@@ -111,3 +111,35 @@ STAFF_ROLE_EXTRACT = f"""{_HELD},
         GROUP BY grantee)
     SELECT grantee AS role_name, {_MASKED}
     FROM readers JOIN staff ON whole OR list_has_any(granted, {STAFF.columns})"""
+
+VIEW_ROUTINE_PRIVILEGES = """
+    WITH history AS (SELECT 1 AS log, * FROM access_log UNION ALL SELECT 2, * FROM access_events),
+    reports(report, needed) AS (VALUES
+        ('booking_overview', 'SELECT'), ('booking_revenue', 'SELECT'), ('top_services', 'SELECT'),
+        ('month_detail', 'EXECUTE'), ('revenue_summary', 'EXECUTE'), ('booking_net', 'EXECUTE')),
+    scoped AS (
+        SELECT *, unnest(
+            if(len(column_names) > 0, [c FOR c IN column_names IF c IS NOT NULL], [NULL])
+        ) AS column_name
+        FROM history JOIN reports ON privilege IN ('ALL', needed) AND object_name IN ('*', report)
+        WHERE verb IN ('grant', 'revoke') AND db_name IN ('*', 'hostel')),
+    standing AS (
+        SELECT principal, report, column_name, needed FROM scoped
+        WHERE column_name IS NULL OR needed = 'SELECT'
+        QUALIFY verb = 'grant' AND 1 = row_number() OVER (
+            PARTITION BY principal, report, db_name, object_name, column_name
+            ORDER BY log DESC, seq DESC)),
+    chosen AS (
+        SELECT principal, role_name FROM history WHERE verb = 'default_role'
+        QUALIFY row_number() OVER (PARTITION BY principal ORDER BY log DESC, seq DESC) = 1),
+    active AS (
+        FROM chosen SEMI JOIN (FROM history WHERE verb = 'add_role') USING (principal, role_name)),
+    held AS (
+        SELECT *, false AS via_role FROM standing
+        UNION ALL SELECT active.principal, report, column_name, needed, true
+        FROM active JOIN standing ON standing.principal = role_name)
+    SELECT principal, report AS object_name, column_name, needed AS privilege,
+        bool_and(via_role) AS via_role
+    FROM held GROUP BY 1, 2, 3, 4
+    QUALIFY column_name IS NULL
+        OR NOT bool_or(column_name IS NULL) OVER (PARTITION BY principal, report)"""
