@@ -135,7 +135,7 @@ def choose_boundary(sets: DataFrame, plan: JoinPlan) -> int:
 
 
 def _distinct_sets(members: DataFrame, ratio: Fraction) -> DataFrame:
-    """One row per set that may link. `rivals` counts other sets' documents on its prefix's lists."""
+    """One row per set that may link. `rivals` counts the other documents on its prefix's lists."""
     min_overlap = f"(size * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}"
     return (
         members.where("list_entries > 0")

@@ -156,7 +156,8 @@ def _fit(
     corpus: DataFrame, vocabulary: Vocabulary, order: int, up_to: int, sharding: Sharding
 ) -> KatzModel:
     counts = vocabulary.counts
-    discounts = Discounts.good_turing(dict(zip(counts.counts.tolist(), counts.words.tolist())), up_to)
+    word_tally = dict(zip(counts.counts.tolist(), counts.words.tolist(), strict=True))
+    discounts = Discounts.good_turing(word_tally, up_to)
     spare = counts.n_tokens * UNIT - counts.words @ discounts.kept(counts.counts)
     unigrams = Unigrams(counts, discounts, *map(int, reserve_mass(counts.n_tokens, spare)))
     model = KatzModel(vocabulary, unigrams, [], [], sharding.waves)

@@ -34,7 +34,7 @@ def storage_order(ids: Ids) -> np.ndarray:
 
 
 class Discounts(NamedTuple):
-    """What an n-gram that was seen r times gives up, in units. The last entry, 0, is for all higher."""
+    """The units that an n-gram seen r times gives up. The last entry, 0, is for all higher r."""
 
     lost: np.ndarray
 

@@ -1,8 +1,8 @@
 """Comparing the sets that share an inverted list, two bounded tiles of sets at a time.
 
 Sets that share lists tend to share a tile. Lists are then reduced to tiles, and two tiles meet once
-in a task if any list calls for it. So a list of n sets gives no n * n rows, and tiles that are known
-to lie in one component don't meet at all.
+in a task if any list calls for it. So a list of n sets gives no n * n rows, and tiles that are
+known to lie in one component don't meet at all.
 """
 
 from fractions import Fraction
@@ -88,7 +88,8 @@ def _assign_tiles(postings: DataFrame, tile_shingles: int) -> DataFrame:
     weight = F.greatest(F.max("size"), F.lit(_MIN_WEIGHT)).alias("weight")
     homes = postings.groupBy("set_id", "component").agg(F.min("signature").alias("home"), weight)
     homes = store(homes)
-    pool = F.expr(f"xxhash64(home, if(8 * sum(weight) >= {tile_shingles}, component, NULL)) AS pool")
+    is_large = 8 * F.sum("weight") >= tile_shingles
+    pool = F.xxhash64("home", F.when(is_large, F.col("component"))).alias("pool")
     parts = store(homes.groupBy("home", "component").agg(pool, F.sum("weight").alias("weight")))
     pools = parts.groupBy("pool").agg(F.ceil(F.sum("weight") / tile_shingles).alias("tiles"))
     sized = store(lookup(parts.drop("weight"), store(pools), "pool", "inner"))

@@ -16,7 +16,8 @@ DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = [
     *("row", "spans", "cell", "fitted", "first", "rejected", "group", "count", "size", "shard"),
-    *("length", "score", "kept", "topic", "n_tokens", "host", "weight", "value", "text_hash", "a.b"),
+    *("length", "score", "kept", "topic", "n_tokens", "host", "weight", "value", "text_hash"),
+    "a.b",
 ]
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

@@ -16,7 +16,7 @@ from tablewarden.llm.words import BLOCK_BYTES, ROW_BITS, split_words, text_block
 from tests.llm.support import words_of
 from tests.support.compare import assert_rows, bag
 
-LONGS = st.integers(-(2**63), 2**63 - 1)
+RECORDS = st.tuples(st.integers(0, 70_000), st.integers(-(2**63), 2**63 - 1), st.integers(0, 300))
 
 
 @given(st.lists(st.text(" \t\n\x0b\x0c\r\x1c\x85\u00a0aäb😀"), min_size=1))
@@ -34,7 +34,7 @@ def test_blocks_are_bounded_and_keep_every_text_whole():
     assert all(sum(map(len, block["text"].to_pylist()[1:])) <= BLOCK_BYTES for block in blocks)
 
 
-@given(st.lists(st.lists(st.tuples(st.integers(0, 70_000), LONGS, st.integers(0, 300))), min_size=1))
+@given(st.lists(st.lists(RECORDS), min_size=1))
 def test_parcels_return_every_record_to_its_shard(senders):
     sent = [np.array(records, np.int64).reshape(-1, 3).T for records in senders]
     parcels = stack(deal("k", columns[0], columns, sender) for sender, columns in enumerate(sent))

@@ -80,8 +80,8 @@ def test_the_page_view_teaches_the_content_view_words_that_no_label_shows(spark)
 def test_odd_rows(spark):
     rows = [*mixed_corpus(200), *odd_rows()]
     docs = with_clashing_columns(documents(spark, rows))
-    labels = [*((n, int(n % 4 > 0)) for n in range(200)), (0, 1), (None, 0), (9005, None), (9001, 1)]
-    labels = literal_rows(spark, labels, LABELS)
+    odd_labels = [(0, 1), (None, 0), (9005, None), (9001, 1)]
+    labels = literal_rows(spark, [(n, int(n % 4 > 0)) for n in range(200)] + odd_labels, LABELS)
 
     kept = keep_quality(docs, labels, training=CoTraining(rounds=1))
 

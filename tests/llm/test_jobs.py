@@ -41,7 +41,8 @@ def test_the_language_model_holds_out_a_seventh(spark, sample_dir):
     for row in rows:
         own = [counts[token] for token in tokens[row.doc_id]]
         base = pytest.approx(sum(math.log10((count + 1) / outcomes) for count in own))
-        assert row[1:6] == (row.doc_id in held_out, len(own), sum(map(bool, own)), counts.total(), base)
+        assert row.held_out == (row.doc_id in held_out)
+        assert row[2:6] == (len(own), sum(map(bool, own)), counts.total(), base)
     unseen = [row for row in rows if row.held_out]
     assert sum(row.base_score for row in unseen) < sum(row.score for row in unseen) < 0
 

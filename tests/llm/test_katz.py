@@ -102,7 +102,8 @@ def test_the_probabilities_after_a_context_sum_to_one(spark):
 def test_discounts_free_as_much_mass_as_there_are_singletons():
     tally = {1: 2000, 2: 600, 3: 280, 4: 160, 5: 105, 6: 75}
     lost = Discounts.good_turing(tally, 5).lost
-    assert sum(lost[count] * n for count, n in tally.items()) / UNIT == pytest.approx(2000, rel=1e-4)
+    freed = sum(lost[count] * n for count, n in tally.items()) / UNIT
+    assert freed == pytest.approx(tally[1], rel=1e-4)
 
 
 def test_odd_rows(spark):

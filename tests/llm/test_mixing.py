@@ -27,7 +27,8 @@ def test_rates_equal_proportional_fitting_of_the_full_table(spark):
     }
     docs = literal_rows(spark, rows, "source string, lang string, topic string, n long")
 
-    rates = {tuple(row.cell): row.rate for row in rake(docs, F.col("n"), targets, 0.2, 9, 1e-5).collect()}
+    raked = rake(docs, F.col("n"), targets, budget=0.2, max_rate=9, tolerance=1e-5)
+    rates = {tuple(row.cell): row.rate for row in raked.collect()}
 
     fitted = table.copy()
     shares = [np.ones(3), np.array([3, 1]), table.sum(axis=(0, 1)) ** 0.5]

@@ -68,7 +68,8 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
         "see sql://ann:hunter2@db.test:99/x": ["url_password", "url"],
         "10.0.0.7 paid with 4000000000000002": ["hex"],
     }
-    assert [[span.kind for span in found] for found in spans(spark, expected)] == [*expected.values()]
+    kinds = [[span.kind for span in found] for found in spans(spark, expected)]
+    assert kinds == [*expected.values()]
 
 
 def test_the_job_counts_and_digests_the_strong_spans(spark, tmp_path):

@@ -76,7 +76,7 @@ def test_one_bad_label_condemns_nothing(learned):
 
 def test_odd_rows(spark):
     deep = "/x" * 20_000
-    rows = [(None, None, None), (1, "", True), (2, f"a://h{deep}", False), (2, f"a://h{deep}", False)]
+    rows = [(None, None, None), (1, "", True), *[(2, f"a://h{deep}", False)] * 2]
     odd = with_clashing_columns(literal_rows(spark, rows, PAGES))
     assert_rows(
         filter_urls(odd, tree=TreeSettings(levels=2)).select("page_id", "template", "verdict"),
