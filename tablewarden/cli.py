@@ -13,7 +13,7 @@ import sys
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
 from datetime import datetime
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -25,9 +25,12 @@ from tablewarden.session import build_session
 Job = Callable[..., DataFrame]
 
 
-def find_jobs() -> dict[str, Job]:
-    """Every public function that turns a session and a data folder into a DataFrame."""
-    modules = [
+def find_jobs(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function that turns a session and a data folder into a DataFrame.
+
+    Without any modules given, those of the table jobs are searched.
+    """
+    modules = modules or [
         importlib.import_module(module.name)
         for package in (plans, streaming)
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
@@ -36,11 +39,11 @@ def find_jobs() -> dict[str, Job]:
     return dict(sorted(functions, key=lambda item: item[0]))
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(*modules: ModuleType) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser("tablewarden", description="Run one job on a table folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(*modules).items():
         about = inspect.getdoc(job).replace("%", "%%")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.set_defaults(job=job)
@@ -52,9 +55,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> int:
     """Run a job. Returns 1 if it refuses the data, as a failed check or backup does."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(*modules).parse_args(argv))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig()
     logging.getLogger("tablewarden").setLevel(logging.INFO)

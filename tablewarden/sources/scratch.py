@@ -1,7 +1,7 @@
 """Intermediate tables, kept in the shared folder that `spark.checkpoint.dir` names."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -34,12 +34,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders that this thread makes in the block, for jobs that never end."""
-    made: list[OwnFolder] = []
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the scratch folders that this thread makes in the block.
+
+    The block gets a function with which it can keep a materialized table, such as its result.
+    """
+    outer, made = _scoped_folders.get(), []
+
+    def keep(table: DataFrame) -> DataFrame:
+        made.remove(_table_folders[table])
+        if outer is not None:
+            outer.append(_table_folders[table])
+        return table
+
     token = _scoped_folders.set(made)
     try:
-        yield
+        yield keep
     finally:
         _scoped_folders.reset(token)
         for folder in made:

@@ -72,6 +72,14 @@ def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark)
     assert not path.exists()
 
 
+def test_a_kept_table_lasts_as_long_as_the_scope_around(spark):
+    with scratch_scope():
+        with scratch_scope() as keep:
+            kept = keep(materialize(spark.range(3)))
+        assert kept.count() == 3
+    assert not Path(urlparse(kept.inputFiles()[0]).path).exists()
+
+
 def test_only_scratch_tables_can_be_discarded(spark, out):
     published, scratch = out.write("numbers", spark.range(3)), materialize(spark.range(3))
     files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (published, scratch)]
