@@ -14,6 +14,7 @@ with one leader per list, which connects most of a group in linear time. Lists t
 several components are compared in full, in bounded tiles. No link that matters is skipped.
 """
 
+import logging
 import math
 from dataclasses import dataclass
 from fractions import Fraction
@@ -26,7 +27,11 @@ from tablewarden.llm.components import connected_components
 from tablewarden.llm.corpus import store, unused_name
 from tablewarden.llm.overlaps import TILE_SHINGLES, compare_in_tiles
 from tablewarden.llm.shingles import shingle_sets
+from tablewarden.llm.words import BLOCK_BYTES
 from tablewarden.operators.joins import lookup
+from tablewarden.sources.scratch import scratch_scope
+
+log = logging.getLogger(__name__)
 
 _DIGEST = ["size", "digest_a", "digest_b"]
 
@@ -40,12 +45,14 @@ class JoinPlan:
         thinning: for the cost estimate, the share of a list that stays per further shingle.
         boundary: the smallest size of a large set. By default it is chosen by cost.
         tile_shingles: about how many shingles a task holds on each side of a comparison.
+        block_bytes: about how much text a task shingles, or counts the shingles of, at once.
     """
 
     subset_size: int = 2
     thinning: float = 0.1
     boundary: int | None = None
     tile_shingles: int = TILE_SHINGLES
+    block_bytes: int = BLOCK_BYTES
 
 
 DEFAULT_PLAN = JoinPlan()
@@ -77,46 +84,29 @@ def jaccard_join(
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(10_000)
-    members = shingle_sets(docs, width, ratio)
-    distinct = store(_distinct_sets(members, ratio))
-    sets = distinct.where("rivals > 0")
-    boundary = choose_boundary(sets, plan) if plan.boundary is None else plan.boundary
-    postings = store(_postings(sets, ratio, plan.subset_size, boundary))
-
-    led = _links_to_leaders(sets, postings.limit(0) if count_links else postings, ratio)
-    known = connected_components(led)
-    found = store(compare_in_tiles(sets, _unsettled(postings, known), ratio, plan.tile_shingles))
-    components = connected_components(known.union(found.select("set_id", "root")))
-
-    links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
-    outcomes = (
-        distinct.join(components.toDF("set_id", "component"), "set_id", "left")
-        .join(links, "set_id", "left")
-        .selectExpr(
-            *_DIGEST,
-            "coalesce(component, set_id) AS component",
-            "copies - 1 + coalesce(links, 0) AS links",
+    with scratch_scope() as keep:
+        members = shingle_sets(docs, width, ratio, plan.block_bytes)
+        outcomes = _join_sets(store(_distinct_sets(members, ratio)), ratio, count_links, plan)
+        result = lookup(members.select("doc_id", *_DIGEST), store(outcomes), _DIGEST).selectExpr(
+            "doc_id",
+            "size AS n_shingles",
+            "coalesce(component, doc_id) AS component_id",
+            "coalesce(links, 0) AS n_links",
         )
-    )
-    result = lookup(members.select("doc_id", *_DIGEST), store(outcomes), _DIGEST).selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "coalesce(component, doc_id) AS component_id",
-        "coalesce(links, 0) AS n_links",
-    )
-    return result if count_links else result.drop("n_links")
+        return keep(store(result if count_links else result.drop("n_links")))
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.75) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id of each component.
 
-    Rows without an id go, as they take no part. Of rows under one id, the first by text stays.
+    Rows without an id are in no component and stay. Of rows under one id, the first by text does.
     """
     name = unused_name(docs, "first")
     firsts = jaccard_join(docs, width, threshold).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(store(firsts.toDF(name)), F.col("doc_id") == F.col(name), "left_semi")
+    kept = docs.join(firsts.toDF(name), F.col("doc_id") == F.col(name), "left_semi")
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    return kept.withColumn(name, number).where(F.col(name) == 1).drop(name)
+    once = kept.withColumn(name, number).where(F.col(name) == 1).drop(name)
+    return once.union(docs.where("doc_id IS NULL"))
 
 
 def choose_boundary(sets: DataFrame, plan: JoinPlan) -> int:
@@ -152,6 +142,33 @@ def _distinct_sets(members: DataFrame, ratio: Fraction) -> DataFrame:
     )
 
 
+def _join_sets(
+    distinct: DataFrame, ratio: Fraction, count_links: bool, plan: JoinPlan
+) -> DataFrame:
+    """Each set's `component`, and its `links`, which are complete only if they were asked for."""
+    sets = distinct.where("rivals > 0")
+    boundary = choose_boundary(sets, plan) if plan.boundary is None else plan.boundary
+    log.info("Sets of %d or more shingles scan lists", boundary)
+    postings = store(_postings(sets, ratio, plan.subset_size, boundary))
+
+    # To count links no comparison may be skipped, so then no component is known beforehand.
+    led = _links_to_leaders(sets, postings.limit(0) if count_links else postings, ratio)
+    known = connected_components(led)
+    found = store(compare_in_tiles(sets, _unsettled(postings, known), ratio, plan.tile_shingles))
+    components = connected_components(known.union(found.select("set_id", "root")))
+
+    links = found.groupBy("set_id").agg(F.sum("links").alias("links"))
+    return (
+        distinct.join(components.toDF("set_id", "component"), "set_id", "left")
+        .join(links, "set_id", "left")
+        .selectExpr(
+            *_DIGEST,
+            "coalesce(component, set_id) AS component",
+            "copies - 1 + coalesce(links, 0) AS links",
+        )
+    )
+
+
 def _postings(sets: DataFrame, ratio: Fraction, subset_size: int, boundary: int) -> DataFrame:
     """The lists, by `signature`. Two sets on a list are candidates if one of them `probes` it.
 

@@ -30,6 +30,7 @@ from tablewarden.llm.corpus import store
 from tablewarden.llm.ngram_tables import (
     UNIT,
     Discounts,
+    Hot,
     Ids,
     Layout,
     key_of,
@@ -47,7 +48,7 @@ from tablewarden.llm.vocabulary import (
     encode,
     tokenize,
 )
-from tablewarden.llm.words import ROW_BITS
+from tablewarden.llm.words import BLOCK_BYTES, ROW_BITS
 from tablewarden.sources.scratch import discard
 
 # Kinds of parcel. Each of the first five begins with word ids, followed by:
@@ -63,6 +64,8 @@ _SCORES = (
     "doc_id long, trained boolean, n_tokens long, n_known long, unigram_score double, score double"
 )
 
+_BYTES_PER_TOKEN = 7
+
 # Log probabilities are added as multiples of this, so that the order of additions can't matter.
 _LOG_STEP = 2.0**-30
 
@@ -72,12 +75,12 @@ class Sharding:
     """How the work is cut up. Neither setting changes a score.
 
     Attributes:
-        tokens: about how many tokens fall to a shard, which bounds the memory of a task.
+        block_bytes: about how much text falls to a block or a shard, which bounds a task.
         waves: the shards of long n-grams are worked off in so many turns. Each turn reads its
             input again, but only one turn's shuffle files are on disk at a time.
     """
 
-    tokens: int = 600_000
+    block_bytes: int = BLOCK_BYTES
     waves: int = 3
 
 
@@ -113,7 +116,7 @@ class KatzModel(NamedTuple):
     unigrams: Unigrams
     levels: list[Level]
     tables: list[DataFrame]
-    waves: int
+    sharding: Sharding
 
 
 def fit_and_score(
@@ -136,9 +139,9 @@ def fit_and_score(
     """
     if order < 2:
         raise ValueError("A backoff model needs an order of at least 2")
-    blocks = tokenize(docs, is_training)
-    vocabulary = count_words(blocks)
-    corpus = encode(blocks, vocabulary)
+    blocks = tokenize(docs, is_training, sharding.block_bytes)
+    vocabulary = count_words(blocks, sharding.block_bytes)
+    corpus = encode(blocks, vocabulary, sharding.block_bytes)
     discard(blocks)
     model = _fit(corpus, vocabulary, order, discount_up_to, sharding)
     return model, _score(corpus, model)
@@ -149,7 +152,8 @@ def score_texts(docs: DataFrame, model: KatzModel) -> DataFrame:
 
     The shards are sized for the corpus of the fit, so score a much larger one in portions.
     """
-    return _score(encode(tokenize(docs, F.lit(False)), model.vocabulary), model)
+    blocks = tokenize(docs, F.lit(False), model.sharding.block_bytes)
+    return _score(encode(blocks, model.vocabulary, model.sharding.block_bytes), model)
 
 
 def _fit(
@@ -160,11 +164,11 @@ def _fit(
     discounts = Discounts.good_turing(word_tally, up_to)
     spare = counts.n_tokens * UNIT - counts.words @ discounts.kept(counts.counts)
     unigrams = Unigrams(counts, discounts, *map(int, reserve_mass(counts.n_tokens, spare)))
-    model = KatzModel(vocabulary, unigrams, [], [], sharding.waves)
+    model = KatzModel(vocabulary, unigrams, [], [], sharding)
 
     sizes = _documents(corpus).selectExpr("coalesce(sum(n_tokens), 0)", "count_if(trained)")
     n_tokens, n_training_docs = sizes.first()
-    shards = shard_count(corpus.sparkSession, n_tokens, sharding.tokens)
+    shards = shard_count(corpus.sparkSession, n_tokens * _BYTES_PER_TOKEN, sharding.block_bytes)
     hot_above = counts.n_tokens // (4 * shards) + 1
     hot_words = np.arange(counts.words[counts.counts > hot_above].sum())
     hot = np.array([hot_words, counts.of(hot_words)])
@@ -172,14 +176,14 @@ def _fit(
     for length in range(2, order + 1):
         opening = [[_start_id(unigrams)]] * (length - 1) + [[n_training_docs]]
         *contexts, seen = np.hstack([hot, opening])
-        level = Level(length, Layout.around(contexts, seen, shards, hot_above), discounts)
-        grams = _count_grams(corpus, model, level, up_to)
+        level = Level(length, Layout(shards, Hot.of(contexts, seen, hot_above, shards)), discounts)
+        grams = _count_grams(corpus, model, level, up_to, hot_above)
 
         summary = grams.where(F.col("kind").isin(_HOT, _TALLY)).toArrow()
         hot, tally = unpack(summary, _HOT, length + 1), Counter()
         for count, n_grams in unpack(summary, _TALLY, 2).T.tolist():
             tally[count] += n_grams
-        layout = level.layout._replace(hot_grams=np.sort(key_of(hot[:-1])))
+        layout = level.layout._replace(hot_grams=Hot.of(hot[:-1], hot[-1], hot_above, shards))
         level = Level(length, layout, Discounts.good_turing(tally, up_to))
 
         model.tables.append(grams.union(_weigh_contexts(grams, model, level)))
@@ -187,7 +191,9 @@ def _fit(
     return model
 
 
-def _count_grams(corpus: DataFrame, model: KatzModel, level: Level, up_to: int) -> DataFrame:
+def _count_grams(
+    corpus: DataFrame, model: KatzModel, level: Level, up_to: int, hot_above: int
+) -> DataFrame:
     """Count within each block first, so that a frequent n-gram is sent once per block."""
     start_id, layout = _start_id(model.unigrams), level.layout
 
@@ -205,8 +211,9 @@ def _count_grams(corpus: DataFrame, model: KatzModel, level: Level, up_to: int)
         *gram, counts = unpack(parcels, _GRAMS, level.order + 1)
         firsts, counts = sum_by(key_of(gram), counts)
         counted = [*_take(gram, firsts), counts]
-        hot = _take(counted, np.flatnonzero(counts > layout.hot_above))
-        copied, copy_shards = layout.copies(key_of(hot[:-2]))
+        hot = _take(counted, np.flatnonzero(counts > hot_above))
+        own = layout._replace(hot_grams=Hot.of(hot[:-1], hot[-1], hot_above, layout.shards))
+        copied, copy_shards = own.gram_copies(*keys_of(hot[:-1]))
         tally = np.bincount(counts[counts <= up_to + 1])
         return stack(
             [
@@ -254,7 +261,7 @@ def _weigh_contexts(grams: DataFrame, model: KatzModel, level: Level) -> DataFra
         firsts, totals, spare, lower_kept = sum_by(contexts, totals, spare, lower_kept)
         sums = [*_take(ids, firsts), *reserve_mass(totals, spare), lower_totals[firsts], lower_kept]
         order = _context_order(sums)
-        copied, shards = level.layout.copies(contexts[firsts[order]])
+        copied, shards = level.layout.context_copies(contexts[firsts[order]])
         return deal(_CONTEXTS, shards, _take(sums, order[copied]))
 
     def visit_lower(wave: range) -> DataFrame:
@@ -272,7 +279,7 @@ def _score(corpus: DataFrame, model: KatzModel) -> DataFrame:
     unigrams, levels = model.unigrams, model.levels
 
     def ask(level: Level, wave: range, gram: Ids, owners: np.ndarray) -> pa.Table:
-        shards = level.layout.route(*keys_of(gram), salts=owners)
+        shards = level.layout.route(*keys_of(gram), copy=owners + (owners >> ROW_BITS))
         now = _in_wave(shards, wave)
         return deal(_WANTED, shards[now], _take([*gram, owners], now))
 
@@ -365,7 +372,7 @@ def _take(columns: Ids, rows: np.ndarray) -> list[np.ndarray]:
 def _waves(model: KatzModel, level: Level) -> list[range]:
     """The ranges of shards that are worked on together. Bigrams are few enough for one turn."""
     shards = level.layout.shards
-    width = math.ceil(shards / (model.waves if level.order > 2 else 1))
+    width = math.ceil(shards / (model.sharding.waves if level.order > 2 else 1))
     return [range(start, start + width) for start in range(0, shards, width)]
 
 

@@ -63,49 +63,63 @@ def reserve_mass(totals: np.ndarray, spare: np.ndarray) -> tuple[np.ndarray, np.
     return totals + (spare == 0), np.where(spare == 0, UNIT, spare)
 
 
+class Hot(NamedTuple):
+    """The sorted `keys` of very frequent n-grams, and over how many shards each is spread."""
+
+    keys: np.ndarray = np.empty(0, np.uint64)
+    spreads: np.ndarray = np.empty(0, np.int64)
+
+    @classmethod
+    def of(cls, gram: Ids, counts: np.ndarray, per_shard: int, shards: int) -> "Hot":
+        """Give each n-gram a shard for every `per_shard` of its tokens."""
+        keys, firsts = np.unique(key_of(gram), return_index=True)
+        return cls(keys, (counts[firsts] // per_shard + 1).clip(max=shards))
+
+    def spread(self, keys: np.ndarray) -> np.ndarray:
+        """The number of shards for each key, which is 1 unless it is hot."""
+        spreads = np.ones(len(keys), np.int64)
+        rows, at = find_few(self.keys, keys)
+        spreads[rows] = self.spreads[at]
+        return spreads
+
+
 class Layout(NamedTuple):
     """An n-gram lies in the home shard of its context, unless that is one of the `hot_contexts`.
 
-    The n-grams of such a context are hashed over as many consecutive shards as its `spread`, and
-    each of those has a copy of the context's weights. The `hot_grams` are copied likewise, so that
-    tokens may look them up in any of them. Both lists are sorted keys, and as each stands for more
-    than `hot_above` tokens, there are at most a few per shard.
+    The n-grams of such a context are hashed over several shards from its home on, and each of those
+    has a copy of the context's weights. The `hot_grams` are copied to some of these shards, and a
+    token may look its n-gram up in any copy. Each unit of spread stands for a fixed share of all
+    tokens, so both lists, and all copies together, come to a few entries per shard.
     """
 
     shards: int
-    hot_above: int
-    hot_contexts: np.ndarray
-    spreads: np.ndarray
-    hot_grams: np.ndarray
-
-    @classmethod
-    def around(cls, contexts: Ids, counts: np.ndarray, shards: int, hot_above: int) -> "Layout":
-        """Spread the given contexts according to how often they occur."""
-        keys, firsts = np.unique(key_of(contexts), return_index=True)
-        spreads = (counts[firsts] // hot_above + 1).clip(max=shards)
-        return cls(shards, hot_above, keys, spreads, np.empty(0, np.uint64))
+    hot_contexts: Hot
+    hot_grams: Hot = Hot()
 
     def home(self, contexts: np.ndarray) -> np.ndarray:
         """The first shard of each context."""
         return bucket_of(contexts, self.shards)
 
     def route(
-        self, contexts: np.ndarray, grams: np.ndarray, salts: np.ndarray | None = None
+        self, contexts: np.ndarray, grams: np.ndarray, copy: np.ndarray | None = None
     ) -> np.ndarray:
-        """The shard of each n-gram. With `salts`, hot n-grams go to one of their copies."""
+        """The shard of each n-gram, or of the `copy` of a hot one that any number picks."""
         shards = self.home(contexts)
-        rows, at = find_few(self.hot_contexts, contexts)
-        picks = grams[rows]
-        if salts is not None:
-            hot, _ = find_few(self.hot_grams, picks)
-            picks[hot] = mix(salts[rows[hot]])
-        shards[rows] = (shards[rows] + picks.view(np.int64) % self.spreads[at]) % self.shards
+        rows, at = find_few(self.hot_contexts.keys, contexts)
+        steps = bucket_of(grams[rows], 1 << 31)
+        if copy is not None:
+            steps += copy[rows] % self.hot_grams.spread(grams[rows])
+        shards[rows] = (shards[rows] + steps % self.hot_contexts.spreads[at]) % self.shards
         return shards
 
-    def copies(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each row once for every shard of its context: the row numbers, and those shards."""
-        spreads = np.ones(len(contexts), np.int64)
-        hot, at = find_few(self.hot_contexts, contexts)
-        spreads[hot] = self.spreads[at]
+    def context_copies(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each context once for every one of its shards: the row numbers, and those shards."""
+        spreads = self.hot_contexts.spread(contexts)
         rows = np.repeat(np.arange(len(contexts)), spreads)
         return rows, (self.home(contexts)[rows] + ranks_within(spreads)) % self.shards
+
+    def gram_copies(self, contexts: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram once for every one of its copies: the row numbers, and their shards."""
+        spreads = self.hot_grams.spread(grams)
+        rows = np.repeat(np.arange(len(grams)), spreads)
+        return rows, self.route(contexts[rows], grams[rows], ranks_within(spreads))

@@ -3,6 +3,10 @@
 A row per shingle or token would take several times the space of the corpus. So a task sorts its
 records by shard and emits one compressed parcel for each, which Spark shuffles and groups like any
 other row. The number of shards grows with the input, so that a shard always fits in one task.
+
+With more shards each parcel gets fewer records. It keeps some fifty as long as blocks and shards
+hold twenty times the square root of the corpus's bytes: 4 MB for 40 GB of text, 200 MB for 100 TB.
+With smaller ones the results are the same, but the cost tends to that of a row per record.
 """
 
 import math

@@ -22,8 +22,6 @@ from tablewarden.llm.corpus import store, whole_text
 from tablewarden.llm.parcels import PARCELS, by_shard, deal, shard_count, stack, unpack
 from tablewarden.llm.words import ROW_BITS, hash_strings, numbered_blocks, split_words, windows
 
-_TEXT_BYTES_PER_SHARD = 6 << 20
-
 _SETS = (
     "doc_id long, size long, digest_a long, digest_b long, shared array<long>, list_entries long"
 )
@@ -32,7 +30,7 @@ _SETS = (
 _DOCS, _FIRST, _FURTHER = "docs", "first", "further"
 
 
-def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
     """One row per document: its set's `size` and digests, and its `shared` shingles.
 
     `shared` is empty if it is too short to reach the threshold with any other set. Otherwise the
@@ -41,10 +39,10 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text()).where("doc_id IS NOT NULL")
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = shard_count(docs.sparkSession, text_bytes, _TEXT_BYTES_PER_SHARD)
+    shards = shard_count(docs.sparkSession, text_bytes, block_bytes)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in numbered_blocks(batches):
+        for number, block in numbered_blocks(batches, block_bytes):
             yield from _block_parcels(number, block, width, shards).to_batches()
 
     # In this order a task that is run again cuts the same blocks, so answers still find their rows.

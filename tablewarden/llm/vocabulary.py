@@ -8,6 +8,7 @@ Blocks of texts look up each of their distinct words once. Words are compared by
 """
 
 from collections.abc import Iterator
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,8 @@ DOCS = "docs"
 TOKENS = "tokens"
 _WORDS, _IDS, _KNOWN = "words", "ids", "known"
 
-_WORD_BYTES_PER_SHARD = 6 << 20
+_BYTES_PER_WORD = 16
+_BATCHES_PER_OFFER = 100
 
 # Unknown words get one of so many ids past the vocabulary, so that together they are no hot key.
 _UNKNOWN_IDS = 1 << 20
@@ -66,7 +68,7 @@ class Vocabulary(NamedTuple):
     counts: WordCounts
 
 
-def tokenize(docs: DataFrame, is_training: Column) -> DataFrame:
+def tokenize(docs: DataFrame, is_training: Column, block_bytes: int) -> DataFrame:
     """Store blocks of lower-cased texts. Each text ends in a token of its own, the empty word."""
     rows = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("doc_id"),
@@ -76,15 +78,15 @@ def tokenize(docs: DataFrame, is_training: Column) -> DataFrame:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in numbered_blocks(batches):
+        for number, block in numbered_blocks(batches, block_bytes):
             yield from _block_parcels(number, block).to_batches()
 
     return store(rows.mapInArrow(run, PARCELS))
 
 
-def count_words(blocks: DataFrame) -> Vocabulary:
+def count_words(blocks: DataFrame, shard_bytes: int) -> Vocabulary:
     """Count and number the words of the training texts."""
-    shards = _word_shards(blocks)
+    shards = _word_shards(blocks, shard_bytes)
 
     def send(parcel: pa.Table) -> pa.Table:
         words = unpack(parcel, _WORDS, 2)
@@ -105,7 +107,7 @@ def count_words(blocks: DataFrame) -> Vocabulary:
     return Vocabulary(numbered.selectExpr("word_hash", "pos - 1 AS word_id", "count"), counts)
 
 
-def encode(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def encode(blocks: DataFrame, vocabulary: Vocabulary, shard_bytes: int) -> DataFrame:
     """Store two parcels per block.
 
     `TOKENS` has each token's word id, row in the block, and whether it trains. `DOCS` has each
@@ -113,10 +115,10 @@ def encode(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     and the bits of its add-one unigram log10 probability.
     """
     counts = vocabulary.counts
-    shards = max(_word_shards(blocks), 16 * counts.n_words // _WORD_BYTES_PER_SHARD)
+    shards = max(_word_shards(blocks, shard_bytes), _BYTES_PER_WORD * counts.n_words // shard_bytes)
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if words := list(batches):
+        for words in batched(batches, _BATCHES_PER_OFFER):
             hashes, ids = (column.to_numpy() for column in pa.Table.from_batches(words))
             yield from deal(_KNOWN, _shard_of(hashes, shards), [hashes, ids]).to_batches()
 
@@ -167,9 +169,9 @@ def _translate(number: int, parcels: pa.Table, counts: WordCounts) -> pa.Table:
     return stack([deal(TOKENS, number, tokens), deal(DOCS, number, about)])
 
 
-def _word_shards(blocks: DataFrame) -> int:
+def _word_shards(blocks: DataFrame, shard_bytes: int) -> int:
     listed = blocks.where(F.col("kind") == _WORDS).agg(F.sum(F.length("payload"))).first()[0]
-    return shard_count(blocks.sparkSession, listed or 0, _WORD_BYTES_PER_SHARD)
+    return shard_count(blocks.sparkSession, listed or 0, shard_bytes)
 
 
 def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:

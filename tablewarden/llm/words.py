@@ -1,7 +1,8 @@
 """Splitting texts into words inside a task, a bounded block of whole texts at a time."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -10,13 +11,16 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 
-from tablewarden.llm.arrays import chain, ranks_within
+from tablewarden.llm.arrays import chain, ranks_within, run_starts
 
-# A block holds about this much text, plus one text of any length, and fewer than 2**16 rows.
+# By default a block holds about this much text, plus one text of any length. Working on it takes
+# some thirty times as much memory.
 BLOCK_BYTES = 4 << 20
-ROW_BITS = 16
-_ROW_BYTES = 2 * BLOCK_BYTES >> ROW_BITS
+
+# A row's number in its block, and a block's number in its task, fit in so many bits.
+ROW_BITS = 20
 _BLOCK_BITS = 16
+_MIN_ROW_BYTES = 128
 
 
 class Words(NamedTuple):
@@ -38,19 +42,31 @@ class Words(NamedTuple):
         return self._replace(codes=self.codes[kept], rows=self.rows[kept])
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches with a non-null `text` into blocks. The same batches give the same blocks."""
-    for batch in batches:
-        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)
-        cuts = np.flatnonzero(np.diff(ends // BLOCK_BYTES)) + 1
-        for start, stop in pairwise([0, *cuts.tolist(), batch.num_rows]):
-            if stop > start:
-                yield batch.slice(start, stop - start)
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Regroup batches with a non-null `text` into blocks. The same rows give the same blocks."""
+    row_bytes = max(_MIN_ROW_BYTES, 2 * block_bytes >> ROW_BITS)
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        passed = 0
+        for batch in filter(len, batches):
+            sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + row_bytes
+            blocks = (passed + np.cumsum(sizes)) // block_bytes
+            passed += sizes.sum()
+            for start, stop in pairwise([*run_starts(blocks), len(batch)]):
+                yield blocks[start], batch[start:stop]
+
+    for _, parts in groupby(pieces(), itemgetter(0)):
+        yield pa.concat_batches([part for _, part in parts])
 
 
-def numbered_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+def numbered_blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
     """The blocks of this task, each with a number that no other block of the stage has."""
-    return enumerate(text_blocks(batches), TaskContext.get().partitionId() << _BLOCK_BITS)
+    first = TaskContext.get().partitionId() << _BLOCK_BITS
+    return enumerate(text_blocks(batches, block_bytes), first)
 
 
 def split_words(texts: pa.Array) -> Words:

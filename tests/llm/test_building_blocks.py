@@ -28,7 +28,7 @@ def test_only_ascii_white_space_parts_words(texts):
 
 def test_blocks_are_bounded_and_keep_every_text_whole():
     texts = [""] * 100_000 + ["x" * (2 * BLOCK_BYTES)] + ["y" * 100_000] * 100
-    blocks = list(text_blocks([pa.record_batch({"text": texts})]))
+    blocks = list(text_blocks(pa.table({"text": texts}).to_batches(max_chunksize=7000)))
     assert [text for block in blocks for text in block["text"].to_pylist()] == texts
     assert all(len(block) < 2**ROW_BITS for block in blocks)
     assert all(sum(map(len, block["text"].to_pylist()[1:])) <= BLOCK_BYTES for block in blocks)

@@ -52,7 +52,7 @@ def families(seed):
     ("width", "threshold", "plan"),
     [
         (5, 0.75, JoinPlan()),
-        (5, 0.75, JoinPlan(boundary=1000, tile_shingles=2000)),
+        (5, 0.75, JoinPlan(boundary=1000, tile_shingles=2000, block_bytes=3000)),
         (2, 0.5, JoinPlan(subset_size=3, boundary=12, tile_shingles=1000)),
     ],
 )
@@ -101,7 +101,7 @@ def test_odd_rows(spark):
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert bag(kept) == Counter(set(bag(docs.where("doc_id < 9007"))))
+    assert bag(kept) == Counter(set(bag(docs.where("NOT (doc_id <=> 9007)"))))
 
 
 def test_no_rows(spark):

@@ -65,7 +65,7 @@ class Textbook:
 def zipf_corpus(size):
     """Few words are frequent, and one phrase makes up a third of all tokens."""
     rng = random.Random(size)
-    words = ["So it goes"] + [f"w{rank}" for rank in range(1, 1500)]
+    words = ["So it goes on"] + [f"w{rank}" for rank in range(1, 1500)]
     weights = [1 / rank for rank in range(1, 1501)]
     return [(n, " ".join(rng.choices(words, weights, k=rng.randrange(50)))) for n in range(size)]
 
@@ -73,15 +73,15 @@ def zipf_corpus(size):
 @pytest.mark.parametrize(("order", "waves"), [(2, 1), (3, 2), (4, 1)])
 def test_scores_equal_the_textbook_with_hot_contexts_spread(spark, order, waves):
     rows = zipf_corpus(300)
-    docs, sharding = documents(spark, rows), Sharding(tokens=700, waves=waves)
+    docs, sharding = documents(spark, rows), Sharding(block_bytes=5000, waves=waves)
 
     model, scores = fit_and_score(docs, F.col("doc_id") % 5 > 0, order, sharding=sharding)
 
     textbook = Textbook([text for n, text in rows if n % 5], order)
     assert sorted(scores.collect()) == [(n, n % 5 > 0, *textbook.row(text)) for n, text in rows]
     for level in model.levels:
-        assert level.layout.spreads.max() > 2
-        assert len(level.layout.hot_grams) > 0
+        for hot in (level.layout.hot_contexts, level.layout.hot_grams):
+            assert 2 < hot.spreads.max() <= hot.spreads.sum() <= 8 * level.layout.shards
         assert level.discounts.lost[1] > 0
 
 
@@ -90,11 +90,11 @@ def test_the_probabilities_after_a_context_sum_to_one(spark):
     model, _ = fit_and_score(documents(spark, rows), F.lit(True), sharding=Sharding(waves=1))
     textbook = Textbook([text for _, text in rows], 3)
     outcomes = [*textbook.followers[()], UNKNOWN]
-    for context in [(START, START), ("so", "it"), ("goes", "w1"), (UNKNOWN, "w2"), ("it", UNKNOWN)]:
+    for context in [(START, START), ("so", "it"), ("on", "w1"), (UNKNOWN, "w2"), ("it", UNKNOWN)]:
         assert sum(textbook.probability(context, word) for word in outcomes) == pytest.approx(1)
 
     # The fitted tables agree with those probabilities on every word after such a context.
-    texts = [f"{context} {word}" for context in ("", "so it", "goes w1") for word in outcomes]
+    texts = [f"{context} {word}" for context in ("", "so it", "on w1") for word in outcomes]
     scored = sorted(score_texts(documents(spark, enumerate(texts)), model).collect())
     assert [row[2:] for row in scored] == [textbook.row(text) for text in texts]
 
