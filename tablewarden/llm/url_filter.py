@@ -1,10 +1,12 @@
 """Filtering URLs by written rules and by a learned tree of path templates per host.
 
 Numbers and ids in a path are masked first. The tree then grows one level at a time. Under each
-node, rare segments pool into a wildcard, and so do all branches whose share of bad pages doesn't
-differ significantly from that of their siblings. Merged branches share their subtrees. A node's
-purity is its share of good labelled pages, smoothed towards its parent's, so that a few labels
-can't condemn a template. A template whose purity is too low is rejected.
+node, rare segments pool into the wildcard `*`. Branches whose share of bad pages doesn't differ
+significantly from that of their siblings merge into `{alike}`. The better and the worse ones are
+each compared among themselves once more, and may merge too. Merged branches share their subtrees.
+
+A node's purity is its share of good labelled pages, smoothed towards its parent's, so that a few
+labels can't condemn a template. A template whose purity is too low is rejected.
 
 Each step is an aggregation or a salted join. No task sees all pages or all branches of a host.
 """
@@ -26,6 +28,7 @@ WILDCARD = "*"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _LONG_ID = r"(?<![0-9A-Za-z])(?=[A-Fa-f-]*+\d)[0-9A-Fa-f][0-9A-Fa-f-]{15,}+(?![0-9A-Za-z])"
 _COUNTS = ("pages", "good", "bad")
+_NODE = ("host", "template")
 
 
 class UrlRule(NamedTuple):
@@ -123,28 +126,39 @@ def learn_templates(shapes: DataFrame, tree: TreeSettings = DEFAULT_TREE) -> Dat
 
 def _descend(paths: DataFrame, tree: TreeSettings) -> DataFrame:
     """Move each path from its node to the child that its `segment` leads to."""
-    node = ["host", "template"]
     branch = F.when(F.col("pages") >= tree.min_pages, F.col("segment")).otherwise(WILDCARD)
-    segments = store(_summed(paths, *node, "segment", "purity").withColumn("branch", branch))
-    parents = _summed(segments, *node).toDF(*node, *(f"all_{name}" for name in _COUNTS))
-
-    # A literal that has no sibling to be compared with stays a literal.
-    stays = (F.col("pages") == F.col("all_pages")) | (F.abs(_z_against_siblings()) >= tree.min_z)
-    compared = lookup(segments, parents, node)
-    named = compared.withColumn("child", F.when(stays, F.col("branch")).otherwise(WILDCARD))
-    children = _summed(named, *node, "child", "purity").select(
-        *node, "child", _smoothed(F.col("purity"), tree).alias("child_purity")
+    segments = store(_summed(paths, *_NODE, "segment", "purity").withColumn("branch", branch))
+    branches = _merge_alike(_summed(segments, *_NODE, "branch", "purity"), tree)
+    children = _summed(branches, *_NODE, "child", "purity").select(
+        *_NODE, "child", _smoothed(F.col("purity"), tree).alias("child_purity")
     )
-    steps = lookup(named, store(children), [*node, "child"])
-    steps = store(steps.select(*node, "segment", "child", "child_purity"))
-    moved = lookup(paths, steps, [*node, "segment"]).withColumns(
+    ends = lookup(branches.select(*_NODE, "branch", "child"), store(children), [*_NODE, "child"])
+    steps = lookup(segments, store(ends), [*_NODE, "branch"])
+    steps = store(steps.select(*_NODE, "segment", "child", "child_purity"))
+    moved = lookup(paths, steps, [*_NODE, "segment"]).withColumns(
         {"template": F.concat_ws("/", "template", "child"), "purity": F.col("child_purity")}
     )
     return store(moved.drop("segment", "child", "child_purity"))
 
 
+def _merge_alike(branches: DataFrame, tree: TreeSettings) -> DataFrame:
+    """Add each branch's `child`: its group's name, or its own if it is alone or stands out."""
+    group, z = [*_NODE, "group"], _z_against_siblings()
+
+    def with_group_totals(rows: DataFrame) -> DataFrame:
+        totals = _summed(rows, *group).toDF(*group, *(f"all_{name}" for name in _COUNTS))
+        return lookup(rows, store(totals), group)
+
+    sides = F.when(z >= tree.min_z, "{worse}").when(z <= -tree.min_z, "{better}")
+    compared = with_group_totals(store(branches.withColumn("group", F.lit(""))))
+    grouped = store(compared.select(*branches.columns, sides.otherwise("{alike}").alias("group")))
+    apart = (F.col("pages") == F.col("all_pages")) | (F.abs(z) >= tree.min_z)
+    child = F.when(apart, F.col("branch")).otherwise(F.col("group"))
+    return with_group_totals(grouped).select(*branches.columns, child.alias("child"))
+
+
 def _z_against_siblings() -> Column:
-    """The two-proportion test of a branch against the rest of its node. Null without labels."""
+    """The two-proportion test of a branch against the rest of its group. Null without labels."""
     own, both = F.expr("good + bad"), F.expr("all_good + all_bad")
     others = both - own
     gap = F.try_divide("bad", own) - F.try_divide(F.expr("all_bad - bad"), others)

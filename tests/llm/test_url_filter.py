@@ -66,10 +66,20 @@ def test_similar_branches_share_one_template_and_its_smoothed_purity(learned):
     ((verdict, template, purity),) = merged | {learned["a.test/blog/777.html"][-3:]}
     host = (164 + 10 * 194 / 241) / 220
     branch = (161 + 10 * host) / 190
-    assert (verdict, template) == (ALLOW, "/*/{n}.html")
+    assert (verdict, template) == (ALLOW, "/{alike}/{n}.html")
     assert purity == pytest.approx((161 + 10 * branch) / 190)
 
 
+def test_bad_branches_merge_with_each_other_and_rare_ones_dilute_no_good_branch(spark):
+    rows = [(f"a://h/{name}/{n}", False) for name in ("news", "blog") for n in range(60)]
+    rows += [(f"a://h/{name}/{n}", True) for name in ("ads", "bets") for n in range(12)]
+    rows += [(f"a://h/{letter}/1", True) for letter in "ghijklmnopqr"]
+    assert_rows(
+        filter_urls(pages(spark, rows)).groupBy("template", "verdict").count(),
+        [("/{better}/{n}", ALLOW, 120), ("/{worse}/{n}", "block", 36)],
+    )
+
+
 def test_one_bad_label_condemns_nothing(learned):
     assert learned["c.test/0123456789abcdef0123"][-3:-1] == (ALLOW, "/{id}")
 
