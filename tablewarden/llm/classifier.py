@@ -23,6 +23,7 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tablewarden.llm.corpus import row_key, store, uniform, unused_name
 from tablewarden.llm.views import VIEWS, describe, features
+from tablewarden.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -187,7 +188,9 @@ def _train_and_score(
     min_score: float,
 ) -> DataFrame:
     described = store(describe(docs, metadata))
-    scored = score_views(described, co_train(described, labels, training))
+    with scratch_scope():
+        model = co_train(described, labels, training)
+    scored = score_views(described, model)
     return scored.withColumn("kept", (F.col("score") >= min_score) & (F.col("score") > 0))
 
 

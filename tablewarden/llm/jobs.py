@@ -119,7 +119,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixture_draws(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw half of the tokens at the target shares, and give each document's rate and outcome."""
-    return draw_mixture(_documents(spark, data_dir))
+    return draw(*fit_mixture(_documents(spark, data_dir)))
 
 
 def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,11 +134,11 @@ def training_length() -> Column:
     return F.nullif(word_count(), F.lit(0)) + 1
 
 
-def draw_mixture(docs: DataFrame) -> DataFrame:
-    """Each document's cell and tokens, its `rate` under the targets, and the `copies` drawn."""
+def fit_mixture(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each document's source, language, topic and tokens, and the rates that meet the targets."""
     described = [keyword_topic().alias("topic"), word_count().alias("n_tokens")]
     profiles = store(docs.select("doc_id", "source", "lang", *described))
-    return draw(profiles, rake(profiles, F.col("n_tokens"), MIX_TARGETS))
+    return profiles, rake(profiles, F.col("n_tokens"), MIX_TARGETS)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ def rake(
     """Fit a sampling `rate` for each `cell`, a struct of the columns that `targets` names.
 
     Null is a value like any other. Null or negative `tokens` count as 0, and repeated rows count
-    each time. A value that can't supply its target is used up to `max_rate` and falls short.
+    each time. A value that can't supply its target is used up to `max_rate` and falls short, and
+    the other dimensions then make up their own targets from the other values.
 
     Args:
         budget: the size of the mix, as a multiple of the tokens in the corpus.
@@ -104,12 +105,30 @@ def draw(docs: DataFrame, rates: DataFrame, seed: int = 0) -> DataFrame:
     The draw depends only on `doc_id` and the seed, so rows with the same id, or with none, share
     their luck. A document of a cell without a rate isn't taken.
     """
-    cell, fitted = unused_name(docs, "cell"), unused_name(docs, "fitted")
-    placed = docs.withColumn(cell, F.struct(*rates.schema["cell"].dataType.names))
-    rated = lookup(placed, rates.select("cell", "rate").toDF(cell, fitted), cell)
-    rate = F.coalesce(fitted, F.lit(0.0))
-    copies = F.floor(rate + uniform("doc_id", seed=seed))
-    return rated.withColumns({"rate": rate, "copies": copies}).drop(cell, fitted)
+    name = unused_name(docs, "fitted")
+    drawn = {"rate": F.col(name), "copies": _copies(name, seed)}
+    return _with_rate(docs, rates, name, {}).withColumns(drawn).drop(name)
+
+
+def take_mixture(docs: DataFrame, rates: DataFrame, seed: int = 0, **derived: Column) -> DataFrame:
+    """The rows of `docs`, each as often as `draw` says. `derived` adds missing dimensions."""
+    name = unused_name(docs, "fitted")
+    repeats = F.explode(F.array_repeat(F.lit(0), _copies(name, seed).cast("int")))
+    return _with_rate(docs, rates, name, derived).withColumn(name, repeats).drop(name)
+
+
+def _with_rate(
+    docs: DataFrame, rates: DataFrame, name: str, derived: Mapping[str, Column]
+) -> DataFrame:
+    cell, dimensions = unused_name(docs, "cell"), rates.schema["cell"].dataType.names
+    values = (derived.get(dimension, F.col(dimension)).alias(dimension) for dimension in dimensions)
+    placed = docs.withColumn(cell, F.struct(*values))
+    rated = lookup(placed, rates.select("cell", "rate").toDF(cell, name), cell).drop(cell)
+    return rated.withColumn(name, F.coalesce(name, F.lit(0.0)))
+
+
+def _copies(rate: str, seed: int) -> Column:
+    return F.floor(F.col(rate) + uniform("doc_id", seed=seed))
 
 
 def _goals(cells: DataFrame, name: str, target: Target, total: int, budget: float) -> DataFrame:

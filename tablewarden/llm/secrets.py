@@ -5,8 +5,8 @@ candidate is reported by itself. A weak one, such as a short password, a user na
 is reported only if a complementary part lies near it in the same scope. A blank line or a section
 header such as `[production]` begins a new scope.
 
-Only candidates are shuffled, never texts. The interval join cuts each scope into bins as long as
-the linking distance and reduces every bin to one interval per role, so it stays linear in the
+The scan shuffles only candidates, never texts. Its interval join cuts each scope into bins as long
+as the linking distance and reduces every bin to one interval per role, so it stays linear in the
 number of candidates even for a text that consists of nothing else.
 """
 
@@ -104,7 +104,7 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace each span in `text` by the mask, overlapping spans by one. All else stays as is."""
     row, spans = unused_name(docs, "row"), unused_name(docs, "spans")
-    covered = _disjoint(_spans_by_row(docs, detectors, distance)).toDF(row, spans)
+    covered = store(_disjoint(_spans_by_row(docs, detectors, distance)).toDF(row, spans))
 
     def masked(characters: Column) -> Column:
         # Slicing an array of characters takes no longer for spans late in a long text.

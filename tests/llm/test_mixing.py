@@ -9,8 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden.frames import literal_rows
-from tablewarden.llm.jobs import draw_mixture
-from tablewarden.llm.mixing import Target, draw, keyword_topic, rake
+from tablewarden.llm.jobs import fit_mixture
+from tablewarden.llm.mixing import Target, draw, keyword_topic, rake, take_mixture
 from tests.llm.support import documents, odd_rows, with_clashing_columns
 from tests.support.compare import bag
 
@@ -47,6 +47,7 @@ def test_a_scarce_source_falls_short_or_repeats(spark, max_rate, expected):
 
     taken = dict(drawn.groupBy("scarce").agg(F.sum("copies")).collect())
     assert (taken[False], taken[True]) == pytest.approx(expected, rel=0.03)
+    assert dict(take_mixture(docs, rates).groupBy("scarce").count().collect()) == taken
     assert bag(drawn) == bag(draw(docs.repartition(3), rates)) != bag(draw(docs, rates, seed=1))
 
 
@@ -69,9 +70,9 @@ def test_odd_rows(spark):
 
     assert bag(drawn.drop("rate", "copies")) == bag(docs)
     assert [row.rate for row in drawn.collect()] == pytest.approx([1] * len(odd_rows()))
-    assert bag(draw_mixture(docs).select("doc_id")) == Counter(row[:1] for row in odd_rows())
+    assert bag(draw(*fit_mixture(docs)).select("doc_id")) == Counter(row[:1] for row in odd_rows())
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "")]])
 def test_no_rows_or_no_tokens(spark, rows):
-    assert draw_mixture(documents(spark, rows)).count() == len(rows)
+    assert draw(*fit_mixture(documents(spark, rows))).count() == len(rows)
