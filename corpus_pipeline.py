@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tablewarden.llm.classifier import keep_quality
 from tablewarden.llm.corpus import store, unused_name
 from tablewarden.llm.jaccard import drop_near_duplicates
-from tablewarden.llm.jobs import draw_mixture, training_length
+from tablewarden.llm.jobs import fit_mixture, training_length
+from tablewarden.llm.mixing import keyword_topic, take_mixture
 from tablewarden.llm.packing import pack_documents
 from tablewarden.llm.secrets import redact_secrets
 from tablewarden.sources.scratch import discard
@@ -24,7 +25,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of exact and near copies, keep the one with the smallest id. Rows without an id go."""
+    """Of exact and near copies, keep the one with the smallest id. Rows without an id stay."""
     return drop_near_duplicates(docs)
 
 
@@ -39,9 +40,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample half of the tokens, at the target shares of source, language and topic."""
-    drawn = draw_mixture(docs).where("copies > 0").select("doc_id")
-    name = unused_name(docs, "drawn_id")
-    return docs.join(store(drawn.toDF(name)), F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")
+    _, rates = fit_mixture(docs)
+    return take_mixture(docs, rates, topic=keyword_topic())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
