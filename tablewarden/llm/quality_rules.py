@@ -46,6 +46,7 @@ COUNTS = (
     "n_lines",
     "n_upper_words",
     "n_letter_words",
+    "n_echoes",
 )
 
 
@@ -74,7 +75,8 @@ DEFAULT_METRICS = (
     Metric("duplicate_lines", "n_dup_lines", "n_lines", "high", 0.125),
     Metric("repeated_words", "n_repeat_words", "n_words", "high", 0.075),
     Metric("upper_case_words", "n_upper_words", "n_words", "high", 0.075),
-    Metric("words_with_letters", "n_letter_words", "n_words", "low", 0.06),
+    Metric("words_with_letters", "n_letter_words", "n_words", "low", 0.075),
+    Metric("echoed_words", "n_echoes", "n_words", "high", 0.075),
 )
 
 
@@ -115,6 +117,7 @@ def measure_texts(docs: DataFrame) -> DataFrame:
 def count_texts(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
     """The `COUNTS` of a block of texts. Each distinct word is examined only once."""
     vocabulary, lines = words.vocabulary, split_lines(texts)
+    is_echo = (np.diff(words.codes) == 0) & (np.diff(words.rows) == 0)
     return {
         "n_words": words.per_row(),
         "word_chars": words.per_row(pc.utf8_length(vocabulary)),
@@ -124,6 +127,7 @@ def count_texts(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
         "n_lines": lines.per_row(),
         "n_upper_words": words.per_row(pc.utf8_is_upper(vocabulary)),
         "n_letter_words": words.per_row(pc.match_substring_regex(vocabulary, r"\pL")),
+        "n_echoes": np.bincount(words.rows[1:][is_echo], minlength=words.n_rows),
     }
 
 

@@ -67,7 +67,6 @@ def _content_view(texts: pa.Array, words: Words) -> np.ndarray:
     n_words = np.maximum(counts["n_words"], 1)
     buckets = bucket_of(hash_strings(words.vocabulary), _WORD_BUCKETS)[words.codes]
     bag = np.bincount(words.rows * _WORD_BUCKETS + buckets, minlength=len(texts) * _WORD_BUCKETS)
-    echoes = words.rows[1:][(np.diff(words.codes) == 0) & (np.diff(words.rows) == 0)]
     ratios = [
         counts["word_chars"] / n_words / 16,
         counts["n_symbols"] / n_words,
@@ -76,7 +75,7 @@ def _content_view(texts: pa.Array, words: Words) -> np.ndarray:
         counts["n_repeat_words"] / n_words,
         counts["n_dup_lines"] / np.maximum(counts["n_lines"], 1),
         distinct_per_row(words) / n_words,
-        np.bincount(echoes, minlength=len(texts)) / n_words,
+        counts["n_echoes"] / n_words,
     ]
     return np.column_stack([np.sqrt(bag.reshape(len(texts), -1) / n_words[:, None]), *ratios])
 

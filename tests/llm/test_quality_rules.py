@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import pyarrow as pa
 from hypothesis import given
@@ -36,6 +37,7 @@ def plain_counts(text):
         len(lines),
         sum(map(str.isupper, words)),
         sum(any(map(str.isalpha, word)) for word in words),
+        sum(word == following for word, following in pairwise(words)),
     )
 
 
@@ -59,12 +61,13 @@ def test_what_is_usual_in_one_group_is_a_fault_in_another(spark):
         (301, with_symbols(), "en", "tiny"),
         (302, prose(rng, 80).upper(), "xx", "tiny"),
         (303, prose(rng, 80), "xx", "tiny"),
+        (304, "".join(f"{word} " * 4 for word in prose(rng, 20).split()), "en", "news"),
     ]
     docs = documents(spark, rows)
 
     assert_rows(
         apply_quality_rules(docs).where("NOT kept").selectExpr("doc_id", "string(broken_rules)"),
-        [(300, "[symbols]"), (301, "[symbols]"), (302, "[upper_case_words]")],
+        [(300, "[symbols]"), (301, "[symbols]"), (302, "[upper_case_words]"), (304, "[echoed_words]")],
     )
     thresholds = fit_thresholds(measure_texts(docs), DEFAULT_METRICS, 4, 30)
     assert_rows(
