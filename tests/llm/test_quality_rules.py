@@ -65,9 +65,11 @@ def test_what_is_usual_in_one_group_is_a_fault_in_another(spark):
     ]
     docs = documents(spark, rows)
 
+    rejected = apply_quality_rules(docs).where("NOT kept")
+
     assert_rows(
-        apply_quality_rules(docs).where("NOT kept").selectExpr("doc_id", "string(broken_rules)"),
-        [(300, "[symbols]"), (301, "[symbols]"), (302, "[upper_case_words]"), (304, "[echoed_words]")],
+        rejected.selectExpr("doc_id", "array_join(broken_rules, ',')"),
+        [(300, "symbols"), (301, "symbols"), (302, "upper_case_words"), (304, "echoed_words")],
     )
     thresholds = fit_thresholds(measure_texts(docs), DEFAULT_METRICS, 4, 30)
     assert_rows(
