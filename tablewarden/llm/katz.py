@@ -33,6 +33,7 @@ from tablewarden.llm.ngram_tables import (
     Hot,
     Ids,
     Layout,
+    backoff_weights,
     key_of,
     keys_of,
     reserve_mass,
@@ -52,10 +53,10 @@ from tablewarden.llm.words import BLOCK_BYTES, ROW_BITS
 from tablewarden.sources.scratch import discard
 
 # Kinds of parcel. Each of the first five begins with word ids, followed by:
-_GRAMS = "grams"  # the n-gram's count
+GRAMS = "grams"  # the n-gram's count
 _HOT = "hot"  # the same, for a copy of a hot n-gram
 _LONGER = "longer"  # the same, for an n-gram that visits the table of the next lower order
-_CONTEXTS = "contexts"  # c(h), its spare units, c(h'), and the units of h' on words seen after h
+CONTEXTS = "contexts"  # c(h), its spare units, c(h'), and the units of h' on words seen after h
 _WANTED = "wanted"  # the row that the token belongs to
 _TALLY = "tally"  # a small count, and how many n-grams have it
 _SUMS = "sums"  # a row in its block, and a part of its score
@@ -205,10 +206,10 @@ def _count_grams(
         shards = layout.route(contexts, keys)
         now = _in_wave(shards, wave)
         firsts, counts = sum_by(keys[now], np.ones(len(now), np.int64))
-        return deal(_GRAMS, shards[now[firsts]], [*_take(gram, now[firsts]), counts])
+        return deal(GRAMS, shards[now[firsts]], [*_take(gram, now[firsts]), counts])
 
     def add_up(shard: int, parcels: pa.Table) -> pa.Table:
-        *gram, counts = unpack(parcels, _GRAMS, level.order + 1)
+        *gram, counts = unpack(parcels, GRAMS, level.order + 1)
         firsts, counts = sum_by(key_of(gram), counts)
         counted = [*_take(gram, firsts), counts]
         hot = _take(counted, np.flatnonzero(counts > hot_above))
@@ -217,7 +218,7 @@ def _count_grams(
         tally = np.bincount(counts[counts <= up_to + 1])
         return stack(
             [
-                deal(_GRAMS, shard, _take(counted, storage_order(counted[:-1]))),
+                deal(GRAMS, shard, _take(counted, storage_order(counted[:-1]))),
                 deal(_HOT, copy_shards, _take(hot, copied)),
                 deal(_TALLY, shard, [np.arange(len(tally)), tally]),
             ]
@@ -238,14 +239,14 @@ def _weigh_contexts(grams: DataFrame, model: KatzModel, level: Level) -> DataFra
         firsts, totals, spare, lower_kept = sum_by(contexts, counts, spare, lower_kept)
         sums = [*_take(gram[:-1], firsts), totals, spare, lower_totals[firsts], lower_kept]
         order = _context_order(sums)
-        return deal(_CONTEXTS, level.layout.home(contexts[firsts[order]]), _take(sums, order))
+        return deal(CONTEXTS, level.layout.home(contexts[firsts[order]]), _take(sums, order))
 
     def against_words(parcel: pa.Table) -> pa.Table:
-        *gram, counts = unpack(parcel, _GRAMS, level.order + 1)
+        *gram, counts = unpack(parcel, GRAMS, level.order + 1)
         return summed(gram, counts, np.full(len(counts), unigrams.total), unigrams.kept(gram[-1]))
 
     def send_down(wave: range, parcel: pa.Table) -> pa.Table:
-        counted = unpack(parcel, _GRAMS, level.order + 1)
+        counted = unpack(parcel, GRAMS, level.order + 1)
         shards = lower.layout.route(*keys_of(counted[1:-1]))
         now = _in_wave(shards, wave)
         return deal(_LONGER, shards[now], _take(counted, now))
@@ -256,20 +257,20 @@ def _weigh_contexts(grams: DataFrame, model: KatzModel, level: Level) -> DataFra
         return summed(gram, counts, totals, kept)
 
     def merge(_: int, parcels: pa.Table) -> pa.Table:
-        *ids, totals, spare, lower_totals, lower_kept = unpack(parcels, _CONTEXTS, level.order + 3)
+        *ids, totals, spare, lower_totals, lower_kept = unpack(parcels, CONTEXTS, level.order + 3)
         contexts = key_of(ids)
         firsts, totals, spare, lower_kept = sum_by(contexts, totals, spare, lower_kept)
         sums = [*_take(ids, firsts), *reserve_mass(totals, spare), lower_totals[firsts], lower_kept]
         order = _context_order(sums)
         copied, shards = level.layout.context_copies(contexts[firsts[order]])
-        return deal(_CONTEXTS, shards, _take(sums, order[copied]))
+        return deal(CONTEXTS, shards, _take(sums, order[copied]))
 
     def visit_lower(wave: range) -> DataFrame:
-        visitors = by_parcel(grams, _GRAMS, partial(send_down, wave))
+        visitors = by_parcel(grams, GRAMS, partial(send_down, wave))
         return _run_wave(visitors.union(model.tables[-1]), wave, against_table)
 
     waves = _waves(model, level)
-    parts = list(map(visit_lower, waves)) if lower else [by_parcel(grams, _GRAMS, against_words)]
+    parts = list(map(visit_lower, waves)) if lower else [by_parcel(grams, GRAMS, against_words)]
     contexts = union_all([_run_wave(union_all(parts), wave, merge) for wave in waves])
     discard(*parts)
     return contexts
@@ -315,9 +316,9 @@ def _score(corpus: DataFrame, model: KatzModel) -> DataFrame:
 
 def _look_up(parcels: pa.Table, level: Level, gram: Ids) -> tuple[np.ndarray, ...]:
     """In one shard: each n-gram's discounted units or 0, and its context's total and weight."""
-    *known, counts = np.hstack([unpack(parcels, kind, level.order + 1) for kind in (_GRAMS, _HOT)])
-    *ids, totals, spare, lower_totals, lower_kept = unpack(parcels, _CONTEXTS, level.order + 3)
-    weights = (spare / totals) / ((lower_totals * UNIT - lower_kept) / lower_totals)
+    *known, counts = np.hstack([unpack(parcels, kind, level.order + 1) for kind in (GRAMS, _HOT)])
+    *ids, totals, spare, lower_totals, lower_kept = unpack(parcels, CONTEXTS, level.order + 3)
+    weights = backoff_weights(totals, spare, lower_totals, lower_kept)
     contexts, keys = keys_of(gram)
     kept = np.append(level.discounts.kept(counts), 0)[find(key_of(known), keys)]
     # A context that was never seen passes all its mass on.

@@ -1,0 +1,91 @@
+"""Keeping a fitted language model in a table folder, and reading its tables as plain rows."""
+
+import json
+from collections.abc import Callable, Iterator
+from dataclasses import asdict
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from tablewarden.frames import literal_rows
+from tablewarden.llm.katz import CONTEXTS, GRAMS, KatzModel, Level, Sharding, Unigrams
+from tablewarden.llm.ngram_tables import UNIT, Discounts, Hot, Ids, Layout, backoff_weights
+from tablewarden.llm.parcels import by_parcel, unpack
+from tablewarden.llm.vocabulary import Vocabulary, WordCounts
+from tablewarden.sources.store import TableStore
+
+
+def save_model(model: KatzModel, path: str) -> None:
+    """Publish `vocabulary`, `order_<n>` for each order, and the small `parameters` together."""
+    spark, unigrams = model.vocabulary.table.sparkSession, model.unigrams
+    parameters = {"unigrams": unigrams, "levels": model.levels, "sharding": asdict(model.sharding)}
+    as_json = json.dumps(parameters, default=np.ndarray.tolist)
+    TableStore(spark, path).write_all(
+        {
+            "vocabulary": model.vocabulary.table,
+            "parameters": literal_rows(spark, [(as_json,)], "json string"),
+            **{f"order_{level.order}": table for level, table in zip(model.levels, model.tables)},
+        }
+    )
+
+
+def load_model(spark: SparkSession, path: str) -> KatzModel:
+    """The model that `save_model` wrote to the folder."""
+    tables = TableStore(spark, path)
+    parameters = json.loads(tables.read("parameters").first().json)
+
+    def arrays(lists: list[list[int]]) -> Iterator[np.ndarray]:
+        return (np.array(values, np.int64) for values in lists)
+
+    def hot(keys: list[int], spreads: list[int]) -> Hot:
+        return Hot(np.array(keys, np.uint64), np.array(spreads, np.int64))
+
+    counts, discounts, total, spare = parameters["unigrams"]
+    unigrams = Unigrams(WordCounts(*arrays(counts)), Discounts(*arrays(discounts)), total, spare)
+    levels = [
+        Level(order, Layout(shards, hot(*contexts), hot(*grams)), Discounts(*arrays(lost)))
+        for order, (shards, contexts, grams), lost in parameters["levels"]
+    ]
+    return KatzModel(
+        Vocabulary(tables.read("vocabulary"), unigrams.counts),
+        unigrams,
+        levels,
+        [tables.read(f"order_{level.order}") for level in levels],
+        Sharding(**parameters["sharding"]),
+    )
+
+
+def gram_rows(model: KatzModel, order: int) -> DataFrame:
+    """Each n-gram of an order: its `word_ids`, its `count`, and that count once `discounted`."""
+    discounts = model.levels[order - 2].discounts
+
+    def rows(parcel: pa.Table) -> dict:
+        *ids, counts = unpack(parcel, GRAMS, order + 1)
+        discounted = discounts.kept(counts) / UNIT
+        return {"word_ids": _as_lists(ids), "count": counts, "discounted": discounted}
+
+    return _opened(model, order, GRAMS, rows, "count long, discounted double")
+
+
+def context_rows(model: KatzModel, order: int) -> DataFrame:
+    """Each context of an order: its `word_ids`, the `total` it divides by, and its `backoff`."""
+
+    def rows(parcel: pa.Table) -> dict:
+        columns = unpack(parcel, CONTEXTS, order + 3)
+        ids, sums = columns[: order - 1], columns[order - 1 :]
+        return {"word_ids": _as_lists(ids), "total": sums[0], "backoff": backoff_weights(*sums)}
+
+    return _opened(model, order, CONTEXTS, rows, "total long, backoff double").distinct()
+
+
+def _opened(
+    model: KatzModel, order: int, kind: str, rows: Callable[[pa.Table], dict], measures: str
+) -> DataFrame:
+    schema = f"word_ids array<long>, {measures}"
+    return by_parcel(model.tables[order - 2], kind, lambda parcel: pa.table(rows(parcel)), schema)
+
+
+def _as_lists(ids: Ids) -> pa.ListArray:
+    flat = np.column_stack(ids).ravel()
+    return pa.ListArray.from_arrays(np.arange(0, len(flat) + 1, len(ids), np.int32), flat)

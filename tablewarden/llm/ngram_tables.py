@@ -63,6 +63,13 @@ def reserve_mass(totals: np.ndarray, spare: np.ndarray) -> tuple[np.ndarray, np.
     return totals + (spare == 0), np.where(spare == 0, UNIT, spare)
 
 
+def backoff_weights(
+    totals: np.ndarray, spare: np.ndarray, lower_totals: np.ndarray, lower_kept: np.ndarray
+) -> np.ndarray:
+    """The mass that each context gave up, over what the shorter one has for its unseen words."""
+    return (spare / totals) / ((lower_totals * UNIT - lower_kept) / lower_totals)
+
+
 class Hot(NamedTuple):
     """The sorted `keys` of very frequent n-grams, and over how many shards each is spread."""
 

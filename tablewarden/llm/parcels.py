@@ -96,15 +96,17 @@ def by_shard(
     )
 
 
-def by_parcel(parcels: DataFrame, kind: str, step: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Turn each parcel of one kind into other parcels, where it lies."""
+def by_parcel(
+    parcels: DataFrame, kind: str, step: Callable[[pa.Table], pa.Table], schema: str = PARCELS
+) -> DataFrame:
+    """Run `step` on each parcel of one kind, where it lies."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 yield from step(pa.table(batch.slice(row, 1))).to_batches()
 
-    return parcels.where(parcels["kind"] == kind).mapInArrow(run, PARCELS)
+    return parcels.where(parcels["kind"] == kind).mapInArrow(run, schema)
 
 
 def _byte_planes(column: np.ndarray) -> np.ndarray:

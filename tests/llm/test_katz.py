@@ -5,14 +5,16 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tablewarden.llm.katz import Sharding, fit_and_score, score_texts
+from tablewarden.llm.katz_storage import context_rows, gram_rows, load_model, save_model
 from tablewarden.llm.ngram_tables import UNIT, Discounts
 from tests.llm.support import documents, odd_rows, with_clashing_columns, words_of
 
-START, END, UNKNOWN = "<start> ", "<end> ", "<unknown> "
+START, END = "<start> ", "<end> "
 
 
 class Textbook:
@@ -85,18 +87,30 @@ def test_scores_equal_the_textbook_with_hot_contexts_spread(spark, order, waves)
         assert level.discounts.lost[1] > 0
 
 
-def test_the_probabilities_after_a_context_sum_to_one(spark):
-    rows = zipf_corpus(60)
-    model, _ = fit_and_score(documents(spark, rows), F.lit(True), sharding=Sharding(waves=1))
-    textbook = Textbook([text for _, text in rows], 3)
-    outcomes = [*textbook.followers[()], UNKNOWN]
-    for context in [(START, START), ("so", "it"), ("on", "w1"), (UNKNOWN, "w2"), ("it", UNKNOWN)]:
-        assert sum(textbook.probability(context, word) for word in outcomes) == pytest.approx(1)
+@pytest.fixture(scope="module")
+def reloaded(spark, tmp_path_factory):
+    folder, docs = str(tmp_path_factory.mktemp("model")), documents(spark, zipf_corpus(60))
+    save_model(fit_and_score(docs, F.lit(True), sharding=Sharding(1500, waves=1))[0], folder)
+    return load_model(spark, folder)
 
-    # The fitted tables agree with those probabilities on every word after such a context.
-    texts = [f"{context} {word}" for context in ("", "so it", "on w1") for word in outcomes]
-    scored = sorted(score_texts(documents(spark, enumerate(texts)), model).collect())
-    assert [row[2:] for row in scored] == [textbook.row(text) for text in texts]
+
+def test_the_stored_probabilities_after_every_context_sum_to_one(reloaded):
+    unigrams = reloaded.unigrams
+    after = {(): unigrams.kept(np.arange(unigrams.counts.n_words + 1)) / UNIT / unigrams.total}
+    for order in (2, 3):
+        totals = {}
+        for ids, total, backoff in context_rows(reloaded, order).collect():
+            totals[tuple(ids)], after[tuple(ids)] = total, backoff * after[tuple(ids[1:])]
+        for (*ids, word), _, discounted in gram_rows(reloaded, order).collect():
+            after[tuple(ids)][word] = discounted / totals[tuple(ids)]
+    assert len(after) > 1000
+    assert [chances.sum() for chances in after.values()] == pytest.approx([1] * len(after), 1e-12)
+
+
+def test_a_saved_model_scores_other_texts(spark, reloaded):
+    textbook, others = Textbook([text for _, text in zipf_corpus(60)], 3), zipf_corpus(50)
+    scored = sorted(score_texts(documents(spark, others), reloaded).collect())
+    assert scored == [(n, False, *textbook.row(text)) for n, text in others]
 
 
 def test_discounts_free_as_much_mass_as_there_are_singletons():
