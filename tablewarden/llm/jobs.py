@@ -70,11 +70,12 @@ def license_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the secrets in each document, without repeating any of them.
 
-    The counts and the digest cover the strong spans. `spans` adds the weak ones that were linked.
+    The counts and the digest cover the strong spans. `spans` adds the weak ones that were linked,
+    and `value_spans` lists the same without the labels before their values.
     """
 
-    def listed(spans: str) -> Column:
-        entries = f"transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end))"
+    def listed(spans: str, start: str = "start") -> Column:
+        entries = f"transform({spans}, span -> concat_ws(':', span.kind, span.{start}, span.end))"
         return F.array_join(F.expr(entries), ",")
 
     def counted(kind: str) -> Column:
@@ -86,6 +87,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(counted, ("assign", "access", "hex")),
         F.sha2(listed("strong"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
+        listed("spans", "value_start").alias("value_spans"),
     )
 
 

@@ -24,8 +24,8 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 class Detector(NamedTuple):
     """Takes leftmost matches that don't overlap, then drops those of the wrong length.
 
-    The span is the pattern's `group`, which must end where the match ends. A span that is shorter
-    than `min_length` is dropped, and one that is shorter than `strong_from` is weak.
+    A match's value is the pattern's `group`, which must end where the match ends. With a value
+    shorter than `min_length` the match is dropped, and shorter than `strong_from` it is weak.
     """
 
     kind: str
@@ -56,7 +56,7 @@ DEFAULT_DETECTORS = (
         SECRET,
         rf"(?<!{_BASE64})(?={_BASE64}{{40}}(?!{_BASE64}))(?=\D{{0,39}}\d)(?=.{{0,39}}[A-Z]).{{40}}",
     ),
-    Detector("url_password", SECRET, r"://[^\s/:@]++:([^\s/@]++)(?=@)", group=1),
+    Detector("url_password", SECRET, r"(?<=://)[^\s/:@]++:([^\s/@]++)(?=@)", group=1),
     Detector(
         "account",
         IDENTIFIER,
@@ -67,7 +67,7 @@ DEFAULT_DETECTORS = (
     Detector(
         "url",
         ENDPOINT,
-        r"://(?:[^\s/@]++@)?([A-Za-z0-9][A-Za-z0-9.-]*(?<![.-])(?::\d{1,5})?)",
+        r"(?<=://)(?:[^\s/@]++@)?([A-Za-z0-9][A-Za-z0-9.-]*(?<![.-])(?::\d{1,5})?)",
         group=1,
     ),
     Detector("host", ENDPOINT, rf"(?i)(?:host|server){_ASSIGNED}([\w-]++\.[\w.-]*\w)", group=1),
@@ -75,7 +75,7 @@ DEFAULT_DETECTORS = (
 )
 
 _SCOPE_BREAK = Detector("scope", None, r"\n[\t\r\x20]*+(?:\n|\[[\w .:-]++\](?=[\t\r\x20]*+\n))")
-_SPANS = "array<struct<start: long, end: long, kind: string, weak: boolean>>"
+_SPANS = "array<struct<start: long, end: long, kind: string, weak: boolean, value_start: long>>"
 
 
 def find_secrets(
@@ -83,9 +83,11 @@ def find_secrets(
 ) -> DataFrame:
     """The `spans` of each row of `doc_id` and `text`. Further columns are ignored.
 
-    A span has its `start` and exclusive `end` in code points, its `kind`, and whether it is `weak`.
-    Spans are ordered by start, then as the detectors are listed. A null or empty text has none.
-    Every row gets its own result, also if it is repeated or its id is null.
+    A span has its `start` and exclusive `end` in code points, its `kind`, whether it is `weak`, and
+    its `value_start`, which comes after a label such as `password=`. Spans are ordered by start,
+    then as the detectors are listed.
+
+    A null or empty text has none. Every row gets its result, also a repeated one or one without id.
 
     Args:
         distance: the most characters that may lie between two parts of one credential.
@@ -102,7 +104,7 @@ def redact_secrets(
     distance: int = 200,
     mask: str = "[REDACTED]",
 ) -> DataFrame:
-    """Replace each span in `text` by the mask, overlapping spans by one. All else stays as is."""
+    """Replace each span's value by the mask, overlapping ones by one. All else stays as it is."""
     row, spans = unused_name(docs, "row"), unused_name(docs, "spans")
     covered = store(_disjoint(_spans_by_row(docs, detectors, distance)).toDF(row, spans))
 
@@ -127,8 +129,8 @@ def _spans_by_row(docs: DataFrame, detectors: Sequence[Detector], distance: int)
     """The reported spans of each `row` that has any."""
     candidates = store(_candidates(docs, detectors))
     reported = candidates.where("NOT weak").unionByName(_confirmed(candidates, distance))
-    ordered = "sort_array(collect_list(struct(start, rank, end, kind, weak)))"
-    spans = f"transform({ordered}, span -> struct(span.start, span.end, span.kind, span.weak))"
+    span = "struct(start, end, kind, weak, value_start) AS span"
+    spans = f"sort_array(collect_list(struct(start, rank, {span}))).span"
     return reported.groupBy("row").agg(F.expr(spans).cast(_SPANS).alias("spans"))
 
 
@@ -146,11 +148,11 @@ def _candidates(docs: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     breaks = F.count_if(F.col("kind") == _SCOPE_BREAK.kind)
     return (
         matches.withColumn("end", end)
-        .withColumn("start", F.expr("end - length"))
+        .withColumns({"start": F.expr("end - length"), "value_start": F.expr("end - value_length")})
         .where("long_enough")
         .withColumn("scope", breaks.over(Window.partitionBy("row").orderBy("start")))
         .where(F.col("kind") != _SCOPE_BREAK.kind)
-        .select("row", "scope", "start", "end", "kind", "rank", "role", "weak")
+        .select("row", "scope", "start", "value_start", "end", "kind", "rank", "role", "weak")
     )
 
 
@@ -174,7 +176,8 @@ def _matches(detector: Detector, rank: int) -> Column:
             F.when(~bare_number, F.lit(detector.role).cast("string")).alias("role"),
             number.alias("number"),
             (F.length(part["gap"]) + F.length(part["match"])).alias("advance"),
-            length.alias("length"),
+            F.length(part["match"]).alias("length"),
+            length.alias("value_length"),
             (length >= detector.min_length).alias("long_enough"),
             weak.alias("weak"),
         )
@@ -207,11 +210,12 @@ def _confirmed(candidates: DataFrame, distance: int) -> DataFrame:
 
 
 def _disjoint(found: DataFrame) -> DataFrame:
-    """Merge the spans of each row that overlap or touch."""
+    """Merge the values of each row that overlap or touch."""
     in_order = Window.partitionBy("row").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         found.select("row", F.inline("spans"))
+        .withColumn("start", F.col("value_start"))
         .withColumn("after_gap", F.col("start") > reached)
         .withColumn("island", F.count_if("after_gap").over(in_order))
         .groupBy("row", "island")

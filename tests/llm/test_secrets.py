@@ -1,6 +1,7 @@
 """The secret scan against a plain loop over all candidates. Every credential here is made up."""
 
 import hashlib
+import math
 import random
 import re
 
@@ -21,17 +22,17 @@ def by_loop(text, distance=200):
     parts = []
     for rank, detector in enumerate(DEFAULT_DETECTORS):
         for found in re.finditer(detector.pattern, text, re.ASCII):
-            start, end = found.span(detector.group)
-            if end - start >= detector.min_length:
-                weak = detector.strong_from is None or end - start < detector.strong_from
+            if (length := len(found[detector.group])) >= detector.min_length:
+                (start, end), weak = found.span(), length < (detector.strong_from or math.inf)
                 side = None if found[0].isdigit() else detector.role == SECRET
-                parts.append((start, rank, end, weak, side, sum(at <= start for at in breaks)))
+                scope = sum(at <= start for at in breaks)
+                parts.append((start, rank, end, weak, length, side, scope))
     return [
-        (start, end, DEFAULT_DETECTORS[rank].kind, weak)
-        for start, rank, end, weak, side, scope in sorted(parts)
+        (start, end, DEFAULT_DETECTORS[rank].kind, weak, end - length)
+        for start, rank, end, weak, length, side, scope in sorted(parts)
         if not weak
         or any(
-            other[4:] == (not side, scope) and max(other[0] - end, start - other[2]) <= distance
+            other[-2:] == (not side, scope) and max(other[0] - end, start - other[2]) <= distance
             for other in parts
         )
     ]
@@ -75,9 +76,11 @@ def test_weak_parts_need_a_complement_nearby_in_their_scope(spark):
 def test_the_job_counts_and_digests_the_strong_spans(spark, tmp_path):
     texts = [f'😀 token = "{HEX}" user=ann', "token=token=abc", None]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
-    strong, empty = "assign:11:27,hex:11:27", hashlib.sha256().hexdigest()
-    assert sorted(secret_findings(spark, str(tmp_path)).collect()) == [
-        (0, 1, 0, 1, hashlib.sha256(strong.encode()).hexdigest(), f"{strong},account:34:37"),
+    strong, empty = "assign:2:27,hex:11:27", hashlib.sha256().hexdigest()
+    found = sorted(secret_findings(spark, str(tmp_path)).collect())
+    assert found[0].value_spans == "assign:11:27,hex:11:27,account:34:37"
+    assert [row[:-1] for row in found] == [
+        (0, 1, 0, 1, hashlib.sha256(strong.encode()).hexdigest(), f"{strong},account:29:37"),
         (1, 0, 0, 0, empty, ""),
         (2, 0, 0, 0, empty, ""),
     ]
