@@ -18,6 +18,9 @@ _SHARES_PER_PARTITION = 2
 _MIN_SHARES = 100
 _SAMPLED_ROWS_PER_SHARE = 200
 
+# Sizes are those of compressed files, and arrays of repeating values take far more in memory.
+_COLLECTION_HEADROOM = 20
+
 
 def lookup(
     rows: DataFrame,
@@ -40,8 +43,11 @@ def lookup(
     """
     keys = [on] if isinstance(on, str) else list(on)
     matches = F.col(keys[0]) == F.col(to) if to else keys
-    if _fits_broadcast(keyed):
+    has_collections = any("array<" in kind or "map<" in kind for _, kind in keyed.dtypes)
+    if _fits_broadcast(keyed, _COLLECTION_HEADROOM if has_collections else 1):
         return rows.join(F.broadcast(keyed), matches, how)
+    if has_collections:
+        keyed = keyed.hint("merge")
     if not (hot := _hot_hashes(rows if keys_from is None else keys_from, keys)):
         return rows.join(keyed, matches, how)
 
@@ -67,9 +73,9 @@ def flag_listed(
     return joined.withColumn(name, F.isnotnull(name))
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def _fits_broadcast(rows: DataFrame, headroom: int) -> bool:
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() * headroom <= limit
 
 
 def _hot_hashes(rows: DataFrame, keys: Sequence[str]) -> dict[int, list[int]]:

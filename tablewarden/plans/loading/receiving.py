@@ -11,7 +11,6 @@ from tablewarden.schema.logs import DELIVERED_FILES, IMPORT_LINES
 from tablewarden.sources.scratch import materialize
 from tablewarden.sources.store import TableStore, output_store
 from tablewarden.sources.text_files import read_lines, write_files
-from tablewarden.streaming.sinks import append_new_keys
 
 _INCOMING = "incoming_lines"
 
@@ -39,7 +38,7 @@ def receive_delivery(
     """
     out = output_store(spark, out_dir)
     if out.find(_INCOMING):
-        append_new_keys(out, IMPORT_LINES.name, out.read(_INCOMING), IMPORT_LINES.id)
+        out.append_new_keys(IMPORT_LINES.name, out.read(_INCOMING), IMPORT_LINES.id)
 
     def name_at(place: int) -> Column:
         name = _unescaped(F.split_part("file_name", F.lit("/"), F.lit(place)))

@@ -20,6 +20,7 @@ from tablewarden.errors import MissingTableError
 from tablewarden.frames import Tables, concurrently, literal_rows
 from tablewarden.schema.model import Table
 from tablewarden.sources.folder import Folder, OwnFolder
+from tablewarden.sources.layout import within_range_of
 from tablewarden.sources.scratch import scratch_folder
 
 PUBLISHED = "_PUBLISHED"
@@ -87,6 +88,12 @@ class TableStore:
         else:
             self.write(name, rows, partition_by)
 
+    def append_new_keys(self, name: str, rows: DataFrame, key: str) -> None:
+        """Append the rows whose integer key, unique among them, the table doesn't hold yet."""
+        if self.find(name):
+            rows = rows.join(within_range_of(self.read(name), rows, key), key, "left_anti")
+        self.append(name, rows)
+
     @contextmanager
     def draft(self) -> Iterator[Draft]:
         """Write tables that are published when the block ends, and discarded if it raises."""

@@ -18,7 +18,7 @@ from tablewarden.sources.layout import within_range_of
 from tablewarden.sources.scratch import scratch_scope
 from tablewarden.sources.store import TableStore, output_store
 from tablewarden.streaming.feed import CATCH_UP, BatchId, Feed, Pace, consume
-from tablewarden.streaming.sinks import MergedTable, append_new_keys, append_unseen, read_appended
+from tablewarden.streaming.sinks import MergedTable, append_unseen, read_appended
 
 # `amount` is never rounded. The totals are of one `source` version of the lines, up to `batch_id`.
 MONTHLY_TOTALS = Table(
@@ -111,7 +111,7 @@ def stream_booking_files_load(
     def load(lines: DataFrame, _: BatchId) -> None:
         with scratch_scope():
             batch = Batch.from_lines(lines, BOOKINGS)
-            append_new_keys(out, "rejected_booking_lines", batch.malformed, "raw_id")
+            out.append_new_keys("rejected_booking_lines", batch.malformed, "raw_id")
             tables = {**db.read_all([GUESTS, COUNTRIES]), BOOKINGS.name: batch.rows}
             # The complement reverses the order, so that the earliest line has the highest version.
             changes = [*BOOKINGS.columns, "~raw_id AS version", "false AS deleted"]

@@ -7,7 +7,6 @@ from tablewarden.frames import literal_rows
 from tablewarden.operators.dedup import last_per_key
 from tablewarden.schema.model import Table
 from tablewarden.sources.folder import Folder
-from tablewarden.sources.layout import within_range_of
 from tablewarden.sources.store import TableStore
 
 _MEGABYTE = 1024 * 1024
@@ -19,13 +18,6 @@ COMPACT_FROM_BYTES = 128 * _MEGABYTE
 _FILE_COST_BYTES = 2 * _MEGABYTE
 
 
-def append_new_keys(out: TableStore, name: str, rows: DataFrame, key: str) -> None:
-    """Append the rows whose integer key, unique among them, the table doesn't hold yet."""
-    if out.find(name):
-        rows = rows.join(within_range_of(out.read(name), rows, key), key, "left_anti")
-    out.append(name, rows)
-
-
 def append_unseen(out: TableStore, name: str, batch: DataFrame, logged_at: str) -> None:
     """Append the rows of a batch whose `seq` the table doesn't hold yet.
 
