@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.frames import literal_rows
-from tablewarden.llm.katz import CONTEXTS, GRAMS, KatzModel, Level, Sharding, Unigrams
-from tablewarden.llm.ngram_tables import UNIT, Discounts, Hot, Ids, Layout, backoff_weights
+from tablewarden.llm.katz.model import CONTEXTS, GRAMS, KatzModel, Level, Sharding, Unigrams
+from tablewarden.llm.katz.tables import UNIT, Discounts, Hot, Ids, Layout, backoff_weights
+from tablewarden.llm.katz.vocabulary import Vocabulary, WordCounts
 from tablewarden.llm.parcels import by_parcel, unpack
-from tablewarden.llm.vocabulary import Vocabulary, WordCounts
 from tablewarden.sources.store import TableStore
 
 

@@ -36,7 +36,7 @@ def storage_order(ids: Ids) -> np.ndarray:
 class Discounts(NamedTuple):
     """The units that an n-gram seen r times gives up. The last entry, 0, is for all higher r."""
 
-    lost: np.ndarray
+    lost: np.ndarray = np.zeros(1, np.int64)
 
     @classmethod
     def good_turing(cls, tally: Mapping[int, int], up_to: int) -> "Discounts":

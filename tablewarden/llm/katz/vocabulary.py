@@ -140,6 +140,17 @@ def encode(blocks: DataFrame, vocabulary: Vocabulary, shard_bytes: int) -> DataF
     return store(by_shard(answers.union(waiting), lambda *block: _translate(*block, counts)))
 
 
+def corpus_size(corpus: DataFrame) -> tuple[int, int]:
+    """The number of tokens in an encoded corpus, and the number of its rows that train."""
+
+    def measure(parcel: pa.Table) -> pa.Table:
+        _, _, trains, n_tokens, _, _ = unpack(parcel, DOCS, 6)
+        return pa.table({"tokens": [n_tokens.sum()], "training": [trains.sum()]})
+
+    sizes = by_parcel(corpus, DOCS, measure, "tokens long, training long")
+    return tuple(total or 0 for total in sizes.groupBy().sum().first())
+
+
 def _block_parcels(number: int, block: pa.RecordBatch) -> pa.Table:
     words = split_words(pc.ascii_lower(block["text"]))
     end = pa.array([""], words.vocabulary.type)

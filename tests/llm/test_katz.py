@@ -9,9 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewarden.llm.katz import Sharding, fit_and_score, score_texts
-from tablewarden.llm.katz_storage import context_rows, gram_rows, load_model, save_model
-from tablewarden.llm.ngram_tables import UNIT, Discounts
+from tablewarden.llm.katz import (
+    Sharding,
+    context_rows,
+    fit_and_score,
+    gram_rows,
+    load_model,
+    save_model,
+    score_texts,
+)
+from tablewarden.llm.katz.tables import UNIT, Discounts
 from tests.llm.support import documents, odd_rows, with_clashing_columns, words_of
 
 START, END = "<start> ", "<end> "
