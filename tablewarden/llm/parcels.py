@@ -11,6 +11,7 @@ With smaller ones the results are the same, but the cost tends to that of a row
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +53,8 @@ def deal(
     np.concatenate(planes, out=body)
     starts = run_starts(shards)
     compress = zstandard.ZstdCompressor(level=1).compress
-    payloads = [header + compress(part.tobytes()) for part in np.split(body, starts[1:], axis=1)]
+    bounds = pairwise([*starts.tolist(), len(shards)])
+    payloads = [header + compress(body[:, start:stop].copy().ravel()) for start, stop in bounds]
     size = len(starts)
     return pa.table([shards[starts], [kind] * size, [sender] * size, payloads], _SCHEMA)
 
