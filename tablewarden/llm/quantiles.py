@@ -8,7 +8,7 @@ coarser ones, and no result depends on the order of the rows.
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.005
@@ -34,11 +34,16 @@ def quantiles(sketches: DataFrame, keys: Sequence[str], levels: Mapping[str, flo
     """Per key, the number `n` of values and a named column for each level.
 
     A level gives the smallest value that at least that share of the values doesn't exceed, within
-    the relative error. A window sees one sketch: a few thousand rows at most.
+    the relative error. Each sketch is gathered into one row; it has a few thousand buckets at most.
     """
-    of_key = Window.partitionBy(*keys)
-    share = F.sum("n").over(of_key.orderBy("bucket")) / F.sum("n").over(of_key)
-    middle = 2 * F.pow(F.lit(_GROWTH), "bucket") / (_GROWTH + 1)
-    value = F.when(F.col("bucket") > _ZERO_BUCKET, middle).otherwise(0.0)
-    found = [F.min(F.when(F.col("share") >= at, value)).alias(name) for name, at in levels.items()]
-    return sketches.withColumn("share", share).groupBy(*keys).agg(F.sum("n").alias("n"), *found)
+    buckets = F.sort_array(F.collect_list(F.struct("bucket", "n"))).alias("buckets")
+    gathered = sketches.groupBy(*keys).agg(F.sum("n").alias("n"), buckets)
+    return gathered.select(*keys, "n", *(_value_at(at).alias(name) for name, at in levels.items()))
+
+
+def _value_at(level: float) -> Column:
+    """Walk up the buckets until they hold the level's share of the `n` values."""
+    start = f"struct({_ZERO_BUCKET}L AS bucket, 0L AS n)"
+    step = f"if(done.n / n < {level}, struct(next.bucket, done.n + next.n AS n), done)"
+    bucket = F.expr(f"aggregate(buckets, {start}, (done, next) -> {step}).bucket")
+    return F.when(bucket > _ZERO_BUCKET, 2 * _GROWTH**bucket / (_GROWTH + 1)).otherwise(0.0)
