@@ -149,7 +149,7 @@ def _join_sets(
     sets = distinct.where("rivals > 0")
     boundary = choose_boundary(sets, plan) if plan.boundary is None else plan.boundary
     log.info("Sets of %d or more shingles scan lists", boundary)
-    postings = store(_postings(sets, ratio, plan.subset_size, boundary))
+    postings = _with_leaders(store(_postings(sets, ratio, plan.subset_size, boundary)))
 
     # To count links no comparison may be skipped, so then no component is known beforehand.
     led = _links_to_leaders(sets, postings.limit(0) if count_links else postings, ratio)
@@ -200,14 +200,27 @@ def _postings(sets: DataFrame, ratio: Fraction, subset_size: int, boundary: int)
     return singles.union(subsets.drop("rest")).withColumn("max_partner", max_partner)
 
 
+def _with_leaders(postings: DataFrame) -> DataFrame:
+    """Add each list's `leader`, the probing set that has it earliest, and drop hopeless postings.
+
+    Those are the ones whose size or room suits no set on the list. In a group of near copies they
+    are the texts that have changed too much, which would otherwise be compared with all the others.
+    """
+    earliest = F.when(F.col("probes"), F.struct(F.expr("room / size"), -F.col("set_id")))
+    lists = postings.groupBy("signature").agg(
+        F.max_by(F.struct("set_id", "size", "max_partner"), earliest).alias("leader"),
+        F.min("size").alias("smallest"),
+        F.max("max_partner").alias("largest"),
+    )
+    led = lookup(postings, store(lists.where("leader IS NOT NULL")), "signature", "inner")
+    hopeful = led.where("size <= largest AND smallest <= max_partner")
+    return store(hopeful.drop("smallest", "largest", "room"))
+
+
 def _links_to_leaders(sets: DataFrame, postings: DataFrame, ratio: Fraction) -> DataFrame:
-    """Compare each set with the leader of each of its lists: the set that has it earliest."""
-    earliest = F.struct(F.expr("room / size"), -F.col("set_id"))
-    leader = F.max_by(F.struct("set_id", "size", "max_partner"), earliest).alias("leader")
-    leaders = store(postings.where("probes").groupBy("signature").agg(leader))
+    """Compare each set with the leader of each of its lists."""
     pairs = store(
-        lookup(postings, leaders, "signature", "inner")
-        .where("set_id != leader.set_id")
+        postings.where("set_id != leader.set_id")
         .where("size <= leader.max_partner AND leader.size <= max_partner")
         .selectExpr("set_id", "leader.set_id AS leader_id")
         .distinct()
@@ -228,7 +241,7 @@ def _links_to_leaders(sets: DataFrame, postings: DataFrame, ratio: Fraction) ->
 
 def _unsettled(postings: DataFrame, components: DataFrame) -> DataFrame:
     """The postings, with their `component`, of the probed lists that span several components."""
-    labelled = lookup(postings, components.toDF("set_id", "component"), "set_id")
+    labelled = lookup(postings.drop("leader"), components.toDF("set_id", "component"), "set_id")
     labelled = store(labelled.withColumn("component", F.coalesce("component", "set_id")))
     is_open = F.expr("bool_or(probes) AND min(component) != max(component) AS is_open")
     lists = labelled.groupBy("signature").agg(is_open).where("is_open").select("signature")
