@@ -63,28 +63,37 @@ def sum_by(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     return order[starts], *(np.add.reduceat(value[order], starts) for value in values)
 
 
-def find_sorted(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted key is in the sorted array `known`, or -1."""
-    if not len(known):
-        return np.full(len(wanted), -1)
-    at = np.searchsorted(known, wanted).clip(max=len(known) - 1)
-    return np.where(known[at] == wanted, at, -1)
-
-
 def find(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Where each wanted key is in `known`, or -1. Sorting both sides keeps the search in cache."""
-    known_order, wanted_order = np.argsort(known), np.argsort(wanted)
-    at = np.empty(len(wanted), np.int64)
-    found = find_sorted(known[known_order], wanted[wanted_order])
-    at[wanted_order] = np.append(known_order, -1)[found]
+    """Where each wanted 64-bit key is in `known`, or -1.
+
+    The known keys are hashed into slots. Those that lose their slot to another key go into a
+    further round with other slots, together with the wanted keys that they might answer.
+    """
+    at = np.full(len(wanted), -1)
+    places, asking = np.arange(len(known)), np.arange(len(wanted))
+    while len(known) and len(wanted):
+        known, wanted = known.view(np.uint64) * _GAMMA, wanted.view(np.uint64) * _GAMMA
+        bits = len(known).bit_length() + 1
+        slots, probes = ((keys >> np.uint64(64 - bits)).view(np.int64) for keys in (known, wanted))
+        holders = np.zeros(1 << bits, np.int32)
+        holders[slots] = np.arange(len(known), dtype=np.int32)
+        met = holders[probes]
+        answered = known[met] == wanted
+        at[asking] = np.where(answered, places[met], -1)
+
+        lost = np.flatnonzero(known[holders[slots]] != known)
+        contested = np.zeros(1 << bits, bool)
+        contested[slots[lost]] = True
+        again = np.flatnonzero(contested[probes] & ~answered)
+        known, places, wanted, asking = known[lost], places[lost], wanted[again], asking[again]
     return at
 
 
 def find_few(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of many hashes are among a few sorted ones, and where. A bitmap rules most out."""
+    """Which of many hashes are among a few known ones, and where. A bitmap rules most out."""
     slots = 64 * len(known) + 1
     occupied = np.zeros(slots, bool)
     occupied[bucket_of(known, slots)] = True
     possible = np.flatnonzero(occupied[bucket_of(wanted, slots)])
-    at = find_sorted(known, wanted[possible])
+    at = find(known, wanted[possible])
     return possible[at >= 0], at[at >= 0]

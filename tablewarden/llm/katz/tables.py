@@ -1,28 +1,32 @@
 """How the n-grams of one order are discounted, and in which shard of their table they lie."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
-from tablewarden.llm.arrays import bucket_of, chain, find_few, mix, ranks_within
+from tablewarden.llm.arrays import bucket_of, find_few, ranks_within
 
 # Discounted counts are whole multiples of 1 / UNIT. So sums of them are exact in any order, and so
 # is the little that a context leaves for unseen words.
 UNIT = 1 << 16
 
+# A multiplier with good spectral properties (Steele and Vigna, 2022).
+_MULTIPLIER = np.uint64(0xD1342543DE82EF95)
+
 Ids = Sequence[np.ndarray]
 
 
 def key_of(ids: Ids) -> np.ndarray:
     """A 64-bit hash of each row of one or more columns of word ids."""
-    return chain(map(mix, ids))
+    return reduce(_extended, ids, _MULTIPLIER)
 
 
 def keys_of(gram: Ids) -> tuple[np.ndarray, np.ndarray]:
     """The keys of the n-grams' contexts, and their own."""
     contexts = key_of(gram[:-1])
-    return contexts, chain([contexts, mix(gram[-1])])
+    return contexts, _extended(contexts, gram[-1])
 
 
 def storage_order(ids: Ids) -> np.ndarray:
@@ -71,7 +75,7 @@ def backoff_weights(
 
 
 class Hot(NamedTuple):
-    """The sorted `keys` of very frequent n-grams, and over how many shards each is spread."""
+    """The `keys` of very frequent n-grams, and over how many shards each is spread."""
 
     keys: np.ndarray = np.empty(0, np.uint64)
     spreads: np.ndarray = np.empty(0, np.int64)
@@ -130,3 +134,11 @@ class Layout(NamedTuple):
         spreads = self.hot_grams.spread(grams)
         rows = np.repeat(np.arange(len(grams)), spreads)
         return rows, self.route(contexts[rows], grams[rows], ranks_within(spreads))
+
+
+def _extended(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The keys of sequences that go on with one more word each."""
+    extended = keys + ids.view(np.uint64)
+    extended *= _MULTIPLIER
+    extended ^= extended >> np.uint64(32)
+    return extended

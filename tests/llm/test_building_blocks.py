@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tablewarden.frames import literal_rows
 from tablewarden.llm import quantiles
+from tablewarden.llm.arrays import find
 from tablewarden.llm.components import connected_components
 from tablewarden.llm.parcels import deal, stack, unpack
 from tablewarden.llm.words import BLOCK_BYTES, ROW_BITS, split_words, text_blocks
@@ -44,6 +45,14 @@ def test_parcels_return_every_record_to_its_shard(senders):
         assert set(unpack(parcels.slice(at, 1), "k", 3)[0]) == {shard}
 
 
+@given(st.lists(st.integers(-300, 300), max_size=400), st.lists(st.integers(-300, 300)))
+def test_keys_are_found_wherever_they_are(known, wanted):
+    places = find(np.array(known, np.int64), np.array(wanted, np.int64))
+    assert [known[at] if at >= 0 else None for at in places] == [
+        key if key in known else None for key in wanted
+    ]
+
+
 def test_merged_sketches_equal_one_sketch_and_keep_their_error_bound(spark):
     rng = random.Random(1)
     values = [0.0] * 300 + [rng.lognormvariate(0, 3) for _ in range(1700)]
