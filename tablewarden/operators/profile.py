@@ -42,14 +42,15 @@ def estimated_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _per_column(rows, columns, measures)
 
 
-def content_profile(rows: DataFrame) -> DataFrame:
-    """`column_no`, `row_count`, `null_count` and, for text, the total UTF-8 `text_bytes`."""
+def content_profile(rows: DataFrame, *more: str) -> DataFrame:
+    """`column_no`, `row_count`, `null_count`, any UTF-8 `text_bytes`, and `more` SQL aggregates."""
     types = dict(rows.dtypes)
 
     def measures(name: str) -> list[str]:
         size = f"coalesce(sum(octet_length({name})), 0)" if types[name] == "string" else "NULL"
         number = rows.columns.index(name) + 1
-        return [f"{number} AS column_no", *_fill_counts(name), f"bigint({size}) AS text_bytes"]
+        own = [f"{number} AS column_no", *_fill_counts(name), f"bigint({size}) AS text_bytes"]
+        return [*own, *more]
 
     return _per_column(rows, rows.columns, measures)
 

@@ -29,24 +29,30 @@ def row_differences(source: DataFrame, copy: DataFrame, table: Table) -> DataFra
     )
 
 
-def checksums(tables: Tables) -> DataFrame:
-    """`table_name`, `row_count` and a `checksum` over every value, from one scan per table.
+def checksum(rows: DataFrame) -> str:
+    """The SQL aggregate for a `checksum` over every value.
 
     Row order doesn't matter and repeated rows do. Spark's hash skips nulls, so each value is
     hashed along with whether it is null; a value that slips into the next column is then noticed.
     """
+    parts = ", ".join(f"isnull({name}), {name}" for name in rows.columns)
+    return f"coalesce(sum(cast(xxhash64({parts}) AS decimal(28,0))), 0) AS checksum"
 
-    def checksum(rows: DataFrame) -> str:
-        parts = ", ".join(f"isnull({name}), {name}" for name in rows.columns)
-        return f"coalesce(sum(cast(xxhash64({parts}) AS decimal(28,0))), 0) AS checksum"
 
+def checksums(tables: Tables) -> DataFrame:
+    """`table_name`, `row_count` and `checksum`, from one scan per table."""
     return union_all(
         rows.selectExpr(f"'{name}' AS table_name", "count(*) AS row_count", checksum(rows))
         for name, rows in tables.items()
     )
 
 
+def differing_checksums(source: DataFrame, copy: DataFrame) -> list[str]:
+    """The names of the tables whose figures aren't the same in two lists of `checksums`."""
+    figures = Counter(source.union(copy.select(*source.columns)).collect())
+    return sorted({row.table_name for row, sides in figures.items() if sides == 1})
+
+
 def differing_tables(source: Tables, copy: Tables) -> list[str]:
     """The names of the tables whose row count or checksum isn't the same on both sides."""
-    figures = Counter(checksums(source).union(checksums(copy)).collect())
-    return sorted({row.table_name for row, sides in figures.items() if sides == 1})
+    return differing_checksums(checksums(source), checksums(copy))

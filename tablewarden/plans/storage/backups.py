@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tablewarden.errors import VerificationError
 from tablewarden.frames import row_counts, union_all
 from tablewarden.operators.profile import content_profile
-from tablewarden.operators.reconcile import differing_tables
+from tablewarden.operators.reconcile import checksum, checksums, differing_checksums
 from tablewarden.schema.hostel import HOSTEL
 from tablewarden.schema.model import parents_first
 from tablewarden.schema.registry import REGISTRY
 from tablewarden.sources.backup import dump, open_backup, read_manifest
+from tablewarden.sources.scratch import materialize
 from tablewarden.sources.store import TableStore, output_store
 
 ALL_TABLES = (*HOSTEL, *REGISTRY)
@@ -55,12 +56,16 @@ def database_backup_restore(
     database_restore(spark, backup_dir, restored_dir)
 
     restored = TableStore(spark, restored_dir).read_all(ALL_TABLES)
-    if differing := differing_tables(TableStore(spark, data_dir).read_all(ALL_TABLES), restored):
-        raise VerificationError(f"Restored tables differ: {', '.join(differing)}")
-    return union_all(
-        content_profile(rows).selectExpr(f"'{name}' AS table_name", "*")
-        for name, rows in restored.items()
+    profile = materialize(
+        union_all(
+            content_profile(rows, checksum(rows)).selectExpr(f"'{name}' AS table_name", "*")
+            for name, rows in restored.items()
+        )
     )
+    originals = checksums(TableStore(spark, data_dir).read_all(ALL_TABLES))
+    if differing := differing_checksums(originals, profile.where("column_no = 1")):
+        raise VerificationError(f"Restored tables differ: {', '.join(differing)}")
+    return profile.drop("checksum")
 
 
 def filtered_dump(
