@@ -1,8 +1,8 @@
 """Bookings and their lines in a replay.
 
 A booking keeps its identity when it is renumbered, so the replay tracks which `booking` occupies
-each id. That is the only state that needs running in order. Once every statement knows the
-booking it met, each booking's last values, last id and end follow from one aggregation.
+each id. That needs running in order only for ids that some renumbering names. Once every statement
+knows the booking it met, each booking's last values, last id and end follow from one aggregation.
 
 An insert without an id gets the next above the highest stored so far, and a renumbering raises that
 only if it finds its booking. So ids are handed out on a guess of which renumberings do, and the log
@@ -18,7 +18,12 @@ from pyspark.sql import functions as F
 
 from tablewarden.frames import Tables, union_all
 from tablewarden.operators.joins import flag_listed, lookup
-from tablewarden.operators.ordering import as_of, with_running_max, with_running_total
+from tablewarden.operators.ordering import (
+    as_of,
+    with_previous,
+    with_running_max,
+    with_running_total,
+)
 from tablewarden.operators.sequential import Slicing, latest_change, run_in_order
 from tablewarden.plans.replay.parents import Parents
 from tablewarden.plans.replay.verdicts import (
@@ -186,4 +191,24 @@ def _meet_occupants(statements: DataFrame, stored: DataFrame, slicing: Slicing)
         f"{argument} AS argument",
     )
     occupants = stored.selectExpr("booking_id AS key", "'stored ' || key AS state")
-    return run_in_order(events, occupants, step, latest_change(), slicing)
+    moved = events.where("source != target").selectExpr("explode(array(source, target))").distinct()
+    flagged = flag_listed(events, "source", materialize(moved), "_entangled")
+    in_order = run_in_order(flagged.where("_entangled"), occupants, step, latest_change(), slicing)
+    return in_order.unionByName(_look_back(flagged.where("NOT _entangled"), occupants))
+
+
+def _look_back(events: DataFrame, occupants: DataFrame) -> DataFrame:
+    """The occupants of ids that no renumbering touches, which need no run in order.
+
+    Such an id is occupied if its last sound insert or delete was an insert, and then by the first
+    insert that found it free.
+    """
+    stored = lookup(events, occupants, "source", to="key")
+    occupies = F.expr("if(op = 'rekey', NULL, argument != 'delete')")
+    was_occupied = with_previous(stored, "source", ["seq"], occupies, "occupied")
+    change = """CASE
+        WHEN op = 'delete' THEN ''
+        WHEN op = 'insert' AND NOT coalesce(occupied, state IS NOT NULL) THEN argument END"""
+    met = with_previous(was_occupied, "source", ["seq"], F.expr(change), "occupant")
+    states = (f"nullif(coalesce(occupant, state), '') {end}_state" for end in ("source", "target"))
+    return met.selectExpr(*events.columns, *states)
