@@ -4,8 +4,8 @@ A content model and a page model start from the labelled documents. In each roun
 unlabelled document, and each learns from a sample of those that the other one is confident about.
 Labelled documents that neither learned from then calibrate both models and weigh them together.
 
-The texts are read once. Scoring always covers all documents and runs on the executors. Only the
-small models are fitted in the calling process, on samples whose sizes `CoTraining` bounds.
+Training reads the texts once. Scoring always covers all documents and runs on the executors. Only
+the small models are fitted in the calling process, on samples whose sizes `CoTraining` bounds.
 """
 
 import logging
@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tablewarden.llm.corpus import row_key, store, uniform, unused_name
-from tablewarden.llm.views import VIEWS, describe, features
+from tablewarden.llm.corpus import store, uniform
+from tablewarden.llm.views import VIEWS, describe, describe_block, features, view_inputs
+from tablewarden.llm.words import text_blocks
 from tablewarden.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -71,6 +72,16 @@ class QualityModel(NamedTuple):
     blend: Linear
     received: Mapping[str, int]
 
+    def scores(self, described: pa.RecordBatch) -> dict[str, np.ndarray]:
+        """The probability of good quality by each view, and as `score` by both."""
+        opinions = {
+            f"{view}_score": model.log_odds(features(described, view))
+            for view, model in self.views.items()
+        }
+        opinions["score"] = self.blend.log_odds(np.column_stack([*opinions.values()]))
+        has_words = np.asarray(described["has_words"])
+        return {name: _sigmoid(log_odds) * has_words for name, log_odds in opinions.items()}
+
 
 def classify_quality(
     docs: DataFrame,
@@ -94,8 +105,12 @@ def classify_quality(
     Returns:
         `doc_id`, the probabilities `content_score`, `page_score` and `score`, and `kept`.
     """
-    scored = _train_and_score(docs, labels, metadata, training, min_score)
-    return scored.select("row.doc_id", *scored.columns[1:])
+    described = store(describe(docs, metadata))
+    with scratch_scope():
+        model = co_train(described, labels, training)
+    scored = score_views(described, model)
+    kept = _is_kept(F.col("score"), min_score).alias("kept")
+    return scored.select("row.doc_id", *scored.columns[1:], kept)
 
 
 def keep_quality(
@@ -105,11 +120,20 @@ def keep_quality(
     training: CoTraining = DEFAULT_TRAINING,
     min_score: float = 0.5,
 ) -> DataFrame:
-    """The rows that `classify_quality` keeps, with all their columns."""
-    name = unused_name(docs, "rejected")
-    scored = _train_and_score(docs, labels, metadata, training, min_score)
-    rejected = store(scored.where("NOT kept").select(F.col("row").alias(name)))
-    return docs.join(rejected, row_key() == F.col(name), "left_anti")
+    """The rows that `classify_quality` keeps, with all their columns.
+
+    The texts are scored in a second scan. Joining the scores back would shuffle all of them.
+    """
+    with scratch_scope():
+        model = co_train(store(describe(docs, metadata)), labels, training)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array, slots: pa.Array) -> pa.Array:
+        blocks = text_blocks([pa.record_batch({"text": texts, "slots": slots})])
+        scores = [model.scores(describe_block(block))["score"] for block in blocks]
+        return pa.array(np.concatenate([[], *scores]))
+
+    return docs.where(_is_kept(score(*view_inputs(metadata)), min_score))
 
 
 def co_train(described: DataFrame, labels: DataFrame, training: CoTraining) -> QualityModel:
@@ -144,18 +168,14 @@ def co_train(described: DataFrame, labels: DataFrame, training: CoTraining) -> Q
 
 
 def score_views(described: DataFrame, model: QualityModel) -> DataFrame:
-    """Each `row` with the probability of good quality by each view, and as `score` by both."""
+    """Each `row` with the model's scores."""
 
-    def probability(log_odds: Column) -> Column:
-        return F.when(F.col("has_words"), 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"row": batch["row"], **model.scores(batch)})
 
-    opinions = [F.col(f"{view}_odds") for view in VIEWS]
-    weighed = (opinion * weight for opinion, weight in zip(opinions, model.blend.weights.tolist()))
-    return _with_log_odds(described, model.views).select(
-        "row",
-        *(probability(opinion).alias(f"{view}_score") for view, opinion in zip(VIEWS, opinions)),
-        probability(sum(weighed, F.lit(model.blend.bias))).alias("score"),
-    )
+    scores = StructType.fromDDL("content_score double, page_score double, score double")
+    return described.mapInArrow(run, StructType([described.schema["row"], *scores]))
 
 
 def fit_logistic(matrix: np.ndarray, good: np.ndarray, penalty: float, prior: Linear) -> Linear:
@@ -168,7 +188,7 @@ def fit_logistic(matrix: np.ndarray, good: np.ndarray, penalty: float, prior: Li
         return np.sum(np.logaddexp(0, odds) - good * odds) + penalty / 2 * np.sum((at - start) ** 2)
 
     for _ in range(_MAX_NEWTON_STEPS):
-        chance = (1 + np.tanh(matrix @ weights / 2)) / 2
+        chance = _sigmoid(matrix @ weights)
         gradient = matrix.T @ (chance - good) + penalty * (weights - start)
         scaled = matrix * np.sqrt(chance * (1 - chance))[:, None]
         step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(weights)), gradient)
@@ -180,18 +200,9 @@ def fit_logistic(matrix: np.ndarray, good: np.ndarray, penalty: float, prior: Li
     return Linear(weights[:-1], float(weights[-1]))
 
 
-def _train_and_score(
-    docs: DataFrame,
-    labels: DataFrame,
-    metadata: Sequence[str],
-    training: CoTraining,
-    min_score: float,
-) -> DataFrame:
-    described = store(describe(docs, metadata))
-    with scratch_scope():
-        model = co_train(described, labels, training)
-    scored = score_views(described, model)
-    return scored.withColumn("kept", (F.col("score") >= min_score) & (F.col("score") > 0))
+def _is_kept(score: Column, min_score: float) -> Column:
+    """A text without words scores 0, and goes even if that is the minimum."""
+    return score >= max(min_score, math.ulp(0))
 
 
 def _fit_view(view: str, lessons: pa.Table, calibration: pa.Table) -> Linear:
@@ -259,3 +270,7 @@ def _targets(rows: pa.Table) -> np.ndarray:
 
 def _logit(probability: float) -> float:
     return math.log(probability / (1 - probability))
+
+
+def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,26 +36,33 @@ WIDTHS = {
 
 def describe(docs: DataFrame, metadata: Sequence[str]) -> DataFrame:
     """Per row of `docs`: its key `row`, whether it `has_words`, and a column for each view."""
-    slots = [F.pmod(F.xxhash64(F.lit(name), name), F.lit(_METADATA_BUCKETS)) for name in metadata]
-    slots = F.array(*slots).cast("array<long>").alias("slots")
-    rows = docs.select(row_key().alias("row"), slots, whole_text())
-    added = StructType.fromDDL("has_words boolean, content binary, page binary")
+    rows = docs.select(row_key().alias("row"), *view_inputs(metadata))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            words = split_words(block["text"])
-            yield pa.record_batch(
-                {
-                    "row": block["row"],
-                    "has_words": words.per_row() > 0,
-                    "content": _to_bytes(_content_view(block["text"], words)),
-                    "page": _to_bytes(_page_view(block["text"], block["slots"])),
-                }
-            )
+        return map(describe_block, text_blocks(batches))
 
+    added = StructType.fromDDL("has_words boolean, content binary, page binary")
     return rows.mapInArrow(run, StructType([rows.schema["row"], *added]))
 
 
+def view_inputs(metadata: Sequence[str]) -> list[Column]:
+    """What the views are made from: the `text`, and the hash `slots` of the metadata columns."""
+    slots = [F.pmod(F.xxhash64(F.lit(name), name), F.lit(_METADATA_BUCKETS)) for name in metadata]
+    return [whole_text(), F.array(*slots).cast("array<long>").alias("slots")]
+
+
+def describe_block(block: pa.RecordBatch) -> pa.RecordBatch:
+    """Replace `text` and `slots` by `has_words` and the views."""
+    texts = block["text"]
+    words = split_words(texts)
+    return (
+        block.drop_columns(["text", "slots"])
+        .append_column("has_words", pa.array(words.per_row() > 0))
+        .append_column("content", _to_bytes(_content_view(texts, words)))
+        .append_column("page", _to_bytes(_page_view(texts, block["slots"])))
+    )
+
+
 def features(rows: pa.Table | pa.RecordBatch, view: str) -> np.ndarray:
     """One view of described rows, as a matrix of numbers from 0 to 1."""
     packed = np.frombuffer(b"".join(rows[view].to_pylist()), np.uint8)
