@@ -11,6 +11,8 @@ number of candidates even for a text that consists of nothing else.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -92,7 +94,7 @@ def find_secrets(
     Args:
         distance: the most characters that may lie between two parts of one credential.
     """
-    found = _spans_by_row(docs, detectors, distance)
+    found = _spans_by_row(docs.where(_is_suspect(detectors)), detectors, distance)
     none = F.array().cast(_SPANS)
     rows = docs.select(row_key().alias("row")).join(found, "row", "left")
     return rows.select("row.doc_id", F.coalesce("spans", none).alias("spans"))
@@ -104,9 +106,14 @@ def redact_secrets(
     distance: int = 200,
     mask: str = "[REDACTED]",
 ) -> DataFrame:
-    """Replace each span's value by the mask, overlapping ones by one. All else stays as it is."""
+    """Replace each span's value by the mask, overlapping ones by one. All else stays as it is.
+
+    Only the texts in which a pattern for a secret matches are joined with their spans. The others
+    pass straight through, so the corpus is never shuffled.
+    """
+    suspects = store(docs.where(_is_suspect(detectors)))
     row, spans = unused_name(docs, "row"), unused_name(docs, "spans")
-    covered = store(_disjoint(_spans_by_row(docs, detectors, distance)).toDF(row, spans))
+    covered = _disjoint(_spans_by_row(suspects, detectors, distance)).toDF(row, spans)
 
     def masked(characters: Column) -> Column:
         # Slicing an array of characters takes no longer for spans late in a long text.
@@ -119,12 +126,20 @@ def redact_secrets(
 
     redacted = F.transform(F.array(F.split(whole_text(), "")), masked)[0]
     return (
-        docs.join(covered, row_key() == F.col(row), "left")
+        suspects.join(covered, row_key() == F.col(row), "left")
         .withColumn("text", F.when(F.isnull(spans), F.col("text")).otherwise(redacted))
         .drop(row, spans)
+        .union(docs.where(~_is_suspect(detectors)))
     )
 
 
+def _is_suspect(detectors: Sequence[Detector]) -> Column:
+    """Whether a text can have a span at all: that takes a strong candidate or a secret."""
+    anchors = [d for d in detectors if d.role == SECRET or d.strong_from is not None]
+    matches = (F.col("text").rlike(anchor.pattern) for anchor in anchors)
+    return F.isnotnull("text") & reduce(or_, matches, F.lit(False))
+
+
 def _spans_by_row(docs: DataFrame, detectors: Sequence[Detector], distance: int) -> DataFrame:
     """The reported spans of each `row` that has any."""
     candidates = store(_candidates(docs, detectors))
