@@ -10,6 +10,7 @@ The scan is one pass without a shuffle. The index has a checked size and travels
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tablewarden.llm.arrays import find_few
+from tablewarden.llm.arrays import find_few, ranks_within, sum_by
 from tablewarden.llm.corpus import WORD, whole_text
 from tablewarden.llm.license_texts import COMMON_LICENSES, Template
 from tablewarden.llm.words import hash_strings, split_words, text_blocks, windows
@@ -45,12 +46,15 @@ class Matching:
         band: how many words a text may run ahead of or behind its fingerprints' diagonals.
         min_coverage: the share of a template's words that must be aligned. The default demands
             every word of a short notice, where a single one can name another license.
+        min_shared: the share of a template's fingerprints that makes it a candidate. If every
+            tenth word is changed, about two thirds of them are left.
     """
 
     gram: int = 2
     window: int = 2
     band: int = 16
     min_coverage: float = 0.9
+    min_shared: float = 0.2
 
 
 DEFAULT_MATCHING = Matching()
@@ -76,12 +80,16 @@ class _Passage(NamedTuple):
 
 
 class _Index(NamedTuple):
-    """Each template's words, and for each sorted fingerprint its templates and places in them."""
+    """Each template's `words`, and how many different fingerprints make it a candidate.
+
+    The sorted `prints` each have a range of `postings`: pairs of a template and a place in it.
+    """
 
     words: list[list[int]]
+    min_hits: np.ndarray
     prints: np.ndarray
-    postings: list[list[tuple[int, int]]]
-    min_hits: list[int]
+    bounds: np.ndarray
+    postings: np.ndarray
 
 
 def scan_licenses(
@@ -187,22 +195,31 @@ def _build_index(templates: Sequence[Template], matching: Matching) -> _Index:
         for fingerprint, place in zip(passage.prints.tolist(), passage.print_places.tolist()):
             postings[fingerprint].append((number, place))
         words.append(passage.words.tolist())
-        # Each word that is missing, and as many that are added, may spoil a run's fingerprints.
-        spoiled = 2 * run * int(len(passage.words) * (1 - matching.min_coverage) + 1)
-        min_hits.append(max(1, len(passage.prints) - spoiled))
+        min_hits.append(max(1, int(matching.min_shared * len(set(passage.prints)))))
     prints = sorted(postings)
-    return _Index(words, np.array(prints, np.uint64), [postings[key] for key in prints], min_hits)
+    bounds = np.cumsum([0, *(len(postings[key]) for key in prints)])
+    listed = np.array([entry for key in prints for entry in postings[key]], np.int64).reshape(-1, 2)
+    return _Index(words, np.array(min_hits), np.array(prints, np.uint64), bounds, listed)
 
 
 def _candidates(passage: _Passage, index: _Index) -> dict[int, dict[int, list[int]]]:
-    """By row and template: for each shared fingerprint, the word at which the template starts."""
+    """By row and template: for each shared fingerprint, the word at which the template starts.
+
+    Everyday phrases give many hits, so templates with too few different ones are dropped at once.
+    """
     hits, lists = find_few(index.prints, passage.prints)
-    places = passage.print_places[hits]
+    lengths = np.diff(index.bounds)[lists]
+    places, lists = np.repeat(passage.print_places[hits], lengths), np.repeat(lists, lengths)
+    numbers, template_places = index.postings[index.bounds[lists] + ranks_within(lengths)].T
     rows = np.searchsorted(passage.row_starts, places, side="right") - 1
+    starts = places - passage.row_starts[rows] - template_places
+
+    _, pairs = np.unique(rows * len(index.words) + numbers, return_inverse=True)
+    (different,) = sum_by(pairs * len(index.prints) + lists)
+    enough = np.bincount(pairs[different])[pairs] >= index.min_hits[numbers]
     diagonals = defaultdict(lambda: defaultdict(list))
-    for row, place, at in np.stack([rows, places - passage.row_starts[rows], lists]).T.tolist():
-        for number, template_place in index.postings[at]:
-            diagonals[row][number].append(place - template_place)
+    for row, number, start in np.column_stack([rows, numbers, starts])[enough].tolist():
+        diagonals[row][number].append(start)
     return diagonals
 
 
@@ -212,12 +229,13 @@ def _align_candidates(
     """The sufficient alignments of one text that no better one overlaps, in reading order."""
     text, found = words.tolist(), []
     for number, starts in diagonals.items():
-        template = index.words[number]
-        if len(starts) < index.min_hits[number]:
-            continue
+        template, starts = index.words[number], sorted(starts)
         # A band under half a template wide can't hold two copies that follow each other.
         band = min(matching.band, (len(template) - 1) // 2)
-        for low, high in _bands(sorted(set(starts)), band, len(template) // 2):
+        for low, high in _bands(starts, band, len(template) // 2):
+            in_band = bisect_right(starts, high + band) - bisect_left(starts, low - band)
+            if in_band < index.min_hits[number]:
+                continue
             hit = align(template, text, low - band, high + band)
             if hit.matched >= matching.min_coverage * len(template):
                 found.append((number, hit))

@@ -56,6 +56,15 @@ def test_an_edited_license_in_a_comment_loses_only_its_changed_words(spark):
     assert found.coverage == pytest.approx(1 - 3 / len(MIT.split()))
 
 
+def test_fingerprints_miss_no_text_that_has_the_coverage(spark):
+    rng, words = random.Random(2), MIT.split()
+    texts = []
+    for _ in range(200):
+        edits = {at: rng.choice(["", "other", "two others"]) for at in rng.sample(range(3, 83), 8)}
+        texts.append(" ".join(edits.get(at, word) for at, word in enumerate(words)))
+    assert all(found and found[0].license == "MIT" for found in scan(spark, texts))
+
+
 def test_parts_and_other_versions_are_no_match_and_repeats_are_several(spark):
     texts = [
         MIT[: len(MIT) // 2],
