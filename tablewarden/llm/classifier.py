@@ -10,7 +10,7 @@ the small models are fitted in the calling process, on samples whose sizes `CoTr
 
 import logging
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tablewarden.llm.corpus import store, uniform
-from tablewarden.llm.views import VIEWS, describe, describe_block, features, view_inputs
+from tablewarden.llm.views import VIEWS, WIDTHS, describe, describe_block, features, view_inputs
 from tablewarden.llm.words import text_blocks
 from tablewarden.sources.scratch import scratch_scope
 
@@ -33,6 +33,12 @@ _VIEW_PENALTY = 0.1
 _CALIBRATION_PENALTY = 1.0
 _MAX_NEWTON_STEPS = 50
 
+# The samples stay as bytes, and only so many rows at a time become floating-point numbers.
+_ROWS_AT_ONCE = 1024
+
+# Gives the same portions of features and labels each time that it is called.
+Examples = Callable[[], Iterable[tuple[np.ndarray, np.ndarray]]]
+
 
 @dataclass(frozen=True)
 class CoTraining:
@@ -74,13 +80,10 @@ class QualityModel(NamedTuple):
 
     def scores(self, described: pa.RecordBatch) -> dict[str, np.ndarray]:
         """The probability of good quality by each view, and as `score` by both."""
-        opinions = {
-            f"{view}_score": model.log_odds(features(described, view))
-            for view, model in self.views.items()
-        }
-        opinions["score"] = self.blend.log_odds(np.column_stack([*opinions.values()]))
-        has_words = np.asarray(described["has_words"])
-        return {name: _sigmoid(log_odds) * has_words for name, log_odds in opinions.items()}
+        opinions, has_words = _opinions(self.views, described), np.asarray(described["has_words"])
+        log_odds = {f"{view}_score": odds for view, odds in zip(self.views, opinions.T)}
+        log_odds["score"] = self.blend.log_odds(opinions)
+        return {name: _sigmoid(odds) * has_words for name, odds in log_odds.items()}
 
 
 def classify_quality(
@@ -161,9 +164,8 @@ def co_train(described: DataFrame, labels: DataFrame, training: CoTraining) -> Q
             models[view] = _fit_view(view, lessons[view], calibration)
 
     # If the views were independent their evidence would add up, so the blend starts from there.
-    independent = Linear(np.ones(len(VIEWS)), -_logit(good_share))
-    opinions = np.column_stack([models[v].log_odds(features(calibration, v)) for v in VIEWS])
-    blend = fit_logistic(opinions, _targets(calibration), _CALIBRATION_PENALTY, independent)
+    blend = _weigh(models, calibration, Linear(np.ones(len(VIEWS)), -_logit(good_share)))
+    pa.default_memory_pool().release_unused()
     return QualityModel(models, blend, {view: len(lessons[view]) - len(seeds) for view in VIEWS})
 
 
@@ -178,25 +180,32 @@ def score_views(described: DataFrame, model: QualityModel) -> DataFrame:
     return described.mapInArrow(run, StructType([described.schema["row"], *scores]))
 
 
-def fit_logistic(matrix: np.ndarray, good: np.ndarray, penalty: float, prior: Linear) -> Linear:
+def fit_logistic(examples: Examples, penalty: float, prior: Linear) -> Linear:
     """Logistic regression by Newton's method, with a ridge `penalty` on leaving the prior."""
-    matrix = np.column_stack([matrix, np.ones(len(matrix))])
     weights = start = np.append(prior.weights, prior.bias)
 
-    def loss(at: np.ndarray) -> float:
-        odds = matrix @ at
-        return np.sum(np.logaddexp(0, odds) - good * odds) + penalty / 2 * np.sum((at - start) ** 2)
-
+    def slopes(at: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """The loss, its gradient and its curvature."""
+        loss, gradient = penalty / 2 * np.sum((at - start) ** 2), penalty * (at - start)
+        curvature = penalty * np.eye(len(at))
+        for matrix, good in examples():
+            matrix = np.column_stack([matrix, np.ones(len(matrix))])
+            odds = matrix @ at
+            chance = _sigmoid(odds)
+            loss += np.sum(np.logaddexp(0, odds) - good * odds)
+            gradient += matrix.T @ (chance - good)
+            matrix *= np.sqrt(chance * (1 - chance))[:, None]
+            curvature += matrix.T @ matrix
+        return loss, gradient, curvature
+
+    loss, gradient, curvature = slopes(weights)
     for _ in range(_MAX_NEWTON_STEPS):
-        chance = _sigmoid(matrix @ weights)
-        gradient = matrix.T @ (chance - good) + penalty * (weights - start)
-        scaled = matrix * np.sqrt(chance * (1 - chance))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + penalty * np.eye(len(weights)), gradient)
+        step = np.linalg.solve(curvature, gradient)
         if step @ gradient < 1e-6:
             break
-        while loss(weights - step) > loss(weights):
+        while (reached := slopes(weights - step))[0] > loss:
             step /= 2
-        weights = weights - step
+        weights, (loss, gradient, curvature) = weights - step, reached
     return Linear(weights[:-1], float(weights[-1]))
 
 
@@ -207,15 +216,29 @@ def _is_kept(score: Column, min_score: float) -> Column:
 
 def _fit_view(view: str, lessons: pa.Table, calibration: pa.Table) -> Linear:
     """Fit one view, and rescale its log-odds on true labels that it hasn't seen (Platt, 1999)."""
-    matrix = features(lessons, view)
-    blank = Linear(np.zeros(matrix.shape[1]), 0.0)
-    raw = fit_logistic(matrix, _targets(lessons), _VIEW_PENALTY, blank)
-    odds = raw.log_odds(features(calibration, view))[:, None]
-    unchanged = Linear(np.ones(1), 0.0)
-    (slope,), shift = fit_logistic(odds, _targets(calibration), _CALIBRATION_PENALTY, unchanged)
+
+    def examples() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in lessons.to_batches(_ROWS_AT_ONCE):
+            yield features(part, view), _targets(part)
+
+    raw = fit_logistic(examples, _VIEW_PENALTY, Linear(np.zeros(WIDTHS[view]), 0.0))
+    (slope,), shift = _weigh({view: raw}, calibration, Linear(np.ones(1), 0.0))
     return Linear(slope * raw.weights, float(slope * raw.bias + shift))
 
 
+def _weigh(models: Mapping[str, Linear], calibration: pa.Table, prior: Linear) -> Linear:
+    """Fit the true labels to the log-odds of the models."""
+    examples = [
+        (_opinions(models, part), _targets(part)) for part in calibration.to_batches(_ROWS_AT_ONCE)
+    ]
+    return fit_logistic(lambda: examples, _CALIBRATION_PENALTY, prior)
+
+
+def _opinions(models: Mapping[str, Linear], described: pa.RecordBatch) -> np.ndarray:
+    """One column of log-odds per view."""
+    return np.column_stack([models[view].log_odds(features(described, view)) for view in models])
+
+
 def _with_log_odds(described: DataFrame, models: Mapping[str, Linear]) -> DataFrame:
     models = dict(models)
 
@@ -264,7 +287,7 @@ def _latest_per_row(lessons: pa.Table, taught: pa.Table) -> pa.Table:
     return both.take(pa.array(latest.values(), pa.int64()))
 
 
-def _targets(rows: pa.Table) -> np.ndarray:
+def _targets(rows: pa.RecordBatch) -> np.ndarray:
     return np.asarray(rows["good"], np.float64)
 
 

@@ -41,7 +41,7 @@ def test_newton_steps_recover_known_weights():
     rng = np.random.default_rng(0)
     matrix = rng.normal(size=(20_000, 2))
     good = rng.random(20_000) < 1 / (1 + np.exp(-(matrix @ [2.0, -1.0] + 0.5)))
-    fitted = fit_logistic(matrix, good, 0.01, Linear(np.zeros(2), 0.0))
+    fitted = fit_logistic(lambda: [(matrix, good)], 0.01, Linear(np.zeros(2), 0.0))
     assert [*fitted.weights, fitted.bias] == pytest.approx([2, -1, 0.5], abs=0.08)
 
 
