@@ -81,16 +81,18 @@ def rake(
     cell = F.struct(*targets).alias("cell")
     cells = store(docs.groupBy(cell).agg(F.sum(F.greatest(tokens, F.lit(0))).alias("tokens")))
     total = cells.agg(F.sum("tokens")).first()[0] or 0
-    goals = {name: _goals(cells, name, target, total, budget) for name, target in targets.items()}
     rate = F.least("weight", F.lit(float(max_rate)))
 
     weights = cells.withColumn("weight", F.lit(float(budget)))
+    for number, (name, target) in enumerate(targets.items()):
+        goals = _goals(cells, name, target, total, budget).toDF("value", f"goal_{number}")
+        weights = lookup(weights.select("*", _value_of(name)), goals, "value").drop("value")
+
     for _ in range(max_sweeps):
-        swept = weights.withColumn("rate_before", rate)
-        for name, goal in goals.items():
-            swept = _scale_to(swept, name, goal, rate)
-        previous, weights = weights, store(swept)
-        discard(previous)
+        for number, name in enumerate(targets):
+            start = weights if number else weights.withColumn("rate_before", rate)
+            previous, weights = weights, store(_scale_to(start, name, f"goal_{number}", rate))
+            discard(previous)
         moved = weights.agg(F.sum(F.col("tokens") * F.abs(rate - F.col("rate_before")))).first()[0]
         if (moved or 0) <= tolerance * budget * total:
             break
@@ -141,13 +143,11 @@ def _goals(cells: DataFrame, name: str, target: Target, total: int, budget: floa
     return store(shares.select("value", goal.alias("goal")))
 
 
-def _scale_to(weights: DataFrame, name: str, goals: DataFrame, rate: Column) -> DataFrame:
+def _scale_to(weights: DataFrame, name: str, goal: str, rate: Column) -> DataFrame:
     """Scale the weights of each value by the ratio of its goal to the tokens that it yields now."""
     valued = weights.select("*", _value_of(name))
-    yields = valued.groupBy("value").agg(F.sum(F.col("tokens") * rate).alias("expected"))
-    factors = yields.join(goals, "value").selectExpr(
-        "value", "coalesce(try_divide(goal, expected), 1D) AS factor"
-    )
+    factor = F.coalesce(F.try_divide(F.max(goal), F.sum(F.col("tokens") * rate)), F.lit(1.0))
+    factors = valued.groupBy("value").agg(factor.alias("factor"))
     scaled = valued.join(factors, "value").withColumn("weight", F.expr("weight * factor"))
     return scaled.select(*weights.columns)
 
