@@ -6,11 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.functions.money import rounded_ratio, to_money
-from tablewarden.operators.joins import lookup
 from tablewarden.operators.ordering import tile, with_position, with_rank, with_running_total
 from tablewarden.plans.reports.amounts import charged_stays
 from tablewarden.schema.hostel import BOOKING_LINES, COUNTRIES
-from tablewarden.sources.scratch import materialize
 from tablewarden.sources.store import TableStore
 
 
@@ -22,16 +20,19 @@ def revenue_tiers(spark: SparkSession, data_dir: str, *, tiers: int = 3) -> Data
 
 
 def cumulative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each booking's revenue rank, and all revenue up to its arrival. Equal arrivals share it."""
+    """Each booking's revenue rank, and all revenue up to its arrival. Equal arrivals share it.
+
+    Each arrival's total is a row of its own that sorts just before its bookings. They add nothing
+    to the running sum, so all of them get its value without a join, however many they are.
+    """
     stays = charged_stays(TableStore(spark, data_dir))
-    # As a struct, a null arrival is a join key like any other.
-    moment = F.struct("arrival").alias("moment")
-    stays = materialize(stays.select("booking_id", "guest", moment, "amount"))
-    per_arrival = stays.groupBy("moment").agg(F.sum("amount").alias("total"))
-    running = with_running_total(per_arrival, ["moment.arrival"], "total", "running")
-    totals = materialize(running.select("moment", to_money("running").alias("running_net")))
-    return _ranked(lookup(stays, totals, "moment")).select(
-        "booking_id", "guest", "moment.arrival", "net", "revenue_rank", "running_net"
+    stays = stays.select("booking_id", "guest", "arrival", "amount")
+    both = union_all([stays, stays.groupBy("arrival").agg(F.sum("amount").alias("total"))])
+    running = with_running_total(both, ["arrival", "booking_id"], "total", "running")
+    return (
+        _ranked(running.where("booking_id IS NOT NULL").drop("total"))
+        .withColumn("running_net", to_money("running"))
+        .select("booking_id", "guest", "arrival", "net", "revenue_rank", "running_net")
     )
 
 
