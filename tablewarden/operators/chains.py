@@ -18,7 +18,7 @@ def follow_moves(moves: DataFrame) -> DataFrame:
     that only run forwards, even where ids return. Each pass links a move to its successor's
     successor, which resolves a chain of n moves in about log2(n) passes.
     """
-    links = _with_successors(moves)
+    links = materialize(_with_successors(moves))
     while not (unfinished := links.where("next_seq IS NOT NULL")).isEmpty():
         ahead = links.selectExpr("seq AS next_seq", "struct(new_id, moves, next_seq) AS ahead")
         jumped = lookup(unfinished, ahead, "next_seq", "inner").selectExpr(

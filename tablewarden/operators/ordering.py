@@ -23,6 +23,10 @@ Order = Sequence[Column | str]
 _SLICE = "_slice"
 _FEW_WAVES = 4
 
+# About the rows of one shuffle partition, so a group of up to this size holds up no stage.
+GROUP_ROWS = 1_000_000
+_SAMPLED_PER_GROUP = 200
+
 
 def with_position(rows: DataFrame, order: Order, name: str = "pos") -> DataFrame:
     """Number the rows from 1 without gaps. End `order` with a column that tells rows apart."""
@@ -84,27 +88,32 @@ def with_running_max(rows: DataFrame, order: Order, value: str, name: str) -> Da
     return _with_running(rows, order, F.max, value, name, f"greatest(_before, {name})")
 
 
-def with_previous(rows: DataFrame, group: str, order: Order, value: Column, name: str) -> DataFrame:
+def with_previous(
+    rows: DataFrame,
+    group: str,
+    order: Order,
+    value: Column,
+    name: str,
+    *,
+    keys_from: DataFrame | None = None,
+    group_rows: int = GROUP_ROWS,
+) -> DataFrame:
     """Add the last non-null `value` among the earlier rows of the same group, else null.
 
     Over a value that is never null, such as a struct, this is a lag. Over a union of two tables
-    it is an as-of join. No two rows of a group may tie in `order`.
+    it is an as-of join. No two rows of a group may tie in `order`, and groups compare by bytes.
+
+    Only groups of more than about `group_rows` rows are cut into slices. The others take one
+    shuffle and aren't stored. `keys_from` is a cheaper frame in which to look for the large ones.
     """
-    in_slice = _in_slice(group, *order)
-    earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
-    offer = F.when(value.isNotNull(), F.struct(F.col(group).alias("owner"), value.alias("value")))
-    seen = F.last(offer, ignorenulls=True).over(earlier)
-    local = materialize(
-        _sliced(rows, [group, *order]).withColumns({"_seen": seen, "_is_last": _is_last(in_slice)})
-    )
-    handed_over = _before(F.last(F.coalesce(offer, "_seen"), ignorenulls=True))
-    carried = local.where("_is_last").select(_SLICE, handed_over.alias("_before"))
-    latest = "coalesce(_seen, _before)"
-    return (
-        local.join(F.broadcast(carried), _SLICE)
-        .withColumn(name, F.expr(f"if({latest}.owner <=> {group}, {latest}.value, NULL)"))
-        .drop(_SLICE, "_before", "_seen", "_is_last")
-    )
+    earlier = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last(value, ignorenulls=True).over(earlier)
+    large = _large_groups(rows if keys_from is None else keys_from, group, group_rows)
+    if not large:
+        return rows.withColumn(name, previous)
+    is_large = F.xxhash64(group).isin(large)
+    in_slices = _previous_in_slices(rows.where(is_large), group, order, value, name)
+    return rows.where(~is_large).withColumn(name, previous).unionByName(in_slices)
 
 
 def as_of(rows: DataFrame, timeline: DataFrame, key: str, order: str, name: str) -> DataFrame:
@@ -132,6 +141,34 @@ def top(rows: DataFrame, order: Order, count: int) -> DataFrame:
     return rows.orderBy(*order).limit(count).select(position.alias("pos"), "*")
 
 
+def _large_groups(rows: DataFrame, group: str, group_rows: int) -> list[int]:
+    """Hashes of the large groups in a sample. A wrong guess costs time but never changes a row."""
+    sampled = min(_SAMPLED_PER_GROUP, group_rows)
+    sample = rows.select(F.xxhash64(group).alias("key_hash")).sample(sampled / group_rows, seed=0)
+    large = sample.groupBy("key_hash").count().where(f"count > {sampled}")
+    return [row.key_hash for row in large.collect()]
+
+
+def _previous_in_slices(
+    rows: DataFrame, group: str, order: Order, value: Column, name: str
+) -> DataFrame:
+    in_slice = _in_slice(group, *order)
+    earlier = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    offer = F.when(value.isNotNull(), F.struct(F.col(group).alias("owner"), value.alias("value")))
+    seen = F.last(offer, ignorenulls=True).over(earlier)
+    local = materialize(
+        _sliced(rows, [group, *order]).withColumns({"_seen": seen, "_is_last": _is_last(in_slice)})
+    )
+    handed_over = _before(F.last(F.coalesce(offer, "_seen"), ignorenulls=True))
+    carried = local.where("_is_last").select(_SLICE, handed_over.alias("_before"))
+    latest = "coalesce(_seen, _before)"
+    return (
+        local.join(F.broadcast(carried), _SLICE)
+        .withColumn(name, F.expr(f"if({latest}.owner <=> {group}, {latest}.value, NULL)"))
+        .drop(_SLICE, "_before", "_seen", "_is_last")
+    )
+
+
 def _with_running(
     rows: DataFrame,
     order: Order,

@@ -15,6 +15,9 @@ a pass settles one slice. So a pass that corrects little makes the next ones nar
 stretch ends up running slice by slice, after about two wasted runs of each.
 
 A task holds one slice, so a key with a third of all events takes no more memory than any other.
+
+Where a log does fall into groups that share no key, `run_in_groups` cuts it between the groups.
+Such slices don't depend on each other, so each runs once.
 """
 
 import logging
@@ -36,6 +39,9 @@ log = logging.getLogger(__name__)
 
 _SLICES_PER_CORE = 4
 
+# Groups are dealt to slices by hash. Filling them only this far leaves room for uneven groups.
+_MEAN_FILL = 0.25
+
 # If a pass leaves more than this share of the wrong openings, later ones run fewer slices.
 _STALLED_SHARE = 0.75
 _NARROWING = 16
@@ -111,6 +117,36 @@ def run_in_order(
     return _run_slices(sliced, union_all(ledgers), step, emit_events=True).drop("slice", "_place")
 
 
+def run_in_groups(
+    events: DataFrame,
+    group: str,
+    states: DataFrame,
+    step: Step,
+    opening_rule: Column,
+    slicing: Slicing = DEFAULT_SLICING,
+) -> DataFrame:
+    """Like `run_in_order`, if all events on a key have the same `group`, which may be null.
+
+    Whole groups are dealt to slices that run once, side by side. Only a slice that turns out too
+    full for a task, as that of a very busy key, is cut by time and settled in passes.
+    """
+    events = materialize(events)
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    slices = max(cores, math.ceil(events.count() / (_MEAN_FILL * slicing.events)))
+    dealt = events.selectExpr("*", "seq AS _place", f"pmod(xxhash64({group}), {slices}) AS slice")
+    too_full = dealt.groupBy("slice").count().where(f"count > {slicing.events}").collect()
+    overflows = F.col("slice").isin([row.slice for row in too_full])
+
+    fitting = dealt.where(~overflows)
+    openings = _keys_by_slice(fitting).distinct().join(states, "key", "left")
+    ledger = openings.selectExpr("slice", "key", "state AS opening")
+    met = _run_slices(fitting, ledger, step, emit_events=True).drop("slice", "_place")
+    if not too_full:
+        return met
+    rest = dealt.where(overflows).drop("slice", "_place")
+    return met.unionByName(run_in_order(rest, states, step, opening_rule, slicing))
+
+
 def _keys_by_slice(events: DataFrame) -> DataFrame:
     return events.selectExpr("slice", "explode(array(source, target)) AS key")
 

@@ -3,6 +3,9 @@
 A line lasts until a statement replaces it or the booking that it names is deleted. Bookings are
 settled first, so each write of a line knows beforehand when that delete will come. What has to run
 in order is then only, per line, until when it is alive.
+
+The stored lines are read twice, however many turns lines and staff take: once for what the
+statements need to know of them, and once to be written.
 """
 
 from pyspark.sql import DataFrame
@@ -11,8 +14,9 @@ from pyspark.sql import functions as F
 from tablewarden.frames import Tables, union_all
 from tablewarden.operators.constraints import first_error_code, foreign_key_rules
 from tablewarden.operators.dedup import last_per_key
+from tablewarden.operators.joins import lookup
 from tablewarden.operators.ordering import with_previous
-from tablewarden.operators.sequential import Slicing, latest_change, run_in_order
+from tablewarden.operators.sequential import Slicing, latest_change, run_in_groups
 from tablewarden.plans.replay.bookings import Fates
 from tablewarden.plans.replay.parents import Parents
 from tablewarden.plans.replay.verdicts import flag_missing
@@ -42,46 +46,69 @@ class Lines:
             own = flag_missing(own, _TO_SERVICE, tables, parents.applied(SERVICES))
             self._logged = materialize(fates.meet(own, tables[BOOKINGS.name], _TO_BOOKING.name))
 
-    def apply(self, staff_applied: DataFrame, slicing: Slicing) -> DataFrame:
-        """The statements on lines that take effect, given those that do on staff."""
+        # A row for each stored line that a statement names, and one per staff id for all others.
+        named = materialize(own.selectExpr("line_id AS key").distinct())
+        self._lives = materialize(
+            self._stored.join(named, F.col("line_id") == F.col("key"), "left")
+            .groupBy("staff_id", "key")
+            .agg(F.expr(f"max({_LASTS}) AS state"))
+        )
 
-        def step(until: int | None, _: int | None, action: dict) -> tuple[int | None, ...]:
-            alive = until is not None and until > action["seq"]
-            after = action["until"] if alive != action["inserts"] else until
-            return after, after
+    def apply(self, turnover: DataFrame, slicing: Slicing) -> DataFrame:
+        """The statements on lines that take effect, given when staff come and go."""
+        return materialize(self._run(self._logged, turnover, slicing))
 
-        flagged = flag_missing(self._logged, _TO_STAFF, self._tables, staff_applied)
-        until = f"if(op = 'delete', seq, {_LASTS}) AS until"
-        events = flagged.where(f"op = 'delete' OR {_FAULT} IS NULL").selectExpr(
-            *self.nothing_applied.columns,
-            "line_id AS source",
-            "line_id AS target",
-            f"struct(seq, op = 'insert' AS inserts, {until}) AS argument",
-        )
-        lives = self._stored.selectExpr("line_id AS key", f"{_LASTS} AS state")
-        met = run_in_order(events, lives, step, latest_change(), slicing)
-        applied = met.where("coalesce(source_state > seq, false) != argument.inserts")
-        return materialize(applied.select(*self.nothing_applied.columns))
+    def revise(
+        self, applied: DataFrame, staff: DataFrame, turnover: DataFrame, slicing: Slicing
+    ) -> DataFrame:
+        """Like `apply`, if the turnover has changed since `applied` for these `staff` only."""
+        naming = lookup(self._logged, staff, "staff_id", "left_semi")
+        affected = materialize(naming.select("line_id").distinct())
+        again = materialize(lookup(self._logged, affected, "line_id", "left_semi"))
+        kept = lookup(applied, affected, "line_id", "left_anti")
+        return materialize(self._run(again, turnover, slicing).unionByName(kept))
 
     def staff_uses(self, applied: DataFrame) -> DataFrame:
         """From which `seq` and `until` when a line names a `staff_id`. Null is the start."""
-        replaced = applied.groupBy("line_id").agg(F.min("seq").alias("replaced_at"))
-        stored = self._stored.join(materialize(replaced), "line_id", "left")
+        replaced = applied.groupBy("line_id").agg(F.min("seq")).toDF("key", "replaced_at")
+        stored = self._lives.join(replaced, "key", "left")
         written = with_previous(applied, "line_id", [F.desc("seq")], F.col("seq"), "replaced_at")
-        until = F.expr(f"least({_LASTS}, replaced_at)")
+        until = f"least({_LASTS}, replaced_at) AS until"
         return union_all(
             [
-                written.where("op != 'delete'").select("staff_id", "seq", until.alias("until")),
-                stored.groupBy("staff_id").agg(F.max(until).alias("until")),
+                written.where("op != 'delete'").selectExpr("staff_id", "seq", until),
+                stored.selectExpr("staff_id", "least(state, replaced_at) AS until"),
             ]
         )
 
     def remaining(self, applied: DataFrame) -> DataFrame:
         """The lines after the replay, with `written_at` on those that a statement wrote."""
-        untouched = self._stored.join(applied.select("line_id").distinct(), "line_id", "left_anti")
+        touched = materialize(applied.select("line_id").distinct())
+        untouched = self._stored.join(touched, "line_id", "left_anti")
         last = last_per_key(applied, BOOKING_LINES.key, "seq").where("op != 'delete'")
         lines = [
             untouched.select(*BOOKING_LINES.columns, "gone_at"),
             last.withColumnRenamed("seq", "written_at"),
         ]
         return union_all(lines).where("gone_at IS NULL")
+
+    def _run(self, logged: DataFrame, turnover: DataFrame, slicing: Slicing) -> DataFrame:
+        """Of all statements on some lines, those that take effect."""
+
+        def step(until: int | None, _: int | None, action: dict) -> tuple[int | None, ...]:
+            alive = until is not None and until > action["seq"]
+            after = action["until"] if alive != action["inserts"] else until
+            return after, after
+
+        flagged = flag_missing(logged, _TO_STAFF, self._tables, turnover)
+        until = f"if(op = 'delete', seq, {_LASTS}) AS until"
+        events = flagged.where(f"op = 'delete' OR {_FAULT} IS NULL").selectExpr(
+            *self.nothing_applied.columns,
+            "line_id AS source",
+            "line_id AS target",
+            f"struct(seq, op = 'insert' AS inserts, {until}) AS argument",
+        )
+        lives = self._lives.where("key IS NOT NULL").select("key", "state")
+        met = run_in_groups(events, "line_id", lives, step, latest_change(), slicing)
+        applied = met.where("coalesce(source_state > seq, false) != argument.inserts")
+        return applied.select(*self.nothing_applied.columns)

@@ -29,7 +29,7 @@ _RULES = (
 
 
 def blocked_deletes(statements: DataFrame, uses: DataFrame) -> DataFrame:
-    """The `seq` of each staff delete at which some line names that id.
+    """The `seq` and `staff_id` of each staff delete at which some line names that id.
 
     Each use counts one up when it begins and one down when it ends. An id's uses cancel out, so a
     running total through all ids gives the uses of the current one.
@@ -44,7 +44,14 @@ def blocked_deletes(statements: DataFrame, uses: DataFrame) -> DataFrame:
         .agg(F.sum("step").alias("step"), F.bool_or("asks").alias("asks"))
     )
     counted = with_running_total(moments, ["staff_id", "seq"], "step", "lines")
-    return materialize(counted.where("asks AND lines > 0").select("seq"))
+    return materialize(counted.where("asks AND lines > 0").select("seq", "staff_id"))
+
+
+def staff_turnover(statements: DataFrame, blocked: DataFrame) -> DataFrame:
+    """The complete inserts and unblocked deletes, which alone decide when a `staff_id` exists."""
+    own = statements.where(f"target_table = '{STAFF.name}' AND staff_id IS NOT NULL")
+    deciding = own.where("op = 'delete' OR (op = 'insert' AND login_name IS NOT NULL)")
+    return deciding.select("seq", "op", "staff_id").join(blocked.select("seq"), "seq", "left_anti")
 
 
 def judge_staff_statements(
@@ -58,15 +65,18 @@ def judge_staff_statements(
         "struct(login_name, new_secret AS secret_value) AS new",
     )
     stored = staff.selectExpr("staff_id", "struct(login_name, secret_value) AS stored")
-    informed = flag_listed(lookup(own, stored, "staff_id"), "seq", blocked, "has_lines", own)
+    flagged = flag_listed(own, "seq", blocked.select("seq"), "has_lines")
+    informed = lookup(flagged, stored, "staff_id", keys_from=own)
     exists_after = f"""CASE
         WHEN op = 'insert' AND {_COMPLETE} THEN true
         WHEN op = 'delete' AND NOT has_lines THEN false END"""
-    looked_back = with_previous(informed, "staff_id", ["seq"], F.expr(exists_after), "existed")
+    looked_back = with_previous(
+        informed, "staff_id", ["seq"], F.expr(exists_after), "existed", keys_from=own
+    )
     judged = with_verdict(looked_back, _EXISTS, _RULES)
     written = F.expr(f"if({APPLIED}, new, NULL)")
-    with_old = with_previous(judged, "staff_id", ["seq"], written, "old")
-    return with_old.withColumn("old", F.coalesce("old", "stored"))
+    with_old = with_previous(judged, "staff_id", ["seq"], written, "old", keys_from=own)
+    return materialize(with_old.withColumn("old", F.coalesce("old", "stored")).drop("stored"))
 
 
 def final_staff(judged: DataFrame, stored: DataFrame) -> DataFrame:

@@ -44,6 +44,11 @@ def flag_missing(
     return met.withColumn(link.name, F.coalesce("_is_gone", link.name)).drop("_is_gone")
 
 
+def differing_rows(first: DataFrame, second: DataFrame) -> DataFrame:
+    """The rows that only one of two frames without repeats holds."""
+    return first.union(second).groupBy(*first.columns).count().where("count = 1").drop("count")
+
+
 def same_rows(first: DataFrame, second: DataFrame) -> bool:
     """Whether two frames without repeats hold the same rows."""
-    return first.union(second).groupBy(*first.columns).count().where("count = 1").isEmpty()
+    return differing_rows(first, second).isEmpty()

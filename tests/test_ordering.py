@@ -52,6 +52,21 @@ def test_look_back_crosses_slices_but_not_groups(rows):
     assert bag(with_previous(rows, "key", ["id"], F.col("rare"), "seen")) == bag(expected)
 
 
+@pytest.mark.parametrize("group_rows", [1, 50])
+def test_look_back_cuts_large_groups_into_slices(rows, group_rows):
+    earlier = Window.partitionBy("key").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = rows.withColumn("seen", F.last("rare", ignorenulls=True).over(earlier))
+
+    found = with_previous(rows, "key", ["id"], F.col("rare"), "seen", group_rows=group_rows)
+
+    assert bag(found) == bag(expected)
+    assert len(found.inputFiles()) > 2
+
+
+def test_look_back_over_small_groups_stores_nothing(rows):
+    assert with_previous(rows, "key", ["id"], F.col("rare"), "seen").inputFiles() == []
+
+
 @pytest.mark.parametrize("tiles", [1, 3, 5])
 def test_tile_is_ntile_for_any_number_of_rows(spark, tiles):
     positions = spark.range(1, 14).selectExpr("id AS total", "explode(sequence(1, id)) AS pos")

@@ -55,6 +55,28 @@ def test_recovery_equals_a_serial_run_of_both_logs(request, spark, out, data, un
     )
 
 
+@pytest.mark.parametrize(("lines", "takes_passes"), [(30, False), (2, True)])
+def test_only_lines_too_busy_for_one_task_take_passes(
+    spark, database, out, caplog, lines, takes_passes
+):
+    ops = ("delete", "insert", "update")
+    log = [
+        change(seq, "booking_lines", ops[seq // lines % 3], **line(seq % lines, None, quantity=seq))
+        for seq in range(90)
+    ]
+    log.append(change(90, "booking_lines", "insert", **line(99, None)))
+    data_dir = database(staff=[member(0)], booking_lines=[line(1, None)], desk_log=log)
+    until = NOON + timedelta(hours=1)
+
+    with caplog.at_level("INFO", "tablewarden.operators.sequential"):
+        database_point_in_time_recovery(
+            spark, data_dir, out.root.path, until=until, slicing=Slicing(30)
+        )
+
+    assert_same_tables(out, Hostel(data_dir, until))
+    assert ("Running" in caplog.text) == takes_passes
+
+
 def test_awkward_log_meets_every_verdict_and_error(awkward_dir):
     *_, verdicts, error_codes = map(set, zip(*Hostel(awkward_dir).outcomes, strict=True))
     assert verdicts == {"applied", "refused", "no_match", "rolled_back", "unsupported"}
