@@ -15,12 +15,19 @@ from tablewarden.sources.text_files import write_lines
 
 _TIMESTAMP = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
+CSV_FILE_BYTES = 64 * 1024 * 1024
 
-def write_as(rows: DataFrame, table: Table, path: str, format_name: str) -> None:
+# A generous allowance for a number or a time, with its separator.
+_FIELD_BYTES = 20
+
+
+def write_as(
+    rows: DataFrame, table: Table, path: str, format_name: str, csv_bytes: int = CSV_FILE_BYTES
+) -> None:
     """Write all rows to a new folder as `parquet`, `orc` or `csv`.
 
-    A CSV file with line breaks in its records can't be split for reading. Each task writes a file
-    of its own, so a file is as bounded as a partition of `rows`.
+    A CSV file with line breaks in its records can't be split for reading, and a partition takes
+    many times more bytes as text than compressed. So it is cut into files of about `csv_bytes`.
     """
     if format_name != "csv":
         rows.write.format(format_name).save(path)
@@ -28,7 +35,8 @@ def write_as(rows: DataFrame, table: Table, path: str, format_name: str) -> None
     quoted = """'"' || replace({}, '"', '""') || '"'"""
     fields = [(quoted if f.type == "string" else "string({})").format(f.name) for f in table.fields]
     record = F.concat_ws(SEMICOLON.separator, *(F.expr(f"coalesce({text}, '')") for text in fields))
-    write_lines(rows.select(record.alias("line_text")), path, table)
+    file_lines = max(1, int(csv_bytes / _record_bytes(rows, table)))
+    write_lines(rows.select(record.alias("line_text")), path, table, file_lines=file_lines)
 
 
 def read_as(spark: SparkSession, table: Table, path: str, format_name: str) -> DataFrame:
@@ -47,3 +55,11 @@ def read_as(spark: SparkSession, table: Table, path: str, format_name: str) -> D
         nullValue=uuid4().hex,
         timestampNTZFormat=_TIMESTAMP,
     ).csv(path, mode="FAILFAST")
+
+
+def _record_bytes(rows: DataFrame, table: Table) -> float:
+    """The mean size of a CSV record in the partition where it is largest. Only texts are read."""
+    texts = [f"coalesce(octet_length({f.name}), 0)" for f in table.fields if f.type == "string"]
+    sizes = rows.selectExpr("spark_partition_id() AS part", f"{' + '.join(['0L', *texts])} AS size")
+    means = sizes.groupBy("part").agg(F.avg("size").alias("size"))
+    return _FIELD_BYTES * len(table.fields) + (means.agg(F.max("size")).first()[0] or 0)

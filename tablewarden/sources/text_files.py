@@ -49,15 +49,21 @@ def read_lines(
     )
 
 
-def write_lines(lines: DataFrame, path: str, table: Table, dialect: Dialect = SEMICOLON) -> None:
-    """Write `line_text` to a new folder of UTF-8 files, each starting with the table's header."""
+def write_lines(
+    lines: DataFrame, path: str, table: Table, dialect: Dialect = SEMICOLON, file_lines: int = 0
+) -> None:
+    """Write `line_text` to a new folder of UTF-8 files, each starting with the table's header.
+
+    A task begins a new file after every `file_lines` lines, or never if that is 0.
+    """
     header = header_line(table, dialect)
-    opening = F.when(F.expr(f"{ROW_IN_PARTITION} = 1"), header + dialect.line_end).otherwise("")
+    place = f"({ROW_IN_PARTITION} - 1)" + (f" % {file_lines}" if file_lines else "")
+    opening = F.when(F.expr(f"{place} = 0"), header + dialect.line_end).otherwise("")
     # Spark writes the first partition even if it is empty, so that one is a bare header.
     first = literal_rows(lines.sparkSession, [(header,)], "text string")
     texts = first.union(lines.select(F.concat(opening, "line_text")))
-    # A task must not roll over into a second file, which would have no header.
-    texts.write.option("maxRecordsPerFile", 0).text(path, lineSep=dialect.line_end)
+    # A task must roll over into the next file only where a header stands.
+    texts.write.option("maxRecordsPerFile", file_lines).text(path, lineSep=dialect.line_end)
 
 
 def write_files(files: DataFrame, folder: Folder) -> None:

@@ -91,6 +91,18 @@ def test_every_value_survives_a_format(spark, database, tmp_path, format_name):
     assert bag(read_as(spark, GUESTS, str(tmp_path / "copy"), format_name)) == bag(rows)
 
 
+def test_a_partition_is_cut_into_csv_files_of_bounded_size(spark, database, tmp_path):
+    guests = [{"guest_id": key, "street": 'two\n"lines";' * 50} for key in range(200)]
+    rows = TableStore(spark, database(guests=guests)).read(GUESTS).coalesce(1)
+
+    write_as(rows, GUESTS, str(tmp_path / "copy"), "csv", csv_bytes=10_000)
+
+    files = [path.read_bytes() for path in (tmp_path / "copy").glob("part-*")]
+    assert max(map(len, files)) <= 10_000
+    assert all(file.startswith(b'"guest_id";') and file.count(b"guest_id") == 1 for file in files)
+    assert bag(read_as(spark, GUESTS, str(tmp_path / "copy"), "csv")) == bag(rows)
+
+
 def test_size_report_gives_the_bytes_on_disk(spark, sample_dir):
     def kilobytes(name):
         size = Decimal(Path(sample_dir, f"{name}.parquet").stat().st_size)
