@@ -128,6 +128,27 @@ def test_ids_are_given_out_without_looking_ahead(spark, database):
         assert_rows(outcomes, [(row["seq"], *outcome) for row, *outcome in part])
 
 
+def test_separate_chains_of_renumberings_take_no_passes(spark, database, out, caplog):
+    ids = range(1, 31)
+    moves = [
+        change(old_id, "bookings", "rekey", booking_id=old_id, new_booking_id=old_id + 100)
+        for old_id in (key + shift for shift in (0, 100, 200) for key in ids)
+    ]
+    updates = [
+        change(seq, "bookings", "update", booking_id=101, arrival=NOON + timedelta(days=seq))
+        for seq in (0, *range(40, 90), 140)
+    ]
+    data_dir = database(bookings=[(key,) for key in ids], change_log=moves + updates)
+    serial = Hostel(data_dir)
+
+    with caplog.at_level("INFO", "tablewarden.operators.sequential"):
+        outcomes = constrained_log_replay(spark, data_dir, out.root.path, slicing=Slicing(30))
+
+    assert_rows(outcomes, serial.outcomes)
+    assert_same_tables(out, serial)
+    assert "Running" not in caplog.text
+
+
 def test_earlier_audit_entries_survive_a_replay(spark, database, out):
     for seq in (1, 2):
         update = change(seq, "staff", "update", staff_id=5, login_name="ann", new_secret="new")
