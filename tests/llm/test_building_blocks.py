@@ -20,6 +20,12 @@ from tests.support.compare import assert_rows, bag
 RECORDS = st.tuples(st.integers(0, 70_000), st.integers(-(2**63), 2**63 - 1), st.integers(0, 300))
 
 
+@pytest.fixture(scope="module", autouse=True)
+def loaded_libraries():
+    """Arrow imports further modules on first use, which is no part of a timed example."""
+    split_words(pa.array(["word"]))
+
+
 @given(st.lists(st.text(" \t\n\x0b\x0c\r\x1c\x85\u00a0aäb😀"), min_size=1))
 def test_only_ascii_white_space_parts_words(texts):
     words = split_words(pa.array(texts))
